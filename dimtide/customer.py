@@ -5,6 +5,8 @@ from dataclasses import replace
 from dimtide.functions.rows import NullRule
 from dimtide.jobs.flows import Flow
 from dimtide.jobs.loading import Loader
+from dimtide.jobs.saving import feed_of
+from dimtide.jobs.star import StarSchema
 from dimtide.jobs.tasks import (
     MergeAllRows,
     MergeChangeSet,
@@ -18,11 +20,13 @@ from dimtide.model import CUSTOMER
 from dimtide.operators.change_sets import type2_change_set, type4_change_set
 from dimtide.operators.policies import type1, type3, type4
 
-# The files that senders deliver.
+# The files that senders deliver, and the time of extraction that their names usually carry.
 FILE_PATTERN = r".*customer_.*\.csv"
+FILE_TIME_PATTERN = r"customer_([0-9]{14})\.csv\z"
 
 STAGING = "customer_raw"
 DIMENSION = "customer_dim"
+DIMENSION_FEED = feed_of(DIMENSION)
 HISTORY = "customer_history"
 TYPE3_TABLE = "customer_scd3"
 TYPE4_TABLE = "customer_scd4"
@@ -32,6 +36,8 @@ REPLICA = "customer_replica"
 LOADER = Loader(STAGING, CUSTOMER)
 KEYED_LOADER = replace(LOADER, require_key=True)
 
+STAR = StarSchema(CUSTOMER, "dim_customer", "fact_purchases", "customer_key", "purchased_at")
+
 TYPE3_POLICY = type3(CUSTOMER, {"email": "previous_email"})
 
 _TYPE1 = {"name": "scd1_merge", "staging": STAGING, "target": DIMENSION, "policy": type1(CUSTOMER)}

@@ -5,7 +5,7 @@ from enum import Enum
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,9 +25,10 @@ def any_true(conditions: Iterable[Column]) -> Column:
     return F.coalesce(reduce(or_, conditions), F.lit(False))
 
 
-def labels_where(conditions: Mapping[str, Column]) -> Column:
-    """The labels whose condition holds, as an array in the given order."""
-    return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
+def explode_where(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every condition that holds, with that condition's label in ``name``."""
+    labels = F.array(*(F.when(holds, label) for label, holds in conditions.items()))
+    return rows.withColumn(name, F.explode(labels)).where(F.col(name).isNotNull())
 
 
 class NullRule(Enum):
@@ -55,7 +56,14 @@ class NullRule(Enum):
             return [F.struct(*filled)]
         return [F.struct(*fields(row, attributes))]
 
+    def unequal(self, one: Column, other: Column) -> Column:
+        """True if two values differ; otherwise false or null."""
+        if self is NullRule.PLAIN:
+            return one != other
+        if self is NullRule.EMPTY:
+            return F.coalesce(one, F.lit("")) != F.coalesce(other, F.lit(""))
+        return ~one.eqNullSafe(other)
+
     def differ(self, left: Column, right: Column, attributes: Sequence[str]) -> Column:
         """Whether two structs differ in any of ``attributes``; never null."""
-        pairs = zip(self.facets(left, attributes), self.facets(right, attributes), strict=True)
-        return any_true(one != other for one, other in pairs)
+        return any_true(self.unequal(left[name], right[name]) for name in attributes)

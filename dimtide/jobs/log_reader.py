@@ -1,5 +1,6 @@
 """A durable position in a change log that another system appends to."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -24,9 +25,9 @@ class LogReader:
     arrival: str
     target: str
 
-    def peek(self, now: datetime) -> DataFrame:
+    def peek(self, now: datetime, columns: Sequence[str] = ("*",)) -> DataFrame:
         """The rows that arrived before ``now`` and are still pending. The position stays."""
-        return self._pending(self.warehouse.snapshot(), now)
+        return self._pending(self.warehouse.snapshot(), now).select(*columns).distinct()
 
     def consume(self, now: datetime) -> Run:
         """Append the pending rows to the target and move past them, in one commit."""
@@ -34,7 +35,7 @@ class LogReader:
         def work(transaction: Transaction) -> Counts | None:
             if now <= self._position(transaction):
                 return None
-            delivered = transaction.append(self.target, self._pending(transaction, now))
+            delivered = transaction.append(self.target, self._pending(transaction, now).distinct())
             self._advance(transaction, now)
             return Counts(rows_inserted=delivered.count())
 
@@ -58,4 +59,4 @@ class LogReader:
     def _pending(self, tables: Snapshot, now: datetime) -> DataFrame:
         arrived = F.col(self.arrival)
         is_pending = (arrived >= timestamp(self._position(tables))) & (arrived < timestamp(now))
-        return self.log.where(is_pending).distinct()
+        return self.log.where(is_pending)

@@ -1,15 +1,37 @@
 """Changing stored tables directly."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 from dimtide.jobs.runs import Counts, Run, logged_run
 from dimtide.jobs.saving import history_part, save_outcome
 from dimtide.operators.dml import Insert, Statement, apply_statements
+from dimtide.operators.outcome import Outcome
 from dimtide.sources.files import SharedPath
 from dimtide.sources.warehouse import Transaction, Warehouse
 
 
+def create_tables(warehouse: Warehouse, schemas: Mapping[str, StructType]) -> None:
+    """Create empty tables together, replacing any of the same names."""
+    with warehouse.transaction() as transaction:
+        for table, schema in schemas.items():
+            transaction.create(table, schema)
+
+
+def change_table(
+    warehouse: Warehouse, table: str, run_time: datetime, change: Callable[[DataFrame], Outcome]
+) -> Run:
+    """Store what ``change``, a merge for instance, makes of a table."""
+
+    def work(transaction: Transaction) -> Counts:
+        return save_outcome(transaction, table, change(transaction.read(table)))
+
+    return logged_run(warehouse, f"change {table}", run_time, work)
+
+
 def run_statements(
     warehouse: Warehouse, table: str, statements: Sequence[Statement], run_time: datetime
 ) -> Run:

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimtide.functions.rows import labels_where
+from dimtide.functions.rows import explode_where
 from dimtide.functions.times import timestamp
 from dimtide.model import Dimension
 from dimtide.operators.feed import is_delete, is_insert
@@ -26,11 +26,12 @@ from dimtide.plans.scratch import materialize
 def _entries(feed: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
     """The feed's new rows and the current versions it replaces, each with the kind of its cause."""
     key, flagged = dimension.key, F.col("change_is_update")
-    causes = labels_where({"U": F.bool_or(flagged), "D": F.bool_or(~flagged)})
-    removed = feed.where(is_delete()).groupBy(key).agg(causes.alias("causes"))
-    replaced = lookup(history.where("is_current"), removed, [key], "inner").select(
-        key, "start_time", F.lit(False).alias("is_new"), F.explode("causes").alias("cause")
+    removed = feed.where(is_delete()).groupBy(key).agg(
+        F.bool_or(flagged).alias("updated"), F.bool_or(~flagged).alias("deleted")
     )
+    current = lookup(history.where("is_current"), removed, [key], "inner")
+    replaced = explode_where(current, "cause", {"U": F.col("updated"), "D": F.col("deleted")})
+    replaced = replaced.select(key, "start_time", F.lit(False).alias("is_new"), "cause")
     new = feed.where(is_insert()).select(
         *dimension.columns,
         F.col("update_timestamp").alias("start_time"),

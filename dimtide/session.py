@@ -12,6 +12,7 @@ RECOMMENDED = {
     # A table and its feed leave one job as sibling folders; this spares the sort between them.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dimtide.jobs.flows import Flow
+from dimtide.jobs.runs import utc_now
 from dimtide.jobs.tasks import MergeLoads
 from dimtide.sources.warehouse import Warehouse
 from dimtide.streaming.triggers import start_stream
