@@ -1,23 +1,13 @@
 """Storing what the operators compute, and counting it on the way."""
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
 from dimtide.jobs.runs import Counts
 from dimtide.model import with_fields
-from dimtide.operators.outcome import (
-    ACTION,
-    CHANGES,
-    DELETED,
-    INSERTED,
-    UPDATED,
-    Outcome,
-    is_deleted,
-)
-from dimtide.operators.revision import Revision
+from dimtide.operators.outcome import ACTION, DELETED, INSERTED, TABLE_ROW, UPDATED, Outcome
+from dimtide.operators.revision import Revision, remaining
 from dimtide.sources.warehouse import Transaction, part_of
 
 _FEED_FIELDS = {
@@ -70,10 +60,10 @@ def save_outcome(
 ) -> Counts:
     """Store a changed table and, if its changes are captured, its feed, in one Spark job."""
     counts = Observation()
-    outcome = Outcome(_count_actions(outcome.rows, counts))
+    outcome = Outcome(_count_actions(outcome.rows, counts), outcome.columns)
     if feed_of(table) in transaction.state.tables:
-        part = F.when(F.col("change_action").isNull(), "table").otherwise("feed")
-        written = transaction.write(_rows_and_changes(outcome), part)
+        part = F.when(F.col("change_action") == TABLE_ROW, "table").otherwise("feed")
+        written = transaction.write(outcome.table_and_feed, part)
         transaction.add_folders(feed_of(table), [item for item in written if part_of(item) == "feed"])
         folders = [item for item in written if part_of(item) == "table"]
     else:
@@ -85,24 +75,9 @@ def save_outcome(
     return Counts(**counts.get)
 
 
-def _rows_and_changes(outcome: Outcome) -> DataFrame:
-    """The feed's rows and, with null feed columns, the table's."""
-    blanks = (F.lit(None).cast(kind).alias(name) for name, kind in _FEED_FIELDS.items())
-    row = F.array(F.struct(*outcome.table.columns, *blanks))
-    entries = F.when(F.col(ACTION).isNull(), row).when(is_deleted(), F.col(CHANGES))
-    change_id = F.xxhash64(F.lit(uuid4().hex), "_serial", "changed_at")
-    return (
-        outcome.rows.withColumn("_serial", F.monotonically_increasing_id())
-        .select("_serial", F.inline(entries.otherwise(F.concat(row, CHANGES))))
-        .withColumn("change_row_id", F.when(F.col("change_action").isNotNull(), change_id))
-        .drop("_serial")
-    )
-
-
 def history_part() -> Column:
-    """A history is stored as its current versions, and its closed ones by the year they ended."""
-    closed = F.concat(F.lit("closed-"), F.year("end_time"))
-    return F.when(F.col("is_current"), "current").otherwise(closed)
+    """A history keeps its current versions apart from the closed ones, which rarely change."""
+    return F.when(F.col("is_current"), "current").otherwise("closed")
 
 
 def save_history(transaction: Transaction, table: str, history: DataFrame) -> None:
@@ -116,12 +91,12 @@ def save_history(transaction: Transaction, table: str, history: DataFrame) -> No
 def save_revision(transaction: Transaction, table: str, revision: Revision) -> Counts:
     """Revise a stored history. Folders of closed versions stay unless a row in them changes."""
     folders = transaction.state.tables[table].folders
-    kept = [item for item in folders if part_of(item).startswith("closed")]
+    kept = [item for item in folders if part_of(item) == "closed"]
     if kept and revision.reaches_closed:
         kept = _untouched(transaction, table, kept, revision)
     rewritten = transaction.read(table, [item for item in folders if item not in kept])
     counts = Observation()
-    rows = _count_actions(revision.marked(rewritten), counts).where(~is_deleted()).drop(ACTION)
+    rows = remaining(_count_actions(revision.marked(rewritten), counts))
     transaction.set_folders(table, kept + transaction.write(rows, history_part()))
     return Counts(**counts.get)
 

@@ -18,7 +18,7 @@ from dimtide.plans.intervals import latest_covering_start
 from dimtide.plans.joins import lookup
 from dimtide.plans.ordered import following, groups_in_order, in_order, max_before
 from dimtide.plans.scratch import materialize
-from dimtide.session import array_rows
+from dimtide.plans.skew import frequent_keys, split_by_keys
 
 
 def ranked_versions(history: DataFrame, dimension: Dimension) -> DataFrame:
@@ -56,19 +56,15 @@ def join_as_of(
     """
     key, kept = dimension.key, ["start_time", "end_time", *columns]
     versions = ranked_versions(history, dimension)
-    counts = versions.groupBy(key).count()
-    long_keys = counts.where(F.col("count") > array_rows(facts.sparkSession)).select(key)
+    long_keys = frequent_keys(versions, key)
     if long_keys.isEmpty():
         joined = _search_arrays(facts, time, versions, key, kept)
     else:
-        long_keys = materialize(long_keys)
-
-        def side(rows: DataFrame, how: str) -> DataFrame:
-            return lookup(rows, long_keys, [key], how)
-
-        short = _search_arrays(side(facts, "anti"), time, side(versions, "anti"), key, kept)
-        long = _merge_with_timeline(side(facts, "semi"), time, side(versions, "semi"), key, kept)
-        joined = short.unionByName(long)
+        long_facts, short_facts = split_by_keys(facts, long_keys)
+        long_versions, short_versions = split_by_keys(versions, long_keys)
+        joined = _search_arrays(short_facts, time, short_versions, key, kept).unionByName(
+            _merge_with_timeline(long_facts, time, long_versions, key, kept)
+        )
     version_start = F.col("version.start_time").alias("version_start")
     return joined.select(*facts.columns, *fields("version", columns), version_start)
 
@@ -77,7 +73,7 @@ def _search_arrays(
     facts: DataFrame, time: str, versions: DataFrame, key: str, kept: Sequence[str]
 ) -> DataFrame:
     best_first = F.sort_array(F.collect_list("version"), asc=False)
-    arrays = versions.groupBy(key).agg(
+    arrays = versions.repartition(key).groupBy(key).agg(
         F.transform(best_first, lambda version: F.struct(*fields(version, kept))).alias("versions")
     )
     in_force = F.get(F.filter("versions", lambda version: _covers(version, F.col(time))), 0)

@@ -9,16 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from dimtide.functions.times import timestamp
-from dimtide.operators.outcome import (
-    ACTION,
-    CHANGES,
-    DELETED,
-    INSERTED,
-    UPDATED,
-    Outcome,
-    feed_rows,
-    is_deleted,
-)
+from dimtide.operators.outcome import ACTION, BEFORE, DELETED, INSERTED, KEPT, UPDATED, Outcome
 
 
 @dataclass(frozen=True)
@@ -57,34 +48,31 @@ def apply_statements(
     The feed shows each row's net change. ``helpers`` names columns of ``table`` that the statements
     may read but that are not part of the table.
     """
-    schema = table.drop(*helpers).schema
-    row = F.struct(*schema.names)
-    rows = table.withColumns({"_old": row, ACTION: F.lit(None).cast("string")})
+    schema, kept = table.drop(*helpers).schema, F.col(KEPT)
+    rows = table.withColumns(
+        {BEFORE: F.struct(*schema.names), ACTION: F.lit(None).cast("string"), KEPT: F.lit(True)}
+    )
     for statement in statements:
         match statement:
             case Insert(new_rows):
-                added = _with_defaults(new_rows, schema, run_time).withColumn(ACTION, F.lit(INSERTED))
+                added = _with_defaults(new_rows, schema, run_time)
+                added = added.withColumns({ACTION: F.lit(INSERTED), KEPT: F.lit(True)})
                 rows = rows.unionByName(added, allowMissingColumns=True)
             case Update(where, values):
                 typed = {name: value.cast(schema[name].dataType) for name, value in values.items()}
                 typed[ACTION] = F.coalesce(ACTION, F.lit(UPDATED))
-                rows = set_where(rows, where & ~is_deleted(), typed)
+                rows = set_where(rows, kept & where, typed)
             case Delete(where):
-                rows = set_where(rows, where, {ACTION: F.lit(DELETED)})
-                rows = rows.where(F.col("_old").isNotNull() | ~is_deleted())
-    changes = feed_rows(F.col("_old"), F.col("_new"), timestamp(run_time))
-    return Outcome(
-        rows.withColumn("_new", F.when(~is_deleted(), row)).select(
-            *schema.names, ACTION, F.when(F.col(ACTION).isNotNull(), changes).alias(CHANGES)
-        )
-    )
+                action = F.when(F.col(BEFORE).isNotNull(), DELETED)
+                rows = set_where(rows, where, {ACTION: action, KEPT: F.lit(False)})
+    return Outcome(rows.drop(*helpers).withColumn("changed_at", timestamp(run_time)), schema.names)
 
 
 def set_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """Replace columns, all at once, on the rows for which ``condition`` is true."""
-    return rows.withColumns(
-        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
-    )
+    hit = F.col("_hit")
+    replaced = {name: F.when(hit, value).otherwise(F.col(name)) for name, value in values.items()}
+    return rows.withColumn("_hit", condition).withColumns(replaced).drop("_hit")
 
 
 def _with_defaults(rows: DataFrame, schema: StructType, run_time: datetime) -> DataFrame:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from dimtide.functions.rows import fields, named
 from dimtide.model import Dimension
-from dimtide.operators.outcome import ACTION, CHANGES, INSERTED, UPDATED, Outcome, feed_rows
+from dimtide.operators.outcome import ACTION, BEFORE, INSERTED, KEPT, UPDATED, Outcome
 from dimtide.operators.policies import Policy
 from dimtide.operators.upsert import arrival
 from dimtide.plans.joins import lookup, without_key_in
-from dimtide.plans.ordered import in_order, sum_before
+from dimtide.plans.ordered import in_order, position
 from dimtide.plans.scratch import materialize
-from dimtide.session import array_rows
+from dimtide.session import loads_per_pass
 
 
 def load_batches(staged: DataFrame, dimension: Dimension, load_count: int) -> Iterator[DataFrame]:
@@ -27,53 +27,54 @@ def load_batches(staged: DataFrame, dimension: Dimension, load_count: int) -> It
     ``load_count`` is the number of distinct load times, or any bound above it. There is one batch
     unless some key occurs in more loads than an array may hold. Merge the batches in order.
     """
-    key, limit = dimension.key, array_rows(staged.sparkSession)
+    key, limit = dimension.key, loads_per_pass(staged.sparkSession)
     last_row = F.max_by(F.struct("load_time", *dimension.attributes), arrival(staged, dimension))
     loads = staged.where(F.col(key).isNotNull()).groupBy(key, "load_time").agg(last_row.alias("row"))
     packed = F.sort_array(F.collect_list("row")).alias("_loads")
     if load_count <= limit:
-        yield materialize(loads.groupBy(key).agg(packed))
+        yield loads.repartition(key).groupBy(key).agg(packed)
         return
-    numbered = in_order(loads, [key], ["load_time"]).add(earlier=sum_before(F.lit(1))).rows
-    number = F.floor(F.col("earlier") / limit).alias("batch")
-    batches = materialize(numbered.groupBy(key, number).agg(packed))
+    numbered = in_order(loads, [key], ["load_time"]).add(number=position()).rows
+    batch = F.floor((F.col("number") - 1) / limit).alias("batch")
+    batches = materialize(numbered.groupBy(key, batch).agg(packed))
     last = batches.agg(F.max("batch")).first()[0] or 0
-    for batch in range(last + 1):
-        yield batches.where(F.col("batch") == batch).drop("batch")
+    for number in range(last + 1):
+        yield batches.where(F.col("batch") == number).drop("batch")
 
 
 def merge_load_batch(target: DataFrame, batch: DataFrame, policy: Policy) -> Outcome:
     """Apply one of :func:`load_batches`. Rows are stamped, and the feed dated, with load times.
 
-    The feed holds every change along the way, not only the net one.
+    The outcome holds every change along the way, not only the net one.
     """
     key, schema = policy.dimension.key, policy.table_schema
 
     def apply_load(states: Column, load: Column) -> Column:
         stored, stamp = F.element_at(states, -1), load["load_time"]
-        inserted = F.struct(*named(policy.inserted_values(load, stamp)))
-        updated = F.struct(*named(policy.updated_values(stored, load, stamp)))
-        return (
-            F.when(stored.isNull(), F.concat(states, F.array(inserted)))
-            .when(policy.fires(stored, load), F.concat(states, F.array(updated)))
-            .otherwise(states)
-        )
+        written = F.struct(*named(policy.updated_values(stored, load, stamp)))
+        writes = stored.isNull() | policy.fires(stored, load)
+        return F.when(writes, F.concat(states, F.array(written))).otherwise(states)
 
     stored_rows = target.select(key, F.struct(*schema.names).cast(schema).alias("_stored"))
-    rows = lookup(stored_rows, batch, [key]).unionByName(
+    paired = lookup(stored_rows, batch, [key]).unionByName(
         without_key_in(batch, target, [key]), allowMissingColumns=True
     )
-    rows = rows.withColumn("_states", F.aggregate("_loads", F.array("_stored"), apply_load))
-
-    steps = F.array_size("_states") - 1
-    changes = F.zip_with(
-        F.slice("_states", 1, steps),
-        F.slice("_states", 2, steps),
-        lambda old, new: feed_rows(old, new, new["update_timestamp"]),
+    # The first state is the stored row, or null for a new key; each further one is a write.
+    folded = paired.select(
+        "_stored", F.aggregate("_loads", F.array("_stored"), apply_load).alias("_states")
+    ).withColumn("_writes", F.array_size("_states") - 1)
+    writes = F.arrays_zip(
+        F.slice("_states", 1, "_writes").alias("old"), F.slice("_states", 2, "_writes").alias("new")
     )
-    rows = rows.select(
-        F.coalesce(F.element_at("_states", -1), "_stored").alias("_final"),
-        F.when(F.col("_stored").isNull(), INSERTED).when(steps > 0, UPDATED).alias(ACTION),
-        F.when(steps > 0, F.flatten(changes)).alias(CHANGES),
+    rows = folded.select("_stored", "_writes", F.posexplode_outer(writes).alias("_index", "_write"))
+    old, new = F.col("_write.old"), F.col("_write.new")
+    return Outcome(
+        rows.select(
+            *fields(F.coalesce(new, "_stored"), schema.names),
+            F.when(old.isNotNull(), UPDATED).when(new.isNotNull(), INSERTED).alias(ACTION),
+            old.alias(BEFORE),
+            new["update_timestamp"].alias("changed_at"),
+            (F.col("_index").isNull() | (F.col("_index") == F.col("_writes") - 1)).alias(KEPT),
+        ),
+        schema.names,
     )
-    return Outcome(rows.select(*fields("_final", schema.names), ACTION, CHANGES))

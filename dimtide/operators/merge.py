@@ -11,7 +11,6 @@ from dimtide.functions.rows import named
 from dimtide.operators.dml import Delete, Insert, Statement, Update, apply_statements
 from dimtide.operators.outcome import Outcome
 from dimtide.plans.joins import lookup, without_key_in
-from dimtide.plans.scratch import materialize
 
 SOURCE = "source"
 """Clauses read the source row from this struct column and the target row from its own columns."""
@@ -45,11 +44,11 @@ def merge(
     """Merge each key's last source row, the one with the greatest ``last_by``, into ``target``.
 
     Every target row of the key takes the first ``matched`` clause that is true for it. Source rows
-    with a null key are ignored. The reduced source is written down first: if it turns out small,
-    Spark broadcasts it and the target's rows are never shuffled.
+    with a null key are ignored. A source under Spark's broadcast threshold is broadcast, and the
+    target's rows are then never shuffled.
     """
     last_row = F.max_by(F.struct(*source.columns), last_by).alias(SOURCE)
-    latest = materialize(source.dropna(subset=list(on)).groupBy(*on).agg(last_row))
+    latest = source.dropna(subset=list(on)).groupBy(*on).agg(last_row)
 
     chosen = F.when(F.col(SOURCE).isNull(), -1)
     statements: list[Statement] = []

@@ -1,57 +1,67 @@
 """The result of changing a table: its new rows and its change feed, from one computation."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from secrets import randbits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimtide.functions.rows import explode_where
 from dimtide.model import DELETE, INSERT
 
 ACTION = "_action"
-CHANGES = "_changes"
+BEFORE = "_before"
+KEPT = "_kept"
 
 INSERTED = "inserted"
 UPDATED = "updated"
 DELETED = "deleted"
 
-
-def is_deleted() -> Column:
-    return F.col(ACTION).eqNullSafe(DELETED)
-
-
-def feed_rows(old: Column, new: Column, changed_at: Column) -> Column:
-    """The array of feed rows for one change. ``old`` is null for an insert, ``new`` for a delete."""
-
-    def entry(row: Column, action: str, is_update: bool) -> Column:
-        return (
-            row.withField("change_action", F.lit(action))
-            .withField("change_is_update", F.lit(is_update))
-            .withField("changed_at", changed_at)
-        )
-
-    return (
-        F.when(old.isNull(), F.array(entry(new, INSERT, False)))
-        .when(new.isNull(), F.array(entry(old, DELETE, False)))
-        .otherwise(F.array(entry(old, DELETE, True), entry(new, INSERT, True)))
-    )
+TABLE_ROW = "ROW"
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """Every row of a changed table, deleted ones too, with what happened to it.
+    """Every row that a table has or had during a write, with what happened to it.
 
-    Besides the table's columns, ``rows`` has ``ACTION`` and ``CHANGES``, the row's entries in the
-    change feed. Both are null for an untouched row.
+    Besides the table's ``columns``, ``rows`` has ``ACTION``, which is null for an untouched row;
+    ``BEFORE``, the old values as a struct; ``changed_at``; and ``KEPT``, which tells whether the
+    row is in the table afterwards.
     """
 
     rows: DataFrame
+    columns: Sequence[str]
 
     @property
     def table(self) -> DataFrame:
         """The table afterwards."""
-        return self.rows.where(~is_deleted()).drop(ACTION, CHANGES)
+        return self.rows.where(KEPT).select(*self.columns)
 
     @property
     def feed(self) -> DataFrame:
-        """The table's columns plus ``change_action``, ``change_is_update`` and ``changed_at``."""
-        return self.rows.select(F.inline(CHANGES))
+        """The changes. The two rows of an update share a ``change_row_id``."""
+        return self._entries({})
+
+    @property
+    def table_and_feed(self) -> DataFrame:
+        """The feed and, with the ``change_action`` ``TABLE_ROW``, the table afterwards."""
+        return self._entries({TABLE_ROW: F.col(KEPT)})
+
+    def _entries(self, others: dict[str, Column]) -> DataFrame:
+        action, side = F.col(ACTION), F.col("change_action")
+        sides = {DELETE: action.isin(UPDATED, DELETED), INSERT: action.isin(UPDATED, INSERTED)}
+        # Serial numbers are unique within this write; the random bits keep writes apart.
+        row_id = F.monotonically_increasing_id().bitwiseXOR(randbits(63))
+        values = (
+            F.when(side == DELETE, F.col(BEFORE)[name]).otherwise(F.col(name)).alias(name)
+            for name in self.columns
+        )
+        numbered = self.rows.withColumn("change_row_id", row_id)
+        return explode_where(numbered, "change_action", sides | others).select(
+            *values,
+            side,
+            (action == UPDATED).alias("change_is_update"),
+            "changed_at",
+            F.when(side != TABLE_ROW, F.col("change_row_id")).alias("change_row_id"),
+        )

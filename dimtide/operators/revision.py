@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dimtide.functions.times import open_end
 from dimtide.operators.dml import set_where
-from dimtide.operators.outcome import ACTION, INSERTED, UPDATED, is_deleted
+from dimtide.operators.outcome import ACTION, DELETED, INSERTED, UPDATED
 from dimtide.plans.joins import lookup
 
 
@@ -40,7 +40,12 @@ class Revision:
 
     def apply(self, history: DataFrame) -> DataFrame:
         """The history afterwards."""
-        return self.marked(history).where(~is_deleted()).drop(ACTION)
+        return remaining(self.marked(history))
+
+
+def remaining(marked: DataFrame) -> DataFrame:
+    """The rows that were not withdrawn, without ``ACTION``."""
+    return marked.where(~F.col(ACTION).eqNullSafe(DELETED)).drop(ACTION)
 
 
 def validity(start: Column, end: Column | None = None) -> list[Column]:

@@ -14,17 +14,20 @@ from dimtide.operators.outcome import Outcome
 from dimtide.operators.policies import Policy
 from dimtide.plans.joins import lookup, without_key_in
 from dimtide.plans.scratch import materialize
+from dimtide.plans.skew import frequent_keys, split_by_keys
 
-_ARRIVAL_COLUMNS = ("row_seq", "load_time", "file_path", "line_no")
+_PLACE_IN_FILES = ("load_time", "file_path", "line_no")
 
 
 def arrival(staged: DataFrame, dimension: Dimension) -> Column:
     """A value that grows with a staged row's arrival.
 
-    It is made of whichever of ``row_seq``, ``load_time``, ``file_path`` and ``line_no`` the rows
-    have. A hash of the attributes settles what is left, arbitrarily but the same in every run.
+    That is ``row_seq`` if the rows have it, and otherwise whichever they have of ``load_time``,
+    ``file_path`` and ``line_no``. A hash settles ties, arbitrarily but the same in every run.
     """
-    known = [name for name in _ARRIVAL_COLUMNS if name in staged.columns]
+    if "row_seq" in staged.columns:
+        return F.col("row_seq")
+    known = [name for name in _PLACE_IN_FILES if name in staged.columns]
     return F.struct(*known, F.xxhash64(*dimension.attributes).alias("tie_break"))
 
 
@@ -55,8 +58,8 @@ def merge_all_rows(
     key = policy.dimension.key
     stored, source, stamp = F.struct(*target.columns), F.col(SOURCE), timestamp(run_time)
     winner = F.get(F.filter("_contenders", lambda row: policy.fires(stored, row)), 0)
-    contenders = materialize(_contenders(staged, policy))
-    paired = lookup(target, contenders, [key]).select(*target.columns, winner.alias(SOURCE))
+    paired = lookup(target, _contenders(staged, policy), [key])
+    paired = paired.select(*target.columns, winner.alias(SOURCE))
 
     values = policy.inserted_values(F.struct(*policy.dimension.attributes), stamp)
     statements = [
@@ -67,33 +70,41 @@ def merge_all_rows(
 
 
 def _contenders(staged: DataFrame, policy: Policy) -> DataFrame:
-    """Per key, the only staged rows that can be the last to differ from a stored row, last first.
-
-    A stored row either differs from a facet's newest value, or equals it and so differs from the
-    newest other value. Two rows per facet are therefore enough, however often the key is staged
-    or stored.
-    """
-    dimension, row = policy.dimension, F.col("row")
-    rows = staged.where(F.col(dimension.key).isNotNull()).select(
-        dimension.key,
-        F.struct(arrival(staged, dimension).alias("arrival"), *dimension.attributes).alias("row"),
+    """Per key, a short array of the rows that may be the last to change a stored row, last first."""
+    key, attributes = policy.dimension.key, policy.dimension.attributes
+    rows = staged.where(F.col(key).isNotNull()).select(
+        key, F.struct(arrival(staged, policy.dimension).alias("arrival"), *attributes).alias("row")
     )
     if policy.null_rule is None:
-        return rows.groupBy(dimension.key).agg(F.array(F.max(row)).alias("_contenders"))
+        return rows.groupBy(key).agg(F.array(F.max("row")).alias("_contenders"))
+    frequent, others = split_by_keys(rows, frequent_keys(staged, key))
+    return (
+        others.repartition(key)
+        .groupBy(key)
+        .agg(F.collect_list("row").alias("rows"))
+        .unionByName(_thinned_out(frequent, key, policy.null_rule.facets(F.col("row"), attributes)))
+        .select(key, F.sort_array("rows", asc=False).alias("_contenders"))
+    )
+
 
-    facets = policy.null_rule.facets(row, dimension.attributes)
-    dated = (F.when(facet.isNotNull(), F.struct("row.arrival", facet.alias("value"))) for facet in facets)
-    newest = rows.groupBy(dimension.key).agg(F.array(*map(F.max, dated)).alias("newest"))
+def _thinned_out(rows: DataFrame, key: str, facets: list[Column]) -> DataFrame:
+    """Per key, two ``rows`` for each facet, however often the key is staged.
 
-    holds_newest = any_true(row["arrival"] == F.col("newest")[n]["arrival"] for n in range(len(facets)))
+    A stored row either differs from a facet's newest value, or equals it and so differs from the
+    newest other value. No third row can be the last to differ from it.
+    """
+    row = F.col("row")
+    dated = (F.struct("row.arrival", facet.alias("value")) for facet in facets)
+    newest_values = (F.max(F.when(entry["value"].isNotNull(), entry)) for entry in dated)
+    per_key = materialize(rows.groupBy(key).agg(F.array(*newest_values).alias("newest")))
+
+    newest = [F.col("newest")[index] for index in range(len(facets))]
+    holds_newest = any_true(row["arrival"] == entry["arrival"] for entry in newest)
     runners_up = (
-        F.max(F.when(facet != F.col("newest")[n]["value"], row)) for n, facet in enumerate(facets)
+        F.max(F.when(facet != entry["value"], row))
+        for facet, entry in zip(facets, newest, strict=True)
     )
-    contenders = F.array_union(
+    kept = F.array_union(
         F.collect_set(F.when(holds_newest, row)), F.array_compact(F.array(*runners_up))
     )
-    return (
-        lookup(rows, newest, [dimension.key])
-        .groupBy(dimension.key)
-        .agg(F.sort_array(contenders, asc=False).alias("_contenders"))
-    )
+    return lookup(rows, per_key, [key]).groupBy(key).agg(kept.alias("rows"))

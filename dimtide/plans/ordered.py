@@ -1,17 +1,15 @@
 """Window functions over the ordered rows of each key, without giving a hot key to one task.
 
-``Window.partitionBy(key)`` sorts all rows of a key in one task. Here a sample shows first whether
-any key is too large for that. If none is, the plan is the ordinary window. Otherwise sampled rows
-cut each large key into slices of its order; the window runs per slice, and a second window over
-one summary row per slice supplies what lies beyond the slice's edges. The sample decides only
-where the work is divided, never the result.
+``Window.partitionBy(key)`` sorts all rows of a key in one task, and ordinary keys get just that
+plan. The rows of hot keys are range-partitioned into slices of their order instead. The window runs
+per slice, and a second window over one summary row per slice supplies what lies beyond its edges.
 
     in_order(edits, ["customer_id"], ["time", "edit_id"]).add(end=following("time")).rows
 
 The order is always ascending with nulls first.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -21,10 +19,10 @@ from pyspark.sql import functions as F
 from dimtide.functions.rows import named
 from dimtide.plans.joins import lookup
 from dimtide.plans.scratch import materialize
-from dimtide.session import slice_rows
+from dimtide.plans.skew import hot_keys
 
-_SAMPLES_PER_SLICE = 32
-_MAX_SLICES = 50_000
+# Slices smaller than a task's share even out when they are hashed onto partitions.
+_SLICES_PER_SHARE = 4
 _SLICE = "_slice"
 
 
@@ -58,6 +56,9 @@ class Step:
     summarize: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def result(self, frames: Frames, beyond: Column) -> Column:
+        return self.combine(self.scan(self.value, frames), beyond)
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -99,6 +100,10 @@ def max_before(value: Column | str) -> Step:
     return running(value, "before", F.max, F.greatest)
 
 
+def max_after(value: Column | str) -> Step:
+    return running(value, "after", F.max, F.greatest)
+
+
 def min_after(value: Column | str) -> Step:
     return running(value, "after", F.min, F.least)
 
@@ -122,45 +127,43 @@ def position() -> Step:
 class OrderedRows:
     """Rows that are ready for window steps. Chained steps share one shuffle."""
 
-    _frame: DataFrame
-    _keys: Sequence[str]
-    _order: Sequence[str]
+    keys: Sequence[str]
+    order: Sequence[str]
+    ordinary: DataFrame
+    sliced: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
-        return self._frame.drop(_SLICE)
+        if self.sliced is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.sliced.drop(_SLICE))
 
     def where(self, condition: Column) -> "OrderedRows":
         """Leave rows out, so that later steps pass over them."""
-        return replace(self, _frame=self._frame.where(condition))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
 
     def add(self, **steps: Step) -> "OrderedRows":
         """Add one column per step."""
-        frame, partition = self._frame, list(self._keys)
-        far = dict.fromkeys(steps, F.lit(None))
-        if _SLICE in frame.columns:
-            partition.append(_SLICE)
-            # One row per slice, and _cut_points makes at most _MAX_SLICES cuts.
-            edges = F.broadcast(self._across_slices(steps))
-            frame = lookup(frame, edges, partition, nulls_match=True)
-            far = {name: F.col(f"_far_{name}") for name in steps}
-        frames = Frames.over(partition, self._order)
-        added = (
-            step.combine(step.scan(step.value, frames), far[name]).alias(name)
-            for name, step in steps.items()
-        )
-        return replace(self, _frame=frame.select(*self._frame.columns, *added))
-
-    def _across_slices(self, steps: dict[str, Step]) -> DataFrame:
-        order, frames = F.struct(*self._order), Frames.over(self._keys, [_SLICE])
-        summaries = (step.summarize(step.value, order).alias(name) for name, step in steps.items())
-        far = (step.scan(F.col(name), frames).alias(f"_far_{name}") for name, step in steps.items())
-        return (
-            self._frame.where(F.col(_SLICE).isNotNull())
-            .groupBy(*self._keys, _SLICE)
-            .agg(*summaries)
-            .select(*self._keys, _SLICE, *far)
+        frames = Frames.over(self.keys, self.order)
+        added = {name: step.result(frames, F.lit(None)) for name, step in steps.items()}
+        sliced = None if self.sliced is None else self._add_to_slices(self.sliced, steps)
+        return replace(self, ordinary=self.ordinary.withColumns(added), sliced=sliced)
+
+    def _add_to_slices(self, sliced: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
+        per_slice, order = [*self.keys, _SLICE], F.struct(*self.order)
+        within, across = Frames.over(per_slice, self.order), Frames.over(self.keys, [_SLICE])
+        summaries = {name: step.summarize(step.value, order) for name, step in steps.items()}
+        beyond = {name: step.scan(F.col(name), across) for name, step in steps.items()}
+        edges = (
+            sliced.groupBy(*per_slice)
+            .agg(*named(summaries))
+            .select(*per_slice, F.struct(*named(beyond)).alias("_beyond"))
         )
+        added = {name: step.result(within, F.col("_beyond")[name]) for name, step in steps.items()}
+        # One row per slice and hot key: a few times the number of shuffle partitions at most.
+        with_edges = lookup(sliced, F.broadcast(edges), per_slice, nulls_match=True)
+        return with_edges.withColumns(added).drop("_beyond")
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
@@ -187,55 +190,12 @@ def _arrange(
     order: Sequence[str],
     fold_ties: Callable[[DataFrame], DataFrame],
 ) -> OrderedRows:
-    limit = slice_rows(rows.sparkSession)
-    largest, all_rows = _estimate_sizes(rows, keys, limit)
-    limit = max(limit, all_rows // _MAX_SLICES)
-    if largest <= limit:
-        return OrderedRows(fold_ties(rows.repartition(*keys)), keys, order)
-    # Written once because the sample, the summaries and the window all read it.
-    folded = materialize(fold_ties(rows))
-    cuts = _cut_points(folded, keys, order, limit)
-    return OrderedRows(_number_slices(folded, cuts, keys, order), keys, order)
-
-
-def _sample_rate(rows_per_slice: int) -> float:
-    return min(1.0, _SAMPLES_PER_SLICE / rows_per_slice)
-
-
-def _estimate_sizes(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[int, int]:
-    """About how many rows the largest key has, and how many there are in all."""
-    rate = _sample_rate(limit)
-    counts = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
-    largest, overall = counts.agg(F.max("count"), F.sum("count")).first()
-    return int((largest or 0) / rate), int((overall or 0) / rate)
-
-
-def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
-) -> DataFrame:
-    """Per large key, the sorted order values at which a new slice begins.
-
-    Every ``stride``-th sampled row is a cut, so there are at most ``_MAX_SLICES`` in all.
-    """
-    rate = _sample_rate(limit)
-    sample = materialize(rows.select(*keys, F.struct(*order).alias("_cut")).sample(rate, seed=0))
-    stride = max(min(limit, _SAMPLES_PER_SLICE), -(-sample.count() // _MAX_SLICES))
-    return materialize(
-        sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
-        .where(F.col("_rank") % stride == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return OrderedRows(keys, order, fold_ties(rows.repartition(*keys)))
+    # Ties are folded first, since no range can part them. Writing the slices fixes their borders.
+    ranges = fold_ties(rows.where(hot.is_hot)).repartitionByRange(
+        hot.shares * _SLICES_PER_SHARE, *keys, *order
     )
-
-
-def _number_slices(
-    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Count the cuts at or before each row by binary search; null for keys that are not cut."""
-    sliced = lookup(rows, F.broadcast(cuts), keys, nulls_match=True)
-    sliced = sliced.withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), 0))
-    for power in reversed(range(_MAX_SLICES.bit_length())):
-        further = F.col(_SLICE) + 2**power
-        passed = F.get("_cuts", further - 1) <= F.struct(*order)
-        sliced = sliced.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-    return sliced.drop("_cuts")
+    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return OrderedRows(keys, order, fold_ties(rows.where(~hot.is_hot).repartition(*keys)), sliced)

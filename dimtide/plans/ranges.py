@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimtide.session import slice_rows
+from dimtide.session import shuffle_partitions, slice_rows
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
@@ -18,7 +18,7 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     return (
         rows.where(first <= last)
         .withColumn("_from", F.explode(F.sequence(first, last, F.lit(chunk))))
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *rows.columns, "_from")
+        .repartition(shuffle_partitions(spark), *rows.columns, "_from")
         .withColumn(name, F.explode(F.sequence("_from", F.least(F.col("_from") + chunk - 1, last))))
         .drop("_from")
     )

@@ -55,7 +55,8 @@ def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's many edits as the one net change that the feed's next reader sees."""
     table, edits = read_tables(spark, data_dir, DIMENSION, EDITS)
-    return merge_edits(table, edits, CUSTOMER, RUN_TIME, skip_stale=False).feed.drop("changed_at")
+    outcome = merge_edits(table, edits, CUSTOMER, RUN_TIME, skip_stale=False)
+    return outcome.feed.drop("changed_at", "change_row_id")
 
 
 def feed_slice_counts(spark: SparkSession, data_dir: str) -> DataFrame:

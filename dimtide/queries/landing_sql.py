@@ -13,7 +13,7 @@ from dimtide.queries.sql_fragments import (
 
 _IS_SELECTED = r"regexp_full_match(file_path, '.*customer_.*\.csv')"
 _IS_GOOD = "(len(fields) = 8 AND regexp_full_match(fields[1], '(-?[0-9]{1,18})?'))"
-_BY_POSITION = "nullif(fields[1], '')::BIGINT AS customer_id, " + ", ".join(
+_BY_POSITION = "try_cast(fields[1] AS BIGINT) AS customer_id, " + ", ".join(
     f"nullif(fields[{place}], '') AS {name}" for place, name in enumerate(CUSTOMER.attributes, 2)
 )
 _LINES = f"""(

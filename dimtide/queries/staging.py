@@ -31,7 +31,7 @@ def approx_customers_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that hold a thousandth of staging or more."""
-    return staging.hot_keys(read_table(spark, data_dir, STAGING), CUSTOMER.key, one_in=1000)
+    return staging.heavy_hitters(read_table(spark, data_dir, STAGING), CUSTOMER.key, one_in=1000)
 
 
 def scd1_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:

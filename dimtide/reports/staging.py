@@ -96,7 +96,7 @@ def keys_per_load(staged: DataFrame, key: str) -> DataFrame:
     )
 
 
-def hot_keys(staged: DataFrame, key: str, one_in: int = 1000) -> DataFrame:
+def heavy_hitters(staged: DataFrame, key: str, one_in: int = 1000) -> DataFrame:
     """The keys that hold at least one in ``one_in`` of the rows that have a key.
 
     A frequent-items summary of ``2 * one_in`` counters names the candidates and misses none. A

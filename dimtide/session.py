@@ -1,33 +1,77 @@
 """Spark settings that suit the library, and its own tuning knobs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.dimtide.sliceRows"
 ARRAY_ROWS = "spark.dimtide.arrayRows"
+LOADS_PER_PASS = "spark.dimtide.loadsPerPass"
 
-RECOMMENDED = {
-    "spark.sql.session.timeZone": "UTC",
+CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+# None of these changes a result.
+_PLAN_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Join by hash, without sorting the large side, if every partition of the other measures less.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A table and its feed leave one job as sibling folders; this spares the sort between them.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    CONCURRENT_WRITERS: "4",
+}
+
+_STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(name: str = "dimtide", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; master and memory come from ``spark-submit``."""
-    conf = SparkConf().setAll(list((RECOMMENDED | (settings or {})).items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    """A tuned session. Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
+    conf = SparkConf().setAll(list((_STARTUP_SETTINGS | (settings or {})).items()))
+    return tuned(SparkSession.builder.appName(name).config(conf=conf).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a session the recommended plan settings, except those that it sets itself."""
+    for name, value in _PLAN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change one setting for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """About how many rows of one key a task may sort before the key is cut into slices."""
+    """How many rows of one key, file or range are always few enough for one task."""
     return int(spark.conf.get(SLICE_ROWS, "200000"))
 
 
 def array_rows(spark: SparkSession) -> int:
-    """The most rows of one key that are ever packed into an array."""
-    return int(spark.conf.get(ARRAY_ROWS, "256"))
+    """The most rows of one key that are packed into an array for other rows to search."""
+    return int(spark.conf.get(ARRAY_ROWS, "128"))
+
+
+def loads_per_pass(spark: SparkSession) -> int:
+    """The most loads of one key that are merged in one pass over a table."""
+    return int(spark.conf.get(LOADS_PER_PASS, "2048"))

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimtide.session import slice_rows
+from dimtide.session import CONCURRENT_WRITERS, setting, slice_rows
 from dimtide.sources.files import SharedPath
 from dimtide.sources.landing import MANIFEST, LandingFolder
 
@@ -29,13 +29,14 @@ def restore_files(lines: DataFrame, landing: LandingFolder) -> None:
     manifest.withColumn("piece", piece).write.mode("append").parquet(f"{landing.path}/{MANIFEST}")
 
     unfinished = f"{landing.path}/_{delivery}"
-    (
+    in_pieces = (
         chunked.distinct()
         .repartition(*place)
         .withColumn("piece", piece)
         .sortWithinPartitions("piece", "line_no")
         .select("piece", "line_text")
-        .write.partitionBy("piece")
-        .text(unfinished, lineSep=landing.line_end)
     )
+    # Concurrent writers fall back on a sort of their own, which would not keep the lines' order.
+    with setting(spark, CONCURRENT_WRITERS, 0):
+        in_pieces.write.partitionBy("piece").text(unfinished, lineSep=landing.line_end)
     SharedPath(spark, unfinished).rename_to(SharedPath(spark, f"{landing.path}/{delivery}"))
