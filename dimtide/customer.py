@@ -8,6 +8,7 @@ from dimtide.jobs.loading import Loader
 from dimtide.jobs.saving import feed_of
 from dimtide.jobs.star import StarSchema
 from dimtide.jobs.tasks import (
+    CountChanges,
     MergeAllRows,
     MergeChangeSet,
     MergeLatestRows,
@@ -32,6 +33,7 @@ TYPE3_TABLE = "customer_scd3"
 TYPE4_TABLE = "customer_scd4"
 TYPE4_HISTORY = "customer_scd4_history"
 REPLICA = "customer_replica"
+CHANGE_COUNTS = "customer_change_counts"
 
 LOADER = Loader(STAGING, CUSTOMER)
 KEYED_LOADER = replace(LOADER, require_key=True)
@@ -70,7 +72,25 @@ SCD2_RECORDED = RecordChanges(**_TYPE2)
 SCD2_RESTAMPED = RestampChanges(**_TYPE2)
 SCD4_RECORDED = RecordChanges(**_TYPE4_HISTORY)
 REPLICATE = Replicate(name="replicate", follows=DIMENSION, target=REPLICA, dimension=CUSTOMER)
+COUNT_CHANGES = CountChanges(**_TYPE2 | {"name": "count_changes", "target": CHANGE_COUNTS})
 
-ALL_ROWS_FLOW = Flow([SCD1, SCD2_HISTORY], [SCD3], [SCD4, SCD4_HISTORY])
-LATEST_ROWS_FLOW = Flow([SCD1_LATEST, SCD2_RECORDED], [SCD3_LATEST], [SCD4_LATEST, SCD4_RECORDED])
-LOADS_FLOW = Flow([SCD1_LOADS, SCD2_RECORDED], [SCD3_LOADS], [SCD4_LOADS, SCD4_RECORDED])
+FLOWS = {
+    "scd1": Flow([SCD1]),
+    "scd1-null-safe": Flow([SCD1_NULL_SAFE]),
+    "scd1-loads": Flow([SCD1_LOADS, COUNT_CHANGES]),
+    "scd2-history": Flow([SCD2_HISTORY]),
+    "scd2-restamp": Flow([SCD2_RESTAMPED]),
+    "scd2-record": Flow([SCD2_RECORDED]),
+    "scd2-cycle": Flow([SCD1_LATEST, SCD2_RECORDED]),
+    "scd2-loads": Flow([SCD1_LOADS, SCD2_RECORDED]),
+    "scd3": Flow([SCD3]),
+    "scd3-loads": Flow([SCD3_LOADS]),
+    "scd4-current": Flow([SCD4]),
+    "scd4-history": Flow([SCD4_HISTORY]),
+    "scd4-loads": Flow([SCD4_LOADS, SCD4_RECORDED]),
+    "replica": Flow([REPLICATE]),
+    "all": Flow([SCD1_LATEST, SCD2_RECORDED], [SCD3_LATEST], [SCD4_LATEST, SCD4_RECORDED]),
+    "all-rows": Flow([SCD1, SCD2_HISTORY], [SCD3], [SCD4, SCD4_HISTORY]),
+    "all-loads": Flow([SCD1_LOADS, SCD2_RECORDED], [SCD3_LOADS], [SCD4_LOADS, SCD4_RECORDED]),
+}
+"""The flows that the command line offers, by name."""

@@ -16,7 +16,7 @@ def _suspension(task_name: str) -> str:
 
 
 def is_suspended(tables: Snapshot, task_name: str) -> bool:
-    return bool(tables.state.marks.get(_suspension(task_name)))
+    return tables.mark(_suspension(task_name), False)
 
 
 def set_suspended(warehouse: Warehouse, task_name: str, suspended: bool) -> None:
@@ -41,8 +41,8 @@ class Flow:
 
     def install(self, warehouse: Warehouse) -> None:
         """Set up all tasks at once, so that none clears input that another has yet to see."""
-        tables = warehouse.snapshot().state.tables
-        if all(task.source in tables and task.name in tables[task.source].unread for task in self.tasks):
+        tables = warehouse.snapshot()
+        if all(task.name in tables.readers(task.source) for task in self.tasks):
             return
         with warehouse.transaction() as transaction:
             for task in self.tasks:

@@ -35,7 +35,7 @@ class StoredHistory:
             versions = first_versions(current, transaction.read(self.table), self.dimension)
             written = transaction.write(versions)
             # Not a plain append: the versions are only right for the history that was read.
-            transaction.set_folders(self.table, transaction.state.tables[self.table].folders + written)
+            transaction.set_folders(self.table, transaction.folders(self.table) + written)
             return Counts(rows_inserted=transaction.read(self.table, written).count())
 
         return logged_run(self.warehouse, f"seed {self.table}", run_time, work)

@@ -73,7 +73,7 @@ class Loader:
 
         def work(transaction: Transaction) -> Counts | None:
             files = landing.list_files(warehouse.spark).where("is_selected")
-            if self.loaded_files in transaction.state.tables:
+            if transaction.has(self.loaded_files):
                 files = without_key_in(files, transaction.read(self.loaded_files), ["file_path"])
             # File names only, and no more of them than Spark's own listing of the folder holds.
             paths = [path for (path,) in files.select("stored_path").collect()]

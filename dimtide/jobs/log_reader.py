@@ -51,7 +51,7 @@ class LogReader:
         return f"position of {self.target}"
 
     def _position(self, tables: Snapshot) -> datetime:
-        return datetime.fromisoformat(tables.state.marks.get(self._mark, datetime.min.isoformat()))
+        return datetime.fromisoformat(tables.mark(self._mark, datetime.min.isoformat()))
 
     def _advance(self, transaction: Transaction, now: datetime) -> None:
         transaction.set_mark(self._mark, max(now, self._position(transaction)).isoformat())

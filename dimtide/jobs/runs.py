@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from dimtide.sources.warehouse import Transaction, Warehouse
 
 _LOG_ENTRY = """
-    task_name: string, run_state: string,
-    scheduled_time: timestamp_ntz, started_time: timestamp_ntz, completed_time: timestamp_ntz,
-    message: string,
-    rows_updated: bigint, rows_inserted: bigint, rows_deleted: bigint, rows_rejected: bigint
+    task_name string, run_state string,
+    scheduled_time timestamp_ntz, started_time timestamp_ntz, completed_time timestamp_ntz,
+    message string,
+    rows_updated bigint, rows_inserted bigint, rows_deleted bigint, rows_rejected bigint
 """
 
 
@@ -87,7 +87,5 @@ def logged_run(
 
 def run_log(warehouse: Warehouse) -> DataFrame:
     """All runs so far, in the form that ``reports.runs`` reads, with their counts."""
-    commits = warehouse.read_commits(f"number bigint, note struct<{_LOG_ENTRY}>")
-    return commits.where(F.col("note.task_name").isNotNull()).select(
-        F.col("number").alias("run_id"), F.lit(warehouse.root).alias("deployment"), "note.*"
-    )
+    runs = warehouse.read_notes(_LOG_ENTRY).withColumnRenamed("commit", "run_id")
+    return runs.withColumn("deployment", F.lit(warehouse.root))

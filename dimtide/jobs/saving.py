@@ -61,7 +61,7 @@ def save_outcome(
     """Store a changed table and, if its changes are captured, its feed, in one Spark job."""
     counts = Observation()
     outcome = Outcome(_count_actions(outcome.rows, counts), outcome.columns)
-    if feed_of(table) in transaction.state.tables:
+    if transaction.has(feed_of(table)):
         part = F.when(F.col("change_action") == TABLE_ROW, "table").otherwise("feed")
         written = transaction.write(outcome.table_and_feed, part)
         transaction.add_folders(feed_of(table), [item for item in written if part_of(item) == "feed"])
@@ -82,7 +82,7 @@ def history_part() -> Column:
 
 def save_history(transaction: Transaction, table: str, history: DataFrame) -> None:
     """Replace a whole history, columns included. Later versions leave extra columns null."""
-    if table in transaction.state.tables:
+    if transaction.has(table):
         # Emptying it first makes the commit fail if another run has changed it meanwhile.
         transaction.truncate(table)
     transaction.create(table, history.schema, transaction.write(history, history_part()))
@@ -90,7 +90,7 @@ def save_history(transaction: Transaction, table: str, history: DataFrame) -> No
 
 def save_revision(transaction: Transaction, table: str, revision: Revision) -> Counts:
     """Revise a stored history. Folders of closed versions stay unless a row in them changes."""
-    folders = transaction.state.tables[table].folders
+    folders = transaction.folders(table)
     kept = [item for item in folders if part_of(item) == "closed"]
     if kept and revision.reaches_closed:
         kept = _untouched(transaction, table, kept, revision)

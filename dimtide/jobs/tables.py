@@ -53,14 +53,17 @@ def truncate(warehouse: Warehouse, tables: Sequence[str]) -> None:
             transaction.truncate(table)
 
 
-def consolidate(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a table that many small runs have appended to into evenly sized files."""
+def consolidate(warehouse: Warehouse, table: str, below_bytes: int = 2**30) -> None:
+    """Rewrite the small folders that many runs have left in a table into evenly sized files."""
     with warehouse.transaction() as transaction:
-        if transaction.state.tables[table].unread:
+        if transaction.readers(table):
             raise ValueError(f"{table} is consumed by tasks, which would see its rows again")
-        rows = transaction.read(table).hint("rebalance")
+        sizes = {item: SharedPath(warehouse.spark, item).size() for item in transaction.folders(table)}
+        small = [item for item, size in sizes.items() if size < below_bytes]
+        large = [item for item, size in sizes.items() if size >= below_bytes]
+        rows = transaction.read(table, small).hint("rebalance")
         part = history_part() if "is_current" in rows.columns else None
-        transaction.set_folders(table, transaction.write(rows, part))
+        transaction.set_folders(table, large + transaction.write(rows, part))
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:

@@ -18,7 +18,7 @@ from dimtide.jobs.runs import Counts, Run, logged_run
 from dimtide.jobs.saving import capture_changes, feed_of, save_outcome, save_revision, set_aside
 from dimtide.model import Dimension
 from dimtide.operators.change_sets import merge_change_set
-from dimtide.operators.feed import is_delete, is_insert, net_feed, replay_feed
+from dimtide.operators.feed import change_counts, net_feed, replay_feed
 from dimtide.operators.loads import load_batches, merge_load_batch
 from dimtide.operators.policies import Policy
 from dimtide.operators.upsert import merge_all_rows, merge_latest_rows
@@ -117,7 +117,7 @@ class MergeLoads(StagingTask):
     def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
         dimension, mark = self.policy.dimension, f"last load of {self.name}"
         counts = self.set_null_keys_aside(transaction, rows, dimension.key)
-        if merged := transaction.state.marks.get(mark):
+        if merged := transaction.mark(mark):
             earliest = datetime.fromisoformat(merged) + timedelta(microseconds=1)
             rows = rows.withColumn("load_time", F.greatest("load_time", timestamp(earliest)))
         summary = rows.agg(F.count_distinct("load_time"), F.max("load_time").cast("string"))
@@ -186,7 +186,7 @@ class RecordChanges(FeedTask):
         return save_revision(transaction, self.target, record_changes(rows, self.dimension))
 
 
-class RestampChanges(FeedTask):
+class RestampChanges(NetFeedTask):
     """Keeps a history from a feed whose timestamps cannot be trusted. Null keys are set aside."""
 
     def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
@@ -204,6 +204,18 @@ class Replicate(NetFeedTask):
 
     def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
         transaction.overwrite(self.target, replay_feed(transaction.read(self.target), rows))
-        flagged = F.col("change_is_update")
-        slices = (is_insert() & flagged, is_insert() & ~flagged, is_delete() & ~flagged)
-        return Counts(*rows.agg(*map(F.count_if, slices)).first())
+        return Counts(**rows.agg(*change_counts()).first().asDict())
+
+
+class CountChanges(FeedTask):
+    """Keeps the rows updated, inserted and deleted by each write or load of the followed table."""
+
+    @property
+    def target_schema(self) -> StructType:
+        return StructType.fromDDL(
+            "changed_at timestamp_ntz, rows_updated long, rows_inserted long, rows_deleted long"
+        )
+
+    def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
+        written = transaction.append(self.target, rows.groupBy("changed_at").agg(*change_counts()))
+        return Counts(rows_inserted=written.count())

@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
+from dimtide.functions.rows import named
 from dimtide.functions.times import timestamp
 from dimtide.operators.outcome import ACTION, BEFORE, DELETED, INSERTED, KEPT, UPDATED, Outcome
 
@@ -55,16 +56,16 @@ def apply_statements(
     for statement in statements:
         match statement:
             case Insert(new_rows):
-                added = _with_defaults(new_rows, schema, run_time)
-                added = added.withColumns({ACTION: F.lit(INSERTED), KEPT: F.lit(True)})
+                given = {name: F.col(name) for name in new_rows.columns}
+                marks = {ACTION: F.lit(INSERTED), KEPT: F.lit(True)}
+                added = new_rows.select(*named(new_row(given, schema, run_time) | marks))
                 rows = rows.unionByName(added, allowMissingColumns=True)
             case Update(where, values):
-                typed = {name: value.cast(schema[name].dataType) for name, value in values.items()}
-                typed[ACTION] = F.coalesce(ACTION, F.lit(UPDATED))
-                rows = set_where(rows, kept & where, typed)
+                marks = {ACTION: F.coalesce(ACTION, F.lit(UPDATED))}
+                rows = set_where(rows, kept & where, typed(values, schema) | marks)
             case Delete(where):
-                action = F.when(F.col(BEFORE).isNotNull(), DELETED)
-                rows = set_where(rows, where, {ACTION: action, KEPT: F.lit(False)})
+                marks = {ACTION: F.when(F.col(BEFORE).isNotNull(), DELETED), KEPT: F.lit(False)}
+                rows = set_where(rows, where, marks)
     return Outcome(rows.drop(*helpers).withColumn("changed_at", timestamp(run_time)), schema.names)
 
 
@@ -75,13 +76,17 @@ def set_where(rows: DataFrame, condition: Column, values: Mapping[str, Column])
     return rows.withColumn("_hit", condition).withColumns(replaced).drop("_hit")
 
 
-def _with_defaults(rows: DataFrame, schema: StructType, run_time: datetime) -> DataFrame:
-    if unknown := sorted(set(rows.columns) - set(schema.names)):
+def typed(values: Mapping[str, Column], schema: StructType) -> dict[str, Column]:
+    """Values for some of a table's columns, cast to their declared types."""
+    if unknown := sorted(set(values) - set(schema.names)):
         raise ValueError(f"the table has no column named {', '.join(unknown)}")
+    return {name: value.cast(schema[name].dataType) for name, value in values.items()}
 
-    def value(field: StructField) -> Column:
-        if field.name in rows.columns:
-            return F.col(field.name)
-        return timestamp(run_time) if field.dataType == TimestampNTZType() else F.lit(None)
 
-    return rows.select(*(value(field).cast(field.dataType).alias(field.name) for field in schema))
+def new_row(values: Mapping[str, Column], schema: StructType, run_time: datetime) -> dict[str, Column]:
+    """All columns of an inserted row. Omitted timestamps become the run time, the others null."""
+    defaults = {
+        field.name: timestamp(run_time) if field.dataType == TimestampNTZType() else F.lit(None)
+        for field in schema
+    }
+    return typed(defaults | dict(values), schema)

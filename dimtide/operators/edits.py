@@ -33,15 +33,9 @@ def merge_edits(
     values = {name: edit[name] for name in table.columns}
     differs = F.struct(*table.columns) != F.struct(*fields(edit, table.columns))
     stale = [Keep(edit["update_timestamp"] < F.col("update_timestamp"))] if skip_stale else []
-    return merge(
-        table,
-        edits,
-        [dimension.key],
-        last_by=F.struct("update_timestamp", "edit_id"),
-        matched=[*stale, Delete(deletes), Update(differs, values)],
-        unmatched=InsertUnmatched(values, where=~deletes),
-        run_time=run_time,
-    )
+    clauses = [*stale, Delete(deletes), Update(differs, values), InsertUnmatched(values, ~deletes)]
+    order = F.struct("update_timestamp", "edit_id")
+    return merge(table, edits, [dimension.key], clauses, run_time, last_by=order)
 
 
 def version_per_edit(edits: DataFrame, dimension: Dimension) -> DataFrame:

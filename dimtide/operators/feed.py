@@ -21,6 +21,16 @@ def is_delete() -> Column:
     return F.col("change_action") == DELETE
 
 
+def change_counts() -> list[Column]:
+    """Aggregates over a feed: ``rows_updated``, ``rows_inserted`` and ``rows_deleted``."""
+    flagged = F.col("change_is_update")
+    return [
+        F.count_if(is_insert() & flagged).alias("rows_updated"),
+        F.count_if(is_insert() & ~flagged).alias("rows_inserted"),
+        F.count_if(is_delete() & ~flagged).alias("rows_deleted"),
+    ]
+
+
 def _signed(removed: DataFrame, added: DataFrame, columns: list[str]) -> DataFrame:
     return removed.select(*columns, F.lit(-1).alias("sign")).unionByName(
         added.select(*columns, F.lit(1).alias("sign"))

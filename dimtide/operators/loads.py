@@ -15,11 +15,14 @@ from dimtide.model import Dimension
 from dimtide.operators.outcome import ACTION, BEFORE, INSERTED, KEPT, UPDATED, Outcome
 from dimtide.operators.policies import Policy
 from dimtide.operators.upsert import arrival
-from dimtide.plans.joins import lookup, without_key_in
+from dimtide.plans.joins import with_new_keys
 from dimtide.plans.ordered import in_order, position
 from dimtide.plans.scratch import materialize
+from dimtide.plans.skew import hot_keys, lookup_around
 from dimtide.session import loads_per_pass
 
+_FOLD_COST = 50
+
 
 def load_batches(staged: DataFrame, dimension: Dimension, load_count: int) -> Iterator[DataFrame]:
     """Per non-null key, its last row of each load, packed into arrays of bounded length.
@@ -56,9 +59,8 @@ def merge_load_batch(target: DataFrame, batch: DataFrame, policy: Policy) -> Out
         return F.when(writes, F.concat(states, F.array(written))).otherwise(states)
 
     stored_rows = target.select(key, F.struct(*schema.names).cast(schema).alias("_stored"))
-    paired = lookup(stored_rows, batch, [key]).unionByName(
-        without_key_in(batch, target, [key]), allowMissingColumns=True
-    )
+    all_rows = with_new_keys(stored_rows, batch, [key])
+    paired = lookup_around(hot_keys(target, [key], _FOLD_COST), all_rows, batch, [key])
     # The first state is the stored row, or null for a new key; each further one is a write.
     folded = paired.select(
         "_stored", F.aggregate("_loads", F.array("_stored"), apply_load).alias("_states")

@@ -15,6 +15,7 @@ from dimtide.plans.ordered import (
     previous,
     sum_before,
 )
+from dimtide.plans.scratch import materialize
 
 
 def version_per_start(history: DataFrame, dimension: Dimension) -> OrderedRows:
@@ -52,7 +53,7 @@ def dropped_by_repair(history: DataFrame, dimension: Dimension) -> DataFrame:
     """The rows that :func:`repair` leaves out, with a ``reason`` and their number of ``copies``."""
     on, unusable = [dimension.key, "start_time"], _unusable(dimension)
     usable = history.where(unusable.isNull())
-    shared_starts = usable.groupBy(*on).count().where(F.col("count") > 1)
+    shared_starts = materialize(usable.groupBy(*on).count().where(F.col("count") > 1))
     rivals = with_key_in(usable, shared_starts, on).groupBy(*history.columns).count()
     rank = F.struct("end_time", *dimension.attributes, "is_current")
     rivals = lookup(rivals, rivals.groupBy(*on).agg(F.max(rank).alias("kept")), on)

@@ -1,16 +1,16 @@
 """MERGE with ordered, conditional clauses."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimtide.functions.rows import named
-from dimtide.operators.dml import Delete, Insert, Statement, Update, apply_statements
-from dimtide.operators.outcome import Outcome
-from dimtide.plans.joins import lookup, without_key_in
+from dimtide.functions.times import timestamp
+from dimtide.operators.dml import Delete, Update, new_row, typed
+from dimtide.operators.outcome import ACTION, BEFORE, DELETED, INSERTED, KEPT, UPDATED, Outcome
+from dimtide.plans.joins import IS_NEW, lookup, with_new_keys
 
 SOURCE = "source"
 """Clauses read the source row from this struct column and the target row from its own columns."""
@@ -28,39 +28,54 @@ class InsertUnmatched:
     """Insert ``values`` for each source row that matches no target row and meets ``where``."""
 
     values: Mapping[str, Column]
-    where: Column | None = None
+    where: Column | bool = True
+
+
+Clause = Update | Delete | Keep | InsertUnmatched
+
+_ACTIONS = {Update: UPDATED, Delete: DELETED, Keep: None, InsertUnmatched: INSERTED}
 
 
 def merge(
     target: DataFrame,
     source: DataFrame,
     on: Sequence[str],
-    *,
-    last_by: Column,
-    matched: Sequence[Update | Delete | Keep] = (),
-    unmatched: InsertUnmatched | None = None,
+    clauses: Sequence[Clause],
     run_time: datetime,
+    *,
+    last_by: Column | None = None,
 ) -> Outcome:
-    """Merge each key's last source row, the one with the greatest ``last_by``, into ``target``.
+    """Merge one source row per key into ``target``. Source rows with a null key are ignored.
 
-    Every target row of the key takes the first ``matched`` clause that is true for it. Source rows
-    with a null key are ignored. A source under Spark's broadcast threshold is broadcast, and the
-    target's rows are then never shuffled.
+    Every target row of a key takes the first clause that is true for it. Of several source rows
+    with one key, that with the greatest ``last_by`` counts; without ``last_by`` they are an error.
+    A source under Spark's broadcast threshold is broadcast, and the target is then not shuffled.
     """
-    last_row = F.max_by(F.struct(*source.columns), last_by).alias(SOURCE)
-    latest = source.dropna(subset=list(on)).groupBy(*on).agg(last_row)
-
-    chosen = F.when(F.col(SOURCE).isNull(), -1)
-    statements: list[Statement] = []
-    for number, clause in enumerate(matched):
-        chosen = chosen.when(clause.where, number)
-        if not isinstance(clause, Keep):
-            statements.append(replace(clause, where=F.col("_clause") == number))
-    if unmatched:
-        new = without_key_in(latest, target, on)
-        if unmatched.where is not None:
-            new = new.where(unmatched.where)
-        statements.append(Insert(new.select(*named(unmatched.values))))
-
-    paired = lookup(target, latest, on).withColumn("_clause", chosen)
-    return apply_statements(paired, statements, run_time, helpers=[SOURCE, "_clause"])
+    keyed = source.dropna(subset=list(on))
+    per_key = keyed.groupBy(*on).agg(_one_row(F.struct(*source.columns), last_by).alias(SOURCE))
+    is_new, chosen = F.col(IS_NEW), F.when(F.col(SOURCE).isNull(), None)
+    for number, clause in enumerate(clauses):
+        applies = is_new if isinstance(clause, InsertUnmatched) else ~is_new
+        chosen = chosen.when(applies & clause.where, number)
+    paired = lookup(with_new_keys(target, keyed, on), per_key, on).withColumn("_clause", chosen)
+
+    result = {name: F.col(name) for name in target.columns} | {ACTION: F.lit(None).cast("string")}
+    for number, clause in enumerate(clauses):
+        values = {ACTION: F.lit(_ACTIONS[type(clause)])}
+        if isinstance(clause, Update):
+            values |= typed(clause.values, target.schema)
+        elif isinstance(clause, InsertUnmatched):
+            values |= new_row(clause.values, target.schema, run_time)
+        for name, value in values.items():
+            result[name] = F.when(F.col("_clause") == number, value).otherwise(result[name])
+    result[BEFORE] = F.struct(*target.columns)
+    result[KEPT] = F.coalesce(result[ACTION] != DELETED, ~is_new)
+    result["changed_at"] = timestamp(run_time)
+    return Outcome(paired.withColumns(result).select(*result), target.columns)
+
+
+def _one_row(row: Column, last_by: Column | None) -> Column:
+    if last_by is not None:
+        return F.max_by(row, last_by)
+    refusal = F.raise_error("several source rows share a key; give last_by to choose among them")
+    return F.when(F.count("*") == 1, F.any_value(row)).otherwise(refusal)

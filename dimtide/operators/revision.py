@@ -22,7 +22,7 @@ class Revision:
     """
 
     added: DataFrame
-    revise: Callable[[DataFrame], DataFrame]
+    revise: Callable[[DataFrame], DataFrame] = lambda stored: stored
     reaches_closed: bool = False
 
     def revised(self, stored: DataFrame) -> DataFrame:

@@ -36,15 +36,12 @@ def merge_latest_rows(
 ) -> Outcome:
     """Merge the last staged row of each non-null key. This never adds a repeated key."""
     stored, source, stamp = F.struct(*target.columns), F.col(SOURCE), timestamp(run_time)
-    return merge(
-        target,
-        staged,
-        [policy.dimension.key],
-        last_by=arrival(staged, policy.dimension),
-        matched=[Update(policy.fires(stored, source), policy.updated_values(stored, source, stamp))],
-        unmatched=InsertUnmatched(policy.inserted_values(source, stamp)),
-        run_time=run_time,
-    )
+    clauses = [
+        Update(policy.fires(stored, source), policy.updated_values(stored, source, stamp)),
+        InsertUnmatched(policy.inserted_values(source, stamp)),
+    ]
+    order = arrival(staged, policy.dimension)
+    return merge(target, staged, [policy.dimension.key], clauses, run_time, last_by=order)
 
 
 def merge_all_rows(

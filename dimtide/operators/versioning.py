@@ -55,7 +55,8 @@ def restamp_changes(
     otherwise at ``run_time``. Keys that are only deleted end at ``run_time``. Null keys are ignored.
     """
     key, newest = dimension.key, F.col("newest")
-    row = F.struct("update_timestamp", "change_row_id", *dimension.attributes)
+    tie_break = ["change_row_id"] if "change_row_id" in feed.columns else []
+    row = F.struct("update_timestamp", *tie_break, *dimension.attributes)
     changed = (
         feed.where(F.col(key).isNotNull() & (is_insert() | is_delete()))
         .groupBy(key)

@@ -6,6 +6,13 @@ from pyspark.sql import functions as F
 from dimtide.functions.times import microseconds
 from dimtide.plans.joins import lookup
 from dimtide.plans.ordered import groups_in_order, max_before
+from dimtide.plans.scratch import materialize
+
+
+def _highest_bit(number: Column) -> Column:
+    """The whole part of a positive number's binary logarithm, free of rounding errors."""
+    nearest = (F.log2(number) + 0.5).cast("int")
+    return nearest - (F.call_function("shiftright", number, nearest) == 0).cast("int")
 
 
 def _place(tick: Column) -> list[Column]:
@@ -31,8 +38,9 @@ def latest_covering_start(intervals: DataFrame, moments: DataFrame, key: str) ->
         "start_time",
         microseconds(F.col("start_time")).alias("first"),
         (microseconds(F.col("end_time")) - 1).alias("last"),
-    ).withColumn("level", F.length(F.bin(F.col("first").bitwiseXOR(F.col("last")))) - 1)
-    levels = ticks.groupBy(key).agg(F.collect_set("level").alias("levels"))
+    ).withColumn("level", _highest_bit(F.col("first").bitwiseXOR(F.col("last")).bitwiseOR(1)))
+    used = ticks.select(key, "level").distinct()
+    levels = materialize(used.groupBy(key).agg(F.collect_list("level").alias("levels")))
 
     edges = ticks.withColumn("tick", F.explode(F.array("first", "last"))).select(
         key, "level", *_place(F.col("tick")), "start_time"

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+IS_NEW = "_is_new"
+
 
 def lookup(
     rows: DataFrame,
@@ -42,3 +44,15 @@ def without_key_in(
 ) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
     return lookup(rows, other.select(*keys).distinct(), keys, "anti", nulls_match=nulls_match)
+
+
+def with_new_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows``, and an otherwise null row for each key that only ``other`` has; ``IS_NEW`` tells.
+
+    A lookup from the result does the work of a full outer join, which Spark could neither
+    broadcast nor split.
+    """
+    known = rows.withColumn(IS_NEW, F.lit(False))
+    sightings = known.select(*keys, IS_NEW).union(other.select(*keys, F.lit(True)))
+    new = sightings.groupBy(*keys).agg(F.bool_and(IS_NEW).alias(IS_NEW)).where(IS_NEW)
+    return known.unionByName(new, allowMissingColumns=True)

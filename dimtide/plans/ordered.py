@@ -21,8 +21,7 @@ from dimtide.plans.joins import lookup
 from dimtide.plans.scratch import materialize
 from dimtide.plans.skew import hot_keys
 
-# Slices smaller than a task's share even out when they are hashed onto partitions.
-_SLICES_PER_SHARE = 4
+_SLICES_PER_SHARE = 2
 _SLICE = "_slice"
 
 
@@ -194,8 +193,8 @@ def _arrange(
     if hot is None:
         return OrderedRows(keys, order, fold_ties(rows.repartition(*keys)))
     # Ties are folded first, since no range can part them. Writing the slices fixes their borders.
-    ranges = fold_ties(rows.where(hot.is_hot)).repartitionByRange(
-        hot.shares * _SLICES_PER_SHARE, *keys, *order
-    )
+    slices = hot.shares * _SLICES_PER_SHARE
+    ranges = fold_ties(rows.where(hot.is_hot)).repartitionByRange(slices, *keys, *order)
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    return OrderedRows(keys, order, fold_ties(rows.where(~hot.is_hot).repartition(*keys)), sliced)
+    ordinary = fold_ties(rows.where(~hot.is_hot).repartition(*keys))
+    return OrderedRows(keys, order, ordinary, sliced.repartitionById(slices, _SLICE))

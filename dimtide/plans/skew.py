@@ -21,21 +21,37 @@ class HotKeys(NamedTuple):
     shares: int
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> HotKeys | None:
     """The keys that would each fill more than one shuffle partition, if there are any.
 
     They are estimated from a sample of the key columns, so use them only to choose where work is
     done. No more keys can be hot than there are partitions, which bounds what is collected.
+    ``row_cost`` says how many times the work of sorting a row each row will cause.
     """
     spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
-    partitions, rate = shuffle_partitions(spark), min(1.0, _SAMPLES_PER_SLICE / slice_rows(spark))
+    partitions, harmless = shuffle_partitions(spark), slice_rows(spark) / row_cost
+    rate = min(1.0, _SAMPLES_PER_SLICE / harmless)
     counts = rows.select(key_hash.alias("hash")).sample(rate, seed=0).rollup("hash").count()
     largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
-    share = max(largest.pop(None, 0) / partitions, slice_rows(spark) * rate)
+    share = max(largest.pop(None, 0) / partitions, harmless * rate)
     hot = {value: count for value, count in largest.items() if count > share}
     return HotKeys(key_hash.isin(*hot), ceil(sum(hot.values()) / share)) if hot else None
 
 
+def lookup_around(
+    hot: HotKeys | None, rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """A left lookup in which the rows of hot keys stay where they are.
+
+    Adaptive execution splits a partition by its bytes. Use this instead where costly work per row
+    follows the join. It broadcasts one row of ``table`` per hot key.
+    """
+    if hot is None:
+        return lookup(rows, table, keys)
+    unshuffled = lookup(rows.where(hot.is_hot), F.broadcast(table.where(hot.is_hot)), keys)
+    return lookup(rows.where(~hot.is_hot), table.where(~hot.is_hot), keys).unionByName(unshuffled)
+
+
 def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
     """Exactly the non-null keys that have more rows than an array may hold."""
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()

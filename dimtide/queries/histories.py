@@ -69,7 +69,7 @@ def scd2_history_restamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_to_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scheduled cycle: merge staging into the dimension and record its changes as versions."""
     warehouse = working_copy(spark, data_dir, STAGING, DIMENSION, HISTORY)
-    Flow([customer.SCD1_LATEST, customer.SCD2_RECORDED]).run(warehouse, RUN_TIME)
+    customer.FLOWS["scd2-cycle"].run(warehouse, RUN_TIME)
     return with_text_end(warehouse.read(HISTORY))
 
 

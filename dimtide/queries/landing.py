@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from dimtide import customer
 from dimtide.customer import DIMENSION, FILE_PATTERN, HISTORY, LOADER, STAGING, TYPE3_TABLE
 from dimtide.functions.csv import CsvFormat, matches_whole
-from dimtide.jobs.flows import Flow
 from dimtide.jobs.loading import REJECT_COLUMNS
 from dimtide.jobs.runs import run_log
 from dimtide.jobs.saving import rejects_of
@@ -86,7 +85,7 @@ def bulk_copy_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_scd1_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the files through staging into the type 1 dimension, one arrival after another."""
     warehouse, landing = working_copy(spark, data_dir, DIMENSION), _restored_folder(spark, data_dir)
-    flow = Flow([customer.SCD1_LOADS])
+    flow = customer.FLOWS["scd1-loads"]
     ingest_files(warehouse, landing, customer.KEYED_LOADER, then=flow).awaitTermination()
     return warehouse.read(DIMENSION)
 
@@ -94,7 +93,7 @@ def files_to_scd1_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From files through staging, a type 1 dimension and its feed to a new type 2 history."""
     warehouse, landing = working_copy(spark, data_dir), _restored_folder(spark, data_dir)
-    flow = Flow([customer.SCD1_LOADS, customer.SCD2_RECORDED])
+    flow = customer.FLOWS["scd2-loads"]
     ingest_files(warehouse, landing, customer.KEYED_LOADER, then=flow).awaitTermination()
     return with_text_end(warehouse.read(HISTORY))
 
@@ -107,7 +106,7 @@ def scheduled_task_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     type4 = {customer.TYPE4_TABLE: DIMENSION, customer.TYPE4_HISTORY: HISTORY}
     warehouse = working_copy(spark, data_dir, DIMENSION, HISTORY, TYPE3_TABLE, **type4)
-    flow = customer.LATEST_ROWS_FLOW
+    flow = customer.FLOWS["all"]
     service = TaskService(warehouse, _restored_folder(spark, data_dir), customer.KEYED_LOADER, flow)
     service.suspend(customer.SCD3.name)
     service.run_once(RUN_TIME)

@@ -106,7 +106,7 @@ def all_types_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed one staging batch to types 1 to 4 together, and report what each target received."""
     type4 = {TYPE4_TABLE: DIMENSION, TYPE4_HISTORY: HISTORY}
     warehouse = working_copy(spark, data_dir, STAGING, DIMENSION, HISTORY, TYPE3_TABLE, **type4)
-    flow, before = customer.LATEST_ROWS_FLOW, warehouse.snapshot()
+    flow, before = customer.FLOWS["all"], warehouse.snapshot()
     flow.run(warehouse, RUN_TIME)
 
     stored = stack({task.name: before.read(task.target).select() for task in flow.tasks}, "task_name")

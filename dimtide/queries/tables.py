@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dimtide import customer
 from dimtide.customer import DIMENSION, HISTORY, STAGING, TYPE3_TABLE
 from dimtide.functions.times import timestamp
-from dimtide.jobs.flows import Flow
 from dimtide.jobs.tables import create_tables, run_statements, truncate
 from dimtide.model import CUSTOMER
 from dimtide.operators.dml import Delete, Insert, Update
@@ -102,7 +101,7 @@ def dml_delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dml_to_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry a direct update, delete and insert through the change feed into the type 2 history."""
-    warehouse, flow = working_copy(spark, data_dir, DIMENSION, HISTORY), Flow([customer.SCD2_RECORDED])
+    warehouse, flow = working_copy(spark, data_dir, DIMENSION, HISTORY), customer.FLOWS["scd2-record"]
     flow.install(warehouse)
     statements = [
         _rename_country("Velmora", "New Velmora"),

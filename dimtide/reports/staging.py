@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimtide.model import Dimension
-from dimtide.plans.ordered import in_order, running
+from dimtide.plans.ordered import groups_in_order, in_order, previous, running
 from dimtide.plans.scratch import materialize
 
 # A sketch keeps 2**14 hashes: exact up to there, then with a standard error of 0.8 percent.
@@ -25,21 +25,21 @@ def latest_rows(staged: DataFrame, dimension: Dimension) -> DataFrame:
 
 def conflicts(staged: DataFrame, dimension: Dimension) -> DataFrame:
     """Keys whose rows contradict each other within one load, and the attributes they dispute."""
-    group = ["load_time", dimension.key]
+    group, names = ["load_time", dimension.key], dimension.attributes
+    keyed, before = staged.where(F.col(dimension.key).isNotNull()), F.col("before")
+    variants = groups_in_order(keyed, group, names, copies=F.count("*"))
 
     def is_disputed(name: str) -> Column:
-        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+        return F.bool_or(before.isNotNull() & ~before[name].eqNullSafe(F.col(name)))
 
-    disputed = (F.when(is_disputed(name), name) for name in dimension.attributes)
+    disputed = F.concat_ws(",", *(F.when(is_disputed(name), name) for name in names))
     return (
-        staged.where(F.col(dimension.key).isNotNull())
-        .groupBy(*group, *dimension.attributes)
-        .count()
-        .groupBy(*group)
+        variants.add(before=previous(F.struct(*names)))
+        .rows.groupBy(*group)
         .agg(
-            F.sum("count").alias("staged_rows"),
+            F.sum("copies").alias("staged_rows"),
             F.count("*").alias("variants"),
-            F.concat_ws(",", *disputed).alias("conflicting_columns"),
+            disputed.alias("conflicting_columns"),
         )
         .where(F.col("variants") > 1)
     )

@@ -76,45 +76,41 @@ def keys_per_month(
     carries its months as a bit mask, loses the bits of the versions that outrank it, and is counted
     with all others of the same mask. Only those counts are spread over the months.
     """
-    masks = _month_masks(history.dropna(subset=[dimension.key]), first_month, last_month)
+    first_month = first_month.replace(day=1)
+    months = (last_month.year - first_month.year) * 12 + last_month.month - first_month.month + 1
+    blocks = F.lit(list(range(0, months, _MONTHS_PER_MASK)))
+    versions = history.dropna(subset=[dimension.key]).withColumn("block", F.explode(blocks))
 
     def either(one: Column, other: Column) -> Column:
         return F.coalesce(one, F.lit(0)).bitwiseOR(F.coalesce(other, F.lit(0)))
 
     ranked = groups_in_order(
-        masks,
+        versions.withColumn("mask", _month_mask(first_month)),
         [dimension.key, "block"],
         ["start_time", "end_time"],
         mask=F.max("mask"),
         value=F.max(F.struct(*dimension.attributes))[by],
     ).add(outranked=running("mask", "after", F.bit_or, either))
-    held = F.col("mask").bitwiseAND(F.bitwise_not("outranked")).alias("held")
-    month = F.add_months(F.lit(first_month.replace(day=1)), F.col("block") + F.col("bit"))
+    held, month = F.col("mask").bitwiseAND(F.bitwise_not("outranked")), F.col("block") + F.col("bit")
     return (
-        ranked.rows.groupBy("value", "block", held)
+        ranked.rows.groupBy(F.col("value").alias(by), "block", held.alias("held"))
         .count()
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MONTHS_PER_MASK - 1))))
-        .where(F.getbit("held", "bit") == 1)
-        .groupBy(month.alias("month_start"), F.col("value").alias(by))
+        .where((F.getbit("held", "bit") == 1) & (month < months))
+        .groupBy(month.alias("month"), by)
         .agg(F.sum("count").alias("keys"))
+        .select(F.add_months(F.lit(first_month), "month").alias("month_start"), by, "keys")
     )
 
 
-def _month_masks(versions: DataFrame, first_month: date, last_month: date) -> DataFrame:
-    """Add ``block`` and ``mask``: bit ``n`` is set if the version covers month ``block + n``."""
-    origin = first_month.year * 12 + first_month.month
-    months = last_month.year * 12 + last_month.month - origin + 1
-    width = F.least(months - F.col("block"), F.lit(_MONTHS_PER_MASK))
+def _month_mask(first_month: date) -> Column:
+    """Bit ``n`` is set if the version covers the start of the month ``block + n`` after the first."""
+    origin = first_month.year * 12 + first_month.month + F.col("block")
 
     def months_before(name: str) -> Column:
-        just_before = F.col(name) - F.expr("INTERVAL 1 MICROSECOND")
-        count = F.year(just_before) * 12 + F.month(just_before) - origin + 1 - F.col("block")
-        bits = F.greatest(F.lit(0), F.least(count, width))
+        day = (F.col(name) - F.expr("INTERVAL 1 MICROSECOND")).cast("date")
+        count = F.year(day) * 12 + F.month(day) - origin + 1
+        bits = F.greatest(F.lit(0), F.least(count, F.lit(_MONTHS_PER_MASK)))
         return F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
 
-    mask = months_before("end_time").bitwiseAND(F.bitwise_not(months_before("start_time")))
-    return (
-        versions.withColumn("block", F.explode(F.lit(list(range(0, months, _MONTHS_PER_MASK)))))
-        .withColumn("mask", mask)
-        .where(F.col("mask") != 0)
-    )
+    return months_before("end_time").bitwiseAND(F.bitwise_not(months_before("start_time")))

@@ -19,6 +19,8 @@ _PLAN_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hash, without sorting the large side, if every partition of the other measures less.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Landed files are many and uneven; at the default, their count outweighs their size in a task.
+    "spark.sql.files.openCostInBytes": "512k",
     # A table and its feed leave one job as sibling folders; this spares the sort between them.
     CONCURRENT_WRITERS: "4",
 }

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from dimtide.jobs.runs import Counts
 from dimtide.jobs.saving import save_revision, set_aside
 from dimtide.model import Dimension
-from dimtide.operators.edits import replay_edits
+from dimtide.operators.edits import replay_edits, version_per_change
+from dimtide.operators.revision import Revision
 from dimtide.sources.warehouse import Transaction, Warehouse
 from dimtide.streaming.triggers import append_unseen, start_stream
 
@@ -29,8 +30,12 @@ def keep_history(
 
     def apply(transaction: Transaction, batch: DataFrame) -> Counts:
         transaction.create_if_missing(table, dimension.history_schema)
+        is_first = not transaction.has(log)
         new = append_unseen(transaction, log, batch, "edit_id")
-        revision = replay_edits(new, transaction.read(log), transaction.read(table), dimension)
+        if is_first:
+            revision = Revision(version_per_change(new, dimension))
+        else:
+            revision = replay_edits(new, transaction.read(log), transaction.read(table), dimension)
         rejected = set_aside(transaction, table, new.where(~has_key), "null_id")
         return save_revision(transaction, table, revision) + rejected
 

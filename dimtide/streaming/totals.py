@@ -11,8 +11,8 @@ from dimtide.jobs.runs import Counts
 from dimtide.jobs.saving import set_aside
 from dimtide.model import Dimension
 from dimtide.operators.as_of import join_as_of
-from dimtide.plans.joins import with_key_in
 from dimtide.reports.revenue import exact_sum
+from dimtide.session import slice_rows
 from dimtide.sources.warehouse import Transaction, Warehouse
 from dimtide.streaming.triggers import append_unseen, start_stream
 
@@ -25,7 +25,7 @@ def _add_to_totals(
     measures: Mapping[str, Callable[[str], Column]],
 ) -> None:
     """Fold one row per new event into the stored totals, which have the same columns."""
-    if table in transaction.state.tables:
+    if transaction.has(table):
         increments = transaction.read(table).unionByName(increments)
     folded = (aggregate(name).alias(name) for name, aggregate in measures.items())
     transaction.overwrite(table, increments.groupBy(*keys).agg(*folded))
@@ -78,8 +78,12 @@ def keep_daily_revenue(
     def apply(transaction: Transaction, batch: DataFrame) -> Counts:
         new = append_unseen(transaction, f"{table}_events", batch, "purchase_id")
         timed = new.where(has_time)
-        buyers = with_key_in(history, timed, [dimension.key])
-        increments = join_as_of(timed, "purchased_at", buyers, dimension, by).select(
+        count, versions = timed.count(), history
+        if count <= slice_rows(transaction.spark):
+            # A small trigger needs only its own customers' versions, and picks them out in the scan.
+            buyers = F.broadcast(timed.select(dimension.key))
+            versions = history.join(buyers, dimension.key, "semi")
+        increments = join_as_of(timed, "purchased_at", versions, dimension, by).select(
             F.to_date("purchased_at").alias("purchase_date"),
             *by,
             F.lit(1).alias("purchase_count"),
@@ -88,6 +92,6 @@ def keep_daily_revenue(
         measures = {"purchase_count": F.sum, "revenue": exact_sum}
         _add_to_totals(transaction, table, increments, ["purchase_date", *by], measures)
         rejected = set_aside(transaction, table, new.where(~has_time), "null_time")
-        return Counts(rows_inserted=timed.count()) + rejected
+        return Counts(rows_inserted=count) + rejected
 
     return start_stream(purchases, warehouse, f"keep_{table}", apply, interval=interval)

@@ -34,7 +34,7 @@ def start_stream(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         def work(transaction: Transaction) -> Counts | None:
-            last = transaction.state.marks.get(mark, -1)
+            last = transaction.mark(mark, -1)
             if number < last:
                 raise RuntimeError(f"the checkpoint of {name} is behind its tables")
             if number == last:
@@ -64,7 +64,7 @@ def append_unseen(
     only in its id column and only within the batch's id range, which Parquet statistics can skip to.
     """
     unseen = events.distinct()
-    if log in transaction.state.tables:
+    if transaction.has(log):
         least, greatest = events.agg(F.min(id_column), F.max(id_column)).first()
         nearby = transaction.read(log).where(F.col(id_column).between(least, greatest))
         unseen = without_key_in(unseen, with_key_in(nearby, events, [id_column]), [id_column])
