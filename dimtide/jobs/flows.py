@@ -25,6 +25,15 @@ def set_suspended(warehouse: Warehouse, task_name: str, suspended: bool) -> None
         transaction.set_mark(_suspension(task_name), suspended)
 
 
+def task_status(tables: Snapshot) -> dict[str, dict[str, object]]:
+    """For each task that is set up: whether it is suspended, and how many writes it is behind."""
+    return {
+        task: {"suspended": is_suspended(tables, task), "behind": len(tables.unread(source, task))}
+        for source in tables.state.tables
+        for task in tables.readers(source)
+    }
+
+
 class Flow:
     """Chains of tasks. The tasks of a chain run in order, and the chains run side by side.
 

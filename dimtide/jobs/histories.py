@@ -13,7 +13,12 @@ from dimtide.model import Dimension
 from dimtide.operators import maintenance
 from dimtide.operators.edits import splice_edits, version_per_edit
 from dimtide.operators.revision import Revision
-from dimtide.operators.versioning import apply_mixed_types, apply_snapshot, first_versions
+from dimtide.operators.versioning import (
+    apply_mixed_types,
+    apply_snapshot,
+    first_versions,
+    inferred_versions,
+)
 from dimtide.sources.warehouse import Transaction, Warehouse
 
 
@@ -30,15 +35,17 @@ class StoredHistory:
 
     def seed(self, current: DataFrame, run_time: datetime) -> Run:
         """Append a first version for each key of ``current`` that predates change capture."""
+        return self._extend(
+            "seed", run_time, lambda history: first_versions(current, history, self.dimension)
+        )
 
-        def work(transaction: Transaction) -> Counts:
-            versions = first_versions(current, transaction.read(self.table), self.dimension)
-            written = transaction.write(versions)
-            # Not a plain append: the versions are only right for the history that was read.
-            transaction.set_folders(self.table, transaction.folders(self.table) + written)
-            return Counts(rows_inserted=transaction.read(self.table, written).count())
-
-        return logged_run(self.warehouse, f"seed {self.table}", run_time, work)
+    def infer_members(self, facts: DataFrame, time: str, run_time: datetime) -> Run:
+        """Append placeholder versions for the facts that came before their key's first version."""
+        return self._extend(
+            "infer members of",
+            run_time,
+            lambda history: inferred_versions(facts, time, history, self.dimension),
+        )
 
     def apply_snapshot(self, snapshot: DataFrame, run_time: datetime) -> Run:
         """Update the history from a full extract."""
@@ -96,6 +103,15 @@ class StoredHistory:
     def _versions(self, transaction: Transaction) -> DataFrame:
         return transaction.read(self.table).select(*self.dimension.history_schema.names)
 
+    def _extend(self, verb: str, run_time: datetime, plan: Callable[[DataFrame], DataFrame]) -> Run:
+        def work(transaction: Transaction) -> Counts:
+            written = transaction.write(plan(self._versions(transaction)))
+            # Not a plain append: the versions are only right for the history that was read.
+            transaction.set_folders(self.table, transaction.folders(self.table) + written)
+            return Counts(rows_inserted=transaction.read(self.table, written).count())
+
+        return logged_run(self.warehouse, f"{verb} {self.table}", run_time, work)
+
     def _revise(self, verb: str, run_time: datetime, plan: Callable[[DataFrame], Revision]) -> Run:
         def work(transaction: Transaction) -> Counts:
             return save_revision(transaction, self.table, plan(self._versions(transaction)))

@@ -11,9 +11,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimtide.functions.rows import fields
+from dimtide.functions.rows import NullRule, explode_where, fields
 from dimtide.functions.times import timestamp
-from dimtide.model import Dimension
+from dimtide.model import DELETE, INSERT, Dimension
 from dimtide.plans.intervals import latest_covering_start
 from dimtide.plans.joins import lookup
 from dimtide.plans.ordered import following, groups_in_order, in_order, max_before
@@ -43,6 +43,35 @@ def state_at(history: DataFrame, dimension: Dimension, moment: datetime) -> Data
     )
 
 
+def changes_between(
+    history: DataFrame, dimension: Dimension, since: datetime, until: datetime
+) -> DataFrame:
+    """The net change feed from the dimension's state at ``since`` to its state at ``until``.
+
+    Rows are stamped with their version's start. A key whose attributes are the same again has not
+    changed.
+    """
+    version, old, new = F.col("version"), F.col("old"), F.col("new")
+    at_first, at_last = _covers(version, timestamp(since)), _covers(version, timestamp(until))
+    is_update = old.isNotNull() & new.isNotNull()
+    changed = (
+        ranked_versions(history, dimension)
+        .where(at_first | at_last)
+        .groupBy(dimension.key)
+        .agg(F.max(F.when(at_first, version)).alias("old"), F.max(F.when(at_last, version)).alias("new"))
+        .where(~is_update | NullRule.STRICT.differ(old, new, dimension.attributes))
+    )
+    row = F.when(F.col("change_action") == DELETE, old).otherwise(new)
+    sides = {DELETE: old.isNotNull(), INSERT: new.isNotNull()}
+    return explode_where(changed, "change_action", sides).select(
+        dimension.key,
+        *fields(row, dimension.attributes),
+        row["start_time"].alias("update_timestamp"),
+        "change_action",
+        is_update.alias("change_is_update"),
+    )
+
+
 def join_as_of(
     facts: DataFrame, time: str, history: DataFrame, dimension: Dimension, columns: Sequence[str]
 ) -> DataFrame:

@@ -130,6 +130,26 @@ def first_versions(table: DataFrame, history: DataFrame, dimension: Dimension) -
     )
 
 
+def inferred_versions(
+    facts: DataFrame, time: str, history: DataFrame, dimension: Dimension
+) -> DataFrame:
+    """A version without attributes for each key whose facts begin before its history does.
+
+    It lasts from the key's first fact to its first version, and is current if there is none.
+    """
+    key, first_fact, first_start = dimension.key, F.col("first_fact"), F.col("first_start")
+    blanks = (F.lit(None).cast("string").alias(name) for name in dimension.attributes)
+    return (
+        facts.select(key, F.col(time).alias("fact_time"))
+        .unionByName(history.select(key, "start_time"), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.min("fact_time").alias("first_fact"), F.min("start_time").alias("first_start"))
+        .dropna(subset=[key, "first_fact"])
+        .where(first_start.isNull() | (first_fact < first_start))
+        .select(key, *blanks, *validity(first_fact, first_start))
+    )
+
+
 def _differs_from_row(attributes: Sequence[str]) -> Column:
     return NullRule.STRICT.differ(F.struct(*attributes), F.col("row"), attributes)
 

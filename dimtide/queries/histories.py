@@ -13,6 +13,7 @@ from dimtide.queries.inputs import (
     EDITS,
     EVENTS,
     FEED,
+    PURCHASES,
     RUN_TIME,
     SNAPSHOT,
     read_table,
@@ -76,8 +77,8 @@ def staging_to_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_to_scd4_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a type 4 current table and its history from a stream of loads. Returns the history."""
     warehouse = working_copy(spark, data_dir, **{TYPE4_TABLE: DIMENSION, TYPE4_HISTORY: HISTORY})
-    loads, record = stream_table(spark, data_dir, STAGING), Flow([customer.SCD4_RECORDED])
-    merge_load_stream(loads, warehouse, customer.SCD4_LOADS, then=record).awaitTermination()
+    loads = stream_table(spark, data_dir, STAGING)
+    merge_load_stream(loads, warehouse, *customer.FLOWS["scd4-loads"].tasks).awaitTermination()
     return with_text_end(warehouse.read(TYPE4_HISTORY))
 
 
@@ -116,6 +117,13 @@ def history_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_text_end(history.read())
 
 
+def history_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a blank version for each customer who bought something before their first version."""
+    history = _stored_history(spark, data_dir)
+    history.infer_members(read_table(spark, data_dir, PURCHASES), "purchased_at", RUN_TIME)
+    return with_text_end(history.read())
+
+
 def history_from_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the history from the edit log, making every insert and update a version."""
     history = StoredHistory(working_copy(spark, data_dir), HISTORY, CUSTOMER)

@@ -177,6 +177,17 @@ FROM {first_per("customer_dim", "customer_id", _NEWEST)}
 ANTI JOIN customer_history USING (customer_id)
 """)
 
+HISTORY_INFERRED_MEMBERS = text_end(f"""
+SELECT * FROM customer_history
+UNION ALL BY NAME
+SELECT customer_id, bought AS start_time, coalesce(known, {OPEN}) AS end_time,
+    known IS NULL AS is_current
+FROM (SELECT customer_id, min(purchased_at) AS bought FROM purchases GROUP BY ALL)
+LEFT JOIN (SELECT customer_id, min(start_time) AS known FROM customer_history GROUP BY ALL)
+    USING (customer_id)
+WHERE customer_id IS NOT NULL AND bought < coalesce(known, 'infinity')
+""")
+
 HISTORY_FROM_EDITS = text_end(f"""
 SELECT edit_id, {RECORD}, {_chained("update_timestamp", "update_timestamp, edit_id")}
 FROM (SELECT DISTINCT * FROM customer_edits WHERE customer_id IS NOT NULL)

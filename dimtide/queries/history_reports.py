@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimtide.customer import DIMENSION, HISTORY
 from dimtide.model import CUSTOMER
-from dimtide.operators.as_of import state_at
+from dimtide.operators.as_of import changes_between, state_at
 from dimtide.operators.maintenance import date_ranges, previous_values
 from dimtide.queries.inputs import as_customers, read_table, read_tables, with_text_end
 from dimtide.reports import audits, trends
@@ -31,6 +31,12 @@ def dimension_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_at(read_table(spark, data_dir, HISTORY), CUSTOMER, _MID_2023)
 
 
+def history_changes_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net change feed of the first half of 2023, for a reader that missed or skipped it."""
+    history = read_table(spark, data_dir, HISTORY)
+    return changes_between(history, CUSTOMER, datetime(2023, 1, 1), _MID_2023)
+
+
 def history_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history at day grain, each range ending the day before the next one starts."""
     return date_ranges(read_table(spark, data_dir, HISTORY), CUSTOMER)

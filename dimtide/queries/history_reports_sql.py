@@ -20,9 +20,25 @@ SELECT *, date_diff('second', start_time, nullif(end_time, {OPEN})) AS valid_sec
 FROM customer_history WHERE NOT is_current
 """)
 
-_COVERING = "(FROM customer_history WHERE start_time <= '2023-07-01' AND '2023-07-01' < end_time)"
-DIMENSION_AS_OF = f"""
-SELECT {RECORD}, start_time FROM {first_per(_COVERING, "customer_id", PRECEDENCE)}
+
+def _state_at(day: str) -> str:
+    covering = f"(FROM customer_history WHERE start_time <= '{day}' AND '{day}' < end_time)"
+    return f"SELECT {RECORD}, start_time FROM {first_per(covering, 'customer_id', PRECEDENCE)}"
+
+
+def _side(action: str, own: str, other: str) -> str:
+    return f"""
+    SELECT t.* RENAME (start_time AS update_timestamp), '{action}' AS change_action,
+        s.customer_id IS NOT NULL AS change_is_update
+    FROM ({_state_at(own)}) t LEFT JOIN ({_state_at(other)}) s ON s.customer_id = t.customer_id
+    WHERE s.customer_id IS NULL OR {DIFFERS_STRICT}
+    """
+
+
+DIMENSION_AS_OF = _state_at("2023-07-01")
+
+HISTORY_CHANGES_BETWEEN = f"""
+{_side("DELETE", "2023-01-01", "2023-07-01")} UNION ALL {_side("INSERT", "2023-07-01", "2023-01-01")}
 """
 
 _LAST_OF_DAY = f"start_time DESC, end_time DESC, is_current DESC, {GREATEST_FIRST}"

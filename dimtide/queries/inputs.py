@@ -68,7 +68,7 @@ def working_copy(spark: SparkSession, data_dir: str, *names: str, **renamed: str
     with warehouse.transaction() as transaction:
         for table, source in ({name: name for name in names} | renamed).items():
             schema = read_table(spark, data_dir, source).schema
-            transaction.create(table, schema, [f"{data_dir}/{source}.parquet"])
+            transaction.adopt(table, schema, f"{data_dir}/{source}.parquet")
     return warehouse
 
 

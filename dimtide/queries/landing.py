@@ -77,7 +77,7 @@ def bulk_copy_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append whole files to a filled staging table, holding back each file with a bad line."""
     warehouse = working_copy(spark, data_dir)
     with warehouse.transaction() as transaction:
-        transaction.create(STAGING, CUSTOMER.staging_schema, [f"{data_dir}/{STAGING}.parquet"])
+        transaction.adopt(STAGING, CUSTOMER.staging_schema, f"{data_dir}/{STAGING}.parquet")
     LOADER.copy_clean_files(warehouse, _restored_folder(spark, data_dir), RUN_TIME)
     return warehouse.read(STAGING).select("file_path", *CUSTOMER.columns)
 

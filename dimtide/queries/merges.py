@@ -61,7 +61,7 @@ def scd3_previous_street(spark: SparkSession, data_dir: str) -> DataFrame:
     task = replace(customer.SCD3_LOADS, target="customer_streets", policy=policy)
     warehouse = working_copy(spark, data_dir, STAGING)
     with warehouse.transaction() as transaction:
-        transaction.create(task.target, policy.table_schema, [f"{data_dir}/{DIMENSION}.parquet"])
+        transaction.adopt(task.target, policy.table_schema, f"{data_dir}/{DIMENSION}.parquet")
     task.run(warehouse, RUN_TIME)
     return warehouse.read(task.target).select(
         CUSTOMER.key, "first_name", F.col("street").alias("current_street"), "old_street", "city"
@@ -102,6 +102,14 @@ def stream_scd3_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(TYPE3_TABLE)
 
 
+def merge_counts_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a backlog into the type 1 dimension, and report what each of its loads changed."""
+    warehouse = working_copy(spark, data_dir, DIMENSION, STAGING)
+    customer.FLOWS["scd1-loads"].run(warehouse, RUN_TIME)
+    counts = warehouse.read(customer.CHANGE_COUNTS)
+    return counts.select(F.col("changed_at").alias("load_time"), "rows_updated", "rows_inserted")
+
+
 def all_types_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed one staging batch to types 1 to 4 together, and report what each target received."""
     type4 = {TYPE4_TABLE: DIMENSION, TYPE4_HISTORY: HISTORY}

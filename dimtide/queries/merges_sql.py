@@ -11,6 +11,7 @@ from dimtide.queries.sql_fragments import (
     RECORD,
     each,
     load_by_load,
+    load_states,
 )
 
 
@@ -37,6 +38,14 @@ SCD4_CURRENT_RUN = _merged("customer_dim", "customer_raw", "true")
 STREAM_SCD1_LOADS = load_by_load("customer_dim", LAST_PER_LOAD, DIFFERS_EMPTY)
 STREAM_SCD3_LOADS = load_by_load("customer_scd3", LAST_PER_LOAD, DIFFERS_PLAIN, previous_email=True)
 
+MERGE_COUNTS_PER_LOAD = f"""
+{load_states("customer_dim", LAST_PER_LOAD, DIFFERS_EMPTY)}
+SELECT load_time, count(t.step) AS rows_updated, count(*) - count(t.step) AS rows_inserted
+FROM numbered s LEFT JOIN states t ON s.customer_id = t.customer_id AND s.step = t.step + 1
+WHERE t.step IS NULL OR {DIFFERS_EMPTY}
+GROUP BY load_time
+"""
+
 SCD3_PREVIOUS_STREET = f"""
 WITH staged AS (
     SELECT customer_id, list(street ORDER BY load_time) AS streets,

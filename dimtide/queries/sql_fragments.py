@@ -44,8 +44,8 @@ def text_end(versions: str) -> str:
     return f"SELECT * REPLACE ({as_text} AS end_time) FROM ({versions})"
 
 
-def load_by_load(table: str, loads: str, differs: str, *, previous_email: bool = False) -> str:
-    """``table`` after each id's ``loads`` were merged into it in time order."""
+def load_states(table: str, loads: str, differs: str, *, previous_email: bool = False) -> str:
+    """A WITH clause: each id's ``numbered`` loads, and the ``states`` of its rows after each."""
     columns = [f"if({differs}, s.{name}, t.{name})" for name in CUSTOMER.attributes]
     if previous_email:
         columns.insert(3, f"if({differs}, t.email, t.previous_email)")
@@ -65,6 +65,13 @@ def load_by_load(table: str, loads: str, differs: str, *, previous_email: bool =
             if({differs}, s.load_time, t.update_timestamp), s.step
         FROM states t JOIN numbered s ON s.customer_id = t.customer_id AND s.step = t.step + 1
     )
+    """
+
+
+def load_by_load(table: str, loads: str, differs: str, *, previous_email: bool = False) -> str:
+    """``table`` after each id's ``loads`` were merged into it in time order."""
+    return f"""
+    {load_states(table, loads, differs, previous_email=previous_email)}
     SELECT t.* EXCLUDE (step)
     FROM states t ANTI JOIN numbered s ON s.customer_id = t.customer_id AND s.step = t.step + 1
     """

@@ -1,16 +1,17 @@
 """Following a landing folder."""
 
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimtide.jobs.flows import Flow
 from dimtide.jobs.loading import Loader
+from dimtide.jobs.runs import run_log
 from dimtide.sources.landing import LandingFolder
 from dimtide.sources.warehouse import Warehouse
 from dimtide.streaming.triggers import start_stream
 
 
-def ingest_name(loader: Loader) -> str:
-    """The name of the loader's stream in the run log."""
+def _stream_name(loader: Loader) -> str:
     return f"ingest_{loader.staging}"
 
 
@@ -26,8 +27,20 @@ def ingest_files(
     return start_stream(
         landing.stream(warehouse.spark),
         warehouse,
-        ingest_name(loader),
+        _stream_name(loader),
         lambda transaction, text: loader.load(transaction, landing.number_lines(text)),
         then=then,
         interval=interval,
     )
+
+
+def ingest_totals(warehouse: Warehouse, loader: Loader) -> dict[str, object]:
+    """What the stream has loaded and rejected so far, and when it last did."""
+    own_runs = run_log(warehouse).where(F.col("task_name") == _stream_name(loader))
+    totals = own_runs.where(F.col("run_state") == "SUCCEEDED").agg(
+        F.count("*").alias("loads"),
+        F.sum("rows_inserted").alias("rows_loaded"),
+        F.sum("rows_rejected").alias("rows_rejected"),
+        F.max("completed_time").cast("string").alias("last_load"),
+    )
+    return totals.fillna(0).first().asDict()

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimtide.jobs.flows import Flow
 from dimtide.jobs.runs import utc_now
-from dimtide.jobs.tasks import MergeLoads
+from dimtide.jobs.tasks import MergeLoads, Task
 from dimtide.sources.warehouse import Warehouse
 from dimtide.streaming.triggers import start_stream
 
@@ -14,11 +14,10 @@ def merge_load_stream(
     loads: DataFrame,
     warehouse: Warehouse,
     task: MergeLoads,
-    *,
-    then: Flow | None = None,
+    *then: Task,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Feed ``task`` from a stream instead of its staging table, and run ``then`` after each trigger.
+    """Feed ``task`` from a stream instead of from staging. The tasks ``then`` follow each trigger.
 
     As long as loads arrive whole and in order, it does not matter how triggers group them.
     """
@@ -29,6 +28,6 @@ def merge_load_stream(
         warehouse,
         task.name,
         lambda transaction, batch: task.apply(transaction, batch, utc_now()),
-        then=then,
+        then=Flow(then),
         interval=interval,
     )

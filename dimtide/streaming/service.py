@@ -5,15 +5,15 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dimtide.jobs.flows import Flow, is_suspended, set_suspended
+from dimtide.jobs.flows import Flow, set_suspended, task_status
 from dimtide.jobs.loading import Loader
-from dimtide.jobs.runs import Run, run_log, utc_now
+from dimtide.jobs.runs import Run, utc_now
+from dimtide.plans.scratch import scratch_path
 from dimtide.sources.landing import LandingFolder
 from dimtide.sources.warehouse import Warehouse
-from dimtide.streaming.ingest import ingest_files, ingest_name
+from dimtide.streaming.ingest import ingest_files, ingest_totals
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ class TaskService:
         ticks = self.warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
         self._clock = (
             ticks.writeStream.foreachBatch(on_tick)
-            .option("checkpointLocation", f"{self.warehouse.root}/streams/clock")
+            .option("checkpointLocation", scratch_path(self.warehouse.spark))
             .trigger(processingTime=interval)
             .start()
         )
@@ -75,23 +75,11 @@ class TaskService:
 
     def status(self) -> dict[str, object]:
         """What the loader is doing and has done, and how many writes each task is behind."""
-        loads = run_log(self.warehouse).where(F.col("task_name") == ingest_name(self.loader))
-        loaded = loads.where(F.col("run_state") == "SUCCEEDED").agg(
-            F.count("*").alias("loads"),
-            F.sum("rows_inserted").alias("rows_loaded"),
-            F.sum("rows_rejected").alias("rows_rejected"),
-            F.max("completed_time").cast("string").alias("last_load"),
-        )
-        activity = self._ingest.status["message"] if self._ingest else "Not started by this process"
-        tables = self.warehouse.snapshot()
-        tasks = {
-            task.name: {
-                "suspended": is_suspended(tables, task.name),
-                "pending_writes": len(tables.unread(task.source, task.name)),
-            }
-            for task in self.flow.tasks
+        activity = self._ingest.status["message"] if self._ingest else "Not started"
+        return {
+            "ingest": {"activity": activity, **ingest_totals(self.warehouse, self.loader)},
+            "tasks": task_status(self.warehouse.snapshot()),
         }
-        return {"ingest": {"activity": activity, **loaded.fillna(0).first().asDict()}, "tasks": tasks}
 
     def _queries(self) -> list[StreamingQuery]:
         return [query for query in (self._ingest, self._clock) if query]

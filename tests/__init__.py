@@ -1,0 +1 @@
+"""Tests. Every customer, address and file line that they build is made up."""
