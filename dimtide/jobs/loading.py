@@ -5,18 +5,26 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from dimtide.functions.csv import CsvFormat
 from dimtide.jobs.runs import Counts, Run, logged_run
 from dimtide.jobs.saving import rejects_of
-from dimtide.model import Dimension
+from dimtide.model import Dimension, with_fields
 from dimtide.operators.lines import parse_lines
 from dimtide.plans.joins import without_key_in
 from dimtide.plans.scratch import materialize
 from dimtide.sources.landing import LandingFolder
 from dimtide.sources.warehouse import Transaction, Warehouse, part_of
 
-REJECT_COLUMNS = ("file_path", "line_no", "line_text", "field_count", "reason")
+REJECT_SCHEMA = with_fields(
+    StructType(),
+    file_path=StringType(),
+    line_no=LongType(),
+    line_text=StringType(),
+    field_count=IntegerType(),
+    reason=StringType(),
+)
 
 
 @dataclass(frozen=True)
@@ -38,6 +46,14 @@ class Loader:
         """The table of the files that the last :meth:`copy_clean_files` held back."""
         return f"{self.staging}_held_files"
 
+    def create_tables(self, transaction: Transaction) -> None:
+        """Create staging and its quarantine where they are missing."""
+        schema = self.dimension.staging_schema
+        transaction.create_if_missing(self.staging, schema)
+        transaction.create_if_missing(rejects_of(self.staging), REJECT_SCHEMA)
+        if transaction.read(self.staging, []).columns != schema.names:
+            raise ValueError(f"to take files, {self.staging} needs the columns {schema.names}")
+
     def parse(self, lines: DataFrame) -> DataFrame:
         """The lines after the header, each with its record or the reason it has none."""
         parsed = parse_lines(lines, self.dimension, self.csv_format, require_key=self.require_key)
@@ -50,7 +66,7 @@ class Loader:
         rows = (
             self.parse(lines)
             .withColumn("line_text", F.when(~is_good, F.col("line_text")))
-            .select(*dict.fromkeys([*schema.names, *REJECT_COLUMNS]))
+            .select(*dict.fromkeys([*schema.names, *REJECT_SCHEMA.names]))
             .observe(
                 counts,
                 F.count_if(is_good).alias("rows_inserted"),
@@ -58,8 +74,6 @@ class Loader:
             )
         )
         tables = {"good": self.staging, "bad": rejects_of(self.staging)}
-        transaction.create_if_missing(tables["good"], schema)
-        transaction.create_if_missing(tables["bad"], rows.select(*REJECT_COLUMNS).schema)
         for folder in transaction.write(rows, F.when(is_good, "good").otherwise("bad")):
             transaction.add_folders(tables[part_of(folder)], [folder])
         return Counts(**counts.get)
@@ -72,6 +86,7 @@ class Loader:
         """
 
         def work(transaction: Transaction) -> Counts | None:
+            self.create_tables(transaction)
             files = landing.list_files(warehouse.spark).where("is_selected")
             if transaction.has(self.loaded_files):
                 files = without_key_in(files, transaction.read(self.loaded_files), ["file_path"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dimtide import customer
 from dimtide.customer import DIMENSION, FILE_PATTERN, HISTORY, LOADER, STAGING, TYPE3_TABLE
 from dimtide.functions.csv import CsvFormat, matches_whole
-from dimtide.jobs.loading import REJECT_COLUMNS
+from dimtide.jobs.loading import REJECT_SCHEMA
 from dimtide.jobs.runs import run_log
 from dimtide.jobs.saving import rejects_of
 from dimtide.model import CUSTOMER
@@ -53,9 +53,10 @@ def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every line that does not fit the staging schema, with the reason."""
-    bad_lines = LOADER.parse(_selected_lines(spark, data_dir)).where(F.col("reason").isNotNull())
+    parsed = LOADER.parse(_selected_lines(spark, data_dir))
+    bad_lines = parsed.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.names)
     with working_copy(spark, data_dir).transaction() as transaction:
-        return transaction.append(rejects_of(STAGING), bad_lines.select(*REJECT_COLUMNS).distinct())
+        return transaction.append(rejects_of(STAGING), bad_lines.distinct())
 
 
 def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,15 @@ An archive is a table of lines as :meth:`LandingFolder.read_lines` returns them.
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimtide.session import CONCURRENT_WRITERS, setting, slice_rows
 from dimtide.sources.files import SharedPath
 from dimtide.sources.landing import MANIFEST, LandingFolder
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def restore_files(lines: DataFrame, landing: LandingFolder) -> None:
     """Deliver the archived lines as text files, all at once. A repeated line is written once.
@@ -28,14 +30,18 @@ def restore_files(lines: DataFrame, landing: LandingFolder) -> None:
     manifest = chunked.groupBy(*place).agg(F.min("line_no").alias("first_line"))
     manifest.withColumn("piece", piece).write.mode("append").parquet(f"{landing.path}/{MANIFEST}")
 
-    unfinished = f"{landing.path}/_{delivery}"
+    # A reader drops the byte order mark that a file starts with, so such a line needs a second.
+    text = F.col("line_text")
+    is_first = F.row_number().over(Window.partitionBy("piece").orderBy("line_no")) == 1
+    spare_mark = F.when(is_first & text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
     in_pieces = (
         chunked.distinct()
-        .repartition(*place)
         .withColumn("piece", piece)
+        .withColumn("line_text", F.concat_ws("", spare_mark, text))
         .sortWithinPartitions("piece", "line_no")
         .select("piece", "line_text")
     )
+    unfinished = f"{landing.path}/_{delivery}"
     # Concurrent writers fall back on a sort of their own, which would not keep the lines' order.
     with setting(spark, CONCURRENT_WRITERS, 0):
         in_pieces.write.partitionBy("piece").text(unfinished, lineSep=landing.line_end)

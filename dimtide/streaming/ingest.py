@@ -24,6 +24,8 @@ def ingest_files(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Load each newly landed file into staging once, and run the flow ``then`` after each load."""
+    with warehouse.transaction() as transaction:
+        loader.create_tables(transaction)
     return start_stream(
         landing.stream(warehouse.spark),
         warehouse,
