@@ -1,11 +1,11 @@
 """Keep the customer dimension under slowly changing dimension types 1 to 4.
 
-Every command can be repeated or interrupted safely, and ends with a non-zero status if it fails.
+A job that is interrupted changes no table, and one that fails ends with a non-zero status.
 """
 
 import json
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -80,10 +80,6 @@ def _report(*runs: Run) -> None:
         print(f"{done.task_name}: {done.run_state} {done.message}")
 
 
-def _print_lines(lines: Iterable[str]) -> None:
-    print(*lines, sep="\n")
-
-
 def _emit(rows: DataFrame, args: Namespace) -> None:
     if args.out:
         rows.write.parquet(args.out)
@@ -233,7 +229,7 @@ def apply_snapshot(spark: SparkSession, args: Namespace) -> None:
 def load_star(spark: SparkSession, args: Namespace) -> None:
     """Load the star schema from the history and a table of purchases."""
     warehouse, purchases = Warehouse(spark, args.warehouse), spark.read.parquet(args.source)
-    _report(customer.STAR.load(warehouse, purchases.distinct(), warehouse.read(HISTORY), args.at))
+    _report(customer.STAR.load(warehouse, purchases, warehouse.read(HISTORY), args.at))
 
 
 @_command("warehouse")
@@ -272,7 +268,8 @@ def consolidate(spark: SparkSession, args: Namespace) -> None:
 @_command("warehouse")
 def unused(spark: SparkSession, args: Namespace) -> None:
     """List the data folders that no table holds any more. Nothing is deleted."""
-    _print_lines(tables.unused_folders(Warehouse(spark, args.warehouse)))
+    for folder in tables.unused_folders(Warehouse(spark, args.warehouse)):
+        print(folder)
 
 
 @_command("landing", "--out")
@@ -290,7 +287,8 @@ def restore(spark: SparkSession, args: Namespace) -> None:
 @_command()
 def queries(spark: SparkSession, args: Namespace) -> None:
     """List the ready-made queries."""
-    _print_lines(f"{name}: {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
+    for name, function in QUERIES.items():
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
 
 
 @_command("name", "data_dir", "--out")

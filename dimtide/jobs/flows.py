@@ -58,7 +58,7 @@ class Flow:
                 task.install(transaction)
 
     def run(self, warehouse: Warehouse, run_time: datetime) -> list[Run]:
-        """Run each task that is not suspended. A failure ends its chain and is raised at the end."""
+        """Run each task that is not suspended. A failure ends its chain and is raised last."""
         self.install(warehouse)
         tables = warehouse.snapshot()
 

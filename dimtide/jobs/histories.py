@@ -55,7 +55,9 @@ class StoredHistory:
             lambda history: apply_snapshot(snapshot, history, self.dimension, run_time),
         )
 
-    def apply_mixed_types(self, staged: DataFrame, corrected: Sequence[str], run_time: datetime) -> Run:
+    def apply_mixed_types(
+        self, staged: DataFrame, corrected: Sequence[str], run_time: datetime
+    ) -> Run:
         """Correct some attributes in place and version the others."""
         return self._revise(
             "apply staging to",
@@ -64,9 +66,11 @@ class StoredHistory:
         )
 
     def splice(self, edits: DataFrame, run_time: datetime) -> Run:
-        """Fit late and backdated edits in."""
+        """Fit late and backdated edits in. Give each edit only once: every write adds a version."""
         return self._revise(
-            "splice edits into", run_time, lambda history: splice_edits(edits, history, self.dimension)
+            "splice edits into",
+            run_time,
+            lambda history: splice_edits(edits, history, self.dimension),
         )
 
     def rebuild(self, edits: DataFrame, run_time: datetime) -> Run:

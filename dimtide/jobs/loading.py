@@ -15,7 +15,7 @@ from dimtide.operators.lines import parse_lines
 from dimtide.plans.joins import without_key_in
 from dimtide.plans.scratch import materialize
 from dimtide.sources.landing import LandingFolder
-from dimtide.sources.warehouse import Transaction, Warehouse, part_of
+from dimtide.sources.warehouse import Transaction, Warehouse, of_part
 
 REJECT_SCHEMA = with_fields(
     StructType(),
@@ -73,12 +73,14 @@ class Loader:
                 F.count_if(~is_good).alias("rows_rejected"),
             )
         )
-        tables = {"good": self.staging, "bad": rejects_of(self.staging)}
-        for folder in transaction.write(rows, F.when(is_good, "good").otherwise("bad")):
-            transaction.add_folders(tables[part_of(folder)], [folder])
+        written = transaction.write(rows, F.when(is_good, "good").otherwise("bad"))
+        transaction.add_folders(self.staging, of_part(written, "good"))
+        transaction.add_folders(rejects_of(self.staging), of_part(written, "bad"))
         return Counts(**counts.get)
 
-    def copy_clean_files(self, warehouse: Warehouse, landing: LandingFolder, run_time: datetime) -> Run:
+    def copy_clean_files(
+        self, warehouse: Warehouse, landing: LandingFolder, run_time: datetime
+    ) -> Run:
         """Backfill: append each file that has no bad line and was not copied before, whole.
 
         Files copied before are not opened again; files held back are tried again. The memory of
@@ -100,16 +102,17 @@ class Loader:
 
     def _copy(self, transaction: Transaction, parsed: DataFrame) -> Counts:
         is_clean = F.col("bad_lines") == 0
+        bad_line = F.when(F.col("reason").isNotNull(), F.col("line_no"))
         files = materialize(
             parsed.groupBy("file_path").agg(
                 F.count("*").alias("data_lines"),
-                F.count("reason").alias("bad_lines"),
-                F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_bad_line"),
+                F.count(bad_line).alias("bad_lines"),
+                F.min(bad_line).alias("first_bad_line"),
             )
         )
         # Overwriting also makes two copies that run at the same time conflict.
         held = transaction.overwrite(self.held_files, files.where(~is_clean))
-        transaction.append(self.loaded_files, files.where(is_clean).select("file_path", "data_lines"))
+        transaction.append(self.loaded_files, files.where(is_clean).select("file_path"))
         rows = without_key_in(parsed, held, ["file_path"])
         copied = transaction.append(self.staging, rows.select(*self.dimension.staging_schema.names))
         return Counts(rows_inserted=copied.count())

@@ -8,7 +8,7 @@ from dimtide.jobs.runs import Counts
 from dimtide.model import with_fields
 from dimtide.operators.outcome import ACTION, DELETED, INSERTED, TABLE_ROW, UPDATED, Outcome
 from dimtide.operators.revision import Revision, remaining
-from dimtide.sources.warehouse import Transaction, part_of
+from dimtide.sources.warehouse import Transaction, of_part
 
 _FEED_FIELDS = {
     "change_action": StringType(),
@@ -64,8 +64,8 @@ def save_outcome(
     if transaction.has(feed_of(table)):
         part = F.when(F.col("change_action") == TABLE_ROW, "table").otherwise("feed")
         written = transaction.write(outcome.table_and_feed, part)
-        transaction.add_folders(feed_of(table), [item for item in written if part_of(item) == "feed"])
-        folders = [item for item in written if part_of(item) == "table"]
+        transaction.add_folders(feed_of(table), of_part(written, "feed"))
+        folders = of_part(written, "table")
     else:
         folders = transaction.write(outcome.table)
     if append:
@@ -91,7 +91,7 @@ def save_history(transaction: Transaction, table: str, history: DataFrame) -> No
 def save_revision(transaction: Transaction, table: str, revision: Revision) -> Counts:
     """Revise a stored history. Folders of closed versions stay unless a row in them changes."""
     folders = transaction.folders(table)
-    kept = [item for item in folders if part_of(item) == "closed"]
+    kept = of_part(folders, "closed")
     if kept and revision.reaches_closed:
         kept = _untouched(transaction, table, kept, revision)
     rewritten = transaction.read(table, [item for item in folders if item not in kept])

@@ -58,7 +58,8 @@ def consolidate(warehouse: Warehouse, table: str, below_bytes: int = 2**30) -> N
     with warehouse.transaction() as transaction:
         if transaction.readers(table):
             raise ValueError(f"{table} is consumed by tasks, which would see its rows again")
-        sizes = {item: SharedPath(warehouse.spark, item).size() for item in transaction.folders(table)}
+        folders = transaction.folders(table)
+        sizes = {item: SharedPath(warehouse.spark, item).size() for item in folders}
         small = [item for item, size in sizes.items() if size < below_bytes]
         large = [item for item, size in sizes.items() if size >= below_bytes]
         rows = transaction.read(table, small).hint("rebalance")

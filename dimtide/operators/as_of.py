@@ -18,7 +18,7 @@ from dimtide.plans.intervals import latest_covering_start
 from dimtide.plans.joins import lookup
 from dimtide.plans.ordered import following, groups_in_order, in_order, max_before
 from dimtide.plans.scratch import materialize
-from dimtide.plans.skew import frequent_keys, split_by_keys
+from dimtide.plans.skew import ARRAY_SCAN_COST, frequent_keys, salted_lookup, split_by_keys
 
 
 def ranked_versions(history: DataFrame, dimension: Dimension) -> DataFrame:
@@ -58,7 +58,10 @@ def changes_between(
         ranked_versions(history, dimension)
         .where(at_first | at_last)
         .groupBy(dimension.key)
-        .agg(F.max(F.when(at_first, version)).alias("old"), F.max(F.when(at_last, version)).alias("new"))
+        .agg(
+            F.max(F.when(at_first, version)).alias("old"),
+            F.max(F.when(at_last, version)).alias("new"),
+        )
         .where(~is_update | NullRule.STRICT.differ(old, new, dimension.attributes))
     )
     row = F.when(F.col("change_action") == DELETE, old).otherwise(new)
@@ -73,40 +76,53 @@ def changes_between(
 
 
 def join_as_of(
-    facts: DataFrame, time: str, history: DataFrame, dimension: Dimension, columns: Sequence[str]
+    facts: DataFrame,
+    time: str,
+    history: DataFrame,
+    dimension: Dimension,
+    columns: Sequence[str],
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add to each fact ``columns`` and ``version_start`` of the version in force at its ``time``.
 
-    They are null where no version is, and no fact is ever multiplied or dropped.
+    They are null where no version is. No fact is multiplied or dropped, except that copies of a
+    fact count once with ``distinct``.
 
     A key with few versions gets them as one short array that its facts search, which takes one
     join and sorts no fact. Keys with more versions are flattened into a timeline and merged with
     their facts in time order, so that the work is the sum of the two sides, not their product.
     """
     key, kept = dimension.key, ["start_time", "end_time", *columns]
-    versions = ranked_versions(history, dimension)
+    versions, rows = ranked_versions(history, dimension), facts.distinct() if distinct else facts
     long_keys = frequent_keys(versions, key)
     if long_keys.isEmpty():
-        joined = _search_arrays(facts, time, versions, key, kept)
+        joined = _search_arrays(rows, time, _pack(versions, key, kept), key, sample_from=facts)
     else:
-        long_facts, short_facts = split_by_keys(facts, long_keys)
+        long_rows, short_rows = split_by_keys(rows, long_keys)
         long_versions, short_versions = split_by_keys(versions, long_keys)
-        joined = _search_arrays(short_facts, time, short_versions, key, kept).unionByName(
-            _merge_with_timeline(long_facts, time, long_versions, key, kept)
+        _, short_facts = split_by_keys(facts, long_keys)
+        arrays = _pack(short_versions, key, kept)
+        joined = _search_arrays(short_rows, time, arrays, key, sample_from=short_facts).unionByName(
+            _merge_with_timeline(long_rows, time, long_versions, key, kept)
         )
     version_start = F.col("version.start_time").alias("version_start")
     return joined.select(*facts.columns, *fields("version", columns), version_start)
 
 
+def _pack(versions: DataFrame, key: str, kept: Sequence[str]) -> DataFrame:
+    """Per key, the fields ``kept`` of its ``versions`` in order of precedence."""
+    best_first = F.sort_array(F.collect_list("version"), asc=False)
+    narrowed = F.transform(best_first, lambda version: F.struct(*fields(version, kept)))
+    return versions.repartition(key).groupBy(key).agg(narrowed.alias("versions"))
+
+
 def _search_arrays(
-    facts: DataFrame, time: str, versions: DataFrame, key: str, kept: Sequence[str]
+    facts: DataFrame, time: str, arrays: DataFrame, key: str, sample_from: DataFrame
 ) -> DataFrame:
-    best_first = F.sort_array(F.collect_list("version"), asc=False)
-    arrays = versions.repartition(key).groupBy(key).agg(
-        F.transform(best_first, lambda version: F.struct(*fields(version, kept))).alias("versions")
-    )
+    paired = salted_lookup(facts, arrays, [key], sample_from=sample_from, row_cost=ARRAY_SCAN_COST)
     in_force = F.get(F.filter("versions", lambda version: _covers(version, F.col(time))), 0)
-    return lookup(facts, arrays, [key]).select(*facts.columns, in_force.alias("version"))
+    return paired.select(*facts.columns, in_force.alias("version"))
 
 
 def _merge_with_timeline(

@@ -83,7 +83,9 @@ def typed(values: Mapping[str, Column], schema: StructType) -> dict[str, Column]
     return {name: value.cast(schema[name].dataType) for name, value in values.items()}
 
 
-def new_row(values: Mapping[str, Column], schema: StructType, run_time: datetime) -> dict[str, Column]:
+def new_row(
+    values: Mapping[str, Column], schema: StructType, run_time: datetime
+) -> dict[str, Column]:
     """All columns of an inserted row. Omitted timestamps become the run time, the others null."""
     defaults = {
         field.name: timestamp(run_time) if field.dataType == TimestampNTZType() else F.lit(None)

@@ -19,10 +19,16 @@ from dimtide.operators.revision import Revision, close_where, validity
 from dimtide.plans.joins import lookup, with_key_in
 from dimtide.plans.ordered import distinct_in_order, following, groups_in_order, min_after, previous
 from dimtide.plans.scratch import materialize
+from dimtide.plans.skew import salted_lookup
 
 
 def merge_edits(
-    table: DataFrame, edits: DataFrame, dimension: Dimension, run_time: datetime, *, skip_stale: bool
+    table: DataFrame,
+    edits: DataFrame,
+    dimension: Dimension,
+    run_time: datetime,
+    *,
+    skip_stale: bool,
 ) -> Outcome:
     """Give each key the state its last edit left.
 
@@ -64,7 +70,7 @@ def version_per_change(edits: DataFrame, dimension: Dimension) -> DataFrame:
 def replay_edits(
     new_edits: DataFrame, log: DataFrame, history: DataFrame, dimension: Dimension
 ) -> Revision:
-    """Bring a :func:`version_per_change` history in line with ``log``, which includes ``new_edits``.
+    """Bring a :func:`version_per_change` history in line with ``log``, which has ``new_edits``.
 
     Each touched key is rebuilt only from its earliest new edit on, starting from the version that
     was in force just before. A late edit thus corrects what was written, however far back it goes.
@@ -78,11 +84,12 @@ def replay_edits(
         .withColumns({"update_timestamp": F.col("start_time"), "dml_type": F.lit("U")})
     )
     later = lookup(log, touched, [key], "inner").where(F.col("update_timestamp") >= since)
-    return Revision(
-        version_per_change(later.unionByName(in_force, allowMissingColumns=True), dimension),
-        lambda stored: set_where(lookup(stored, touched, [key]), superseded, {ACTION: F.lit(DELETED)}),
-        reaches_closed=True,
-    )
+    rebuilt = version_per_change(later.unionByName(in_force, allowMissingColumns=True), dimension)
+
+    def withdraw(stored: DataFrame) -> DataFrame:
+        return set_where(lookup(stored, touched, [key]), superseded, {ACTION: F.lit(DELETED)})
+
+    return Revision(rebuilt, withdraw, reaches_closed=True)
 
 
 def splice_edits(edits: DataFrame, history: DataFrame, dimension: Dimension) -> Revision:
@@ -103,7 +110,8 @@ def splice_edits(edits: DataFrame, history: DataFrame, dimension: Dimension) ->
     cuts = timeline.where(cut.isNotNull()).select(key, F.col("moment").alias("start_time"), cut)
 
     def revise(stored: DataFrame) -> DataFrame:
-        return close_where(lookup(stored, cuts, [key, "start_time"]), cut < F.col("end_time"), cut)
+        paired = salted_lookup(stored, cuts, [key, "start_time"])
+        return close_where(paired, cut < F.col("end_time"), cut)
 
     return Revision(_versions(timeline, dimension), revise, reaches_closed=True)
 
@@ -121,5 +129,7 @@ def _timed(edits: DataFrame, dimension: Dimension) -> DataFrame:
 def _versions(timeline: DataFrame, dimension: Dimension) -> DataFrame:
     state = F.col("edit.state")
     return timeline.where(state.isNotNull()).select(
-        dimension.key, *fields(state, dimension.attributes), *validity(F.col("moment"), F.col("end"))
+        dimension.key,
+        *fields(state, dimension.attributes),
+        *validity(F.col("moment"), F.col("end")),
     )

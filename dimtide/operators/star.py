@@ -37,7 +37,8 @@ def star_dimension(history: DataFrame, dimension: Dimension, surrogate: str) ->
 def star_facts(
     facts: DataFrame, time: str, members: DataFrame, dimension: Dimension, surrogate: str
 ) -> DataFrame:
-    """The facts with the ``version_no`` and key of the member that was in force at their time."""
+    """Each distinct fact with the ``version_no`` and key of the member in force at its time."""
     columns = ("version_no", surrogate)
-    linked = join_as_of(facts, time, members, replace(dimension, attributes=columns), columns)
+    numbered = replace(dimension, attributes=columns)
+    linked = join_as_of(facts, time, members, numbered, columns, distinct=True)
     return linked.drop("version_start").fillna(UNKNOWN_MEMBER, columns)

@@ -2,19 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimtide.functions.rows import any_true, named
+from dimtide.functions.rows import named
 from dimtide.functions.times import timestamp
 from dimtide.model import Dimension
 from dimtide.operators.dml import Insert, Update, apply_statements
 from dimtide.operators.merge import SOURCE, InsertUnmatched, merge
 from dimtide.operators.outcome import Outcome
 from dimtide.operators.policies import Policy
-from dimtide.plans.joins import lookup, without_key_in
-from dimtide.plans.scratch import materialize
-from dimtide.plans.skew import frequent_keys, split_by_keys
+from dimtide.plans.joins import without_key_in
+from dimtide.plans.skew import ARRAY_SCAN_COST, frequent_keys, salted_lookup, split_by_keys
 
 _PLACE_IN_FILES = ("load_time", "file_path", "line_no")
 
@@ -55,7 +54,7 @@ def merge_all_rows(
     key = policy.dimension.key
     stored, source, stamp = F.struct(*target.columns), F.col(SOURCE), timestamp(run_time)
     winner = F.get(F.filter("_contenders", lambda row: policy.fires(stored, row)), 0)
-    paired = lookup(target, _contenders(staged, policy), [key])
+    paired = salted_lookup(target, _contenders(staged, policy), [key], row_cost=ARRAY_SCAN_COST)
     paired = paired.select(*target.columns, winner.alias(SOURCE))
 
     values = policy.inserted_values(F.struct(*policy.dimension.attributes), stamp)
@@ -67,7 +66,7 @@ def merge_all_rows(
 
 
 def _contenders(staged: DataFrame, policy: Policy) -> DataFrame:
-    """Per key, a short array of the rows that may be the last to change a stored row, last first."""
+    """Per key, a short array of the rows that may be the last to change a row, last first."""
     key, attributes = policy.dimension.key, policy.dimension.attributes
     rows = staged.where(F.col(key).isNotNull()).select(
         key, F.struct(arrival(staged, policy.dimension).alias("arrival"), *attributes).alias("row")
@@ -75,33 +74,29 @@ def _contenders(staged: DataFrame, policy: Policy) -> DataFrame:
     if policy.null_rule is None:
         return rows.groupBy(key).agg(F.array(F.max("row")).alias("_contenders"))
     frequent, others = split_by_keys(rows, frequent_keys(staged, key))
+    facets = policy.null_rule.facets(F.col("row"), attributes)
     return (
-        others.repartition(key)
+        others.unionByName(_thinned_out(frequent, key, facets))
+        .repartition(key)
         .groupBy(key)
-        .agg(F.collect_list("row").alias("rows"))
-        .unionByName(_thinned_out(frequent, key, policy.null_rule.facets(F.col("row"), attributes)))
-        .select(key, F.sort_array("rows", asc=False).alias("_contenders"))
+        .agg(F.sort_array(F.collect_list("row"), asc=False).alias("_contenders"))
     )
 
 
 def _thinned_out(rows: DataFrame, key: str, facets: list[Column]) -> DataFrame:
-    """Per key, two ``rows`` for each facet, however often the key is staged.
+    """Per key and facet, the last rows of its two newest values, however often the key is staged.
 
     A stored row either differs from a facet's newest value, or equals it and so differs from the
-    newest other value. No third row can be the last to differ from it.
+    one before. No other row can be the last to differ from it. Spark applies the rank limit on
+    both sides of the shuffle, so a hot key never meets in one task.
     """
-    row = F.col("row")
-    dated = (F.struct("row.arrival", facet.alias("value")) for facet in facets)
-    newest_values = (F.max(F.when(entry["value"].isNotNull(), entry)) for entry in dated)
-    per_key = materialize(rows.groupBy(key).agg(F.array(*newest_values).alias("newest")))
-
-    newest = [F.col("newest")[index] for index in range(len(facets))]
-    holds_newest = any_true(row["arrival"] == entry["arrival"] for entry in newest)
-    runners_up = (
-        F.max(F.when(facet != entry["value"], row))
-        for facet, entry in zip(facets, newest, strict=True)
-    )
-    kept = F.array_union(
-        F.collect_set(F.when(holds_newest, row)), F.array_compact(F.array(*runners_up))
+    newest_first = Window.partitionBy(key, "facet").orderBy(F.desc("row.arrival"))
+    return (
+        rows.select(key, "row", F.posexplode(F.array(*facets)).alias("facet", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy(key, "facet", "value")
+        .agg(F.max("row").alias("row"))
+        .withColumn("rank", F.row_number().over(newest_first))
+        .where(F.col("rank") <= 2)
+        .select(key, "row")
     )
-    return lookup(rows, per_key, [key]).groupBy(key).agg(kept.alias("rows"))

@@ -14,9 +14,10 @@ from dimtide.operators.feed import is_delete, is_insert
 from dimtide.operators.outcome import ACTION, UPDATED
 from dimtide.operators.revision import Revision, close_listed, close_where, validity
 from dimtide.operators.upsert import arrival
-from dimtide.plans.joins import lookup, with_key_in, without_key_in
+from dimtide.plans.joins import with_key_in, without_key_in
 from dimtide.plans.ordered import distinct_in_order, min_after
 from dimtide.plans.scratch import materialize
+from dimtide.plans.skew import salted_lookup
 
 # The order in which changes of one key take effect when they share a moment.
 _REMOVAL, _REPLACEMENT, _ADDITION = range(3)
@@ -52,7 +53,7 @@ def restamp_changes(
     """Apply a feed so that each key with an ``INSERT`` ends up with exactly one current version.
 
     The key's newest ``INSERT`` starts at its own timestamp if that is after all stored starts, and
-    otherwise at ``run_time``. Keys that are only deleted end at ``run_time``. Null keys are ignored.
+    otherwise at ``run_time``. Keys that are only deleted end then as well. Null keys are ignored.
     """
     key, newest = dimension.key, F.col("newest")
     tie_break = ["change_row_id"] if "change_row_id" in feed.columns else []
@@ -62,7 +63,8 @@ def restamp_changes(
         .groupBy(key)
         .agg(F.max(F.when(is_insert(), row)).alias("newest"))
     )
-    last_starts = with_key_in(history, feed, [key]).groupBy(key).agg(F.max("start_time").alias("last"))
+    stored = with_key_in(history, feed, [key])
+    last_starts = stored.groupBy(key).agg(F.max("start_time").alias("last"))
     stamp = newest["update_timestamp"]
     usable_stamp = F.when(F.col("last").isNull() | (stamp > F.col("last")), stamp)
     turnovers = materialize(
@@ -89,10 +91,11 @@ def apply_snapshot(
     key, attributes = dimension.key, dimension.attributes
     wanted = materialize(newest_rows(snapshot, dimension))
     outdated = F.col(key).isNotNull() & (F.col("row").isNull() | _differs_from_row(attributes))
-    return Revision(
-        _missing_versions(wanted, history, dimension, attributes, run_time),
-        lambda versions: close_where(lookup(versions, wanted, [key]), outdated, timestamp(run_time)),
-    )
+
+    def revise(versions: DataFrame) -> DataFrame:
+        return close_where(salted_lookup(versions, wanted, [key]), outdated, timestamp(run_time))
+
+    return Revision(_missing_versions(wanted, history, dimension, attributes, run_time), revise)
 
 
 def apply_mixed_types(
@@ -109,11 +112,11 @@ def apply_mixed_types(
     key, row = dimension.key, F.col("row")
     versioned = [name for name in dimension.attributes if name not in corrected]
     last_row = F.max_by(F.struct(*dimension.attributes), arrival(staged, dimension))
-    wanted = materialize(staged.where(F.col(key).isNotNull()).groupBy(key).agg(last_row.alias("row")))
+    wanted = materialize(staged.dropna(subset=[key]).groupBy(key).agg(last_row.alias("row")))
 
     def revise(versions: DataFrame) -> DataFrame:
         corrections = {name: row[name] for name in corrected} | {ACTION: F.lit(UPDATED)}
-        paired = lookup(versions, wanted, [key])
+        paired = salted_lookup(versions, wanted, [key])
         paired = set_where(paired, row.isNotNull() & _differs_from_row(corrected), corrections)
         replaced = F.col("is_current") & row.isNotNull() & _differs_from_row(versioned)
         return close_where(paired, replaced, timestamp(run_time))
@@ -126,7 +129,9 @@ def first_versions(table: DataFrame, history: DataFrame, dimension: Dimension) -
     """An open version for each key of ``table`` that has no history at all."""
     unseen = newest_rows(without_key_in(table, history, [dimension.key]), dimension)
     return unseen.select(
-        dimension.key, *fields("row", dimension.attributes), *validity(F.col("row.update_timestamp"))
+        dimension.key,
+        *fields("row", dimension.attributes),
+        *validity(F.col("row.update_timestamp")),
     )
 
 

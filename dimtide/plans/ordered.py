@@ -74,7 +74,7 @@ def _neighbour(value: Column | str, shift: Callable, edge: Callable) -> Step:
 
 
 def running(value: Column | str, frame: str, aggregate: Callable, combine: Callable) -> Step:
-    """An associative aggregate over the rows ``before`` or ``after`` a row, or the ``whole`` key."""
+    """An associative aggregate of the rows ``before`` or ``after`` a row, or the ``whole`` key."""
     return Step(
         _column(value),
         lambda values, frames: aggregate(values).over(getattr(frames, frame)),
@@ -99,10 +99,6 @@ def max_before(value: Column | str) -> Step:
     return running(value, "before", F.max, F.greatest)
 
 
-def max_after(value: Column | str) -> Step:
-    return running(value, "after", F.max, F.greatest)
-
-
 def min_after(value: Column | str) -> Step:
     return running(value, "after", F.min, F.least)
 

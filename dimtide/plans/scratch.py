@@ -22,7 +22,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="dimtide-"))
     return context.getCheckpointDir()

@@ -11,7 +11,12 @@ from dimtide.plans.joins import lookup
 from dimtide.plans.scratch import materialize
 from dimtide.session import array_rows, shuffle_partitions, slice_rows
 
+ARRAY_SCAN_COST = 20
+"""The ``row_cost`` of walking an array with a higher-order function, which Spark interprets."""
+
 _SAMPLES_PER_SLICE = 200
+_SALTS_PER_SHARE = 8
+_SALT = "_salt"
 
 
 class HotKeys(NamedTuple):
@@ -38,18 +43,31 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> HotKeys
     return HotKeys(key_hash.isin(*hot), ceil(sum(hot.values()) / share)) if hot else None
 
 
-def lookup_around(
-    hot: HotKeys | None, rows: DataFrame, table: DataFrame, keys: Sequence[str]
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    sample_from: DataFrame | None = None,
+    row_cost: int = 1,
 ) -> DataFrame:
-    """A left lookup in which the rows of hot keys stay where they are.
+    """A :func:`lookup` that spreads each hot key of ``rows`` over many tasks.
+
+    Adaptive execution splits a join by compressed bytes, which understates a group of copies and
+    costly work per row. ``sample_from`` stands in for rows that are themselves costly to compute.
 
-    Adaptive execution splits a partition by its bytes. Use this instead where costly work per row
-    follows the join. It broadcasts one row of ``table`` per hot key.
+    The salt is the partition that a row comes from, so it is the same when a task is retried.
     """
+    hot = hot_keys(rows if sample_from is None else sample_from, keys, row_cost)
     if hot is None:
-        return lookup(rows, table, keys)
-    unshuffled = lookup(rows.where(hot.is_hot), F.broadcast(table.where(hot.is_hot)), keys)
-    return lookup(rows.where(~hot.is_hot), table.where(~hot.is_hot), keys).unionByName(unshuffled)
+        return lookup(rows, table, keys, how)
+    salts = F.when(hot.is_hot, hot.shares * _SALTS_PER_SHARE).otherwise(1)
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    # Equal keys of different types would hash differently.
+    alike = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    copies = alike.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -60,4 +78,5 @@ def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is among the distinct keys ``listed``, and all other rows."""
-    return lookup(rows, listed, listed.columns, "semi"), lookup(rows, listed, listed.columns, "anti")
+    keys = listed.columns
+    return lookup(rows, listed, keys, "semi"), lookup(rows, listed, keys, "anti")

@@ -88,7 +88,8 @@ _HAZARDS = {
         AND EXISTS ({_VERSION} AND start_time = f.update_timestamp)""",
     "late": f"""change_action = 'INSERT'
         AND EXISTS ({_VERSION} AND is_current AND start_time > f.update_timestamp)""",
-    "second_current": f"{_IS_NEW} AND EXISTS ({_VERSION} AND is_current) AND NOT EXISTS ({_DELETE})",
+    "second_current": f"""{_IS_NEW}
+        AND EXISTS ({_VERSION} AND is_current) AND NOT EXISTS ({_DELETE})""",
     "readded": f"{_IS_NEW} AND EXISTS ({_DELETE} AND NOT d.change_is_update)",
     "nothing_to_close": f"""change_action = 'DELETE' AND customer_id IS NOT NULL
         AND NOT EXISTS ({_VERSION} AND is_current)""",

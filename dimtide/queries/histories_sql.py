@@ -21,7 +21,7 @@ _EDIT_PER_MOMENT = first_per("customer_edits", "customer_id, update_timestamp",
 
 
 def _revised(closed_at: str, added: str, stored: str = "customer_history") -> str:
-    """The ``stored`` rows ``t``, each ended at ``closed_at`` unless null, and the rows ``added``."""
+    """The ``stored`` rows ``t``, each ended at ``closed_at`` unless null, and those ``added``."""
     return text_end(f"""
     SELECT {RECORD}, start_time, coalesce(closed_at, end_time) AS end_time,
         is_current AND closed_at IS NULL AS is_current
@@ -158,7 +158,8 @@ SNAPSHOT_TO_SCD2_HISTORY = _revised(
     FROM {_EXTRACT} s ANTI JOIN customer_history t ON {_AGREES}""",
 )
 
-_SAME_ADDRESS = each("t.@ IS NOT DISTINCT FROM s.@", " AND ", ["street", "city", "state", "country"])
+_ADDRESS = ["street", "city", "state", "country"]
+_SAME_ADDRESS = each("t.@ IS NOT DISTINCT FROM s.@", " AND ", _ADDRESS)
 _CORRECTED = each("if(row_seq IS NULL, t.@, s.@) AS @", ", ", ["first_name", "last_name", "email"])
 MIXED_TYPE1_TYPE2_MERGE = _revised(
     f"""SELECT {NOW} FROM {LAST_STAGED} s
@@ -194,14 +195,14 @@ FROM (SELECT DISTINCT * FROM customer_edits WHERE customer_id IS NOT NULL)
 QUALIFY dml_type <> 'D'
 """)
 
-_VERSION_ORDER = f"PARTITION BY customer_id ORDER BY start_time, end_time, is_current, {LEAST_FIRST}"
+_IN_ORDER = f"PARTITION BY customer_id ORDER BY start_time, end_time, is_current, {LEAST_FIRST}"
 HISTORY_COMPACTION = text_end(f"""
 WITH marked AS (
-    SELECT *, customer_id IS NOT NULL AND start_time <= lag(end_time) OVER ({_VERSION_ORDER})
-        AND [{ATTRIBUTES}] IS NOT DISTINCT FROM lag([{ATTRIBUTES}]) OVER ({_VERSION_ORDER}) AS joins
+    SELECT *, customer_id IS NOT NULL AND start_time <= lag(end_time) OVER ({_IN_ORDER})
+        AND [{ATTRIBUTES}] IS NOT DISTINCT FROM lag([{ATTRIBUTES}]) OVER ({_IN_ORDER}) AS joins
     FROM (SELECT DISTINCT * FROM customer_history)
 ), runs AS (
-    SELECT *, sum(if(joins, 0, 1)) OVER ({_VERSION_ORDER}) AS run FROM marked
+    SELECT *, sum(if(joins, 0, 1)) OVER ({_IN_ORDER}) AS run FROM marked
 )
 SELECT {RECORD}, min(start_time) AS start_time, max(end_time) AS end_time,
     bool_or(is_current) AS is_current, count(*) AS versions_joined

@@ -38,7 +38,9 @@ def _side(action: str, own: str, other: str) -> str:
 DIMENSION_AS_OF = _state_at("2023-07-01")
 
 HISTORY_CHANGES_BETWEEN = f"""
-{_side("DELETE", "2023-01-01", "2023-07-01")} UNION ALL {_side("INSERT", "2023-07-01", "2023-01-01")}
+{_side("DELETE", "2023-01-01", "2023-07-01")}
+UNION ALL
+{_side("INSERT", "2023-07-01", "2023-01-01")}
 """
 
 _LAST_OF_DAY = f"start_time DESC, end_time DESC, is_current DESC, {GREATEST_FIRST}"
@@ -110,7 +112,8 @@ WHERE finding IS NOT NULL
 """
 
 _MONTHLY = """(
-    FROM generate_series(TIMESTAMP '2021-01-01', TIMESTAMP '2024-03-01', INTERVAL 1 MONTH) m (moment)
+    FROM generate_series(TIMESTAMP '2021-01-01', TIMESTAMP '2024-03-01', INTERVAL 1 MONTH)
+        AS months (moment)
     JOIN customer_history ON start_time <= moment AND moment < end_time
 )"""
 MONTHLY_CUSTOMER_COUNTS = f"""

@@ -17,7 +17,8 @@ _BY_POSITION = "try_cast(fields[1] AS BIGINT) AS customer_id, " + ", ".join(
     f"nullif(fields[{place}], '') AS {name}" for place, name in enumerate(CUSTOMER.attributes, 2)
 )
 _LINES = f"""(
-    SELECT DISTINCT *, string_split(line_text, ',') AS fields FROM landing_lines WHERE {_IS_SELECTED}
+    SELECT DISTINCT *, string_split(line_text, ',') AS fields
+    FROM landing_lines WHERE {_IS_SELECTED}
 )"""
 _RECORDS = f"""(
     SELECT file_path, line_no, landed_at AS load_time, {_BY_POSITION}

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dimtide import customer
 from dimtide.customer import DIMENSION, HISTORY, STAGING, TYPE3_TABLE, TYPE4_HISTORY, TYPE4_TABLE
 from dimtide.functions.rows import NullRule
-from dimtide.jobs.runs import run_log
 from dimtide.jobs.tables import change_table
 from dimtide.model import CUSTOMER, Dimension
 from dimtide.operators.edits import merge_edits
@@ -89,7 +88,8 @@ def merge_edits_ordered_clauses(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_scd1_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the type 1 dimension current from a stream of staging loads."""
-    warehouse, loads = working_copy(spark, data_dir, DIMENSION), stream_table(spark, data_dir, STAGING)
+    warehouse = working_copy(spark, data_dir, DIMENSION)
+    loads = stream_table(spark, data_dir, STAGING)
     merge_load_stream(loads, warehouse, customer.SCD1_LOADS).awaitTermination()
     return warehouse.read(DIMENSION)
 
@@ -115,17 +115,13 @@ def all_types_run(spark: SparkSession, data_dir: str) -> DataFrame:
     type4 = {TYPE4_TABLE: DIMENSION, TYPE4_HISTORY: HISTORY}
     warehouse = working_copy(spark, data_dir, STAGING, DIMENSION, HISTORY, TYPE3_TABLE, **type4)
     flow, before = customer.FLOWS["all"], warehouse.snapshot()
-    flow.run(warehouse, RUN_TIME)
-
-    stored = stack({task.name: before.read(task.target).select() for task in flow.tasks}, "task_name")
-    rows_before, rows_inserted = F.count_if(F.col("run_id").isNull()), F.sum("rows_inserted")
-    return (
-        stored.unionByName(run_log(warehouse), allowMissingColumns=True)
-        .groupBy(F.regexp_replace("task_name", "_merge$", "").alias("target_name"))
-        .agg(
-            rows_before.alias("rows_before"),
-            rows_inserted.alias("rows_inserted"),
-            F.sum("rows_updated").alias("rows_updated"),
-            (rows_before + rows_inserted).alias("rows_after"),
+    reports = {}
+    for task, run in zip(flow.tasks, flow.run(warehouse, RUN_TIME), strict=True):
+        inserted = F.lit(run.counts.rows_inserted).cast("long")
+        reports[task.name.removesuffix("_merge")] = before.read(task.target).agg(
+            F.count("*").alias("rows_before"),
+            inserted.alias("rows_inserted"),
+            F.lit(run.counts.rows_updated).cast("long").alias("rows_updated"),
+            (F.count("*") + inserted).alias("rows_after"),
         )
-    )
+    return stack(reports, "target_name")

@@ -62,7 +62,8 @@ FROM staged s LEFT JOIN customer_dim t USING (customer_id)
 
 MERGE_EDITS_ORDERED_CLAUSES = f"""
 SELECT * FROM customer_dim t
-ANTI JOIN {LAST_EDITS} s ON s.customer_id = t.customer_id AND s.update_timestamp >= t.update_timestamp
+ANTI JOIN {LAST_EDITS} s
+    ON s.customer_id = t.customer_id AND s.update_timestamp >= t.update_timestamp
 UNION ALL
 SELECT customer_id, {each("s.@")}, s.update_timestamp
 FROM {LAST_EDITS} s LEFT JOIN customer_dim t USING (customer_id)

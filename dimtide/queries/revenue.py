@@ -54,13 +54,14 @@ def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each version a surrogate key, and store on each purchase the key valid at its time."""
     purchases, history = read_tables(spark, data_dir, PURCHASES, HISTORY)
     warehouse = working_copy(spark, data_dir)
-    STAR.load(warehouse, purchases.distinct(), history, RUN_TIME)
+    STAR.load(warehouse, purchases, history, RUN_TIME)
     return warehouse.read(STAR.fact_table)
 
 
 def stream_pit_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue by the country at the time of purchase while purchases stream in."""
-    purchases, history = stream_table(spark, data_dir, PURCHASES), read_table(spark, data_dir, HISTORY)
-    warehouse, totals = working_copy(spark, data_dir), "daily_revenue"
-    keep_daily_revenue(purchases, history, warehouse, totals, CUSTOMER, ["country"]).awaitTermination()
-    return warehouse.read(totals)
+    purchases = stream_table(spark, data_dir, PURCHASES)
+    warehouse, history = working_copy(spark, data_dir), read_table(spark, data_dir, HISTORY)
+    stream = keep_daily_revenue(purchases, history, warehouse, "revenue", CUSTOMER, ["country"])
+    stream.awaitTermination()
+    return warehouse.read("revenue")

@@ -37,7 +37,8 @@ GROUP BY deployment, task_name
 TASK_SCHEDULE_GAPS = """
 SELECT *, date_sub('minute', gap_start, gap_end) - 1 AS missed_runs
 FROM (
-    SELECT *, lead(gap_start) OVER (PARTITION BY deployment, task_name ORDER BY gap_start) AS gap_end
+    SELECT *,
+        lead(gap_start) OVER (PARTITION BY deployment, task_name ORDER BY gap_start) AS gap_end
     FROM (SELECT DISTINCT deployment, task_name, scheduled_time AS gap_start FROM task_runs)
 )
 WHERE gap_end >= gap_start + INTERVAL 120 SECOND

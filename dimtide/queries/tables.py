@@ -101,7 +101,8 @@ def dml_delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dml_to_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry a direct update, delete and insert through the change feed into the type 2 history."""
-    warehouse, flow = working_copy(spark, data_dir, DIMENSION, HISTORY), customer.FLOWS["scd2-record"]
+    warehouse = working_copy(spark, data_dir, DIMENSION, HISTORY)
+    flow = customer.FLOWS["scd2-record"]
     flow.install(warehouse)
     statements = [
         _rename_country("Velmora", "New Velmora"),

@@ -1,6 +1,14 @@
 """The results of ``queries.tables`` in DuckDB SQL."""
 
-from dimtide.queries.sql_fragments import ATTRIBUTES, GREATEST_FIRST, NOW, OPEN, RECORD, each, text_end
+from dimtide.queries.sql_fragments import (
+    ATTRIBUTES,
+    GREATEST_FIRST,
+    NOW,
+    OPEN,
+    RECORD,
+    each,
+    text_end,
+)
 
 
 def _reset(table: str, columns: str, rows_after: str) -> str:
@@ -14,8 +22,10 @@ def _reset(table: str, columns: str, rows_after: str) -> str:
 
 
 CREATE_AND_RESET_TABLES = f"""
-{_reset("customer_dim", "*", "0")} UNION ALL {_reset("customer_raw", RECORD, "0")}
-UNION ALL {_reset("customer_history", "*", "0")} UNION ALL {_reset("customer_scd3", "*", "count(*)")}
+{_reset("customer_dim", "*", "0")}
+UNION ALL {_reset("customer_raw", RECORD, "0")}
+UNION ALL {_reset("customer_history", "*", "0")}
+UNION ALL {_reset("customer_scd3", "*", "count(*)")}
 """
 
 DML_INSERT_ROWS = f"""

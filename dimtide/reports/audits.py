@@ -46,7 +46,7 @@ def integrity_defects(history: DataFrame, key: str) -> DataFrame:
 
 
 def reconcile(table: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
-    """Keys on which a dimension and its current versions disagree, each with its first ``finding``."""
+    """Keys on which a dimension and its current versions disagree, with the first ``finding``."""
     key, values = dimension.key, F.struct(*dimension.attributes).alias("values")
     # A row is only looked at if it is its key's one row, so any row will do.
     stored = table.dropna(subset=[key]).groupBy(key).agg(

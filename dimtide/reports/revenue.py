@@ -25,13 +25,13 @@ def with_state_at_purchase(
     purchases: DataFrame, history: DataFrame, dimension: Dimension, columns: Sequence[str]
 ) -> DataFrame:
     """Each purchase once, with ``columns`` and ``version_start`` of the version then in force."""
-    return join_as_of(purchases.distinct(), "purchased_at", history, dimension, columns)
+    return join_as_of(purchases, "purchased_at", history, dimension, columns, distinct=True)
 
 
 def yearly_revenue(
     purchases: DataFrame, history: DataFrame, dimension: Dimension, by: Sequence[str]
 ) -> DataFrame:
-    """Purchases, distinct ``keys`` and revenue per year and per the attributes ``by`` at the time."""
+    """Purchases, distinct ``keys`` and revenue per year and attributes ``by`` at the time."""
     return (
         with_state_at_purchase(purchases, history, dimension, by)
         .groupBy(F.year("purchased_at").alias("purchase_year"), *by)
@@ -49,10 +49,15 @@ def revenue_then_and_now(
     """Revenue per pair of the attribute ``by`` at the time of purchase and in today's ``table``."""
     key = dimension.key
     today = newest_rows(table, Dimension(key, (by,))).select(key, F.col("row")[by].alias("today"))
+    per_key = (
+        with_state_at_purchase(purchases, history, dimension, [by])
+        .groupBy(key, by)
+        .agg(F.count("*").alias("purchases"), F.sum("amount").alias("amount"))
+    )
     return (
-        lookup(with_state_at_purchase(purchases, history, dimension, [by]), today, [key])
+        lookup(per_key, today, [key])
         .groupBy(F.col(by).alias(f"{by}_then"), F.col("today").alias(f"{by}_now"))
-        .agg(F.count("*").alias("purchase_count"), exact_sum("amount").alias("revenue"))
+        .agg(F.sum("purchases").alias("purchase_count"), exact_sum("amount").alias("revenue"))
     )
 
 

@@ -55,8 +55,8 @@ def trace_keys(tables: Mapping[str, DataFrame], key: str, wanted: Sequence[int])
 
     A row's ``update_timestamp`` is shown as its ``start_time``, in line with history rows.
     """
-    found = {
-        name: rows.where(F.col(key).isin(*wanted)).withColumnRenamed("update_timestamp", "start_time")
+    aligned = {
+        name: rows.withColumnRenamed("update_timestamp", "start_time")
         for name, rows in tables.items()
     }
-    return stack(found, "source_table")
+    return stack(aligned, "source_table").where(F.col(key).isin(*wanted))

@@ -23,7 +23,7 @@ def closed_versions(history: DataFrame) -> DataFrame:
 
 
 def lifetime_quantiles(history: DataFrame, by: str) -> DataFrame:
-    """Per value of ``by``, how long its closed versions lasted: median, 90th and 99th percentile."""
+    """Per value of ``by``, how long closed versions lasted: median, 90th and 99th percentile."""
     percents, end = (50, 90, 99), F.col("end_time")
     ended = closed_versions(history).where((F.col("start_time") < end) & (end < open_end()))
     quantiles = F.percentile_approx(
@@ -55,7 +55,7 @@ def moves(history: DataFrame, key: str, attribute: str) -> DataFrame:
 
 
 def changes_per_month(history: DataFrame, dimension: Dimension) -> DataFrame:
-    """How often, and for how many ``keys``, each attribute changed; ``none`` if no attribute did."""
+    """How often, and for how many ``keys``, each attribute changed; ``none`` if none did."""
     now, before = F.col("version"), F.col("before")
     steps = version_per_start(history, dimension).add(before=previous(now))
     changed = {name: ~now[name].eqNullSafe(before[name]) for name in dimension.attributes}
@@ -91,7 +91,8 @@ def keys_per_month(
         mask=F.max("mask"),
         value=F.max(F.struct(*dimension.attributes))[by],
     ).add(outranked=running("mask", "after", F.bit_or, either))
-    held, month = F.col("mask").bitwiseAND(F.bitwise_not("outranked")), F.col("block") + F.col("bit")
+    held = F.col("mask").bitwiseAND(F.bitwise_not("outranked"))
+    month = F.col("block") + F.col("bit")
     return (
         ranked.rows.groupBy(F.col("value").alias(by), "block", held.alias("held"))
         .count()
@@ -104,7 +105,7 @@ def keys_per_month(
 
 
 def _month_mask(first_month: date) -> Column:
-    """Bit ``n`` is set if the version covers the start of the month ``block + n`` after the first."""
+    """Bit ``n`` is set if the version covers the start of month ``block + n``, counted from 0."""
     origin = first_month.year * 12 + first_month.month + F.col("block")
 
     def months_before(name: str) -> Column:

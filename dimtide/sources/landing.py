@@ -28,8 +28,8 @@ class LandingFolder:
     """A folder, with subfolders, in which senders put files that are never changed afterwards.
 
     A file is known by its path below ``path`` and is loaded if all of that matches ``pattern``. It
-    landed at its modification time. A file may also come in pieces, each in a ``piece=<id>`` folder;
-    the table in ``_manifest`` then gives each piece's file, arrival time and first line number.
+    landed at its modification time. A file may also come in pieces, each in a folder
+    ``piece=<id>``; the table in ``_manifest`` then gives each one's file, arrival and first line.
     ``line_end`` is only needed if a lone carriage return or line feed is to be ordinary text.
     """
 
@@ -87,7 +87,8 @@ class LandingFolder:
 
     @property
     def _options(self) -> dict[str, str]:
-        return {"recursiveFileLookup": "true"} | ({"lineSep": self.line_end} if self.line_end else {})
+        separator = {"lineSep": self.line_end} if self.line_end else {}
+        return {"recursiveFileLookup": "true"} | separator
 
     def _stored_path(self, spark: SparkSession, uri: Column) -> Column:
         """The decoded path of a file below this folder."""

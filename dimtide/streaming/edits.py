@@ -29,7 +29,6 @@ def keep_history(
     log, has_key = f"{table}_edits", F.col(dimension.key).isNotNull()
 
     def apply(transaction: Transaction, batch: DataFrame) -> Counts:
-        transaction.create_if_missing(table, dimension.history_schema)
         is_first = not transaction.has(log)
         new = append_unseen(transaction, log, batch, "edit_id")
         if is_first:
@@ -39,4 +38,5 @@ def keep_history(
         rejected = set_aside(transaction, table, new.where(~has_key), "null_id")
         return save_revision(transaction, table, revision) + rejected
 
+    warehouse.create_if_missing(table, dimension.history_schema)
     return start_stream(edits, warehouse, f"keep_{table}", apply, interval=interval)

@@ -21,8 +21,7 @@ def merge_load_stream(
 
     As long as loads arrive whole and in order, it does not matter how triggers group them.
     """
-    with warehouse.transaction() as transaction:
-        transaction.create_if_missing(task.target, task.policy.table_schema)
+    warehouse.create_if_missing(task.target, task.policy.table_schema)
     return start_stream(
         loads,
         warehouse,

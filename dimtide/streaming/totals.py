@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from dimtide.functions.times import seconds_between, start_of_hour
 from dimtide.jobs.runs import Counts
@@ -16,6 +17,9 @@ from dimtide.session import slice_rows
 from dimtide.sources.warehouse import Transaction, Warehouse
 from dimtide.streaming.triggers import append_unseen, start_stream
 
+_EDIT_RATES = """hour_start timestamp_ntz, dml_type string,
+    edit_count long, late_count long, max_lag_seconds long"""
+
 
 def _add_to_totals(
     transaction: Transaction,
@@ -25,10 +29,9 @@ def _add_to_totals(
     measures: Mapping[str, Callable[[str], Column]],
 ) -> None:
     """Fold one row per new event into the stored totals, which have the same columns."""
-    if transaction.has(table):
-        increments = transaction.read(table).unionByName(increments)
+    rows = transaction.read(table).unionByName(increments)
     folded = (aggregate(name).alias(name) for name, aggregate in measures.items())
-    transaction.overwrite(table, increments.groupBy(*keys).agg(*folded))
+    transaction.overwrite(table, rows.groupBy(*keys).agg(*folded))
 
 
 def keep_edit_rates(
@@ -56,6 +59,7 @@ def keep_edit_rates(
         _add_to_totals(transaction, table, increments, ["hour_start", "dml_type"], measures)
         return Counts(rows_inserted=new.count())
 
+    warehouse.create_if_missing(table, StructType.fromDDL(_EDIT_RATES))
     return start_stream(edits, warehouse, f"keep_{table}", apply, interval=interval)
 
 
@@ -80,7 +84,7 @@ def keep_daily_revenue(
         timed = new.where(has_time)
         count, versions = timed.count(), history
         if count <= slice_rows(transaction.spark):
-            # A small trigger needs only its own customers' versions, and picks them out in the scan.
+            # A small trigger picks its own customers' versions out of the history in the scan.
             buyers = F.broadcast(timed.select(dimension.key))
             versions = history.join(buyers, dimension.key, "semi")
         increments = join_as_of(timed, "purchased_at", versions, dimension, by).select(
@@ -94,4 +98,7 @@ def keep_daily_revenue(
         rejected = set_aside(transaction, table, new.where(~has_time), "null_time")
         return Counts(rows_inserted=count) + rejected
 
+    groups = "".join(f"{name} string, " for name in by)
+    columns = f"purchase_date date, {groups}purchase_count long, revenue decimal(22,2)"
+    warehouse.create_if_missing(table, StructType.fromDDL(columns))
     return start_stream(purchases, warehouse, f"keep_{table}", apply, interval=interval)

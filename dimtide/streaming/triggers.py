@@ -61,7 +61,7 @@ def append_unseen(
     """Append to ``log`` the events whose id it does not hold yet, once each, and return them.
 
     Repeats may be any time apart, so no watermark could bound a state store here. The log is probed
-    only in its id column and only within the batch's id range, which Parquet statistics can skip to.
+    only in its id column and within the batch's id range, so Parquet statistics skip the rest.
     """
     unseen = events.distinct()
     if transaction.has(log):

@@ -49,7 +49,7 @@ def expected(data_dir: str, sql: str) -> Counter:
     return Counter(database(data_dir).sql(sql).fetchall())
 
 
-def stage(warehouse: Warehouse, load_time: datetime, *emails: tuple[int | None, str | None]) -> None:
+def stage(warehouse: Warehouse, load_time: datetime, *emails: tuple[int | None, str]) -> None:
     """Append one load of ``(customer_id, email)`` records to staging."""
     rows = (
         {"customer_id": key, "email": email, "load_time": load_time, "line_no": number}
@@ -60,4 +60,5 @@ def stage(warehouse: Warehouse, load_time: datetime, *emails: tuple[int | None,
 
 
 def versions(warehouse: Warehouse, table: str = HISTORY) -> Counter:
-    return bag(warehouse.read(table), "customer_id", "email", "start_time", "end_time", "is_current")
+    history = warehouse.read(table)
+    return bag(history, "customer_id", "email", "start_time", "end_time", "is_current")

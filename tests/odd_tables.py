@@ -33,7 +33,7 @@ _TIMES = [
     RUN_TIME,
     datetime(2024, 6, 1),
 ]
-_TEXTS = [None, None, "", "b", "A", " a", "a ", "é", "é", "～", "\U0001f600"]
+_TEXTS = [None, None, "", "b", "A", " a", "a ", "é", "e\u0301", "\uff5e", "\U0001f600"]
 _EMAILS = [None, "", " ", "X@a.invalid ", "x@a.invalid", "É@a.test", "é@a.test"]
 _COUNTRIES = [None, "", "Velmora", "Velmora", "velmora", "Tarquel"]
 _FILES = [
@@ -50,7 +50,8 @@ _FILES = [
     "s1/customer_20240104000000.csv.tmp",
     "../_s 2/.customer_%2F+[1]*:é.csv",
 ]
-_ID_FIELDS = ["", " 1", "+1", "-", "-0", "007", "1.0", "١", "9" * 18, "9" * 19, '"2"', '""']
+_HEADERS = [HEADER, "\ufeff" + HEADER.upper(), HEADER.replace("s", "\u017f"), "5,a,,,,,,"]
+_ID_FIELDS = ["", " 1", "+1", "-", "-0", "007", "1.0", "\u0661", "9" * 18, "9" * 19, '"2"', '""']
 _ODD_FIELDS = ['"a,b"', '"a""b"', '""', '""""', 'a"b', '"a"b', '"a\\"', "a\rb", "a,b", "null"]
 
 
@@ -94,8 +95,7 @@ def _lines(dice: _Dice) -> list[dict]:
         landed_at = dice.time()
         numbers = [*dice.rarely([[]], [1], 0.2), *dice.sample(range(2, 40), index * 7 % 30)]
         for number in numbers:
-            headers = [HEADER, "﻿" + HEADER.upper(), HEADER.replace("s", "ſ"), text(True)]
-            line = dice.choice(headers) if number == 1 else text(tidy=index % 3 == 1)
+            line = dice.choice(_HEADERS) if number == 1 else text(tidy=index % 3 == 1)
             lines.append(
                 {
                     "file_path": path,
@@ -199,6 +199,6 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write a data folder. Tables that are not given are empty. Needs an active session."""
     for name, ddl in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(ddl)))
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)

@@ -9,15 +9,15 @@ from dimtide import OPEN_END, customer
 from dimtide.customer import DIMENSION, DIMENSION_FEED, FLOWS, HISTORY, STAGING
 from dimtide.functions.times import timestamp
 from dimtide.jobs import star, tasks
+from dimtide.jobs.histories import StoredHistory
 from dimtide.jobs.log_reader import LogReader
 from dimtide.jobs.runs import Counts, run_log
 from dimtide.jobs.saving import rejects_of
 from dimtide.jobs.tables import run_statements
-from dimtide.jobs.histories import StoredHistory
 from dimtide.model import CUSTOMER
 from dimtide.operators.dml import Delete, Insert, Update
 from dimtide.queries.inputs import PURCHASES, read_tables, working_copy
-from dimtide.sources.warehouse import Warehouse, part_of
+from dimtide.sources.warehouse import Warehouse, of_part
 from tests.helpers import bag, day, frame, stage, versions
 
 
@@ -82,7 +82,7 @@ def test_type4_keeps_a_version_per_delivery_even_if_nothing_changed(warehouse):
     )
 
 
-def test_type2_sees_the_net_change_of_several_writes_and_a_preview_consumes_nothing(spark, warehouse):
+def test_type2_sees_net_changes_and_a_preview_consumes_nothing(spark, warehouse):
     task = customer.SCD2_HISTORY
     FLOWS["scd2-history"].install(warehouse)
     insert(warehouse, day(1), (72, "a"), (73, "b"))
@@ -145,8 +145,7 @@ def test_closed_versions_are_not_rewritten(warehouse):
     for number in (1, 2, 3):
         stage(warehouse, day(number), (1, f"email {number}"))
         FLOWS["scd2-cycle"].run(warehouse, day(number))
-        folders = warehouse.snapshot().folders(HISTORY)
-        closed.append({folder for folder in folders if part_of(folder) == "closed"})
+        closed.append(set(of_part(warehouse.snapshot().folders(HISTORY), "closed")))
     assert closed[0] < closed[1] < closed[2]
 
 
@@ -190,7 +189,8 @@ def test_seeding_again_adds_nothing(spark, sample_dir):
 
 
 def test_a_star_schema_with_a_dangling_key_is_not_published(spark, warehouse, odd_dir, monkeypatch):
-    monkeypatch.setattr(star, "star_facts", lambda rows, *_: rows.withColumn("customer_key", F.lit(-1)))
+    dangling = F.lit(-1).alias("customer_key")
+    monkeypatch.setattr(star, "star_facts", lambda facts, *_: facts.select("*", dangling))
     with pytest.raises(ValueError, match="lacks"):
         customer.STAR.load(warehouse, *read_tables(spark, odd_dir, PURCHASES, HISTORY), day(1))
     assert not warehouse.snapshot().has(customer.STAR.member_table)

@@ -53,9 +53,10 @@ def test_each_file_is_loaded_once_however_late_it_lands(warehouse, landing, land
         ingest_files(warehouse, landing, LOADER).awaitTermination()
         return bag(warehouse.read(STAGING), "file_path", "line_no", "customer_id", "load_time")
 
-    land("site 1/customer_a+b%.csv", day(20), line(1, "a"), "", line("x", "b"), line("", "c"))
+    name = "site 1/customer_a+b%.csv"
+    land(name, day(20), line(1, "a"), "", line("x", "b"), line("", "c"))
     land("supplier_1.csv", day(20), line(9, "not a customer"))
-    first = Counter([("site 1/customer_a+b%.csv", n, key, day(20)) for n, key in [(2, 1), (5, None)]])
+    first = Counter([(name, 2, 1, day(20)), (name, 5, None, day(20))])
     assert ingest() == ingest() == first
 
     land("customer_old.csv", day(1), line(2, "d"), line_end="\r\n")

@@ -96,11 +96,11 @@ def test_a_merge_without_an_order_refuses_repeated_source_keys(spark):
     [(NullRule.PLAIN, {1}), (NullRule.EMPTY, {1, 2}), (NullRule.STRICT, {1, 2, 3})],
 )
 def test_each_null_rule_sees_more_changes_than_the_one_before(spark, rule, restamped):
-    pairs = {1: ("a", "b"), 2: (None, "b"), 3: (None, ""), 4: (None, None)}
-    table = frame(spark, SHOP.table_schema, [(n, old, "x", day(1)) for n, (old, _) in pairs.items()])
-    staged = frame(spark, STAGED, [(n, new, "x", n) for n, (_, new) in pairs.items()])
+    old, new = {1: "a", 2: None, 3: None, 4: None}, {1: "b", 2: "b", 3: "", 4: None}
+    table = frame(spark, SHOP.table_schema, [(n, name, "x", day(1)) for n, name in old.items()])
+    staged = frame(spark, STAGED, [(n, name, "x", n) for n, name in new.items()])
     merged = merge_latest_rows(table, staged, type1(SHOP, rule), day(5)).table
-    assert {n for n, stamp in bag(merged, "shop_id", "update_timestamp") if stamp > day(1)} == restamped
+    assert {n for n, _, _, stamp in bag(merged) if stamp > day(1)} == restamped
 
 
 @pytest.mark.usefixtures("either_plan")

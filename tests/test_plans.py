@@ -14,7 +14,7 @@ from dimtide.plans.components import connected_components
 from dimtide.plans.joins import lookup
 from dimtide.plans.ranges import repeat_rows
 from dimtide.plans.scratch import materialize, scratch_scope
-from dimtide.plans.skew import hot_keys
+from dimtide.plans.skew import hot_keys, salted_lookup
 from dimtide.queries.catalog import QUERIES
 from dimtide.session import SLICE_ROWS, setting, tuned
 from tests.helpers import bag, frame
@@ -39,7 +39,8 @@ def skewed(spark, count):
 def test_ordered_steps_match_brute_force(spark):
     dice = Random(1)
     rows = [(dice.choice([0, 0, None, n % 9]), n, dice.choice([None, n % 7])) for n in range(120)]
-    added = ordered.in_order(frame(spark, "key long, n long, value long", rows), ["key"], ["n"]).add(
+    table = frame(spark, "key long, n long, value long", rows)
+    added = ordered.in_order(table, ["key"], ["n"]).add(
         position=ordered.position(),
         previous=ordered.previous("value"),
         following=ordered.following("value"),
@@ -63,8 +64,20 @@ def test_a_hot_key_is_sorted_by_many_tasks(spark):
         setting(spark, SLICE_ROWS, 1000),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
-        rows = ordered.in_order(skewed(spark, 60_000), ["key"], ["id"]).add(n=ordered.position()).rows
-        assert largest_share(rows.where("n > 0")) < 0.125
+        by_id = ordered.in_order(skewed(spark, 60_000), ["key"], ["id"])
+        assert largest_share(by_id.add(n=ordered.position()).rows.where("n > 0")) < 0.125
+
+
+def test_a_salted_lookup_spreads_a_hot_key_and_loses_no_match(spark):
+    with (
+        setting(spark, SLICE_ROWS, 1000),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
+        table = spark.range(60_000).select(F.col("id").cast("int").alias("key"))
+        joined = salted_lookup(skewed(spark, 60_000), table, ["key"], "inner")
+        assert joined.count() == 60_000
+        assert largest_share(joined) < 0.25
 
 
 def test_ordinary_keys_are_not_hot(spark):

@@ -34,10 +34,10 @@ def results(request, spark):
         rows = QUERIES[name](session, data_dir)
         return rows.columns, bag(rows)
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = [item for item in request.session.items if "results" in item.fixturenames]
     threads, started = ThreadPoolExecutor(6), {}
     for case in cases:
-        name, tables = case["name"], case["tables"]
+        name, tables = case.callspec.params["name"], case.callspec.params["tables"]
         data_dir = request.getfixturevalue(tables)
         started[name, tables] = threads.submit(run, name, data_dir, SETTINGS[tables])
     yield started

@@ -9,7 +9,14 @@ from dimtide import CUSTOMER, customer
 from dimtide.customer import DIMENSION, FLOWS, HISTORY, STAGING, TYPE3_TABLE, TYPE4_HISTORY
 from dimtide.jobs.runs import run_log
 from dimtide.queries import feeds_sql, histories_sql, merges_sql, revenue_sql
-from dimtide.queries.inputs import EDITS, PURCHASES, SCHEMAS, read_table, with_text_end, working_copy
+from dimtide.queries.inputs import (
+    EDITS,
+    PURCHASES,
+    SCHEMAS,
+    read_table,
+    with_text_end,
+    working_copy,
+)
 from dimtide.streaming import triggers
 from dimtide.streaming.edits import keep_history
 from dimtide.streaming.loads import merge_load_stream
