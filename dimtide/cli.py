@@ -23,6 +23,7 @@ from dimtide.jobs.runs import Run, run_log, utc_now
 from dimtide.model import CUSTOMER
 from dimtide.queries.catalog import QUERIES
 from dimtide.queries.inputs import EDITS, PURCHASES, SCHEMAS
+from dimtide.reports.runs import task_health
 from dimtide.session import build_session
 from dimtide.sources.archive import restore_files
 from dimtide.sources.landing import LandingFolder
@@ -247,6 +248,12 @@ def log(spark: SparkSession, args: Namespace) -> None:
     _emit(runs.orderBy(F.desc("completed_time")), args)
 
 
+@_command("warehouse", "--out")
+def health(spark: SparkSession, args: Namespace) -> None:
+    """Sum up the run log per task: successes, failures, overruns and rows changed."""
+    _emit(task_health(run_log(Warehouse(spark, args.warehouse)), customer.INTERVAL), args)
+
+
 @_command("warehouse", "table", "--out")
 def show(spark: SparkSession, args: Namespace) -> None:
     """Show or export a table."""

@@ -1,6 +1,7 @@
 """The customer dimension as it is deployed: its tables, its tasks and the flows they form."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 from dimtide.functions.rows import NullRule
 from dimtide.jobs.flows import Flow
@@ -25,6 +26,9 @@ from dimtide.operators.policies import type1, type3, type4
 FILE_PATTERN = r".*customer_.*\.csv"
 FILE_TIME_PATTERN = r"customer_([0-9]{14})\.csv\z"
 
+# How often the tasks are meant to run.
+INTERVAL = timedelta(minutes=1)
+
 STAGING = "customer_raw"
 DIMENSION = "customer_dim"
 DIMENSION_FEED = feed_of(DIMENSION)

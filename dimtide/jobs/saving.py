@@ -94,7 +94,7 @@ def save_revision(transaction: Transaction, table: str, revision: Revision) -> C
     kept = of_part(folders, "closed")
     if kept and revision.reaches_closed:
         kept = _untouched(transaction, table, kept, revision)
-    rewritten = transaction.read(table, [item for item in folders if item not in kept])
+    rewritten = transaction.read(table, sorted(set(folders) - set(kept)))
     counts = Observation()
     rows = remaining(_count_actions(revision.marked(rewritten), counts))
     transaction.set_folders(table, kept + transaction.write(rows, history_part()))

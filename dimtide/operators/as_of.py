@@ -18,7 +18,7 @@ from dimtide.plans.intervals import latest_covering_start
 from dimtide.plans.joins import lookup
 from dimtide.plans.ordered import following, groups_in_order, in_order, max_before
 from dimtide.plans.scratch import materialize
-from dimtide.plans.skew import ARRAY_SCAN_COST, frequent_keys, salted_lookup, split_by_keys
+from dimtide.plans.skew import ARRAY_SCAN_COST, frequent_keys, split_by_keys, spread_lookup
 
 
 def ranked_versions(history: DataFrame, dimension: Dimension) -> DataFrame:
@@ -120,7 +120,7 @@ def _pack(versions: DataFrame, key: str, kept: Sequence[str]) -> DataFrame:
 def _search_arrays(
     facts: DataFrame, time: str, arrays: DataFrame, key: str, sample_from: DataFrame
 ) -> DataFrame:
-    paired = salted_lookup(facts, arrays, [key], sample_from=sample_from, row_cost=ARRAY_SCAN_COST)
+    paired = spread_lookup(facts, arrays, [key], sample_from=sample_from, row_cost=ARRAY_SCAN_COST)
     in_force = F.get(F.filter("versions", lambda version: _covers(version, F.col(time))), 0)
     return paired.select(*facts.columns, in_force.alias("version"))
 

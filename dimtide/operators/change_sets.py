@@ -90,5 +90,7 @@ def merge_change_set(history: DataFrame, change_set: DataFrame, dimension: Dimen
     changes, is_new = materialize(change_set), F.col("dml_type") == "I"
     closings = changes.where(~is_new).groupBy(*on).agg(F.min("end_time").alias("closed_at"))
     new = changes.where(is_new).drop("dml_type")
-    taken = with_key_in(history.select(*on), new, on)
+    # New versions are usually recent, so Parquet statistics skip most of the history.
+    recent = history.where(F.col("start_time") >= new.select(F.min("start_time")).scalar())
+    taken = with_key_in(recent.select(*on), new, on)
     return Revision(without_key_in(new, taken, on), close_listed(closings, on), reaches_closed=True)

@@ -19,7 +19,7 @@ from dimtide.operators.revision import Revision, close_where, validity
 from dimtide.plans.joins import lookup, with_key_in
 from dimtide.plans.ordered import distinct_in_order, following, groups_in_order, min_after, previous
 from dimtide.plans.scratch import materialize
-from dimtide.plans.skew import salted_lookup
+from dimtide.plans.skew import spread_lookup
 
 
 def merge_edits(
@@ -110,7 +110,7 @@ def splice_edits(edits: DataFrame, history: DataFrame, dimension: Dimension) ->
     cuts = timeline.where(cut.isNotNull()).select(key, F.col("moment").alias("start_time"), cut)
 
     def revise(stored: DataFrame) -> DataFrame:
-        paired = salted_lookup(stored, cuts, [key, "start_time"])
+        paired = spread_lookup(stored, cuts, [key, "start_time"])
         return close_where(paired, cut < F.col("end_time"), cut)
 
     return Revision(_versions(timeline, dimension), revise, reaches_closed=True)

@@ -18,7 +18,7 @@ from dimtide.operators.upsert import arrival
 from dimtide.plans.joins import with_new_keys
 from dimtide.plans.ordered import in_order, position
 from dimtide.plans.scratch import materialize
-from dimtide.plans.skew import ARRAY_SCAN_COST, salted_lookup
+from dimtide.plans.skew import ARRAY_SCAN_COST, spread_lookup
 from dimtide.session import loads_per_pass
 
 
@@ -33,7 +33,7 @@ def load_batches(staged: DataFrame, dimension: Dimension, load_count: int) -> It
     loads = staged.dropna(subset=[key]).groupBy(key, "load_time").agg(last_row.alias("row"))
     packed = F.sort_array(F.collect_list("row")).alias("_loads")
     if load_count <= limit:
-        yield loads.repartition(key).groupBy(key).agg(packed)
+        yield loads.groupBy(key).agg(packed)
         return
     numbered = in_order(loads, [key], ["load_time"]).add(number=position()).rows
     batch = F.floor((F.col("number") - 1) / limit).alias("batch")
@@ -58,7 +58,7 @@ def merge_load_batch(target: DataFrame, batch: DataFrame, policy: Policy) -> Out
 
     stored_rows = target.select(key, F.struct(*schema.names).cast(schema).alias("_stored"))
     all_rows = with_new_keys(stored_rows, batch, [key])
-    paired = salted_lookup(all_rows, batch, [key], sample_from=target, row_cost=ARRAY_SCAN_COST)
+    paired = spread_lookup(all_rows, batch, [key], sample_from=target, row_cost=ARRAY_SCAN_COST)
     # The first state is the stored row, or null for a new key; each further one is a write.
     folded = paired.select(
         "_stored", F.aggregate("_loads", F.array("_stored"), apply_load).alias("_states")

@@ -16,7 +16,7 @@ from dimtide.plans.ordered import (
     sum_before,
 )
 from dimtide.plans.scratch import materialize
-from dimtide.plans.skew import salted_lookup
+from dimtide.plans.skew import spread_lookup
 
 
 def version_per_start(history: DataFrame, dimension: Dimension) -> OrderedRows:
@@ -130,7 +130,7 @@ def previous_values(history: DataFrame, dimension: Dimension, attribute: str) ->
     differs = ~F.col(attribute).eqNullSafe(now[attribute])
     earlier = F.when(differs & (F.col("start_time") < now["start_time"]), version)
     return (
-        salted_lookup(history, current, [key], "inner")
+        spread_lookup(history, current, [key], "inner")
         .groupBy(key, "now")
         .agg(F.max(earlier).alias("before"))
         .select(

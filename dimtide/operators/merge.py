@@ -11,7 +11,7 @@ from dimtide.functions.times import timestamp
 from dimtide.operators.dml import Delete, Update, new_row, typed
 from dimtide.operators.outcome import ACTION, BEFORE, DELETED, INSERTED, KEPT, UPDATED, Outcome
 from dimtide.plans.joins import IS_NEW, with_new_keys
-from dimtide.plans.skew import salted_lookup
+from dimtide.plans.skew import spread_lookup
 
 SOURCE = "source"
 """Clauses read the source row from this struct column and the target row from its own columns."""
@@ -58,7 +58,7 @@ def merge(
     for number, clause in enumerate(clauses):
         applies = is_new if isinstance(clause, InsertUnmatched) else ~is_new
         chosen = chosen.when(applies & clause.where, number)
-    paired = salted_lookup(with_new_keys(target, keyed, on), per_key, on, sample_from=target)
+    paired = spread_lookup(with_new_keys(target, keyed, on), per_key, on, sample_from=target)
     paired = paired.withColumn("_clause", chosen)
 
     result = {name: F.col(name) for name in target.columns} | {ACTION: F.lit(None).cast("string")}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dimtide.functions.times import open_end
 from dimtide.operators.dml import set_where
 from dimtide.operators.outcome import ACTION, DELETED, INSERTED, UPDATED
-from dimtide.plans.skew import salted_lookup
+from dimtide.plans.skew import spread_lookup
 
 
 @dataclass(frozen=True)
@@ -67,4 +67,4 @@ def close_where(versions: DataFrame, condition: Column, end: Column) -> DataFram
 def close_listed(closings: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A rule that ends each version at the ``closed_at`` of its row in ``closings``, if any."""
     end = F.col("closed_at")
-    return lambda versions: close_where(salted_lookup(versions, closings, on), end.isNotNull(), end)
+    return lambda versions: close_where(spread_lookup(versions, closings, on), end.isNotNull(), end)

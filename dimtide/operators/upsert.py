@@ -13,7 +13,7 @@ from dimtide.operators.merge import SOURCE, InsertUnmatched, merge
 from dimtide.operators.outcome import Outcome
 from dimtide.operators.policies import Policy
 from dimtide.plans.joins import without_key_in
-from dimtide.plans.skew import ARRAY_SCAN_COST, frequent_keys, salted_lookup, split_by_keys
+from dimtide.plans.skew import ARRAY_SCAN_COST, frequent_keys, split_by_keys, spread_lookup
 
 _PLACE_IN_FILES = ("load_time", "file_path", "line_no")
 
@@ -54,7 +54,7 @@ def merge_all_rows(
     key = policy.dimension.key
     stored, source, stamp = F.struct(*target.columns), F.col(SOURCE), timestamp(run_time)
     winner = F.get(F.filter("_contenders", lambda row: policy.fires(stored, row)), 0)
-    paired = salted_lookup(target, _contenders(staged, policy), [key], row_cost=ARRAY_SCAN_COST)
+    paired = spread_lookup(target, _contenders(staged, policy), [key], row_cost=ARRAY_SCAN_COST)
     paired = paired.select(*target.columns, winner.alias(SOURCE))
 
     values = policy.inserted_values(F.struct(*policy.dimension.attributes), stamp)

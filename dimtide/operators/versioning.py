@@ -17,7 +17,7 @@ from dimtide.operators.upsert import arrival
 from dimtide.plans.joins import with_key_in, without_key_in
 from dimtide.plans.ordered import distinct_in_order, min_after
 from dimtide.plans.scratch import materialize
-from dimtide.plans.skew import salted_lookup
+from dimtide.plans.skew import spread_lookup
 
 # The order in which changes of one key take effect when they share a moment.
 _REMOVAL, _REPLACEMENT, _ADDITION = range(3)
@@ -93,7 +93,7 @@ def apply_snapshot(
     outdated = F.col(key).isNotNull() & (F.col("row").isNull() | _differs_from_row(attributes))
 
     def revise(versions: DataFrame) -> DataFrame:
-        return close_where(salted_lookup(versions, wanted, [key]), outdated, timestamp(run_time))
+        return close_where(spread_lookup(versions, wanted, [key]), outdated, timestamp(run_time))
 
     return Revision(_missing_versions(wanted, history, dimension, attributes, run_time), revise)
 
@@ -116,7 +116,7 @@ def apply_mixed_types(
 
     def revise(versions: DataFrame) -> DataFrame:
         corrections = {name: row[name] for name in corrected} | {ACTION: F.lit(UPDATED)}
-        paired = salted_lookup(versions, wanted, [key])
+        paired = spread_lookup(versions, wanted, [key])
         paired = set_where(paired, row.isNotNull() & _differs_from_row(corrected), corrections)
         replaced = F.col("is_current") & row.isNotNull() & _differs_from_row(versioned)
         return close_where(paired, replaced, timestamp(run_time))

@@ -10,7 +10,7 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     """One row per whole number from ``first`` to ``last``; none where that range is empty.
 
     Ranges are cut into chunks and the chunks spread over the cluster before they are expanded.
-    The partition count is explicit because adaptive execution would judge the chunks by their
+    The partition count is explicit because adaptive execution would go by the chunks'
     unexpanded size and put them back together.
     """
     spark = rows.sparkSession

@@ -58,5 +58,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return the written result."""
     location = scratch_path(rows.sparkSession)
-    rows.write.parquet(location)
+    # Dictionaries would slow the write and make the table look smaller than it is in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -15,8 +15,6 @@ ARRAY_SCAN_COST = 20
 """The ``row_cost`` of walking an array with a higher-order function, which Spark interprets."""
 
 _SAMPLES_PER_SLICE = 200
-_SALTS_PER_SHARE = 8
-_SALT = "_salt"
 
 
 class HotKeys(NamedTuple):
@@ -43,7 +41,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> HotKeys
     return HotKeys(key_hash.isin(*hot), ceil(sum(hot.values()) / share)) if hot else None
 
 
-def salted_lookup(
+def spread_lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
@@ -52,22 +50,21 @@ def salted_lookup(
     sample_from: DataFrame | None = None,
     row_cost: int = 1,
 ) -> DataFrame:
-    """A :func:`lookup` that spreads each hot key of ``rows`` over many tasks.
+    """A :func:`lookup` in which the rows of hot keys are not shuffled but stay where they are.
 
     Adaptive execution splits a join by compressed bytes, which understates a group of copies and
-    costly work per row. ``sample_from`` stands in for rows that are themselves costly to compute.
-
-    The salt is the partition that a row comes from, so it is the same when a task is retried.
+    costly work per row. Here no partition needs splitting, so the join can also reuse the
+    partitioning of ``table``. ``sample_from`` stands in for rows that are costly to compute.
     """
     hot = hot_keys(rows if sample_from is None else sample_from, keys, row_cost)
     if hot is None:
-        return lookup(rows, table, keys, how)
-    salts = F.when(hot.is_hot, hot.shares * _SALTS_PER_SHARE).otherwise(1)
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+        return rows.join(table, list(keys), how)
     # Equal keys of different types would hash differently.
     alike = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    copies = alike.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, copies, [*keys, _SALT], how).drop(_SALT)
+    shuffled = rows.where(~hot.is_hot).join(alike.where(~hot.is_hot), list(keys), how)
+    # One row per hot key, so no more rows than there are shuffle partitions.
+    hot_table = F.broadcast(alike.where(hot.is_hot))
+    return shuffled.unionByName(rows.where(hot.is_hot).join(hot_table, list(keys), how))
 
 
 def frequent_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -1,15 +1,11 @@
 """Watching the scheduled tasks through their run log."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
-from dimtide.customer import SCD1, SCD3, SCD4
+from dimtide.customer import INTERVAL, SCD1, SCD3, SCD4
 from dimtide.queries.inputs import RUN_TIME, RUNS, read_table
 from dimtide.reports import runs
 
-_INTERVAL = timedelta(minutes=1)
-
 
 def next_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled runs, with the seconds left until each is due."""
@@ -18,12 +14,12 @@ def next_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's outcomes, including errors reported as success and runs of over a minute."""
-    return runs.task_health(read_table(spark, data_dir, RUNS), _INTERVAL)
+    return runs.task_health(read_table(spark, data_dir, RUNS), INTERVAL)
 
 
 def task_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a task that should run every minute did not."""
-    return runs.schedule_gaps(read_table(spark, data_dir, RUNS), _INTERVAL)
+    return runs.schedule_gaps(read_table(spark, data_dir, RUNS), INTERVAL)
 
 
 def task_staging_races(spark: SparkSession, data_dir: str) -> DataFrame:

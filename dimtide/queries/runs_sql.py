@@ -13,7 +13,7 @@ WHERE run_state = 'SCHEDULED'
 """
 
 TASK_RUN_HEALTH = """
-WITH judged AS (
+WITH parsed AS (
     SELECT *,
         if(run_state = 'SUCCEEDED', coalesce(message LIKE 'error:%', false), NULL) AS hides_error,
         regexp_extract(
@@ -30,7 +30,7 @@ SELECT deployment, task_name, count(*) AS runs, count(*) FILTER (NOT hides_error
     coalesce(sum(nullif(reported.updated, '')::BIGINT), 0)::BIGINT AS rows_updated,
     coalesce(sum(nullif(reported.inserted, '')::BIGINT), 0)::BIGINT AS rows_inserted,
     max(completed_time) FILTER (NOT hides_error) AS last_success
-FROM judged
+FROM parsed
 GROUP BY deployment, task_name
 """
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dimtide.functions.rows import NullRule, any_true, named
 from dimtide.model import Dimension
-from dimtide.plans.skew import salted_lookup
+from dimtide.plans.skew import spread_lookup
 
 
 def _extremes(rows: DataFrame, dimension: Dimension) -> DataFrame:
@@ -39,7 +39,7 @@ def _differs_from_group(rule: NullRule, dimension: Dimension) -> Column:
 def change_flags(target: DataFrame, staged: DataFrame, dimension: Dimension) -> DataFrame:
     """For each staged row of a stored key, which null rules see it as a change to a stored row."""
     flags = {f"differs_{rule.value}": _differs_from_group(rule, dimension) for rule in NullRule}
-    matched = salted_lookup(staged, _extremes(target, dimension), [dimension.key], "inner")
+    matched = spread_lookup(staged, _extremes(target, dimension), [dimension.key], "inner")
     return matched.select("row_seq", dimension.key, "matched_rows", *named(flags))
 
 
@@ -49,7 +49,7 @@ def merge_counts(
     """One row: what merging every staged row would update, leave unchanged and insert."""
     key = dimension.key
     fires = F.col("matched_rows").isNotNull() & _differs_from_group(rule, dimension)
-    stored = salted_lookup(target, _extremes(staged, dimension), [key]).select(fires.alias("fires"))
+    stored = spread_lookup(target, _extremes(staged, dimension), [key]).select(fires.alias("fires"))
     arriving = (
         staged.select(key, F.lit(True).alias("is_staged"))
         .unionByName(target.select(key, F.lit(False).alias("is_staged")).dropna())

@@ -51,8 +51,9 @@ _FILES = [
     "../_s 2/.customer_%2F+[1]*:é.csv",
 ]
 _HEADERS = [HEADER, "\ufeff" + HEADER.upper(), HEADER.replace("s", "\u017f"), "5,a,,,,,,"]
+_ODD_LINES = ["", HEADER, ",,,,,,,", "1,a", "2,,,,,,,\r", "\ufeff3,,,,,,,"]
 _ID_FIELDS = ["", " 1", "+1", "-", "-0", "007", "1.0", "\u0661", "9" * 18, "9" * 19, '"2"', '""']
-_ODD_FIELDS = ['"a,b"', '"a""b"', '""', '""""', 'a"b', '"a"b', '"a\\"', "a\rb", "a,b", "null"]
+_ODD_FIELDS = ['"a,b"', '"a""b"', '""', '""""', 'a"b', '"a"b', '"a\\"', "a\nb", "a,b", "null"]
 
 
 class _Dice(Random):
@@ -88,7 +89,7 @@ def _lines(dice: _Dice) -> list[dict]:
             return ",".join([key, *values])
         fields = [dice.rarely(_ID_FIELDS, key, 0.2)]
         fields += [dice.rarely(_ODD_FIELDS, value, 0.05) for value in values]
-        return dice.rarely(["", HEADER, ",,,,,,,", "1,a"], ",".join(fields))
+        return dice.rarely(_ODD_LINES, ",".join(fields), 0.25)
 
     lines = []
     for index, path in enumerate(_FILES):

@@ -36,7 +36,7 @@ def test_from_a_landed_file_to_every_type(dimtide, warehouse, tmp_path):
 
     dimtide("resume", warehouse.root, "scd3_merge")
     assert "scd3_merge: SUCCEEDED" in dimtide("run", warehouse.root, "all")
-    assert "scd4_history" in dimtide("log", warehouse.root)
+    assert all("scd4_history" in dimtide(view, warehouse.root) for view in ("log", "health"))
 
 
 def test_jobs_on_adopted_tables(dimtide, warehouse, odd_dir):

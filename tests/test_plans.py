@@ -14,7 +14,7 @@ from dimtide.plans.components import connected_components
 from dimtide.plans.joins import lookup
 from dimtide.plans.ranges import repeat_rows
 from dimtide.plans.scratch import materialize, scratch_scope
-from dimtide.plans.skew import hot_keys, salted_lookup
+from dimtide.plans.skew import hot_keys, spread_lookup
 from dimtide.queries.catalog import QUERIES
 from dimtide.session import SLICE_ROWS, setting, tuned
 from tests.helpers import bag, frame
@@ -68,14 +68,14 @@ def test_a_hot_key_is_sorted_by_many_tasks(spark):
         assert largest_share(by_id.add(n=ordered.position()).rows.where("n > 0")) < 0.125
 
 
-def test_a_salted_lookup_spreads_a_hot_key_and_loses_no_match(spark):
+def test_a_lookup_leaves_a_hot_key_spread_and_loses_no_match(spark):
     with (
         setting(spark, SLICE_ROWS, 1000),
         setting(spark, "spark.sql.adaptive.enabled", "false"),
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
     ):
         table = spark.range(60_000).select(F.col("id").cast("int").alias("key"))
-        joined = salted_lookup(skewed(spark, 60_000), table, ["key"], "inner")
+        joined = spread_lookup(skewed(spark, 60_000), table, ["key"], "inner")
         assert joined.count() == 60_000
         assert largest_share(joined) < 0.25
 
