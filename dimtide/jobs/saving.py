@@ -10,6 +10,7 @@ from dimtide.operators.outcome import ACTION, DELETED, INSERTED, TABLE_ROW, UPDA
 from dimtide.operators.revision import Revision, remaining
 from dimtide.sources.warehouse import Transaction, of_part
 
+_FILES_PER_FOLDER = 64
 _FEED_FIELDS = {
     "change_action": StringType(),
     "change_is_update": BooleanType(),
@@ -76,8 +77,12 @@ def save_outcome(
 
 
 def history_part() -> Column:
-    """A history keeps its current versions apart from the closed ones, which rarely change."""
-    return F.when(F.col("is_current"), "current").otherwise("closed")
+    """A history keeps its current versions apart from the closed ones, which rarely change.
+
+    Those go to folders of bounded size, since correcting one version rewrites its whole folder.
+    """
+    folder = F.floor(F.spark_partition_id() / _FILES_PER_FOLDER)
+    return F.when(F.col("is_current"), "current").otherwise(F.concat(F.lit("closed-"), folder))
 
 
 def save_history(transaction: Transaction, table: str, history: DataFrame) -> None:

@@ -53,12 +53,19 @@ def scd4_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type 2: consume the feed, ending each replaced version where its successor starts."""
+    """Type 2: consume the feed, ending each replaced version where its successor starts.
+
+    Applying a feed twice would close the versions it has just opened, so it is marked as consumed
+    in the commit that writes the history. To schedule it, ``run`` the flow ``scd2-history``.
+    """
     return _consume_feed(spark, data_dir, customer.SCD2_HISTORY)
 
 
 def scd4_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type 4: consume the feed, ending each replaced version at the time of the run."""
+    """Type 4: consume the feed, ending each replaced version at the time of the run.
+
+    The feed is consumed in the same commit. To schedule it, ``run`` the flow ``scd4-history``.
+    """
     return _consume_feed(spark, data_dir, customer.SCD4_HISTORY)
 
 
@@ -68,7 +75,11 @@ def scd2_history_restamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_to_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One scheduled cycle: merge staging into the dimension and record its changes as versions."""
+    """One scheduled cycle: merge staging into the dimension and record its changes as versions.
+
+    The merge writes its feed along with the dimension, so a stop between the two steps loses no
+    change. Rows without an id are set aside. To schedule it, ``run`` the flow ``scd2-cycle``.
+    """
     warehouse = working_copy(spark, data_dir, STAGING, DIMENSION, HISTORY)
     customer.FLOWS["scd2-cycle"].run(warehouse, RUN_TIME)
     return with_text_end(warehouse.read(HISTORY))

@@ -60,7 +60,11 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream each landed file into staging once, quarantining bad lines. Returns staging."""
+    """Stream each landed file into staging once, quarantining bad lines. Returns staging.
+
+    The stream remembers the files it has loaded, so a later run takes only those that landed since.
+    On folders of your own, this job is the command ``ingest``.
+    """
     warehouse = working_copy(spark, data_dir)
     ingest_files(warehouse, _restored_folder(spark, data_dir), LOADER).awaitTermination()
     return warehouse.read(STAGING).select("file_path", *CUSTOMER.columns)
@@ -75,7 +79,11 @@ def ingest_quoted_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_copy_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append whole files to a filled staging table, holding back each file with a bad line."""
+    """Append whole files to a filled staging table, holding back each file with a bad line.
+
+    The files held back and those loaded are listed in tables of their own, so a second copy tries
+    the former again and skips the latter. This job is the command ``backfill``.
+    """
     warehouse = working_copy(spark, data_dir)
     with warehouse.transaction() as transaction:
         transaction.adopt(STAGING, CUSTOMER.staging_schema, f"{data_dir}/{STAGING}.parquet")
@@ -84,7 +92,11 @@ def bulk_copy_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def files_to_scd1_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the files through staging into the type 1 dimension, one arrival after another."""
+    """Stream the files through staging into the type 1 dimension, one arrival after another.
+
+    Bad lines and lines without an id are quarantined, and the rows that each arrival updated and
+    inserted are recorded. This job is the command ``ingest --then scd1-loads``.
+    """
     warehouse, landing = working_copy(spark, data_dir, DIMENSION), _restored_folder(spark, data_dir)
     flow = customer.FLOWS["scd1-loads"]
     ingest_files(warehouse, landing, customer.KEYED_LOADER, then=flow).awaitTermination()
@@ -92,7 +104,11 @@ def files_to_scd1_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def files_to_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From files through staging, a type 1 dimension and its feed to a new type 2 history."""
+    """From files through staging, a type 1 dimension and its feed to a new type 2 history.
+
+    Each step commits together with its position and its log entry, so the tables fall back into
+    step after any stop. This job is the command ``ingest --then scd2-loads``.
+    """
     warehouse, landing = working_copy(spark, data_dir), _restored_folder(spark, data_dir)
     flow = customer.FLOWS["scd2-loads"]
     ingest_files(warehouse, landing, customer.KEYED_LOADER, then=flow).awaitTermination()
@@ -103,7 +119,8 @@ def scheduled_task_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of two minutes of the service that loads files and runs all five tasks.
 
     The type 3 task is suspended during the first minute. Once resumed it catches up on the input
-    that was kept for it, while the other tasks find nothing left to do.
+    that was kept for it, while the other tasks find nothing left to do. The command ``serve``
+    runs the same service on the real clock.
     """
     type4 = {customer.TYPE4_TABLE: DIMENSION, customer.TYPE4_HISTORY: HISTORY}
     warehouse = working_copy(spark, data_dir, DIMENSION, HISTORY, TYPE3_TABLE, **type4)

@@ -19,7 +19,11 @@ from dimtide.streaming.loads import merge_load_stream
 
 
 def scd1_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type 1: overwrite changed customers, insert new ones, log the counts and clear staging."""
+    """Type 1: overwrite changed customers, insert new ones, log the counts and clear staging.
+
+    Null counts as the empty string. The new table and the cleared staging are one commit, so a
+    failed run logs its error and keeps the staged rows. To schedule it, ``run`` the flow ``scd1``.
+    """
     warehouse = working_copy(spark, data_dir, DIMENSION, STAGING)
     customer.SCD1.run(warehouse, RUN_TIME)
     return warehouse.read(DIMENSION)
@@ -43,7 +47,11 @@ def scd1_merge_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd3_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type 3: merge staging, keeping each updated customer's previous email, and clear staging."""
+    """Type 3: merge staging, keeping each updated customer's previous email, and clear staging.
+
+    The email shifts with every update, even one that changed another attribute, but never twice for
+    one batch. To schedule it, ``run`` the flow ``scd3``.
+    """
     warehouse = working_copy(spark, data_dir, TYPE3_TABLE, STAGING)
     customer.SCD3.run(warehouse, RUN_TIME)
     return warehouse.read(TYPE3_TABLE)
@@ -68,7 +76,10 @@ def scd3_previous_street(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd4_current_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type 4: overwrite and restamp every staged customer, insert new ones, and clear staging."""
+    """Type 4: overwrite and restamp every staged customer, insert new ones, and clear staging.
+
+    Staging is cleared in the merge's own commit. To schedule it, ``run`` the flow ``scd4-current``.
+    """
     warehouse = working_copy(spark, data_dir, STAGING, **{TYPE4_TABLE: DIMENSION})
     customer.SCD4.run(warehouse, RUN_TIME)
     return warehouse.read(TYPE4_TABLE)
@@ -87,7 +98,11 @@ def merge_edits_ordered_clauses(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_scd1_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the type 1 dimension current from a stream of staging loads."""
+    """Keep the type 1 dimension current from a stream of staging loads.
+
+    Each trigger is applied once, logs its counts and sets rows without an id aside. This job is the
+    command ``stream-loads``.
+    """
     warehouse = working_copy(spark, data_dir, DIMENSION)
     loads = stream_table(spark, data_dir, STAGING)
     merge_load_stream(loads, warehouse, customer.SCD1_LOADS).awaitTermination()
@@ -111,7 +126,11 @@ def merge_counts_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_types_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed one staging batch to types 1 to 4 together, and report what each target received."""
+    """Feed one staging batch to types 1 to 4 together, and report what each target received.
+
+    Staging is cleared when the last merge has consumed it, and a restart finishes only the targets
+    that are missing. To schedule it, ``run`` the flow ``all``.
+    """
     type4 = {TYPE4_TABLE: DIMENSION, TYPE4_HISTORY: HISTORY}
     warehouse = working_copy(spark, data_dir, STAGING, DIMENSION, HISTORY, TYPE3_TABLE, **type4)
     flow, before = customer.FLOWS["all"], warehouse.snapshot()
