@@ -131,6 +131,8 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     service.start(args.every or "1 minute")
     try:
         service.wait()
+    except KeyboardInterrupt:
+        print("stopping; the next start goes on from here")
     finally:
         service.stop()
 

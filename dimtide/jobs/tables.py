@@ -11,7 +11,7 @@ from dimtide.jobs.saving import history_part, save_outcome
 from dimtide.operators.dml import Insert, Statement, apply_statements
 from dimtide.operators.outcome import Outcome
 from dimtide.sources.files import SharedPath
-from dimtide.sources.warehouse import Transaction, Warehouse
+from dimtide.sources.warehouse import Transaction, Warehouse, of_part
 
 
 def create_tables(warehouse: Warehouse, schemas: Mapping[str, StructType]) -> None:
@@ -73,17 +73,14 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
     Nothing here ever deletes stored data. Give this list to a retention job that spares young
     folders.
     """
-    spark, data = warehouse.spark, f"{warehouse.root}/data"
+    data = SharedPath(warehouse.spark, f"{warehouse.root}/data")
     tables = warehouse.snapshot().state.tables.values()
     used = {folder for table in tables for folder in table.folders}
     partly_used = {folder.rpartition("/")[0] for folder in used}
-    if not SharedPath(spark, data).exists():
-        return []
-    unused = []
-    for write in (f"{data}/{name}" for name in SharedPath(spark, data).children()):
+    stored = []
+    for write in data.children() if data.exists() else []:
         if write in partly_used:
-            names = SharedPath(spark, write).children()
-            unused += [f"{write}/{name}" for name in names if name.startswith("part=")]
+            stored += of_part(SharedPath(warehouse.spark, write).children())
         else:
-            unused.append(write)
-    return [folder for folder in unused if folder not in used]
+            stored.append(write)
+    return [folder for folder in stored if folder not in used]

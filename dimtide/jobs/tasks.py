@@ -156,8 +156,11 @@ class NetFeedTask(FeedTask):
 
     def pending(self, tables: Snapshot) -> DataFrame:
         feed = super().pending(tables)
-        several_writes = len(tables.unread(self.source, self.name)) > 1
-        return materialize(net_feed(feed, self.dimension)) if several_writes else feed
+        # A feed adopted from another system is net already; a captured one holds every step.
+        is_adopted = "changed_at" not in feed.columns
+        if is_adopted and len(tables.unread(self.source, self.name)) == 1:
+            return feed
+        return materialize(net_feed(feed, self.dimension))
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -32,7 +32,8 @@ class Dimension:
 
     No table enforces the key: it may be null or repeated anywhere, and every operator says what
     it does then. The order of ``attributes`` is the column order of files and tables, and it
-    breaks ties between rows that are otherwise equal.
+    breaks ties between rows that are otherwise equal. Names that start with an underscore are
+    reserved for the operators' working columns.
     """
 
     key: str

@@ -106,37 +106,37 @@ def join_as_of(
         joined = _search_arrays(short_rows, time, arrays, key, sample_from=short_facts).unionByName(
             _merge_with_timeline(long_rows, time, long_versions, key, kept)
         )
-    version_start = F.col("version.start_time").alias("version_start")
-    return joined.select(*facts.columns, *fields("version", columns), version_start)
+    version_start = F.col("_version.start_time").alias("version_start")
+    return joined.select(*facts.columns, *fields("_version", columns), version_start)
 
 
 def _pack(versions: DataFrame, key: str, kept: Sequence[str]) -> DataFrame:
     """Per key, the fields ``kept`` of its ``versions`` in order of precedence."""
     best_first = F.sort_array(F.collect_list("version"), asc=False)
     narrowed = F.transform(best_first, lambda version: F.struct(*fields(version, kept)))
-    return versions.repartition(key).groupBy(key).agg(narrowed.alias("versions"))
+    return versions.repartition(key).groupBy(key).agg(narrowed.alias("_versions"))
 
 
 def _search_arrays(
     facts: DataFrame, time: str, arrays: DataFrame, key: str, sample_from: DataFrame
 ) -> DataFrame:
     paired = spread_lookup(facts, arrays, [key], sample_from=sample_from, row_cost=ARRAY_SCAN_COST)
-    in_force = F.get(F.filter("versions", lambda version: _covers(version, F.col(time))), 0)
-    return paired.select(*facts.columns, in_force.alias("version"))
+    in_force = F.get(F.filter("_versions", lambda version: _covers(version, F.col(time))), 0)
+    return paired.select(*facts.columns, in_force.alias("_version"))
 
 
 def _merge_with_timeline(
     facts: DataFrame, time: str, versions: DataFrame, key: str, kept: Sequence[str]
 ) -> DataFrame:
-    turn = F.struct("moment", F.struct(*fields("version", kept)).alias("version")).alias("turn")
+    turn = F.struct("moment", F.struct(*fields("version", kept)).alias("version")).alias("_turn")
     turns = timeline(versions, key).select(key, F.col("moment").alias(time), turn)
     # Turns have no hash, so they sort before the facts of their moment; those may be sliced apart.
     hashed = facts.withColumn("_hash", F.xxhash64(*facts.columns))
     merged = in_order(hashed.unionByName(turns, allowMissingColumns=True), [key], [time, "_hash"])
     return (
-        merged.add(last_turn=max_before("turn"))
+        merged.add(last_turn=max_before("_turn"))
         .rows.where(F.col("_hash").isNotNull())
-        .select(*facts.columns, "last_turn.version")
+        .select(*facts.columns, F.col("last_turn.version").alias("_version"))
     )
 
 

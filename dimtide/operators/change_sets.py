@@ -17,7 +17,7 @@ from dimtide.functions.rows import explode_where
 from dimtide.functions.times import timestamp
 from dimtide.model import Dimension
 from dimtide.operators.feed import is_delete, is_insert
-from dimtide.operators.revision import Revision, close_listed, validity
+from dimtide.operators.revision import CLOSED_AT, Revision, close_listed, validity
 from dimtide.plans.joins import lookup, with_key_in, without_key_in
 from dimtide.plans.ordered import following, groups_in_order
 from dimtide.plans.scratch import materialize
@@ -27,16 +27,16 @@ def _entries(feed: DataFrame, history: DataFrame, dimension: Dimension) -> DataF
     """The feed's new rows and the current versions it replaces, each with the kind of its cause."""
     key, flagged = dimension.key, F.col("change_is_update")
     removed = feed.where(is_delete()).groupBy(key).agg(
-        F.bool_or(flagged).alias("updated"), F.bool_or(~flagged).alias("deleted")
+        F.bool_or(flagged).alias("_updated"), F.bool_or(~flagged).alias("_deleted")
     )
     current = lookup(history.where("is_current"), removed, [key], "inner")
-    replaced = explode_where(current, "cause", {"U": F.col("updated"), "D": F.col("deleted")})
-    replaced = replaced.select(key, "start_time", F.lit(False).alias("is_new"), "cause")
+    replaced = explode_where(current, "_cause", {"U": F.col("_updated"), "D": F.col("_deleted")})
+    replaced = replaced.select(key, "start_time", F.lit(False).alias("_is_new"), "_cause")
     new = feed.where(is_insert()).select(
         *dimension.columns,
         F.col("update_timestamp").alias("start_time"),
-        F.lit(True).alias("is_new"),
-        F.when(flagged, "U").otherwise("I").alias("cause"),
+        F.lit(True).alias("_is_new"),
+        F.when(flagged, "U").otherwise("I").alias("_cause"),
     )
     return new.unionByName(replaced, allowMissingColumns=True)
 
@@ -44,8 +44,8 @@ def _entries(feed: DataFrame, history: DataFrame, dimension: Dimension) -> DataF
 def _as_change_set(entries: DataFrame, dimension: Dimension) -> DataFrame:
     return entries.select(
         *dimension.columns,
-        *validity(F.col("start_time"), F.col("end")),
-        F.when(F.col("is_new"), "I").otherwise(F.col("cause")).alias("dml_type"),
+        *validity(F.col("start_time"), F.col("_end")),
+        F.when(F.col("_is_new"), "I").otherwise(F.col("_cause")).alias("dml_type"),
     ).distinct()
 
 
@@ -57,27 +57,27 @@ def type2_change_set(
     A key's inserts form one chain. Its updates form another, together with the versions they
     replace.
     """
-    cause, start, successor = F.col("cause"), F.col("start_time"), F.col("successor")
+    cause, start, successor = F.col("_cause"), F.col("start_time"), F.col("_successor")
     chained = groups_in_order(
         _entries(feed, history, dimension),
         [dimension.key],
-        ["cause", "start_time", "is_new", *dimension.attributes],
-        copies=F.count("*"),
-    ).add(successor=following(F.struct(cause, start)))
+        ["_cause", "start_time", "_is_new", *dimension.attributes],
+        _copies=F.count("*"),
+    ).add(_successor=following(F.struct(cause, start)))
     end = F.when(cause == "D", timestamp(run_time))
-    end = end.when(successor["cause"] == cause, successor["start_time"])
+    end = end.when(successor["_cause"] == cause, successor["start_time"])
     # A row that was inserted twice follows itself, which leaves an empty version as well.
-    inserted_twice = (cause == "I") & (F.col("copies") > 1)
+    inserted_twice = (cause == "I") & (F.col("_copies") > 1)
     ends = F.when(inserted_twice, F.array(start, end)).otherwise(F.array(end))
-    return _as_change_set(chained.rows.withColumn("end", F.explode(ends)), dimension)
+    return _as_change_set(chained.rows.withColumn("_end", F.explode(ends)), dimension)
 
 
 def type4_change_set(
     feed: DataFrame, history: DataFrame, dimension: Dimension, run_time: datetime
 ) -> DataFrame:
     """Every new row opens a version, and every replaced version ends at ``run_time``."""
-    end = F.when(~F.col("is_new"), timestamp(run_time))
-    return _as_change_set(_entries(feed, history, dimension).withColumn("end", end), dimension)
+    end = F.when(~F.col("_is_new"), timestamp(run_time))
+    return _as_change_set(_entries(feed, history, dimension).withColumn("_end", end), dimension)
 
 
 def merge_change_set(history: DataFrame, change_set: DataFrame, dimension: Dimension) -> Revision:
@@ -88,7 +88,7 @@ def merge_change_set(history: DataFrame, change_set: DataFrame, dimension: Dimen
     """
     on = [dimension.key, "start_time"]
     changes, is_new = materialize(change_set), F.col("dml_type") == "I"
-    closings = changes.where(~is_new).groupBy(*on).agg(F.min("end_time").alias("closed_at"))
+    closings = changes.where(~is_new).groupBy(*on).agg(F.min("end_time").alias(CLOSED_AT))
     new = changes.where(is_new).drop("dml_type")
     # New versions are usually recent, so Parquet statistics skip most of the history.
     recent = history.where(F.col("start_time") >= new.select(F.min("start_time")).scalar())

@@ -48,10 +48,10 @@ def version_per_edit(edits: DataFrame, dimension: Dimension) -> DataFrame:
     """A history in which every write is a version that lasts until the key's next edit."""
     keyed = edits.where(F.col(dimension.key).isNotNull())
     chained = distinct_in_order(keyed, [dimension.key], ["update_timestamp", "edit_id"]).add(
-        end=following("update_timestamp")
+        _end=following("update_timestamp")
     )
     return chained.rows.where(F.col("dml_type") != "D").select(
-        "edit_id", *dimension.columns, *validity(F.col("update_timestamp"), F.col("end"))
+        "edit_id", *dimension.columns, *validity(F.col("update_timestamp"), F.col("_end"))
     )
 
 
@@ -62,7 +62,7 @@ def version_per_change(edits: DataFrame, dimension: Dimension) -> DataFrame:
         groups_in_order(_timed(edits, dimension), [dimension.key], ["moment"], edit=F.max("edit"))
         .add(state_before=previous(state))
         .where(~state.eqNullSafe(F.col("state_before")))
-        .add(end=following("moment"))
+        .add(_end=following("moment"))
     )
     return _versions(changes.rows, dimension)
 
@@ -75,8 +75,8 @@ def replay_edits(
     Each touched key is rebuilt only from its earliest new edit on, starting from the version that
     was in force just before. A late edit thus corrects what was written, however far back it goes.
     """
-    key, since = dimension.key, F.col("since")
-    touched = materialize(new_edits.groupBy(key).agg(F.min("update_timestamp").alias("since")))
+    key, since = dimension.key, F.col("_since")
+    touched = materialize(new_edits.groupBy(key).agg(F.min("update_timestamp").alias("_since")))
     superseded = F.col("end_time") >= since
     in_force = (
         lookup(history, touched, [key], "inner")
@@ -98,14 +98,14 @@ def splice_edits(edits: DataFrame, history: DataFrame, dimension: Dimension) ->
     A stored version ends at the first edit that falls into it. A write lasts until the key's next
     edit or next stored start, whichever comes first.
     """
-    key, cut = dimension.key, F.col("cut")
+    key, cut = dimension.key, F.col("_cut")
     starts = with_key_in(history, edits, [key]).select(key, F.col("start_time").alias("moment"))
     points = _timed(edits, dimension).unionByName(starts, allowMissingColumns=True)
     edit_time = F.when(F.col("edit").isNotNull(), F.col("moment"))
     timeline = materialize(
         groups_in_order(points, [key], ["moment"], edit=F.max("edit"))
-        .add(end=following("moment"), next_edit=min_after(edit_time))
-        .rows.withColumn("cut", F.coalesce(edit_time, "next_edit"))
+        .add(_end=following("moment"), next_edit=min_after(edit_time))
+        .rows.withColumn("_cut", F.coalesce(edit_time, "next_edit"))
     )
     cuts = timeline.where(cut.isNotNull()).select(key, F.col("moment").alias("start_time"), cut)
 
@@ -131,5 +131,5 @@ def _versions(timeline: DataFrame, dimension: Dimension) -> DataFrame:
     return timeline.where(state.isNotNull()).select(
         dimension.key,
         *fields(state, dimension.attributes),
-        *validity(F.col("moment"), F.col("end")),
+        *validity(F.col("moment"), F.col("_end")),
     )

@@ -32,8 +32,8 @@ def change_counts() -> list[Column]:
 
 
 def _signed(removed: DataFrame, added: DataFrame, columns: list[str]) -> DataFrame:
-    return removed.select(*columns, F.lit(-1).alias("sign")).unionByName(
-        added.select(*columns, F.lit(1).alias("sign"))
+    return removed.select(*columns, F.lit(-1).alias("_sign")).unionByName(
+        added.select(*columns, F.lit(1).alias("_sign"))
     )
 
 
@@ -43,14 +43,14 @@ def diff_snapshots(old: DataFrame, new: DataFrame, dimension: Dimension) -> Data
     Equal rows cancel one for one. What is left of a non-null key on the two sides is paired off in
     timestamp order, and the pairs are its updates.
     """
-    columns, surplus = dimension.table_schema.names, F.col("surplus")
+    columns, surplus = dimension.table_schema.names, F.col("_surplus")
     added, removed = F.greatest(surplus, F.lit(0)), F.greatest(-surplus, F.lit(0))
     differences = (
         groups_in_order(
             _signed(old, new, columns),
             [dimension.key],
             ["update_timestamp", *dimension.attributes],
-            surplus=F.sum("sign"),
+            _surplus=F.sum("_sign"),
         )
         .where(surplus != 0)
         .add(
@@ -63,8 +63,8 @@ def diff_snapshots(old: DataFrame, new: DataFrame, dimension: Dimension) -> Data
     partners_left = F.when(surplus > 0, F.col("all_removed") - F.col("added_before")).otherwise(
         F.col("all_added") - F.col("removed_before")
     )
-    is_update = F.col(dimension.key).isNotNull() & (F.col("copy") <= partners_left)
-    return explode_range(differences.rows, F.lit(1), F.abs(surplus), "copy").select(
+    is_update = F.col(dimension.key).isNotNull() & (F.col("_copy") <= partners_left)
+    return explode_range(differences.rows, F.lit(1), F.abs(surplus), "_copy").select(
         *columns,
         F.when(surplus > 0, INSERT).otherwise(DELETE).alias("change_action"),
         is_update.alias("change_is_update"),
@@ -84,9 +84,9 @@ def replay_feed(replica: DataFrame, feed: DataFrame) -> DataFrame:
     columns = replica.columns
     deletes = feed.where(is_delete())
     hit = with_key_in(replica, deletes, columns, nulls_match=True)
-    left_over = _signed(deletes, hit, columns).groupBy(*columns).agg(F.sum("sign").alias("copies"))
+    balance = _signed(deletes, hit, columns).groupBy(*columns).agg(F.sum("_sign").alias("_copies"))
     return (
         without_key_in(replica, deletes, columns, nulls_match=True)
-        .unionByName(repeat_rows(left_over, "copies"))
+        .unionByName(repeat_rows(balance, "_copies"))
         .unionByName(feed.where(is_insert()).select(*columns))
     )

@@ -76,7 +76,7 @@ def compact(history: DataFrame, dimension: Dimension) -> DataFrame:
 
     Fully equal rows count once. Rows with a null key are never joined.
     """
-    key, values, before = dimension.key, F.struct(*dimension.attributes), F.col("before")
+    key, values, before = dimension.key, F.struct(*dimension.attributes), F.col("_before")
     continues = (
         F.col(key).isNotNull()
         & (values == before["values"])
@@ -86,18 +86,18 @@ def compact(history: DataFrame, dimension: Dimension) -> DataFrame:
     order = ["start_time", "end_time", "is_current", *dimension.attributes]
     numbered = (
         distinct_in_order(history, [key], order)
-        .add(before=previous(F.struct(values.alias("values"), "end_time")))
+        .add(_before=previous(F.struct(values.alias("values"), "end_time")))
         .add(runs_before=sum_before(opens_run))
     )
     return (
-        numbered.rows.groupBy(*dimension.columns, (F.col("runs_before") + opens_run).alias("run"))
+        numbered.rows.groupBy(*dimension.columns, (F.col("runs_before") + opens_run).alias("_run"))
         .agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
             F.bool_or("is_current").alias("is_current"),
             F.count("*").alias("versions_joined"),
         )
-        .drop("run")
+        .drop("_run")
     )
 
 
@@ -125,14 +125,14 @@ def date_ranges(history: DataFrame, dimension: Dimension) -> DataFrame:
 def previous_values(history: DataFrame, dimension: Dimension, attribute: str) -> DataFrame:
     """A type 3 view: each key's current value of ``attribute`` beside the last different one."""
     key, version = dimension.key, F.struct("start_time", attribute)
-    current = history.where("is_current").groupBy(key).agg(F.max(version).alias("now"))
-    now, before = F.col("now"), F.col("before")
+    current = history.where("is_current").groupBy(key).agg(F.max(version).alias("_now"))
+    now, before = F.col("_now"), F.col("_before")
     differs = ~F.col(attribute).eqNullSafe(now[attribute])
     earlier = F.when(differs & (F.col("start_time") < now["start_time"]), version)
     return (
         spread_lookup(history, current, [key], "inner")
-        .groupBy(key, "now")
-        .agg(F.max(earlier).alias("before"))
+        .groupBy(key, "_now")
+        .agg(F.max(earlier).alias("_before"))
         .select(
             key,
             now[attribute].alias(attribute),

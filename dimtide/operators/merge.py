@@ -13,7 +13,7 @@ from dimtide.operators.outcome import ACTION, BEFORE, DELETED, INSERTED, KEPT, U
 from dimtide.plans.joins import IS_NEW, with_new_keys
 from dimtide.plans.skew import spread_lookup
 
-SOURCE = "source"
+SOURCE = "_source"
 """Clauses read the source row from this struct column and the target row from its own columns."""
 
 

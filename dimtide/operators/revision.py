@@ -11,6 +11,8 @@ from dimtide.operators.dml import set_where
 from dimtide.operators.outcome import ACTION, DELETED, INSERTED, UPDATED
 from dimtide.plans.skew import spread_lookup
 
+CLOSED_AT = "_closed_at"
+
 
 @dataclass(frozen=True)
 class Revision:
@@ -65,6 +67,6 @@ def close_where(versions: DataFrame, condition: Column, end: Column) -> DataFram
 
 
 def close_listed(closings: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A rule that ends each version at the ``closed_at`` of its row in ``closings``, if any."""
-    end = F.col("closed_at")
+    """A rule that ends each version at the ``CLOSED_AT`` of its row in ``closings``, if any."""
+    end = F.col(CLOSED_AT)
     return lambda versions: close_where(spread_lookup(versions, closings, on), end.isNotNull(), end)

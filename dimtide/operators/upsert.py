@@ -69,7 +69,7 @@ def _contenders(staged: DataFrame, policy: Policy) -> DataFrame:
     """Per key, a short array of the rows that may be the last to change a row, last first."""
     key, attributes = policy.dimension.key, policy.dimension.attributes
     rows = staged.where(F.col(key).isNotNull()).select(
-        key, F.struct(arrival(staged, policy.dimension).alias("arrival"), *attributes).alias("row")
+        key, F.struct(arrival(staged, policy.dimension).alias("_arrival"), *attributes).alias("row")
     )
     if policy.null_rule is None:
         return rows.groupBy(key).agg(F.array(F.max("row")).alias("_contenders"))
@@ -90,7 +90,7 @@ def _thinned_out(rows: DataFrame, key: str, facets: list[Column]) -> DataFrame:
     one before. No other row can be the last to differ from it. Spark applies the rank limit on
     both sides of the shuffle, so a hot key never meets in one task.
     """
-    newest_first = Window.partitionBy(key, "facet").orderBy(F.desc("row.arrival"))
+    newest_first = Window.partitionBy(key, "facet").orderBy(F.desc("row._arrival"))
     return (
         rows.select(key, "row", F.posexplode(F.array(*facets)).alias("facet", "value"))
         .where(F.col("value").isNotNull())

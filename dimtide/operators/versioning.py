@@ -12,7 +12,7 @@ from dimtide.model import Dimension
 from dimtide.operators.dml import set_where
 from dimtide.operators.feed import is_delete, is_insert
 from dimtide.operators.outcome import ACTION, UPDATED
-from dimtide.operators.revision import Revision, close_listed, close_where, validity
+from dimtide.operators.revision import CLOSED_AT, Revision, close_listed, close_where, validity
 from dimtide.operators.upsert import arrival
 from dimtide.plans.joins import with_key_in, without_key_in
 from dimtide.plans.ordered import distinct_in_order, min_after
@@ -22,6 +22,8 @@ from dimtide.plans.skew import spread_lookup
 # The order in which changes of one key take effect when they share a moment.
 _REMOVAL, _REPLACEMENT, _ADDITION = range(3)
 
+_WANTED = "_wanted"
+
 
 def record_changes(feed: DataFrame, dimension: Dimension) -> Revision:
     """Record a captured feed at the times, ``changed_at``, at which its changes were made.
@@ -29,21 +31,21 @@ def record_changes(feed: DataFrame, dimension: Dimension) -> Revision:
     The feed may span any number of writes. Each distinct new row opens a version, and each update
     or delete ends the key's versions that were current until then. A plain insert ends nothing.
     """
-    key, step, time = dimension.key, F.col("step"), F.col("changed_at")
+    key, step, time = dimension.key, F.col("_step"), F.col("changed_at")
     kind = F.when(is_delete(), _REMOVAL).when(F.col("change_is_update"), _REPLACEMENT)
     events = feed.select(
         key,
         time,
-        kind.otherwise(_ADDITION).alias("step"),
+        kind.otherwise(_ADDITION).alias("_step"),
         *(F.when(is_insert(), F.col(name)).alias(name) for name in dimension.attributes),
     )
-    chained = distinct_in_order(events, [key], ["changed_at", "step", *dimension.attributes]).add(
-        end=min_after(F.when(step != _ADDITION, time))
+    chained = distinct_in_order(events, [key], ["changed_at", "_step", *dimension.attributes]).add(
+        _end=min_after(F.when(step != _ADDITION, time))
     )
     added = chained.rows.where(step != _REMOVAL).select(
-        *dimension.columns, *validity(time, F.col("end"))
+        *dimension.columns, *validity(time, F.col("_end"))
     )
-    closings = feed.where(is_delete()).groupBy(key).agg(F.min(time).alias("closed_at"))
+    closings = feed.where(is_delete()).groupBy(key).agg(F.min(time).alias(CLOSED_AT))
     return Revision(added, close_listed(closings, [key]))
 
 
@@ -69,31 +71,33 @@ def restamp_changes(
     usable_stamp = F.when(F.col("last").isNull() | (stamp > F.col("last")), stamp)
     turnovers = materialize(
         changed.join(last_starts, key, "left").select(
-            key, newest, F.coalesce(usable_stamp, timestamp(run_time)).alias("closed_at")
+            key, newest, F.coalesce(usable_stamp, timestamp(run_time)).alias(CLOSED_AT)
         )
     )
     added = turnovers.where(newest.isNotNull()).select(
-        key, *fields(newest, dimension.attributes), *validity(F.col("closed_at"))
+        key, *fields(newest, dimension.attributes), *validity(F.col(CLOSED_AT))
     )
-    return Revision(added, close_listed(turnovers.select(key, "closed_at"), [key]))
+    return Revision(added, close_listed(turnovers.select(key, CLOSED_AT), [key]))
 
 
 def newest_rows(table: DataFrame, dimension: Dimension) -> DataFrame:
-    """Per non-null key, the struct ``row`` with the latest timestamp, then greatest attributes."""
+    """Per non-null key, the row with the latest timestamp, then the greatest attributes."""
     row = F.max(F.struct("update_timestamp", *dimension.attributes)).alias("row")
-    return table.where(F.col(dimension.key).isNotNull()).groupBy(dimension.key).agg(row)
+    per_key = table.dropna(subset=[dimension.key]).groupBy(dimension.key).agg(row)
+    return per_key.select(dimension.key, "row.*")
 
 
 def apply_snapshot(
     snapshot: DataFrame, history: DataFrame, dimension: Dimension, run_time: datetime
 ) -> Revision:
     """Make the current versions agree with a full extract: keys come, change and go."""
-    key, attributes = dimension.key, dimension.attributes
+    attributes = dimension.attributes
     wanted = materialize(newest_rows(snapshot, dimension))
-    outdated = F.col(key).isNotNull() & (F.col("row").isNull() | _differs_from_row(attributes))
+    is_gone = F.col(dimension.key).isNotNull() & F.col(_WANTED).isNull()
 
     def revise(versions: DataFrame) -> DataFrame:
-        return close_where(spread_lookup(versions, wanted, [key]), outdated, timestamp(run_time))
+        paired = _beside_wanted(versions, wanted, dimension)
+        return close_where(paired, is_gone | _differs_from_wanted(attributes), timestamp(run_time))
 
     return Revision(_missing_versions(wanted, history, dimension, attributes, run_time), revise)
 
@@ -109,16 +113,16 @@ def apply_mixed_types(
 
     Corrected attributes are overwritten on all versions of the key, closed ones included.
     """
-    key, row = dimension.key, F.col("row")
     versioned = [name for name in dimension.attributes if name not in corrected]
-    last_row = F.max_by(F.struct(*dimension.attributes), arrival(staged, dimension))
-    wanted = materialize(staged.dropna(subset=[key]).groupBy(key).agg(last_row.alias("row")))
+    last_row = F.max_by(F.struct(*dimension.attributes), arrival(staged, dimension)).alias("row")
+    per_key = staged.dropna(subset=[dimension.key]).groupBy(dimension.key).agg(last_row)
+    wanted = materialize(per_key.select(dimension.key, "row.*"))
+    corrections = {name: F.col(_WANTED)[name] for name in corrected} | {ACTION: F.lit(UPDATED)}
 
     def revise(versions: DataFrame) -> DataFrame:
-        corrections = {name: row[name] for name in corrected} | {ACTION: F.lit(UPDATED)}
-        paired = spread_lookup(versions, wanted, [key])
-        paired = set_where(paired, row.isNotNull() & _differs_from_row(corrected), corrections)
-        replaced = F.col("is_current") & row.isNotNull() & _differs_from_row(versioned)
+        paired = _beside_wanted(versions, wanted, dimension)
+        paired = set_where(paired, _differs_from_wanted(corrected), corrections)
+        replaced = F.col("is_current") & _differs_from_wanted(versioned)
         return close_where(paired, replaced, timestamp(run_time))
 
     added = _missing_versions(wanted, history, dimension, versioned, run_time)
@@ -128,11 +132,7 @@ def apply_mixed_types(
 def first_versions(table: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
     """An open version for each key of ``table`` that has no history at all."""
     unseen = newest_rows(without_key_in(table, history, [dimension.key]), dimension)
-    return unseen.select(
-        dimension.key,
-        *fields("row", dimension.attributes),
-        *validity(F.col("row.update_timestamp")),
-    )
+    return unseen.select(*dimension.columns, *validity(F.col("update_timestamp")))
 
 
 def inferred_versions(
@@ -155,8 +155,14 @@ def inferred_versions(
     )
 
 
-def _differs_from_row(attributes: Sequence[str]) -> Column:
-    return NullRule.STRICT.differ(F.struct(*attributes), F.col("row"), attributes)
+def _beside_wanted(versions: DataFrame, wanted: DataFrame, dimension: Dimension) -> DataFrame:
+    packed = wanted.select(dimension.key, F.struct(*dimension.attributes).alias(_WANTED))
+    return spread_lookup(versions, packed, [dimension.key])
+
+
+def _differs_from_wanted(attributes: Sequence[str]) -> Column:
+    wanted = F.col(_WANTED)
+    return wanted.isNotNull() & NullRule.STRICT.differ(F.struct(*attributes), wanted, attributes)
 
 
 def _missing_versions(
@@ -167,7 +173,6 @@ def _missing_versions(
     run_time: datetime,
 ) -> DataFrame:
     """Open versions for the wanted rows that no current version equals in ``compared``."""
-    rows = wanted.select(dimension.key, *fields("row", dimension.attributes))
     on = [dimension.key, *compared]
-    missing = without_key_in(rows, history.where("is_current"), on, nulls_match=True)
+    missing = without_key_in(wanted, history.where("is_current"), on, nulls_match=True)
     return missing.select(*dimension.columns, *validity(timestamp(run_time)))

@@ -26,6 +26,8 @@ _SLICE = "_slice"
 
 
 class Frames(NamedTuple):
+    """The windows that steps choose from: in order, before a row, after it, and the whole key."""
+
     forward: WindowSpec
     before: WindowSpec
     after: WindowSpec

@@ -48,7 +48,7 @@ def revenue_then_and_now(
 ) -> DataFrame:
     """Revenue per pair of the attribute ``by`` at the time of purchase and in today's ``table``."""
     key = dimension.key
-    today = newest_rows(table, Dimension(key, (by,))).select(key, F.col("row")[by].alias("today"))
+    today = newest_rows(table, Dimension(key, (by,))).select(key, F.col(by).alias("today"))
     per_key = (
         with_state_at_purchase(purchases, history, dimension, [by])
         .groupBy(key, by)

@@ -105,6 +105,7 @@ def heavy_hitters(staged: DataFrame, key: str, one_in: int = 1000) -> DataFrame:
     keys = staged.select(key).dropna()
     summary = keys.freqItems([key], support=1 / (2 * one_in))
     candidates = summary.select(F.explode(summary.columns[0]).alias("candidate"))
+    # The counters bound both the broadcast and the rows of the unpartitioned window.
     counts = (
         keys.join(F.broadcast(candidates), F.col(key) == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias(key))

@@ -61,7 +61,8 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def slice_rows(spark: SparkSession) -> int:

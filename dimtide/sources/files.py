@@ -22,8 +22,9 @@ class SharedPath:
         return self._files.exists(self._path)
 
     def children(self) -> list[str]:
-        """The names in this folder, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        """The full locations of what is in this folder, sorted."""
+        folder, entries = self.qualified(), self._files.listStatus(self._path)
+        return sorted(f"{folder}/{entry.getPath().getName()}" for entry in entries)
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""

@@ -29,7 +29,7 @@ def keep_history(
     log, has_key = f"{table}_edits", F.col(dimension.key).isNotNull()
 
     def apply(transaction: Transaction, batch: DataFrame) -> Counts:
-        is_first = not transaction.has(log)
+        is_first = not transaction.has(log) and not transaction.folders(table)
         new = append_unseen(transaction, log, batch, "edit_id")
         if is_first:
             revision = Revision(version_per_change(new, dimension))

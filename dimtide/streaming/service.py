@@ -1,6 +1,7 @@
 """The long-running service: load files as they land, and run a flow on a fixed interval."""
 
 import logging
+import time
 from collections.abc import Callable
 from datetime import datetime
 
@@ -54,8 +55,11 @@ class TaskService:
 
     def wait(self) -> None:
         """Block until either query ends, and raise its error if it failed."""
-        while not any(query.awaitTermination(1) for query in self._queries()):
-            continue
+        while self._queries() and all(query.isActive for query in self._queries()):
+            time.sleep(1)
+        for query in self._queries():
+            if error := query.exception():
+                raise error
 
     def stop(self) -> None:
         for query in self._queries():

@@ -13,7 +13,7 @@ from dimtide.jobs.histories import StoredHistory
 from dimtide.jobs.log_reader import LogReader
 from dimtide.jobs.runs import Counts, run_log
 from dimtide.jobs.saving import rejects_of
-from dimtide.jobs.tables import run_statements
+from dimtide.jobs.tables import run_statements, unused_folders
 from dimtide.model import CUSTOMER
 from dimtide.operators.dml import Delete, Insert, Update
 from dimtide.queries.inputs import PURCHASES, read_tables, working_copy
@@ -118,6 +118,15 @@ def test_readers_of_one_feed_keep_their_own_positions(warehouse):
     assert bag(warehouse.read(rejects_of(HISTORY)), "email") == {("anonymous",): 1}
 
 
+def test_a_replica_gets_only_the_last_state_of_a_merged_backlog(warehouse):
+    FLOWS["replica"].install(warehouse)
+    stage(warehouse, day(1), (1, "passing"))
+    stage(warehouse, day(2), (1, "final"))
+    customer.SCD1_LOADS.run(warehouse, day(3))
+    customer.REPLICATE.run(warehouse, day(3))
+    assert bag(warehouse.read(customer.REPLICA), "email") == {("final",): 1}
+
+
 def test_after_a_stop_only_the_missing_targets_are_finished(warehouse, monkeypatch):
     stage(warehouse, day(1), (1, "a"), (None, "anonymous"))
     save_outcome = tasks.save_outcome
@@ -140,7 +149,7 @@ def test_after_a_stop_only_the_missing_targets_are_finished(warehouse, monkeypat
     assert bag(warehouse.read(rejects_of(DIMENSION)), "reason") == {("null_id",): 1}
 
 
-def test_closed_versions_are_not_rewritten(warehouse):
+def test_closed_versions_are_neither_rewritten_nor_reported_as_unused(warehouse):
     closed = []
     for number in (1, 2, 3):
         stage(warehouse, day(number), (1, f"email {number}"))
@@ -148,6 +157,10 @@ def test_closed_versions_are_not_rewritten(warehouse):
         closed.append(set(of_part(warehouse.snapshot().folders(HISTORY), "closed")))
     assert closed[0] < closed[1] < closed[2]
 
+    unused, tables = tuple(unused_folders(warehouse)), warehouse.snapshot()
+    in_use = [file for name in tables.state.tables for file in tables.read(name).inputFiles()]
+    assert unused and not any(file.replace(":///", ":/").startswith(unused) for file in in_use)
+
 
 def test_a_load_that_comes_late_does_not_turn_time_back(warehouse):
     for time, email in [(day(5), "on time"), (day(2), "late")]:

@@ -13,7 +13,7 @@ from dimtide.operators.change_sets import merge_change_set, type2_change_set
 from dimtide.operators.dml import Delete, Insert, Update, apply_statements
 from dimtide.operators.feed import diff_snapshots, replay_feed
 from dimtide.operators.maintenance import repair
-from dimtide.operators.merge import InsertUnmatched, Keep, merge
+from dimtide.operators.merge import SOURCE, InsertUnmatched, Keep, merge
 from dimtide.operators.policies import type1
 from dimtide.operators.upsert import merge_all_rows, merge_latest_rows
 from dimtide.operators.versioning import apply_mixed_types, apply_snapshot, restamp_changes
@@ -71,7 +71,7 @@ def test_an_unknown_column_is_refused(spark):
 def test_the_first_true_clause_of_a_merge_wins(spark):
     table = frame(spark, SHOP.table_schema, [(n, "old", None, day(1)) for n in (1, 2, 3, 4, None)])
     source = frame(spark, "shop_id long, name string", [(n, "new") for n in (1, 2, 3, 5, 6, None)])
-    key, name = F.col("shop_id"), F.col("source.name")
+    key, name = F.col("shop_id"), F.col(SOURCE)["name"]
     clauses = [
         Keep(key <= 1),
         Delete(key <= 2),
@@ -86,7 +86,7 @@ def test_the_first_true_clause_of_a_merge_wins(spark):
 def test_a_merge_without_an_order_refuses_repeated_source_keys(spark):
     table = frame(spark, SHOP.table_schema, [(1, "old", None, day(1))])
     source = frame(spark, "shop_id long, name string", [(1, "one"), (1, "other")])
-    clauses = [Update(F.lit(True), {"name": F.col("source.name")})]
+    clauses = [Update(F.lit(True), {"name": F.col(SOURCE)["name"]})]
     with pytest.raises(PySparkException, match="several source rows"):
         merge(table, source, ["shop_id"], clauses, day(5)).table.collect()
 
