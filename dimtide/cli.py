@@ -114,6 +114,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     loader = _loader(args, require_key=flow is not None)
     stream = ingest_files(warehouse, _landing(args), loader, then=flow, interval=args.every)
     stream.awaitTermination()
+    print(json.dumps(ingest_totals(warehouse, loader)))
 
 
 @_command("warehouse", "landing", "--quoted", "--at")
