@@ -19,7 +19,7 @@ from dimtide.jobs.saving import capture_changes, feed_of, save_outcome, save_rev
 from dimtide.model import Dimension
 from dimtide.operators.change_sets import merge_change_set
 from dimtide.operators.feed import change_counts, net_feed, replay_feed
-from dimtide.operators.loads import load_batches, merge_load_batch
+from dimtide.operators.loads import merge_loads
 from dimtide.operators.policies import Policy
 from dimtide.operators.upsert import merge_all_rows, merge_latest_rows
 from dimtide.operators.versioning import record_changes, restamp_changes
@@ -123,9 +123,8 @@ class MergeLoads(StagingTask):
         summary = rows.agg(F.count_distinct("load_time"), F.max("load_time").cast("string"))
         load_count, last_load = summary.first()
         if load_count:
-            for batch in load_batches(rows, dimension, load_count):
-                outcome = merge_load_batch(transaction.read(self.target), batch, self.policy)
-                counts += save_outcome(transaction, self.target, outcome)
+            outcome = merge_loads(transaction.read(self.target), rows, self.policy, load_count)
+            counts += save_outcome(transaction, self.target, outcome)
             transaction.set_mark(mark, last_load)
         return counts
 

@@ -5,49 +5,63 @@ before it left there, so each key's loads are folded over its stored rows in tim
 is then read and written once for the whole backlog instead of once per load.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimtide.functions.rows import fields, named
-from dimtide.model import Dimension
 from dimtide.operators.outcome import ACTION, BEFORE, INSERTED, KEPT, UPDATED, Outcome
 from dimtide.operators.policies import Policy
 from dimtide.operators.upsert import arrival
 from dimtide.plans.joins import with_new_keys
 from dimtide.plans.ordered import in_order, position
 from dimtide.plans.scratch import materialize
-from dimtide.plans.skew import ARRAY_SCAN_COST, spread_lookup
+from dimtide.plans.skew import ARRAY_SCAN_COST, split_by_keys, spread_lookup
 from dimtide.session import loads_per_pass
 
 
-def load_batches(staged: DataFrame, dimension: Dimension, load_count: int) -> Iterator[DataFrame]:
-    """Per non-null key, its last row of each load, packed into arrays of bounded length.
+def merge_loads(target: DataFrame, staged: DataFrame, policy: Policy, load_count: int) -> Outcome:
+    """Merge each non-null key's last row of every load, stamped and dated with the load's time.
 
-    ``load_count`` is the number of distinct load times, or any bound above it. There is one batch
-    unless some key occurs in more loads than an array may hold. Merge the batches in order.
+    The outcome holds every change along the way, not only the net one. ``load_count`` is the number
+    of distinct load times, or any bound above it.
     """
-    key, limit = dimension.key, loads_per_pass(staged.sparkSession)
-    last_row = F.max_by(F.struct("load_time", *dimension.attributes), arrival(staged, dimension))
-    loads = staged.dropna(subset=[key]).groupBy(key, "load_time").agg(last_row.alias("row"))
-    packed = F.sort_array(F.collect_list("row")).alias("_loads")
-    if load_count <= limit:
-        yield loads.groupBy(key).agg(packed)
-        return
+    dimension = policy.dimension
+    row = F.max_by(F.struct("load_time", *dimension.attributes), arrival(staged, dimension))
+    keyed = staged.dropna(subset=[dimension.key])
+    loads = keyed.groupBy(dimension.key, "load_time").agg(row.alias("row"))
+    if load_count > loads_per_pass(staged.sparkSession):
+        return _fold_in_passes(target, loads, policy)
+    return _fold(target, loads.groupBy(dimension.key).agg(_in_time_order()), policy)
+
+
+def _in_time_order() -> Column:
+    return F.sort_array(F.collect_list("row")).alias("_loads")
+
+
+def _fold_in_passes(target: DataFrame, loads: DataFrame, policy: Policy) -> Outcome:
+    """Keys with more loads than an array may hold take several passes, over just their own rows."""
+    key, limit = policy.dimension.key, loads_per_pass(loads.sparkSession)
     numbered = in_order(loads, [key], ["load_time"]).add(number=position()).rows
-    batch = F.floor((F.col("number") - 1) / limit).alias("batch")
-    batches = materialize(numbered.groupBy(key, batch).agg(packed))
-    last = batches.agg(F.max("batch")).first()[0] or 0
-    for number in range(last + 1):
-        yield batches.where(F.col("batch") == number).drop("batch")
+    in_pass = F.floor((F.col("number") - 1) / limit).alias("pass")
+    packed = materialize(numbered.groupBy(key, in_pass).agg(_in_time_order()))
+    last_pass = packed.agg(F.max("pass")).first()[0]
+    if not last_pass:
+        return _fold(target, packed, policy)
 
+    busy_keys = materialize(packed.where(F.col("pass") == 1).select(key))
+    busy_loads, other_loads = split_by_keys(packed, busy_keys)
+    busy_rows, other_rows = split_by_keys(target, busy_keys)
+    busy_loads, others = materialize(busy_loads), _fold(other_rows, other_loads, policy)
+    rows = others.rows
+    for number in range(last_pass + 1):
+        step = materialize(_fold(busy_rows, busy_loads.where(F.col("pass") == number), policy).rows)
+        busy_rows = Outcome(step, others.columns).table
+        rows = rows.unionByName(step.withColumn(KEPT, F.col(KEPT) & (number == last_pass)))
+    return Outcome(rows, others.columns)
 
-def merge_load_batch(target: DataFrame, batch: DataFrame, policy: Policy) -> Outcome:
-    """Apply one of :func:`load_batches`. Rows are stamped, and the feed dated, with load times.
 
-    The outcome holds every change along the way, not only the net one.
-    """
+def _fold(target: DataFrame, packed: DataFrame, policy: Policy) -> Outcome:
+    """Apply each key's array ``_loads`` to each of its stored rows, or to none if it is new."""
     key, schema = policy.dimension.key, policy.table_schema
 
     def apply_load(states: Column, load: Column) -> Column:
@@ -57,8 +71,8 @@ def merge_load_batch(target: DataFrame, batch: DataFrame, policy: Policy) -> Out
         return F.when(writes, F.concat(states, F.array(written))).otherwise(states)
 
     stored_rows = target.select(key, F.struct(*schema.names).cast(schema).alias("_stored"))
-    all_rows = with_new_keys(stored_rows, batch, [key])
-    paired = spread_lookup(all_rows, batch, [key], sample_from=target, row_cost=ARRAY_SCAN_COST)
+    all_rows = with_new_keys(stored_rows, packed, [key])
+    paired = spread_lookup(all_rows, packed, [key], sample_from=target, row_cost=ARRAY_SCAN_COST)
     # The first state is the stored row, or null for a new key; each further one is a write.
     folded = paired.select(
         "_stored", F.aggregate("_loads", F.array("_stored"), apply_load).alias("_states")

@@ -163,9 +163,14 @@ class OrderedRows:
         return with_edges.withColumns(added).drop("_beyond")
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
-    """Order the rows of each key (nulls together) by columns that leave no ties."""
-    return _arrange(rows, keys, order, lambda frame: frame)
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_cost: int = 1
+) -> OrderedRows:
+    """Order the rows of each key (nulls together) by columns that leave no ties.
+
+    The higher ``row_cost``, the fewer rows make a key hot.
+    """
+    return _arrange(rows, keys, order, lambda frame: frame, row_cost)
 
 
 def distinct_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
@@ -186,8 +191,9 @@ def _arrange(
     keys: Sequence[str],
     order: Sequence[str],
     fold_ties: Callable[[DataFrame], DataFrame],
+    row_cost: int = 1,
 ) -> OrderedRows:
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys, row_cost)
     if hot is None:
         return OrderedRows(keys, order, fold_ties(rows.repartition(*keys)))
     # Ties are folded first, since no range can part them. Writing the slices fixes their borders.

@@ -9,6 +9,8 @@ from dimtide.plans.scratch import materialize
 
 # A sketch keeps 2**14 hashes: exact up to there, then with a standard error of 0.8 percent.
 _SKETCH_BITS = 14
+# Uniting two sketches takes about as long as sorting this many rows.
+_UNION_COST = 500
 
 
 def latest_rows(staged: DataFrame, dimension: Dimension) -> DataFrame:
@@ -85,7 +87,7 @@ def keys_per_load(staged: DataFrame, key: str) -> DataFrame:
     )
     earlier = running("sketch", "before", lambda seen: F.theta_union_agg(seen, _SKETCH_BITS), union)
     return (
-        in_order(loads.withColumn("series", F.lit(0)), ["series"], ["load_time"])
+        in_order(loads.withColumn("series", F.lit(0)), ["series"], ["load_time"], _UNION_COST)
         .add(earlier=earlier)
         .rows.select(
             "load_time",

@@ -76,5 +76,5 @@ def array_rows(spark: SparkSession) -> int:
 
 
 def loads_per_pass(spark: SparkSession) -> int:
-    """The most loads of one key that are merged in one pass over a table."""
+    """The most loads of one key that are packed into an array and merged in one pass."""
     return int(spark.conf.get(LOADS_PER_PASS, "2048"))
