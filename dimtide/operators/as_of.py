@@ -18,7 +18,7 @@ from dimtide.plans.intervals import latest_covering_start
 from dimtide.plans.joins import lookup
 from dimtide.plans.ordered import following, groups_in_order, in_order, max_before
 from dimtide.plans.scratch import materialize
-from dimtide.plans.skew import ARRAY_SCAN_COST, frequent_keys, split_by_keys, spread_lookup
+from dimtide.plans.skew import ARRAY_SCAN_COST, frequent_keys, spread_lookup
 
 
 def ranked_versions(history: DataFrame, dimension: Dimension) -> DataFrame:
@@ -96,15 +96,18 @@ def join_as_of(
     key, kept = dimension.key, ["start_time", "end_time", *columns]
     versions, rows = ranked_versions(history, dimension), facts.distinct() if distinct else facts
     long_keys = frequent_keys(versions, key)
-    if long_keys.isEmpty():
-        joined = _search_arrays(rows, time, _pack(versions, key, kept), key, sample_from=facts)
-    else:
-        long_rows, short_rows = split_by_keys(rows, long_keys)
-        long_versions, short_versions = split_by_keys(versions, long_keys)
-        _, short_facts = split_by_keys(facts, long_keys)
-        arrays = _pack(short_versions, key, kept)
-        joined = _search_arrays(short_rows, time, arrays, key, sample_from=short_facts).unionByName(
-            _merge_with_timeline(long_rows, time, long_versions, key, kept)
+    paired = spread_lookup(
+        long_keys.others(rows),
+        _pack(long_keys.others(versions), key, kept),
+        [key],
+        sample_from=long_keys.others(facts),
+        row_cost=ARRAY_SCAN_COST,
+    )
+    in_force = F.get(F.filter("_versions", lambda version: _covers(version, F.col(time))), 0)
+    joined = paired.select(*facts.columns, in_force.alias("_version"))
+    if long_keys:
+        joined = joined.unionByName(
+            _merge_with_timeline(long_keys.only(rows), time, long_keys.only(versions), key, kept)
         )
     version_start = F.col("_version.start_time").alias("version_start")
     return joined.select(*facts.columns, *fields("_version", columns), version_start)
@@ -117,14 +120,6 @@ def _pack(versions: DataFrame, key: str, kept: Sequence[str]) -> DataFrame:
     return versions.repartition(key).groupBy(key).agg(narrowed.alias("_versions"))
 
 
-def _search_arrays(
-    facts: DataFrame, time: str, arrays: DataFrame, key: str, sample_from: DataFrame
-) -> DataFrame:
-    paired = spread_lookup(facts, arrays, [key], sample_from=sample_from, row_cost=ARRAY_SCAN_COST)
-    in_force = F.get(F.filter("_versions", lambda version: _covers(version, F.col(time))), 0)
-    return paired.select(*facts.columns, in_force.alias("_version"))
-
-
 def _merge_with_timeline(
     facts: DataFrame, time: str, versions: DataFrame, key: str, kept: Sequence[str]
 ) -> DataFrame:

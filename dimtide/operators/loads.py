@@ -15,7 +15,7 @@ from dimtide.operators.upsert import arrival
 from dimtide.plans.joins import with_new_keys
 from dimtide.plans.ordered import in_order, position
 from dimtide.plans.scratch import materialize
-from dimtide.plans.skew import ARRAY_SCAN_COST, split_by_keys, spread_lookup
+from dimtide.plans.skew import ARRAY_SCAN_COST, KeySet, spread_lookup
 from dimtide.session import loads_per_pass
 
 
@@ -48,10 +48,9 @@ def _fold_in_passes(target: DataFrame, loads: DataFrame, policy: Policy) -> Outc
     if not last_pass:
         return _fold(target, packed, policy)
 
-    busy_keys = materialize(packed.where(F.col("pass") == 1).select(key))
-    busy_loads, other_loads = split_by_keys(packed, busy_keys)
-    busy_rows, other_rows = split_by_keys(target, busy_keys)
-    busy_loads, others = materialize(busy_loads), _fold(other_rows, other_loads, policy)
+    busy = KeySet(packed.where(F.col("pass") == 1).select(key))
+    busy_rows, busy_loads = busy.only(target), materialize(busy.only(packed))
+    others = _fold(busy.others(target), busy.others(packed), policy)
     rows = others.rows
     for number in range(last_pass + 1):
         step = materialize(_fold(busy_rows, busy_loads.where(F.col("pass") == number), policy).rows)

@@ -13,7 +13,7 @@ from dimtide.operators.merge import SOURCE, InsertUnmatched, merge
 from dimtide.operators.outcome import Outcome
 from dimtide.operators.policies import Policy
 from dimtide.plans.joins import without_key_in
-from dimtide.plans.skew import ARRAY_SCAN_COST, frequent_keys, split_by_keys, spread_lookup
+from dimtide.plans.skew import ARRAY_SCAN_COST, frequent_keys, spread_lookup
 
 _PLACE_IN_FILES = ("load_time", "file_path", "line_no")
 
@@ -73,10 +73,11 @@ def _contenders(staged: DataFrame, policy: Policy) -> DataFrame:
     )
     if policy.null_rule is None:
         return rows.groupBy(key).agg(F.array(F.max("row")).alias("_contenders"))
-    frequent, others = split_by_keys(rows, frequent_keys(staged, key))
+    frequent = frequent_keys(staged, key)
     facets = policy.null_rule.facets(F.col("row"), attributes)
     return (
-        others.unionByName(_thinned_out(frequent, key, facets))
+        frequent.others(rows)
+        .unionByName(_thinned_out(frequent.only(rows), key, facets))
         .repartition(key)
         .groupBy(key)
         .agg(F.sort_array(F.collect_list("row"), asc=False).alias("_contenders"))

@@ -15,6 +15,7 @@ ARRAY_SCAN_COST = 20
 """The ``row_cost`` of walking an array with a higher-order function, which Spark interprets."""
 
 _SAMPLES_PER_SLICE = 200
+_MAX_LISTED_KEYS = 200
 
 
 class HotKeys(NamedTuple):
@@ -67,13 +68,36 @@ def spread_lookup(
     return shuffled.unionByName(rows.where(hot.is_hot).join(hot_table, list(keys), how))
 
 
-def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Exactly the non-null keys that have more rows than an array may hold."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    return materialize(counts.where(F.col("count") > array_rows(rows.sparkSession)).select(key))
+class KeySet:
+    """The distinct, non-null values of one column, by which tables are split.
+
+    A short list of them becomes a filter, which reaches the scan. A longer one is written down and
+    joined.
+    """
+
+    def __init__(self, values: DataFrame):
+        (self._key,) = values.columns
+        limit = min(_MAX_LISTED_KEYS, slice_rows(values.sparkSession))
+        self._listed = [value for (value,) in values.take(limit + 1)]
+        self._table = materialize(values) if len(self._listed) > limit else None
 
+    def __bool__(self) -> bool:
+        return bool(self._listed)
 
-def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is among the distinct keys ``listed``, and all other rows."""
-    keys = listed.columns
-    return lookup(rows, listed, keys, "semi"), lookup(rows, listed, keys, "anti")
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        if self._table is None:
+            return rows.where(F.col(self._key).isin(self._listed))
+        return lookup(rows, self._table, [self._key], "semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """All other rows, those with a null key included."""
+        if self._table is None:
+            return rows.where(F.col(self._key).isNull() | ~F.col(self._key).isin(self._listed))
+        return lookup(rows, self._table, [self._key], "anti")
+
+
+def frequent_keys(rows: DataFrame, key: str) -> KeySet:
+    """Exactly the non-null keys that have more rows than an array may hold."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    return KeySet(counts.where(F.col("count") > array_rows(rows.sparkSession)).select(key))

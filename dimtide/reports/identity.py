@@ -23,14 +23,14 @@ def linked_keys(rows: DataFrame, key: str, attribute: str, max_holders: int) ->
     one. Each non-null key gets ``group_id``, the least key of its group, and ``group_size``.
     """
     keyed = rows.where(F.col(key).isNotNull())
-    held = keyed.select(key, _normalized(F.col(attribute)).alias("value")).distinct()
+    held = keyed.select(key, _normalized(F.col(attribute)).alias("value"))
     shared = materialize(
-        held.groupBy("value")
+        held.distinct()
+        .groupBy("value")
         .agg(F.min(key).alias("first_holder"), F.count("*").alias("holders"))
         .where((F.col("value") != "") & F.col("holders").between(2, max_holders))
     )
-    values = keyed.select(key, _normalized(F.col(attribute)).alias("value"))
-    links = lookup(values, shared, ["value"], "inner").select(key, "first_holder")
+    links = lookup(held, shared, ["value"], "inner").select(key, "first_holder")
     followers = connected_components(links).toDF(key, "group_id")
 
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))

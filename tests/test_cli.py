@@ -1,4 +1,4 @@
-"""The command line, as an operator would use it."""
+"""The command line, as an operator would use it. The customer in the file is made up."""
 
 import json
 
@@ -6,7 +6,7 @@ import pytest
 
 from dimtide.cli import main
 from dimtide.customer import DIMENSION, DIMENSION_FEED, HISTORY, STAR
-from dimtide.queries import feeds_sql, histories_sql, tables_sql
+from dimtide.queries import feeds_sql, histories_sql, revenue_sql, tables_sql
 from dimtide.queries.inputs import with_text_end
 from tests.helpers import bag, expected
 from tests.odd_tables import HEADER
@@ -60,9 +60,43 @@ def test_jobs_on_adopted_tables(dimtide, warehouse, odd_dir):
     assert set(bag(warehouse.read(STAR.fact_table), "purchase_id").values()) == {1}
 
 
-def test_a_stream_takes_what_is_there_and_stops(dimtide, warehouse, odd_dir):
-    dimtide("stream-edit-rates", warehouse.root, f"{odd_dir}/customer_edits.*", "rates")
-    assert bag(warehouse.read("rates")) == expected(odd_dir, feeds_sql.STREAM_EDIT_RATES)
+@pytest.mark.parametrize(
+    ("command", "source", "sql"),
+    [
+        ("stream-edit-rates", "customer_edits", feeds_sql.STREAM_EDIT_RATES),
+        ("stream-edits", "customer_edits", histories_sql.STREAM_SCD2_FROM_EDITS),
+        ("stream-revenue", "purchases", revenue_sql.STREAM_PIT_REVENUE),
+    ],
+    ids=["rates", "edits", "revenue"],
+)
+def test_a_stream_takes_what_is_there_and_stops(dimtide, warehouse, odd_dir, command, source, sql):
+    dimtide("adopt", warehouse.root, HISTORY, f"{odd_dir}/customer_history.parquet")
+    dimtide(command, warehouse.root, f"{odd_dir}/{source}.*", "result")
+    rows = warehouse.read("result")
+    assert bag(with_text_end(rows) if command == "stream-edits" else rows) == expected(odd_dir, sql)
+
+
+def test_keeping_house_after_streamed_loads(dimtide, warehouse, odd_dir):
+    dimtide("stream-loads", warehouse.root, f"{odd_dir}/customer_raw.*", "scd2-loads")
+    history, old_folders = bag(warehouse.read(HISTORY)), warehouse.snapshot().folders(HISTORY)
+    unused_before = dimtide("unused", warehouse.root).splitlines()
+    dimtide("consolidate", warehouse.root, HISTORY)
+    assert history and bag(warehouse.read(HISTORY)) == history
+    assert dimtide("unused", warehouse.root).splitlines() == sorted(unused_before + old_folders)
+
+    dimtide("rebuild-history", warehouse.root, f"{odd_dir}/customer_edits.parquet")
+    rebuilt = with_text_end(warehouse.read(HISTORY))
+    assert bag(rebuilt) == expected(odd_dir, histories_sql.HISTORY_FROM_EDITS)
+    dimtide("truncate", warehouse.root, HISTORY)
+    assert warehouse.read(HISTORY).isEmpty()
+
+
+def test_a_backfill_from_the_archive_can_be_skipped(dimtide, warehouse, sample_dir, tmp_path):
+    dimtide("setup", warehouse.root, "scd1")
+    dimtide("restore", f"{sample_dir}/landing_lines.parquet", tmp_path / "landing")
+    assert "SUCCEEDED" in dimtide("backfill", warehouse.root, tmp_path / "landing")
+    dimtide("skip", warehouse.root, "scd1")
+    assert "SKIPPED" in dimtide("run", warehouse.root, "scd1")
 
 
 def test_a_query_can_be_found_and_exported(spark, dimtide, odd_dir, tmp_path):

@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import UTC
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from dimtide import OPEN_END, Dimension, customer
 from dimtide.customer import DIMENSION, FLOWS, KEYED_LOADER, LOADER, STAGING
@@ -150,6 +151,20 @@ def test_the_live_service_keeps_input_for_a_suspended_task(warehouse, landing, l
         assert bag(warehouse.read(table), "email") == {("a",): 1}
 
 
+def test_waiting_for_the_service_raises_the_error_that_ended_it(
+    warehouse, landing, land, monkeypatch
+):
+    monkeypatch.setattr(LandingFolder, "number_lines", lambda *_: 1 / 0)
+    land("customer_1.csv", day(1), line(1, "a"))
+    service = TaskService(warehouse, landing, KEYED_LOADER, FLOWS["scd1"])
+    service.start("1 second")
+    try:
+        with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+            service.wait()
+    finally:
+        service.stop()
+
+
 def test_the_service_log_shows_each_task_doing_its_work_once(spark, odd_dir):
     log = scheduled_task_service(spark, odd_dir).where("run_state = 'SUCCEEDED'")
     runs = bag(log, "task_name", "scheduled_time", "rows_inserted")

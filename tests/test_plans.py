@@ -14,7 +14,7 @@ from dimtide.plans.components import connected_components
 from dimtide.plans.joins import lookup
 from dimtide.plans.ranges import repeat_rows
 from dimtide.plans.scratch import materialize, scratch_scope
-from dimtide.plans.skew import hot_keys, spread_lookup
+from dimtide.plans.skew import KeySet, hot_keys, spread_lookup
 from dimtide.queries.catalog import QUERIES
 from dimtide.session import SLICE_ROWS, setting, tuned
 from tests.helpers import bag, frame
@@ -80,6 +80,14 @@ def test_a_lookup_leaves_a_hot_key_spread_and_loses_no_match(spark):
         assert largest_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("size", [0, 3, 300])
+def test_a_key_set_of_any_size_parts_a_table_in_two(spark, size):
+    keys, rows = KeySet(spark.range(size)), frame(spark, "id long", zip([None, *range(400)]))
+    assert bool(keys) == bool(size)
+    assert bag(keys.only(rows)) == Counter(zip(range(size)))
+    assert bag(keys.others(rows)) == Counter(zip([None, *range(size, 400)]))
+
+
 def test_ordinary_keys_are_not_hot(spark):
     with setting(spark, SLICE_ROWS, 1000):
         assert hot_keys(spark.range(60_000).withColumn("key", F.col("id") % 20), ["key"]) is None
