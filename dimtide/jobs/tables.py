@@ -70,8 +70,8 @@ def consolidate(warehouse: Warehouse, table: str, below_bytes: int = 2**30) -> N
 def unused_folders(warehouse: Warehouse) -> list[str]:
     """Data folders that no table holds: old states, failed writes and writes still under way.
 
-    Nothing here ever deletes stored data. Give this list to a retention job that spares young
-    folders.
+    A write of which nothing is in use is listed as a whole, any other by its unused parts. Nothing
+    here ever deletes stored data. Give this list to a retention job that spares young folders.
     """
     data = SharedPath(warehouse.spark, f"{warehouse.root}/data")
     tables = warehouse.snapshot().state.tables.values()

@@ -82,7 +82,8 @@ def test_keeping_house_after_streamed_loads(dimtide, warehouse, odd_dir):
     unused_before = dimtide("unused", warehouse.root).splitlines()
     dimtide("consolidate", warehouse.root, HISTORY)
     assert history and bag(warehouse.read(HISTORY)) == history
-    assert dimtide("unused", warehouse.root).splitlines() == sorted(unused_before + old_folders)
+    (old_write,) = {folder.rpartition("/")[0] for folder in old_folders}
+    assert dimtide("unused", warehouse.root).splitlines() == sorted([*unused_before, old_write])
 
     dimtide("rebuild-history", warehouse.root, f"{odd_dir}/customer_edits.parquet")
     rebuilt = with_text_end(warehouse.read(HISTORY))
