@@ -94,7 +94,8 @@ def join_as_of(
     their facts in time order, so that the work is the sum of the two sides, not their product.
     """
     key, kept = dimension.key, ["start_time", "end_time", *columns]
-    versions, rows = ranked_versions(history, dimension), facts.distinct() if distinct else facts
+    versions = ranked_versions(history, dimension)
+    rows = facts.distinct() if distinct else facts
     long_keys = frequent_keys(versions, key)
     paired = spread_lookup(
         long_keys.others(rows),

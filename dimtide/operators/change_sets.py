@@ -26,8 +26,10 @@ from dimtide.plans.scratch import materialize
 def _entries(feed: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
     """The feed's new rows and the current versions it replaces, each with the kind of its cause."""
     key, flagged = dimension.key, F.col("change_is_update")
-    removed = feed.where(is_delete()).groupBy(key).agg(
-        F.bool_or(flagged).alias("_updated"), F.bool_or(~flagged).alias("_deleted")
+    removed = (
+        feed.where(is_delete())
+        .groupBy(key)
+        .agg(F.bool_or(flagged).alias("_updated"), F.bool_or(~flagged).alias("_deleted"))
     )
     current = lookup(history.where("is_current"), removed, [key], "inner")
     replaced = explode_where(current, "_cause", {"U": F.col("_updated"), "D": F.col("_deleted")})

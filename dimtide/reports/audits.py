@@ -49,12 +49,12 @@ def reconcile(table: DataFrame, history: DataFrame, dimension: Dimension) -> Dat
     """Keys on which a dimension and its current versions disagree, with the first ``finding``."""
     key, values = dimension.key, F.struct(*dimension.attributes).alias("values")
     # A row is only looked at if it is its key's one row, so any row will do.
-    stored = table.dropna(subset=[key]).groupBy(key).agg(
+    stored = table.groupBy(key).agg(
         F.count("*").alias("dimension_rows"),
         F.any_value(F.struct(values, "update_timestamp")).alias("row"),
     )
     version = F.when(F.col("is_current"), F.struct(values, "start_time"))
-    recorded = history.dropna(subset=[key]).groupBy(key).agg(
+    recorded = history.groupBy(key).agg(
         F.count_if("is_current").alias("current_versions"),
         F.any_value(version, ignoreNulls=True).alias("version"),
     )
@@ -71,6 +71,6 @@ def reconcile(table: DataFrame, history: DataFrame, dimension: Dimension) -> Dat
     return (
         stored.join(recorded, key, "full")
         .select(key, rows, versions, finding.alias("finding"))
-        .dropna(subset=["finding"])
+        .dropna(subset=[key, "finding"])
         .fillna(0, ["dimension_rows", "current_versions"])
     )
