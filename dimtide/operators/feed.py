@@ -64,7 +64,9 @@ def diff_snapshots(old: DataFrame, new: DataFrame, dimension: Dimension) -> Data
         F.col("all_added") - F.col("removed_before")
     )
     is_update = F.col(dimension.key).isNotNull() & (F.col("_copy") <= partners_left)
-    return explode_range(differences.rows, F.lit(1), F.abs(surplus), "_copy").select(
+    has_hot_key = differences.sliced is not None
+    copies = explode_range(differences.rows, F.lit(1), F.abs(surplus), "_copy", spread=has_hot_key)
+    return copies.select(
         *columns,
         F.when(surplus > 0, INSERT).otherwise(DELETE).alias("change_action"),
         is_update.alias("change_is_update"),

@@ -6,22 +6,23 @@ from pyspark.sql import functions as F
 from dimtide.session import shuffle_partitions, slice_rows
 
 
-def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+def explode_range(
+    rows: DataFrame, first: Column, last: Column, name: str, *, spread: bool = True
+) -> DataFrame:
     """One row per whole number from ``first`` to ``last``; none where that range is empty.
 
-    Ranges are cut into chunks and the chunks spread over the cluster before they are expanded.
-    The partition count is explicit because adaptive execution would go by the chunks'
-    unexpanded size and put them back together.
+    Ranges are cut into chunks, which ``spread`` shuffles over the cluster before they are expanded.
+    The partition count is explicit because adaptive execution would go by the chunks' unexpanded
+    size and put them back together.
     """
     spark = rows.sparkSession
-    chunk = slice_rows(spark)
-    return (
-        rows.where(first <= last)
-        .withColumn("_from", F.explode(F.sequence(first, last, F.lit(chunk))))
-        .repartition(shuffle_partitions(spark), *rows.columns, "_from")
-        .withColumn(name, F.explode(F.sequence("_from", F.least(F.col("_from") + chunk - 1, last))))
-        .drop("_from")
-    )
+    size = slice_rows(spark)
+    starts = F.explode(F.sequence(first, last, F.lit(size)))
+    chunks = rows.where(first <= last).withColumn("_from", starts)
+    if spread:
+        chunks = chunks.repartition(shuffle_partitions(spark), *chunks.columns)
+    numbers = F.explode(F.sequence("_from", F.least(F.col("_from") + size - 1, last)))
+    return chunks.withColumn(name, numbers).drop("_from")
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Every query against its SQL: on the sample tables, on awkward ones and on empty ones."""
 
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -53,6 +55,11 @@ def test_query_agrees_with_its_sql(request, results, tables, name):
     assert rows == Counter(wanted.fetchall())
 
 
+def test_the_documented_queries_are_those_that_exist():
+    documented = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert set(re.findall(r"(?m)^- `(\w+)`", documented)) == set(QUERIES)
+
+
 def test_only_queries_without_one_right_answer_lack_sql():
     assert set(QUERIES) - set(SQL) == {
         "approx_customers_per_load",
