@@ -40,14 +40,17 @@ class SharedPath:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create the file; it must not exist yet."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def rename_to(self, target: "SharedPath") -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self._path} to {target._path}")
