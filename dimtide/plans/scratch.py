@@ -38,9 +38,14 @@ def _own_folder(spark: SparkSession, parent: str) -> str:
     return location
 
 
+def lasting_path(spark: SparkSession) -> str:
+    """An unused location that lasts as long as the application."""
+    return f"{_own_folder(spark, _shared_folder(spark))}/{uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused location that lasts as long as the enclosing scope, or else the application."""
-    return f"{_scope.get() or _own_folder(spark, _shared_folder(spark))}/{uuid4().hex}"
+    return f"{scope}/{uuid4().hex}" if (scope := _scope.get()) else lasting_path(spark)
 
 
 @contextmanager
