@@ -20,7 +20,7 @@ def _search(spark: SparkSession, items: DataFrame, text: str, likeness: Likeness
     def search(texts: pa.Array) -> list:
         return shared.value.search(texts.to_pylist())
 
-    return batch_function(spark, search, _LEAKS, size=1 << 18)(text)
+    return batch_function(spark, search, _LEAKS)(text)
 
 
 def find_leaks(

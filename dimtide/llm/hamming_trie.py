@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimtide.llm.tasks import ship_library
+from dimtide.llm.tasks import prepare_workers
 from dimtide.plans.joins import lookup, with_key_in
 from dimtide.plans.scratch import materialize
 
@@ -137,7 +137,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int, node_size: int = 1 <
     holds two nodes of at most ``node_size`` fingerprints and returns fewer links than that.
     """
     spark = prints.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     pairs = spark.sql("SELECT 0L AS left, 0L AS right, 0 AS errors")
     links, depth, largest = [], 0, prints.count()
     while True:

@@ -111,7 +111,7 @@ def identify_language(
     def guess(texts: pa.Array) -> list:
         return shared.value.guess(texts.to_pylist())
 
-    return docs.withColumn(into, batch_function(spark, guess, _GUESS, size=1 << 24)(text))
+    return docs.withColumn(into, batch_function(spark, guess, _GUESS, size=1 << 23)(text))
 
 
 def keep_identified(

@@ -123,7 +123,7 @@ def remove_repeated_spans(
     """
     spark, cuts, result = docs.sparkSession, spare_name(), spare_name()
     identity = {"id": F.col(key), "text_hash": F.xxhash64(text)}
-    hashed = batch_function(spark, partial(_hash_spans, rule), _SPANS, size=1 << 18)(text)
+    hashed = batch_function(spark, partial(_hash_spans, rule), _SPANS)(text)
     per_text = docs.select(*identity.values(), hashed).toDF(*identity, "spans")
     spans = materialize(per_text.select(*identity, F.inline("spans")))
     places = F.sort_array(F.collect_set(F.struct("start", "end")))

@@ -20,10 +20,22 @@ from dimtide.sources.files import SharedPath
 
 _LIBRARY = Path(__file__).resolve().parents[1]
 _ROWS_AT_ONCE = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and bound Arrow batches unless the session has a bound of its own.
+
+    At Spark's default, each task holds several copies of a 64 MB batch outside the heap. Spark
+    reads the setting when a result is computed, so it has to outlast the call.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors, unless it was itself submitted as an archive."""
     if not _LIBRARY.is_dir():
         return
@@ -45,13 +57,13 @@ def _slices(values: pa.Array, size: int) -> Iterator[slice]:
 
 
 def batch_function(
-    spark: SparkSession, work: Callable[..., pa.Array | list], returns: str, size: int = 1 << 20
+    spark: SparkSession, work: Callable[..., pa.Array | list], returns: str, size: int = 1 << 18
 ) -> Callable[..., Column]:
     """A column function that hands ``work`` Arrow arrays, the first of about ``size`` bytes.
 
-    Spark batches by rows, which says little about memory when rows are documents.
+    Working arrays are many times the size of their text, and are fastest while they fit a cache.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
@@ -80,7 +92,7 @@ def map_rows(
     rows: DataFrame, work: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
 ) -> DataFrame:
     """Stream the rows of each partition through ``work``, as tuples."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     row_type = to_arrow_type(DataType.fromDDL(schema))
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
