@@ -1,6 +1,7 @@
 """Turning mail and forum messages into chat transcripts, by linking quotations to their sources."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,16 +54,26 @@ def _parents(sources: DataFrame, min_share: float) -> DataFrame:
 
 
 def _ancestry(parents: DataFrame) -> DataFrame:
-    """Add each reply's ``root`` and ``depth`` by pointer doubling, in logarithmic rounds."""
-    reached = parents.withColumns({"root": F.col("parent_id"), "depth": F.lit(1).cast("long")})
+    """Add each reply's ``root`` and ``depth`` by pointer doubling.
+
+    A reply leaves the loop once it has reached its root, so only deep ones take many rounds.
+    """
+    start = {"root": F.col("parent_id"), "depth": F.lit(1).cast("long"), "arrived": F.lit(False)}
+    jump = {
+        "root": F.coalesce("further", "root"),
+        "depth": F.col("depth") + F.zeroifnull("more"),
+        "arrived": F.coalesce("is_final", F.lit(True)),
+    }
+    climbing, arrived = parents.withColumns(start), []
     while True:
-        onward = reached.select("message_id", "root", "depth").toDF("root", "further", "more")
-        depth = F.col("depth") + F.zeroifnull("more")
-        jump = {"root": F.coalesce("further", "root"), "depth": depth}
-        jumped = materialize(lookup(reached, onward, ["root"]).withColumns(jump))
-        reached = jumped.drop("further", "more")
-        if jumped.dropna(subset="more").isEmpty():
-            return reached
+        everyone = reduce(DataFrame.union, arrived, climbing)
+        if climbing.isEmpty():
+            return everyone.drop("arrived")
+        onward = everyone.drop("parent_id").toDF("root", "further", "more", "is_final")
+        jumped = lookup(climbing, onward, ["root"]).withColumns(jump).select(climbing.columns)
+        jumped = materialize(jumped)
+        arrived.append(jumped.where("arrived"))
+        climbing = jumped.where("NOT arrived")
 
 
 def link_replies(
