@@ -12,7 +12,7 @@ from dimtide.operators.dml import Insert, Update, apply_statements
 from dimtide.operators.merge import SOURCE, InsertUnmatched, merge
 from dimtide.operators.outcome import Outcome
 from dimtide.operators.policies import Policy
-from dimtide.plans.joins import without_key_in
+from dimtide.plans.joins import unknown_to
 from dimtide.plans.skew import ARRAY_SCAN_COST, frequent_keys, spread_lookup
 
 _PLACE_IN_FILES = ("load_time", "file_path", "line_no")
@@ -60,7 +60,7 @@ def merge_all_rows(
     values = policy.inserted_values(F.struct(*policy.dimension.attributes), stamp)
     statements = [
         Update(source.isNotNull(), policy.updated_values(stored, source, stamp)),
-        Insert(without_key_in(staged, target, [key]).select(*named(values))),
+        Insert(unknown_to(target, staged, [key]).select(*named(values))),
     ]
     return apply_statements(paired, statements, run_time, helpers=[SOURCE])
 

@@ -46,13 +46,19 @@ def without_key_in(
     return lookup(rows, other.select(*keys).distinct(), keys, "anti", nulls_match=nulls_match)
 
 
+def unknown_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose key ``table`` lacks.
+
+    The table is first cut down to the batch's keys, so a small batch shuffles none of its others.
+    """
+    return without_key_in(batch, with_key_in(table.select(*keys), batch, keys), keys)
+
+
 def with_new_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows``, and an otherwise null row for each key that only ``other`` has; ``IS_NEW`` tells.
 
     A lookup from the result does the work of a full outer join, which Spark could neither
     broadcast nor split.
     """
-    known = rows.withColumn(IS_NEW, F.lit(False))
-    sightings = known.select(*keys, IS_NEW).union(other.select(*keys, F.lit(True)))
-    new = sightings.groupBy(*keys).agg(F.bool_and(IS_NEW).alias(IS_NEW)).where(IS_NEW)
-    return known.unionByName(new, allowMissingColumns=True)
+    new = unknown_to(rows, other.select(*keys).distinct(), keys).withColumn(IS_NEW, F.lit(True))
+    return rows.withColumn(IS_NEW, F.lit(False)).unionByName(new, allowMissingColumns=True)

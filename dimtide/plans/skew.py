@@ -16,6 +16,7 @@ ARRAY_SCAN_COST = 20
 
 _SAMPLES_PER_SLICE = 200
 _MAX_LISTED_KEYS = 200
+_BYTES_PER_ROW = 50
 
 
 class HotKeys(NamedTuple):
@@ -42,6 +43,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> HotKeys
     return HotKeys(key_hash.isin(*hot), ceil(sum(hot.values()) / share)) if hot else None
 
 
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark takes a table for so small that a join with it shuffles nothing."""
+    spark = table.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= min(threshold, slice_rows(spark) * _BYTES_PER_ROW)
+
+
 def spread_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -57,7 +66,8 @@ def spread_lookup(
     costly work per row. Here no partition needs splitting, so the join can also reuse the
     partitioning of ``table``. ``sample_from`` stands in for rows that are costly to compute.
     """
-    hot = hot_keys(rows if sample_from is None else sample_from, keys, row_cost)
+    sampled = rows if sample_from is None else sample_from
+    hot = None if _is_broadcast(table) else hot_keys(sampled, keys, row_cost)
     if hot is None:
         return rows.join(table, list(keys), how)
     # Equal keys of different types would hash differently.

@@ -3,5 +3,4 @@
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. ``data_dir`` holds one
 ``<table>.parquet`` file or folder per table and is never changed: jobs that write work on a
 warehouse of their own. Beside each module, ``<module>_sql`` states the same results in plain SQL.
-Reading a table also applies ``session.tuned``.
 """

@@ -9,7 +9,6 @@ from dimtide.customer import DIMENSION, HISTORY, STAGING, TYPE3_TABLE
 from dimtide.functions.times import as_text
 from dimtide.model import CUSTOMER
 from dimtide.plans.scratch import scratch_path
-from dimtide.session import tuned
 from dimtide.sources.warehouse import Warehouse
 
 RUN_TIME = datetime(2024, 3, 1)
@@ -46,7 +45,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return tuned(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -56,7 +55,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A file stream accepts a single file only when a glob names it.
     glob = f"{data_dir}/{{{name}.parquet}}"
-    return tuned(spark).readStream.schema(SCHEMAS[name]).parquet(glob)
+    return spark.readStream.schema(SCHEMAS[name]).parquet(glob)
 
 
 def working_copy(spark: SparkSession, data_dir: str, *names: str, **renamed: str) -> Warehouse:

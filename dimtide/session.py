@@ -19,8 +19,6 @@ _PLAN_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Landed files are many and uneven; at the default, their count outweighs their size in a task.
     "spark.sql.files.openCostInBytes": "512k",
-    # By default, listing a landing folder takes one task for each of its subfolders.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # A table and its feed leave one job as sibling folders; this spares the sort between them.
     CONCURRENT_WRITERS: "4",
 }
