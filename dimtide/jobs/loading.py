@@ -13,8 +13,7 @@ from dimtide.jobs.saving import rejects_of
 from dimtide.model import Dimension, with_fields
 from dimtide.operators.lines import parse_lines
 from dimtide.plans.joins import without_key_in
-from dimtide.plans.scratch import materialize
-from dimtide.sources.landing import LandingFolder
+from dimtide.sources.landing import RANGE_SCHEMA, LandingFolder, NewLines
 from dimtide.sources.warehouse import Transaction, Warehouse, of_part
 
 REJECT_SCHEMA = with_fields(
@@ -37,9 +36,9 @@ class Loader:
     require_key: bool = False
 
     @property
-    def loaded_files(self) -> str:
-        """The table of the files that :meth:`copy_clean_files` has loaded."""
-        return f"{self.staging}_loaded_files"
+    def loaded_lines(self) -> str:
+        """The table of the ranges of lines that were loaded, by a stream or by a backfill."""
+        return f"{self.staging}_loaded_lines"
 
     @property
     def held_files(self) -> str:
@@ -47,10 +46,11 @@ class Loader:
         return f"{self.staging}_held_files"
 
     def create_tables(self, transaction: Transaction) -> None:
-        """Create staging and its quarantine where they are missing."""
+        """Create staging, its quarantine and its memory where they are missing."""
         schema = self.dimension.staging_schema
         transaction.create_if_missing(self.staging, schema)
         transaction.create_if_missing(rejects_of(self.staging), REJECT_SCHEMA)
+        transaction.create_if_missing(self.loaded_lines, RANGE_SCHEMA)
         if transaction.read(self.staging, []).columns != schema.names:
             raise ValueError(f"to take files, {self.staging} needs the columns {schema.names}")
 
@@ -59,8 +59,10 @@ class Loader:
         parsed = parse_lines(lines, self.dimension, self.csv_format, require_key=self.require_key)
         return parsed.where(~F.col("is_header")).withColumnRenamed("landed_at", "load_time")
 
-    def load(self, transaction: Transaction, lines: DataFrame) -> Counts:
-        """Append the good lines to staging and the bad ones to its quarantine, in one pass."""
+    def load(self, transaction: Transaction, landing: LandingFolder, text: DataFrame) -> Counts:
+        """Of the lines not loaded before, append the good to staging and quarantine the bad."""
+        lines, ranges = landing.number_lines(text, transaction.read(self.loaded_lines))
+        self._remember(transaction, ranges)
         schema, is_good = self.dimension.staging_schema, F.col("reason").isNull()
         counts = Observation()
         rows = (
@@ -81,38 +83,34 @@ class Loader:
     def copy_clean_files(
         self, warehouse: Warehouse, landing: LandingFolder, run_time: datetime
     ) -> Run:
-        """Backfill: append each file that has no bad line and was not copied before, whole.
+        """Backfill: append what was not loaded before of each file in which it has no bad line.
 
-        Files copied before are not opened again; files held back are tried again. The memory of
-        copied files is separate from that of a stream over the same folder.
+        Files that are held back are tried again by the next copy, or loaded by a stream.
         """
 
         def work(transaction: Transaction) -> Counts | None:
             self.create_tables(transaction)
-            files = landing.list_files(warehouse.spark).where("is_selected")
-            if transaction.has(self.loaded_files):
-                files = without_key_in(files, transaction.read(self.loaded_files), ["file_path"])
-            # File names only, and no more of them than Spark's own listing of the folder holds.
-            paths = [path for (path,) in files.select("stored_path").collect()]
-            if not paths:
-                return None
-            return self._copy(transaction, self.parse(landing.read_lines(warehouse.spark, paths)))
+            loaded = transaction.read(self.loaded_lines)
+            new = landing.number_lines(landing.read(warehouse.spark), loaded)
+            return None if new.ranges.isEmpty() else self._copy(transaction, new)
 
         return logged_run(warehouse, f"copy into {self.staging}", run_time, work)
 
-    def _copy(self, transaction: Transaction, parsed: DataFrame) -> Counts:
-        is_clean = F.col("bad_lines") == 0
+    def _remember(self, transaction: Transaction, ranges: DataFrame) -> None:
+        # Not a plain append, so that of two loads that run at the same time only one commits.
+        folders = transaction.folders(self.loaded_lines) + transaction.write(ranges)
+        transaction.set_folders(self.loaded_lines, folders)
+
+    def _copy(self, transaction: Transaction, new: NewLines) -> Counts:
+        parsed = self.parse(new.lines)
         bad_line = F.when(F.col("reason").isNotNull(), F.col("line_no"))
-        files = materialize(
-            parsed.groupBy("file_path").agg(
-                F.count("*").alias("data_lines"),
-                F.count(bad_line).alias("bad_lines"),
-                F.min(bad_line).alias("first_bad_line"),
-            )
+        files = parsed.groupBy("file_path").agg(
+            F.count("*").alias("data_lines"),
+            F.count(bad_line).alias("bad_lines"),
+            F.min(bad_line).alias("first_bad_line"),
         )
-        # Overwriting also makes two copies that run at the same time conflict.
-        held = transaction.overwrite(self.held_files, files.where(~is_clean))
-        transaction.append(self.loaded_files, files.where(is_clean).select("file_path"))
+        held = transaction.overwrite(self.held_files, files.where("bad_lines > 0"))
+        self._remember(transaction, without_key_in(new.ranges, held, ["file_path"]))
         rows = without_key_in(parsed, held, ["file_path"])
         copied = transaction.append(self.staging, rows.select(*self.dimension.staging_schema.names))
         return Counts(rows_inserted=copied.count())

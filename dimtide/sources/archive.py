@@ -15,6 +15,12 @@ from dimtide.sources.landing import MANIFEST, LandingFolder
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
+def safe_line_end(lines: DataFrame) -> str:
+    """A line end that none of the archived lines holds: CR LF if possible."""
+    is_free = lines.where(F.col("line_text").contains("\r\n")).isEmpty()
+    return "\r\n" if is_free else f"\x1e{uuid4().hex}\n"
+
+
 def restore_files(lines: DataFrame, landing: LandingFolder) -> None:
     """Deliver the archived lines as text files, all at once. A repeated line is written once.
 
@@ -23,21 +29,23 @@ def restore_files(lines: DataFrame, landing: LandingFolder) -> None:
     """
     spark, delivery = lines.sparkSession, uuid4().hex
     chunk = F.floor((F.col("line_no") - 1) / slice_rows(spark))
-    piece = F.sha2(F.concat_ws("/", F.lit(delivery), "chunk", "landed_at", "file_path"), 256)
     place = ["file_path", "landed_at", "chunk"]
-    chunked = lines.withColumn("chunk", chunk)
+    # Consecutive lines have the same gap, so each piece can be numbered from its first line.
+    gap = F.col("line_no") - F.row_number().over(Window.partitionBy(*place).orderBy("line_no"))
+    piece = F.sha2(F.concat_ws("/", F.lit(delivery), "gap", *reversed(place)), 256)
+    pieces = lines.withColumn("chunk", chunk).distinct().withColumn("gap", gap)
+    first_line = F.min("line_no").over(Window.partitionBy(*place, "gap"))
+    pieces = pieces.withColumns({"piece": piece, "first_line": first_line})
 
-    manifest = chunked.groupBy(*place).agg(F.min("line_no").alias("first_line"))
-    manifest.withColumn("piece", piece).write.mode("append").parquet(f"{landing.path}/{MANIFEST}")
+    is_first = F.col("line_no") == F.col("first_line")
+    manifest = pieces.where(is_first).select("piece", "file_path", "landed_at", "first_line")
+    manifest.write.mode("append").parquet(f"{landing.path}/{MANIFEST}")
 
     # A reader drops the byte order mark that a file starts with, so such a line needs a second.
     text = F.col("line_text")
-    is_first = F.row_number().over(Window.partitionBy("piece").orderBy("line_no")) == 1
     spare_mark = F.when(is_first & text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
     in_pieces = (
-        chunked.distinct()
-        .withColumn("piece", piece)
-        .withColumn("line_text", F.concat_ws("", spare_mark, text))
+        pieces.withColumn("line_text", F.concat_ws("", spare_mark, text))
         .sortWithinPartitions("piece", "line_no")
         .select("piece", "line_text")
     )

@@ -5,16 +5,17 @@ Files are read as numbered lines and only then fitted to the declared schema, in
 in its file a record stood, which decides between two records of one key.
 """
 
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from dimtide.functions.csv import matches_whole
 from dimtide.functions.times import in_utc
-from dimtide.plans.joins import lookup
+from dimtide.model import with_fields
+from dimtide.plans.joins import lookup, with_key_in
 from dimtide.plans.scratch import materialize
 from dimtide.sources.files import SharedPath
 
@@ -22,6 +23,36 @@ MANIFEST = "_manifest"
 _MANIFEST_SCHEMA = "piece string, file_path string, landed_at timestamp_ntz, first_line bigint"
 _PIECE_FOLDER = "(?:^|/)piece=([0-9a-f]{64})/"
 
+RANGE_SCHEMA = with_fields(
+    StructType(), file_path=StringType(), first_line=LongType(), last_line=LongType()
+)
+
+
+class NewLines(NamedTuple):
+    """``(file_path, line_no, line_text, landed_at)``, and the ranges of lines that they cover."""
+
+    lines: DataFrame
+    ranges: DataFrame
+
+
+def _was_loaded(first: Column, last: Column) -> Column:
+    return F.exists("loaded", lambda known: (known.first_line <= first) & (last <= known.last_line))
+
+
+def _unloaded(splits: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The splits that bring new lines, cut so as not to overlap, with their file's known ranges."""
+    first, last = F.col("first_line"), F.col("last_line")
+    known = with_key_in(loaded, splits, ["file_path"]).groupBy("file_path")
+    known = known.agg(F.collect_list(F.struct(first, last)).alias("loaded"))
+    in_file = Window.partitionBy("file_path").orderBy(first, "landed_at", "uri")
+    covered = F.max(last).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        splits.join(known, "file_path", "left")
+        .withColumn("loaded", F.coalesce("loaded", F.array()))
+        .withColumn("first_line", F.greatest(first, covered + 1))
+        .where((first <= last) & ~_was_loaded(first, last))
+    )
+
 
 @dataclass(frozen=True)
 class LandingFolder:
@@ -49,11 +80,13 @@ class LandingFolder:
             "stored_path", "file_path", "size_bytes", "landed_at", "is_selected"
         )
 
-    def read_lines(self, spark: SparkSession, stored_paths: Sequence[str] = ()) -> DataFrame:
-        """The lines of the selected files; if ``stored_paths`` are given, only of those."""
-        literal = (re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for name in stored_paths)
-        paths = [f"{self.path}/{name}" for name in literal] or [self.path]
-        return self.number_lines(self._select(spark.read.options(**self._options).text(paths)))
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The text of all files, for :meth:`number_lines`."""
+        return self._select(spark.read.options(**self._options).text(self.path))
+
+    def read_lines(self, spark: SparkSession) -> DataFrame:
+        """The lines of the selected files, each once."""
+        return self.number_lines(self.read(spark), spark.createDataFrame([], RANGE_SCHEMA)).lines
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The text of newly landed files. Pass each micro-batch to :meth:`number_lines`."""
@@ -61,8 +94,8 @@ class LandingFolder:
         reader = spark.readStream.options(**self._options, maxFileAge="36500d")
         return self._select(reader.text(self.path))
 
-    def number_lines(self, text: DataFrame) -> DataFrame:
-        """``file_path``, ``line_no``, ``line_text`` and ``landed_at`` of each line.
+    def number_lines(self, text: DataFrame, loaded: DataFrame) -> NewLines:
+        """The lines that are not in the ranges ``loaded``. One delivered twice counts once.
 
         Large files are read in many splits. Lines are counted per split and the counts added up
         per file, so no file has to pass through one task.
@@ -74,15 +107,18 @@ class LandingFolder:
             F.max("modified").alias("modified"),
         )
         lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start"))
-        shift = F.col("first_line") + lines_so_far - F.col("lines") - F.col("first_serial")
-        offsets = materialize(
-            self._identify(splits)
-            .where("is_selected")
-            .select("uri", "split_start", "file_path", "landed_at", shift.alias("shift"))
-        )
-        line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-        return lookup(lines, offsets, ["uri", "split_start"], "inner").select(
-            "file_path", line_no, "line_text", "landed_at"
+        last = F.col("first_line") + lines_so_far - 1
+        place = {"first_line": last - F.col("lines") + 1, "last_line": last}
+        placed = self._identify(splits).where("is_selected").withColumns(place)
+        shifted = placed.withColumn("shift", F.col("first_line") - F.col("first_serial"))
+        offsets = materialize(_unloaded(shifted, loaded))
+
+        line_no = F.col("serial") + F.col("shift")
+        is_new = (line_no >= F.col("first_line")) & ~_was_loaded(line_no, line_no)
+        new = lookup(lines.drop("modified"), offsets, ["uri", "split_start"], "inner").where(is_new)
+        return NewLines(
+            new.select("file_path", line_no.alias("line_no"), "line_text", "landed_at"),
+            offsets.select(RANGE_SCHEMA.names),
         )
 
     @property

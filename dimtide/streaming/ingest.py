@@ -1,11 +1,14 @@
 """Following a landing folder."""
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimtide.jobs.flows import Flow
 from dimtide.jobs.loading import Loader
-from dimtide.jobs.runs import run_log
+from dimtide.jobs.runs import run_log, utc_now
 from dimtide.sources.landing import LandingFolder
 from dimtide.sources.warehouse import Warehouse
 from dimtide.streaming.triggers import start_stream
@@ -22,6 +25,7 @@ def ingest_files(
     *,
     then: Flow | None = None,
     interval: str | None = None,
+    now: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
     """Load each newly landed file into staging once, and run the flow ``then`` after each load."""
     with warehouse.transaction() as transaction:
@@ -30,9 +34,10 @@ def ingest_files(
         landing.stream(warehouse.spark),
         warehouse,
         _stream_name(loader),
-        lambda transaction, text: loader.load(transaction, landing.number_lines(text)),
+        lambda transaction, text: loader.load(transaction, landing, text),
         then=then,
         interval=interval,
+        now=now,
     )
 
 

@@ -1,6 +1,7 @@
 """Exactly-once handling of micro-batches."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ def start_stream(
     *,
     then: Flow | None = None,
     interval: str | None = None,
+    now: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
     """Apply each micro-batch of ``rows`` once, as a logged run, and after it run the flow ``then``.
 
@@ -42,9 +44,9 @@ def start_stream(
             transaction.set_mark(mark, number)
             return apply(transaction, batch)
 
-        logged_run(warehouse, name, utc_now(), work)
+        logged_run(warehouse, name, now(), work)
         if then:
-            then.run(warehouse, utc_now())
+            then.run(warehouse, now())
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
