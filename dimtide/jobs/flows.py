@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark import inheritable_thread_target
 
-from dimtide.jobs.runs import Run
+from dimtide.jobs.runs import Run, log_next_runs
 from dimtide.jobs.tasks import Task
 from dimtide.sources.warehouse import Snapshot, Warehouse
 
@@ -23,6 +24,8 @@ def set_suspended(warehouse: Warehouse, task_name: str, suspended: bool) -> None
     """Suspend or resume a task in every flow on this warehouse. Its input waits for it."""
     with warehouse.transaction() as transaction:
         transaction.set_mark(_suspension(task_name), suspended)
+    if suspended:
+        log_next_runs(warehouse, [task_name], None)
 
 
 def task_status(tables: Snapshot) -> dict[str, dict[str, object]]:
@@ -70,3 +73,39 @@ class Flow:
             in_session = inheritable_thread_target(warehouse.spark)
             started = [threads.submit(in_session(run_chain), chain) for chain in self.chains]
         return [run for chain in started for run in chain.result()]
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """A flow that is due at every whole ``interval``, on whatever clock calls :meth:`tick`.
+
+    The run log holds the next run of each task that is not suspended.
+    """
+
+    warehouse: Warehouse
+    flow: Flow
+    interval: timedelta
+
+    def tick(self, now: datetime) -> list[Run]:
+        """Run the flow and, even if that fails, schedule its next runs."""
+        try:
+            return self.flow.run(self.warehouse, now)
+        finally:
+            tables = self.warehouse.snapshot()
+            active = [task.name for task in self.flow.tasks if not is_suspended(tables, task.name)]
+            log_next_runs(self.warehouse, active, self._due_after(now))
+
+    def suspend(self, task_name: str) -> None:
+        set_suspended(self.warehouse, self._known(task_name), True)
+
+    def resume(self, task_name: str, now: datetime) -> None:
+        set_suspended(self.warehouse, self._known(task_name), False)
+        log_next_runs(self.warehouse, [task_name], self._due_after(now))
+
+    def _due_after(self, now: datetime) -> datetime:
+        return now + self.interval - (now - datetime(1970, 1, 1)) % self.interval
+
+    def _known(self, task_name: str) -> str:
+        if all(task.name != task_name for task in self.flow.tasks):
+            raise ValueError(f"the flow has no task named {task_name}")
+        return task_name

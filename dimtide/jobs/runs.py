@@ -1,9 +1,10 @@
 """Running a job as one transaction, and the log that such runs leave."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, astuple, dataclass
 from datetime import UTC, datetime
 from operator import add
+from time import time_ns
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from dimtide.sources.warehouse import Transaction, Warehouse
 
 _LOG_ENTRY = """
-    task_name string, run_state string,
+    run_id bigint, task_name string, run_state string,
     scheduled_time timestamp_ntz, started_time timestamp_ntz, completed_time timestamp_ntz,
     message string,
     rows_updated bigint, rows_inserted bigint, rows_deleted bigint, rows_rejected bigint
@@ -63,6 +64,7 @@ def logged_run(
 
     def entry(run: Run) -> dict[str, object]:
         return {
+            "run_id": time_ns(),
             "task_name": run.task_name,
             "run_state": run.run_state,
             "scheduled_time": run_time.isoformat(),
@@ -85,7 +87,17 @@ def logged_run(
     return run
 
 
+def log_next_runs(warehouse: Warehouse, names: Sequence[str], due: datetime | None) -> None:
+    """Log when some tasks are next ``SCHEDULED``; without a time, withdraw their next runs."""
+    plan = {"run_state": "SCHEDULED", "scheduled_time": due and due.isoformat()}
+    numbered = enumerate(names, time_ns())
+    warehouse.leave_notes([plan | {"run_id": n, "task_name": name} for n, name in numbered])
+
+
 def run_log(warehouse: Warehouse) -> DataFrame:
-    """All runs so far, in the form that ``reports.runs`` reads, with their counts."""
-    runs = warehouse.read_notes(_LOG_ENTRY).withColumnRenamed("commit", "run_id")
+    """All runs so far with their counts, and each task's next, as ``reports.runs`` reads them."""
+    entries, is_plan = warehouse.read_notes(_LOG_ENTRY), F.col("run_state") == "SCHEDULED"
+    latest = F.max_by(F.struct(*entries.columns), "run_id").alias("plan")
+    plans = entries.where(is_plan).groupBy("task_name").agg(latest).select("plan.*")
+    runs = entries.where(~is_plan).union(plans.dropna(subset="scheduled_time"))
     return runs.withColumn("deployment", F.lit(warehouse.root))

@@ -5,7 +5,6 @@ jobs restore it to a folder of real files and load those.
 """
 
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from dimtide import customer
 from dimtide.customer import DIMENSION, FILE_PATTERN, HISTORY, LOADER, STAGING, TYPE3_TABLE
 from dimtide.functions.csv import CsvFormat, matches_whole
+from dimtide.functions.times import microseconds
 from dimtide.jobs.loading import REJECT_SCHEMA
 from dimtide.jobs.runs import run_log
 from dimtide.jobs.saving import rejects_of
@@ -20,7 +20,7 @@ from dimtide.model import CUSTOMER
 from dimtide.plans.scratch import scratch_path
 from dimtide.queries.inputs import LINES, RUN_TIME, read_table, with_text_end, working_copy
 from dimtide.reports.files import file_order, file_sizes, load_status
-from dimtide.sources.archive import restore_files
+from dimtide.sources.archive import restore_files, safe_line_end
 from dimtide.sources.landing import LandingFolder
 from dimtide.streaming.ingest import ingest_files
 from dimtide.streaming.service import TaskService
@@ -31,8 +31,9 @@ def _selected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _restored_folder(spark: SparkSession, data_dir: str) -> LandingFolder:
-    landing = LandingFolder(scratch_path(spark), FILE_PATTERN, line_end="\r\n")
-    restore_files(read_table(spark, data_dir, LINES), landing)
+    lines = read_table(spark, data_dir, LINES)
+    landing = LandingFolder(scratch_path(spark), FILE_PATTERN, safe_line_end(lines))
+    restore_files(lines, landing)
     return landing
 
 
@@ -118,19 +119,22 @@ def files_to_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_task_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of two minutes of the service that loads files and runs all five tasks.
 
-    The type 3 task is suspended during the first minute. Once resumed it catches up on the input
-    that was kept for it, while the other tasks find nothing left to do. The command ``serve``
-    runs the same service on the real clock.
+    The older half of the files has landed by the first minute and the rest by the second, and the
+    ``ingest`` rows tell what each load took and rejected. The type 3 task is suspended at first and
+    then catches up. The command ``serve`` runs the same service on the real clock.
     """
     type4 = {customer.TYPE4_TABLE: DIMENSION, customer.TYPE4_HISTORY: HISTORY}
     warehouse = working_copy(spark, data_dir, DIMENSION, HISTORY, TYPE3_TABLE, **type4)
-    flow = customer.FLOWS["all"]
-    service = TaskService(warehouse, _restored_folder(spark, data_dir), customer.KEYED_LOADER, flow)
+    lines, landed_at = read_table(spark, data_dir, LINES), microseconds(F.col("landed_at"))
+    is_early = landed_at <= F.lit(lines.agg(F.avg(landed_at.cast("decimal(20)"))).first()[0])
+    landing = LandingFolder(scratch_path(spark), FILE_PATTERN, safe_line_end(lines))
+    service = TaskService(warehouse, landing, customer.KEYED_LOADER, customer.FLOWS["all"])
+
+    restore_files(lines.where(is_early), landing)
     service.suspend(customer.SCD3.name)
     service.run_once(RUN_TIME)
-    service.resume(customer.SCD3.name)
-    service.run_once(RUN_TIME + timedelta(minutes=1))
-    runs = run_log(warehouse).where(F.col("task_name").isin([task.name for task in flow.tasks]))
-    return runs.select(
-        "task_name", "scheduled_time", "run_state", "rows_updated", "rows_inserted", "message"
-    )
+    restore_files(lines.where(~is_early), landing)
+    service.resume(customer.SCD3.name, RUN_TIME)
+    service.run_once(RUN_TIME + customer.INTERVAL)
+    counts = "rows_updated", "rows_inserted", "rows_rejected"
+    return run_log(warehouse).select("task_name", "scheduled_time", "run_state", *counts, "message")

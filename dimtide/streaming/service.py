@@ -3,12 +3,14 @@
 import logging
 import time
 from collections.abc import Callable
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dimtide.jobs.flows import Flow, set_suspended, task_status
+from dimtide.jobs.flows import Flow, Schedule, task_status
 from dimtide.jobs.loading import Loader
 from dimtide.jobs.runs import Run, utc_now
 from dimtide.plans.scratch import scratch_path
@@ -30,17 +32,20 @@ class TaskService:
         self.warehouse = warehouse
         self.landing = landing
         self.loader = loader
-        self.flow = flow
+        self.schedule = Schedule(warehouse, flow, timedelta(minutes=1))
         self._ingest: StreamingQuery | None = None
         self._clock: StreamingQuery | None = None
         flow.install(warehouse)
 
     def start(self, interval: str = "1 minute", now: Callable[[], datetime] = utc_now) -> None:
         """Start both queries in the background."""
+        length = F.lit(interval).cast("interval") + F.timestamp_micros(F.lit(0))
+        (micros,) = self.warehouse.spark.range(1).select(F.unix_micros(length)).first()
+        self.schedule = replace(self.schedule, interval=timedelta(microseconds=micros))
 
         def on_tick(tick: DataFrame, number: int) -> None:
             try:
-                self.flow.run(self.warehouse, now())
+                self.schedule.tick(now())
             except Exception:
                 logger.exception("a task failed at tick %d; its input is kept for the next", number)
 
@@ -67,15 +72,15 @@ class TaskService:
 
     def run_once(self, run_time: datetime) -> list[Run]:
         """One tick without the background queries: load what has landed, then run the flow."""
-        self._ingest = ingest_files(self.warehouse, self.landing, self.loader)
+        self._ingest = ingest_files(self.warehouse, self.landing, self.loader, now=lambda: run_time)
         self._ingest.awaitTermination()
-        return self.flow.run(self.warehouse, run_time)
+        return self.schedule.tick(run_time)
 
     def suspend(self, task_name: str) -> None:
-        set_suspended(self.warehouse, self._known(task_name), True)
+        self.schedule.suspend(task_name)
 
-    def resume(self, task_name: str) -> None:
-        set_suspended(self.warehouse, self._known(task_name), False)
+    def resume(self, task_name: str, now: datetime | None = None) -> None:
+        self.schedule.resume(task_name, now or utc_now())
 
     def status(self) -> dict[str, object]:
         """What the loader is doing and has done, and how many writes each task is behind."""
@@ -87,8 +92,3 @@ class TaskService:
 
     def _queries(self) -> list[StreamingQuery]:
         return [query for query in (self._ingest, self._clock) if query]
-
-    def _known(self, task_name: str) -> str:
-        if all(task.name != task_name for task in self.flow.tasks):
-            raise ValueError(f"the flow has no task named {task_name}")
-        return task_name
