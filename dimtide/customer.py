@@ -1,13 +1,14 @@
 """The customer dimension as it is deployed: its tables, its tasks and the flows they form."""
 
+from collections.abc import Callable
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from dimtide.functions.rows import NullRule
 from dimtide.jobs.flows import Flow
 from dimtide.jobs.loading import Loader
 from dimtide.jobs.saving import feed_of
-from dimtide.jobs.star import StarSchema
+from dimtide.jobs.star import KeepStar, StarSchema
 from dimtide.jobs.tasks import (
     CountChanges,
     MergeAllRows,
@@ -21,6 +22,7 @@ from dimtide.jobs.tasks import (
 from dimtide.model import CUSTOMER
 from dimtide.operators.change_sets import type2_change_set, type4_change_set
 from dimtide.operators.policies import type1, type3, type4
+from dimtide.sources.warehouse import Warehouse
 
 # The files that senders deliver, and the time of extraction that their names usually carry.
 FILE_PATTERN = r".*customer_.*\.csv"
@@ -78,6 +80,13 @@ SCD4_RECORDED = RecordChanges(**_TYPE4_HISTORY)
 REPLICATE = Replicate(name="replicate", follows=DIMENSION, target=REPLICA, dimension=CUSTOMER)
 COUNT_CHANGES = CountChanges(**_TYPE2 | {"name": "count_changes", "target": CHANGE_COUNTS})
 
+LIVE_STAR = replace(STAR, member_table="live_dim_customer", fact_table="live_fact_purchases")
+KEEP_STAR = KeepStar(
+    **_TYPE2 | {"name": "keep_star", "target": LIVE_STAR.member_table},
+    star=LIVE_STAR,
+    fact_id="purchase_id",
+)
+
 FLOWS = {
     "scd1": Flow([SCD1]),
     "scd1-null-safe": Flow([SCD1_NULL_SAFE]),
@@ -98,3 +107,21 @@ FLOWS = {
     "all-loads": Flow([SCD1_LOADS, SCD2_RECORDED], [SCD3_LOADS], [SCD4_LOADS, SCD4_RECORDED]),
 }
 """The flows that the command line offers, by name."""
+
+
+FEED_VIEW = "customer_table_changes"
+CHANGE_SET_VIEWS = {
+    "v_customer_change_data": SCD2_HISTORY,
+    "v_customer_change_data_scd4": replace(SCD2_HISTORY, derive=type4_change_set),
+}
+
+
+def offer_views(warehouse: Warehouse, now: Callable[[], datetime]) -> None:
+    """Let SQL read every table by name, and what the history task has pending if it is set up."""
+    tables = warehouse.snapshot()
+    for table in tables.state.tables:
+        warehouse.offer_table(table)
+    if SCD2_HISTORY.name in tables.readers(DIMENSION_FEED):
+        warehouse.offer_view(FEED_VIEW, [DIMENSION_FEED], SCD2_HISTORY.pending)
+        for view, task in CHANGE_SET_VIEWS.items():
+            task.offer_view(warehouse, view, now)

@@ -4,13 +4,17 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
+from dimtide.functions.times import as_text
 from dimtide.jobs.runs import Counts
-from dimtide.model import with_fields
+from dimtide.model import ROW_ID, with_fields
 from dimtide.operators.outcome import ACTION, DELETED, INSERTED, TABLE_ROW, UPDATED, Outcome
 from dimtide.operators.revision import Revision, remaining
-from dimtide.sources.warehouse import Transaction, of_part
+from dimtide.plans.joins import lookup
+from dimtide.plans.scratch import materialize
+from dimtide.sources.warehouse import Snapshot, Transaction, of_part
 
 _FILES_PER_FOLDER = 64
+_FINAL = "closed-final"
 _FEED_FIELDS = {
     "change_action": StringType(),
     "change_is_update": BooleanType(),
@@ -37,6 +41,15 @@ def capture_changes(transaction: Transaction, table: str) -> None:
     transaction.create_if_missing(feed_of(table), schema)
 
 
+def read_for_change(transaction: Transaction, table: str) -> DataFrame:
+    """A table that is about to be changed, with the ids of its rows if a feed follows them."""
+    rows, folders = transaction.read(table), transaction.folders(table)
+    if not (folders and transaction.has(feed_of(table))):
+        return rows
+    schema = with_fields(rows.schema, **{ROW_ID: LongType()})
+    return transaction.spark.read.schema(schema).parquet(*folders)
+
+
 def set_aside(transaction: Transaction, table: str, rows: DataFrame, reason: str) -> Counts:
     """Quarantine rows that were meant for ``table``."""
     rejected = Observation()
@@ -76,13 +89,13 @@ def save_outcome(
     return Counts(**counts.get)
 
 
-def history_part() -> Column:
+def history_part(closed: str = "closed") -> Column:
     """A history keeps its current versions apart from the closed ones, which rarely change.
 
     Those go to folders of bounded size, since correcting one version rewrites its whole folder.
     """
     folder = F.floor(F.spark_partition_id() / _FILES_PER_FOLDER)
-    return F.when(F.col("is_current"), "current").otherwise(F.concat(F.lit("closed-"), folder))
+    return F.when(F.col("is_current"), "current").otherwise(F.concat(F.lit(f"{closed}-"), folder))
 
 
 def save_history(transaction: Transaction, table: str, history: DataFrame) -> None:
@@ -95,6 +108,8 @@ def save_history(transaction: Transaction, table: str, history: DataFrame) -> No
 
 def save_revision(transaction: Transaction, table: str, revision: Revision) -> Counts:
     """Revise a stored history. Folders of closed versions stay unless a row in them changes."""
+    if revision.twins_on:
+        return _save_with_twins(transaction, table, revision)
     folders = transaction.folders(table)
     kept = of_part(folders, "closed")
     if kept and revision.reaches_closed:
@@ -106,12 +121,50 @@ def save_revision(transaction: Transaction, table: str, revision: Revision) -> C
     return Counts(**counts.get)
 
 
+def _save_with_twins(transaction: Transaction, table: str, revision: Revision) -> Counts:
+    """Keep the few closed twins of current versions beside them. All other closed ones are final.
+
+    Final folders are not read again. Closed folders that another job wrote are sorted out once.
+    """
+    folders, on = transaction.folders(table), revision.twins_on
+    kept = of_part(folders, _FINAL)
+    rewritten = transaction.read(table, sorted(set(folders) - set(kept)))
+    both = rewritten.unionByName(revision.added, allowMissingColumns=True)
+    is_mixed = F.bool_or("is_current") & ~F.bool_and("is_current")
+    twins = materialize(both.groupBy(*on).agg(is_mixed.alias("_twin")).where("_twin"))
+    counts, starts = Observation(), Observation()
+    rows = remaining(_count_actions(lookup(revision.marked(rewritten), twins, on), counts))
+    closed_start = F.max(F.when(~F.col("is_current"), F.col("start_time")))
+    rows = rows.observe(starts, as_text(closed_start).alias("last"))
+    part = F.when(F.col("_twin"), "current").otherwise(history_part(_FINAL))
+    transaction.set_folders(table, kept + transaction.write(rows, part))
+    mark = _last_final_start(table)
+    transaction.set_mark(mark, max(transaction.mark(mark, ""), starts.get["last"] or ""))
+    return Counts(**counts.get)
+
+
+def _last_final_start(table: str) -> str:
+    return f"last final start of {table}"
+
+
+def read_for_starts(tables: Snapshot, table: str, starts: DataFrame) -> DataFrame:
+    """A history, without its final folders if all of ``starts`` are later than any start there."""
+    folders = tables.folders(table)
+    if final := of_part(folders, _FINAL):
+        (first,) = starts.agg(as_text(F.min(*starts.columns))).first()
+        if first is None or first > tables.mark(_last_final_start(table)):
+            return tables.read(table, sorted(set(folders) - set(final)))
+    return tables.read(table)
+
+
 def _untouched(
     transaction: Transaction, table: str, folders: list[str], revision: Revision
 ) -> list[str]:
     """The folders in which the revision changes no row. At most one name per folder is fetched."""
     last_two_levels = F.regexp_extract("_file", "(/[^/]+/[^/]+)/[^/]+$", 1)
     stored = transaction.read(table, folders).withColumn("_file", F.col("_metadata.file_path"))
+    if revision.may_change is not None:
+        stored = stored.where(revision.may_change)
     changed = revision.revised(stored).where(F.col(ACTION).isNotNull())
     touched = tuple(name for (name,) in changed.select(last_two_levels).distinct().collect())
     return [item for item in folders if not item.endswith(touched)]

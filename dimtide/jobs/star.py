@@ -1,4 +1,4 @@
-"""Loading a star schema."""
+"""Loading a star schema, and keeping one up to date."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -6,9 +6,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from dimtide.jobs.runs import Counts, Run, logged_run
+from dimtide.jobs.tasks import NetFeedTask
 from dimtide.model import Dimension
-from dimtide.operators.star import star_dimension, star_facts
-from dimtide.plans.joins import without_key_in
+from dimtide.operators.star import (
+    advance_members,
+    lasting_members,
+    point_at_members,
+    star_dimension,
+    star_facts,
+)
+from dimtide.plans.joins import unknown_to, with_key_in, without_key_in
+from dimtide.plans.scratch import materialize
 from dimtide.sources.warehouse import Transaction, Warehouse
 
 
@@ -32,9 +40,67 @@ class StarSchema:
             members = transaction.overwrite(self.member_table, members)
             linked = star_facts(facts, self.fact_time, members, self.dimension, self.surrogate)
             linked = transaction.overwrite(self.fact_table, linked)
-            used_keys = linked.select(self.surrogate).distinct()
-            if not without_key_in(used_keys, members, [self.surrogate]).isEmpty():
-                raise ValueError(f"{self.fact_table} has keys that {self.member_table} lacks")
+            self.check_keys(linked, members)
             return Counts(rows_inserted=linked.count())
 
         return logged_run(warehouse, f"load {self.fact_table}", run_time, work)
+
+    def check_keys(self, facts: DataFrame, members: DataFrame) -> None:
+        used_keys = facts.select(self.surrogate).distinct()
+        if not without_key_in(used_keys, members, [self.surrogate]).isEmpty():
+            raise ValueError(f"{self.fact_table} has keys that {self.member_table} lacks")
+
+
+@dataclass(frozen=True, kw_only=True)
+class KeepStar(NetFeedTask):
+    """Keeps a star schema, whose member table is the target, without ever renumbering a member.
+
+    A run keys the feed's new versions and points the stored facts of their keys anew.
+    """
+
+    star: StarSchema
+    fact_id: str
+
+    def start_from(self, warehouse: Warehouse, history: DataFrame) -> None:
+        """Key the versions of a history, unless there are members already."""
+        with warehouse.transaction() as transaction:
+            if not transaction.has(self.target):
+                members = lasting_members(history, self.dimension.key, self.star.surrogate)
+                transaction.append(self.target, members)
+            self.install(transaction)
+
+    def add_facts(self, warehouse: Warehouse, facts: DataFrame, run_time: datetime) -> Run:
+        """Append the facts that are not stored yet, once each, with their members' keys."""
+        table = self.star.fact_table
+
+        def work(transaction: Transaction) -> Counts:
+            new, members = facts.distinct(), transaction.read(self.target)
+            if transaction.has(table):
+                new = materialize(unknown_to(transaction.read(table), new, [self.fact_id]))
+            pointed = self._point(new, members)
+            transaction.create_if_missing(table, pointed.schema)
+            written = transaction.write(pointed)
+            # Not a plain append: the rows are only right for the two tables as they were read.
+            transaction.set_folders(self.target, transaction.folders(self.target))
+            transaction.set_folders(table, transaction.folders(table) + written)
+            self.star.check_keys(added := transaction.read(table, written), members)
+            return Counts(rows_inserted=added.count())
+
+        return logged_run(warehouse, f"add to {table}", run_time, work)
+
+    def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
+        key, surrogate, table = self.dimension.key, self.star.surrogate, self.star.fact_table
+        before = transaction.read(self.target)
+        members = advance_members(before, rows, key, surrogate, run_time)
+        members = transaction.overwrite(self.target, members)
+        if transaction.has(table):
+            facts = transaction.read(table)
+            affected = with_key_in(facts, rows, [key]).drop(surrogate, "version_start")
+            pointed = self._point(affected, with_key_in(members, rows, [key]))
+            facts = without_key_in(facts, rows, [key]).unionByName(pointed)
+            self.star.check_keys(transaction.overwrite(table, facts), members)
+        return Counts(rows_inserted=members.count() - before.count())
+
+    def _point(self, facts: DataFrame, members: DataFrame) -> DataFrame:
+        star = self.star
+        return point_at_members(facts, star.fact_time, members, self.dimension.key, star.surrogate)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from dimtide.jobs.runs import Counts, Run, logged_run
-from dimtide.jobs.saving import history_part, save_outcome
+from dimtide.jobs.saving import history_part, read_for_change, save_outcome
 from dimtide.operators.dml import Insert, Statement, apply_statements
 from dimtide.operators.outcome import Outcome
 from dimtide.sources.files import SharedPath
@@ -24,10 +24,13 @@ def create_tables(warehouse: Warehouse, schemas: Mapping[str, StructType]) -> No
 def change_table(
     warehouse: Warehouse, table: str, run_time: datetime, change: Callable[[DataFrame], Outcome]
 ) -> Run:
-    """Store what ``change``, a merge for instance, makes of a table."""
+    """Store what ``change``, a merge for instance, makes of a table.
+
+    If the table has a feed, its rows come with a ``change_row_id`` that ``change`` must leave be.
+    """
 
     def work(transaction: Transaction) -> Counts:
-        return save_outcome(transaction, table, change(transaction.read(table)))
+        return save_outcome(transaction, table, change(read_for_change(transaction, table)))
 
     return logged_run(warehouse, f"change {table}", run_time, work)
 
@@ -39,7 +42,8 @@ def run_statements(
     only_inserts = all(isinstance(statement, Insert) for statement in statements)
 
     def work(transaction: Transaction) -> Counts:
-        stored = transaction.read(table, [] if only_inserts else None)
+        empty = transaction.read(table, [])
+        stored = empty if only_inserts else read_for_change(transaction, table)
         outcome = apply_statements(stored, statements, run_time)
         return save_outcome(transaction, table, outcome, append=only_inserts)
 

@@ -7,24 +7,44 @@ however often the task is stopped, restarted or called without new input.
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimtide.functions.times import timestamp
-from dimtide.jobs.runs import Counts, Run, logged_run
-from dimtide.jobs.saving import capture_changes, feed_of, save_outcome, save_revision, set_aside
-from dimtide.model import Dimension
+from dimtide.jobs.runs import Counts, Run, logged_run, utc_now
+from dimtide.jobs.saving import (
+    capture_changes,
+    feed_of,
+    read_for_change,
+    read_for_starts,
+    save_outcome,
+    save_revision,
+    set_aside,
+)
+from dimtide.model import REVOKED, ROW_ID, Dimension
 from dimtide.operators.change_sets import merge_change_set
-from dimtide.operators.feed import change_counts, net_feed, replay_feed
-from dimtide.operators.loads import merge_loads
+from dimtide.operators.feed import (
+    change_counts,
+    is_insert,
+    is_revoked,
+    net_feed,
+    net_feed_by_key,
+    replay_feed,
+)
+from dimtide.operators.loads import last_per_load, merge_loads, overtaken_keys, replay_loads
+from dimtide.operators.outcome import Outcome
 from dimtide.operators.policies import Policy
 from dimtide.operators.upsert import merge_all_rows, merge_latest_rows
-from dimtide.operators.versioning import record_changes, restamp_changes
+from dimtide.operators.versioning import record_changes, record_corrections, restamp_changes
+from dimtide.plans.joins import with_key_in, without_key_in
 from dimtide.plans.scratch import materialize
-from dimtide.sources.warehouse import Snapshot, Transaction, Warehouse
+from dimtide.sources.warehouse import Snapshot, Transaction, Warehouse, of_part
+
+_REVOCATIONS = "feed-revoked"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -94,7 +114,8 @@ class MergeAllRows(StagingTask):
     """One SQL-style merge of everything staged, repeated and null keys included."""
 
     def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
-        outcome = merge_all_rows(transaction.read(self.target), rows, self.policy, run_time)
+        stored = read_for_change(transaction, self.target)
+        outcome = merge_all_rows(stored, rows, self.policy, run_time)
         return save_outcome(transaction, self.target, outcome)
 
 
@@ -102,7 +123,8 @@ class MergeLatestRows(StagingTask):
     """One merge of each key's last staged row. Rows without a key are set aside."""
 
     def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
-        outcome = merge_latest_rows(transaction.read(self.target), rows, self.policy, run_time)
+        stored = read_for_change(transaction, self.target)
+        outcome = merge_latest_rows(stored, rows, self.policy, run_time)
         rejected = self.set_null_keys_aside(transaction, rows, self.policy.dimension.key)
         return save_outcome(transaction, self.target, outcome) + rejected
 
@@ -110,23 +132,53 @@ class MergeLatestRows(StagingTask):
 class MergeLoads(StagingTask):
     """Merges load by load, stamping rows with their load's time. Rows without a key are set aside.
 
-    Time never runs backwards in the target: rows of a load that is no newer than one already
-    merged take effect a microsecond after that one.
+    Loads may come late or in parts. So the task keeps the table as it first found it, in
+    ``<target>_start``, and each key's row of every load, in ``<target>_loads``. A key that gets a
+    load out of turn is rebuilt from these two, which undoes changes made to it by other means, and
+    the feed revokes what it had reported of the key from that load on.
     """
 
+    @property
+    def _log(self) -> str:
+        return f"{self.target}_loads"
+
+    @property
+    def _start(self) -> str:
+        return f"{self.target}_start"
+
     def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
-        dimension, mark = self.policy.dimension, f"last load of {self.name}"
-        counts = self.set_null_keys_aside(transaction, rows, dimension.key)
-        if merged := transaction.mark(mark):
-            earliest = datetime.fromisoformat(merged) + timedelta(microseconds=1)
-            rows = rows.withColumn("load_time", F.greatest("load_time", timestamp(earliest)))
-        summary = rows.agg(F.count_distinct("load_time"), F.max("load_time").cast("string"))
-        load_count, last_load = summary.first()
-        if load_count:
-            outcome = merge_loads(transaction.read(self.target), rows, self.policy, load_count)
-            counts += save_outcome(transaction, self.target, outcome)
-            transaction.set_mark(mark, last_load)
-        return counts
+        key = self.policy.dimension.key
+        counts = self.set_null_keys_aside(transaction, rows, key)
+        if is_first := not transaction.has(self._log):
+            found = transaction.folders(self.target)
+            transaction.create(self._start, self.policy.table_schema, found)
+            transaction.create(self._log, rows.schema)
+        merged = transaction.read(self._log)
+        winners = transaction.append(self._log, last_per_load(rows, self.policy.dimension))
+        summary = winners.agg(F.count_distinct("load_time"), F.min("load_time").cast("string"))
+        load_count, first_load = summary.first()
+        if not load_count:
+            return counts
+
+        stored = read_for_change(transaction, self.target)
+        recent = merged.where(F.col("load_time") >= timestamp(datetime.fromisoformat(first_load)))
+        if is_first or (late := materialize(overtaken_keys(winners, recent, key))).isEmpty():
+            outcome = merge_loads(stored, winners, self.policy, load_count)
+        else:
+            stored, winners = (without_key_in(each, late, [key]) for each in (stored, winners))
+            in_turn = merge_loads(stored, winners, self.policy, load_count)
+            rebuilt = self._rebuild(transaction, merged, late)
+            outcome = Outcome(in_turn.rows.unionByName(rebuilt.rows), in_turn.columns)
+        return counts + save_outcome(transaction, self.target, outcome)
+
+    def _rebuild(self, transaction: Transaction, merged: DataFrame, late: DataFrame) -> Outcome:
+        start, feed = transaction.read(self._start), feed_of(self.target)
+        if transaction.has(feed):
+            reported = replay_loads(start, merged, late, self.policy).feed
+            action = F.concat(F.lit(REVOKED), "change_action")
+            revoked = reported.withColumn("change_action", action)
+            transaction.add_folders(feed, transaction.write(revoked, F.lit(_REVOCATIONS)))
+        return replay_loads(start, transaction.read(self._log), late, self.policy)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -151,15 +203,31 @@ class FeedTask(Task):
 
 
 class NetFeedTask(FeedTask):
-    """Sees only the net change of each row, however many writes there were since its last run."""
+    """Sees only the net change of each row, however many writes there were since its last run.
+
+    What another system supplied is net already and is used as given, in however many parts.
+    """
 
     def pending(self, tables: Snapshot) -> DataFrame:
-        feed = super().pending(tables)
-        # A feed adopted from another system is net already; a captured one holds every step.
-        is_adopted = "changed_at" not in feed.columns
-        if is_adopted and len(tables.unread(self.source, self.name)) == 1:
-            return feed
-        return materialize(net_feed(feed, self.dimension))
+        unread = tables.unread(self.source, self.name)
+        captured = of_part(unread, "feed")
+        supplied = tables.read(self.source, sorted(set(unread) - set(captured)))
+        if not captured:
+            return supplied
+        net = self._net(tables, captured)
+        return net.unionByName(supplied.drop("changed_at"), allowMissingColumns=True)
+
+    def _net(self, tables: Snapshot, folders: list[str]) -> DataFrame:
+        feed = tables.read(self.source, folders)
+        if ROW_ID not in feed.columns:
+            return net_feed_by_key(feed, self.dimension)
+        if not of_part(folders, _REVOCATIONS):
+            return net_feed(feed, self.dimension)
+        # The rows of a rebuilt key have new ids.
+        rebuilt, on = feed.where(is_revoked()), [self.dimension.key]
+        by_key = net_feed_by_key(with_key_in(feed, rebuilt, on), self.dimension)
+        by_id = net_feed(without_key_in(feed, rebuilt, on), self.dimension)
+        return by_id.unionByName(by_key, allowMissingColumns=True)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -168,14 +236,20 @@ class MergeChangeSet(NetFeedTask):
 
     derive: Callable[[DataFrame, DataFrame, Dimension, datetime], DataFrame]
 
-    def create_view(self, tables: Snapshot, view: str, run_time: datetime) -> None:
-        """Offer the change set that a run would merge as a temporary view."""
-        history = tables.read(self.target)
-        change_set = self.derive(self.pending(tables), history, self.dimension, run_time)
-        change_set.createOrReplaceTempView(view)
+    def offer_view(
+        self, warehouse: Warehouse, view: str, now: Callable[[], datetime] = utc_now
+    ) -> None:
+        """Offer the change set that a run would merge as a view that follows every write."""
+
+        def change_set(tables: Snapshot) -> DataFrame:
+            history = tables.read(self.target)
+            return self.derive(self.pending(tables), history, self.dimension, now())
+
+        warehouse.offer_view(view, [self.source, self.target], change_set)
 
     def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
-        history = transaction.read(self.target)
+        starts = rows.where(is_insert()).select("update_timestamp")
+        history = read_for_starts(transaction, self.target, starts)
         change_set = self.derive(rows, history, self.dimension, run_time)
         revision = merge_change_set(history, change_set, self.dimension)
         return save_revision(transaction, self.target, revision)
@@ -185,7 +259,15 @@ class RecordChanges(FeedTask):
     """Keeps a history with one version per write, dated by when the write happened."""
 
     def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
-        return save_revision(transaction, self.target, record_changes(rows, self.dimension))
+        counts, unread = Counts(), transaction.unread(self.source, self.name)
+        # What came before a revocation has to be recorded before it can be revoked.
+        borders = {0, *map(unread.index, of_part(unread, _REVOCATIONS)), len(unread)}
+        for start, end in pairwise(sorted(borders)):
+            folders = unread[start:end]
+            record = record_corrections if of_part(folders, _REVOCATIONS) else record_changes
+            revision = record(transaction.read(self.source, folders), self.dimension)
+            counts += save_revision(transaction, self.target, revision)
+        return counts
 
 
 class RestampChanges(NetFeedTask):
@@ -219,5 +301,8 @@ class CountChanges(FeedTask):
         )
 
     def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
-        written = transaction.append(self.target, rows.groupBy("changed_at").agg(*change_counts()))
-        return Counts(rows_inserted=written.count())
+        stored, counted = transaction.read(self.target), self.target_schema.names[1:]
+        both = stored.union(rows.groupBy("changed_at").agg(*change_counts()))
+        totals = both.groupBy("changed_at").agg(*(F.sum(name).alias(name) for name in counted))
+        written = transaction.overwrite(self.target, totals.where(F.greatest(*counted) > 0))
+        return Counts(rows_inserted=max(written.count() - stored.count(), 0))

@@ -20,6 +20,12 @@ INSERT = "INSERT"
 DELETE = "DELETE"
 """The two values of a feed's ``change_action``. An update shows as one of each."""
 
+REVOKED = "REVOKED "
+"""Before either action: a late load has shown that this change, reported earlier, never was."""
+
+ROW_ID = "change_row_id"
+"""The number by which a feed follows a row. It is stored with the row, outside its schema."""
+
 
 def with_fields(schema: StructType, **fields: DataType) -> StructType:
     """A copy of ``schema`` with more nullable fields at its end."""

@@ -18,7 +18,7 @@ from dimtide.functions.times import timestamp
 from dimtide.model import Dimension
 from dimtide.operators.feed import is_delete, is_insert
 from dimtide.operators.revision import CLOSED_AT, Revision, close_listed, validity
-from dimtide.plans.joins import lookup, with_key_in, without_key_in
+from dimtide.plans.joins import lookup, unknown_to
 from dimtide.plans.ordered import following, groups_in_order
 from dimtide.plans.scratch import materialize
 
@@ -92,7 +92,5 @@ def merge_change_set(history: DataFrame, change_set: DataFrame, dimension: Dimen
     changes, is_new = materialize(change_set), F.col("dml_type") == "I"
     closings = changes.where(~is_new).groupBy(*on).agg(F.min("end_time").alias(CLOSED_AT))
     new = changes.where(is_new).drop("dml_type")
-    # New versions are usually recent, so Parquet statistics skip most of the history.
-    recent = history.where(F.col("start_time") >= new.select(F.min("start_time")).scalar())
-    taken = with_key_in(recent.select(*on), new, on)
-    return Revision(without_key_in(new, taken, on), close_listed(closings, on), reaches_closed=True)
+    added = unknown_to(history, new, on)
+    return Revision(added, close_listed(closings, on), reaches_closed=True, twins_on=on)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dimtide.functions.rows import fields
 from dimtide.model import Dimension
-from dimtide.operators.dml import Delete, Update, set_where
+from dimtide.operators.dml import Delete, Insert, Update, apply_statements, set_where
 from dimtide.operators.merge import SOURCE, InsertUnmatched, Keep, merge
 from dimtide.operators.outcome import ACTION, DELETED, Outcome
 from dimtide.operators.revision import Revision, close_where, validity
@@ -36,14 +36,41 @@ def merge_edits(
     """
     edit = F.col(SOURCE)
     deletes = edit["dml_type"] == "D"
-    values = {name: edit[name] for name in table.columns}
-    differs = F.struct(*table.columns) != F.struct(*fields(edit, table.columns))
+    values = {name: edit[name] for name in dimension.table_schema.names}
+    differs = F.struct(*values) != F.struct(*fields(edit, values))
     stale = [Keep(edit["update_timestamp"] < F.col("update_timestamp"))] if skip_stale else []
     clauses = [*stale, Delete(deletes), Update(differs, values), InsertUnmatched(values, ~deletes)]
     order = F.struct("update_timestamp", "edit_id")
     return merge(table, edits, [dimension.key], clauses, run_time, last_by=order)
 
 
+def apply_edits(
+    table: DataFrame, edits: DataFrame, dimension: Dimension, run_time: datetime
+) -> Outcome:
+    """Run the edits as statements, one after another, on a table that enforces no key.
+
+    ``I`` adds a row, even with a null key. ``D`` removes the key's rows and any other type
+    overwrites them. So besides the inserts, only a key's last delete and last overwrite matter.
+    """
+    key, names, kind = dimension.key, dimension.table_schema.names, F.col("dml_type")
+    turn, row = F.struct("update_timestamp", "edit_id"), F.struct(*names)
+    overwrite = F.when(~kind.isin("I", "D"), F.struct(turn.alias("turn"), row.alias("row")))
+    last = edits.dropna(subset=[key]).groupBy(key).agg(
+        F.max(F.when(kind == "D", turn)).alias("_delete"), F.max(overwrite).alias("_overwrite")
+    )
+    last, deleted, written = materialize(last), F.col("_delete"), F.col("_overwrite")
+    added = spread_lookup(edits.where(kind == "I").distinct(), last, [key])
+    added = added.where(deleted.isNull() | (turn > deleted))
+    final = F.when(written["turn"] > turn, written["row"]).otherwise(row)
+    statements = [
+        Delete(deleted.isNotNull()),
+        Update(written["row"] != row, {name: written["row"][name] for name in names}),
+        Insert(added.select(fields(final, names))),
+    ]
+    paired = spread_lookup(table, last, [key])
+    return apply_statements(paired, statements, run_time, helpers=["_delete", "_overwrite"])
+
+
 def version_per_edit(edits: DataFrame, dimension: Dimension) -> DataFrame:
     """A history in which every write is a version that lasts until the key's next edit."""
     keyed = edits.where(F.col(dimension.key).isNotNull())
@@ -77,9 +104,12 @@ def replay_edits(
     """
     key, since = dimension.key, F.col("_since")
     touched = materialize(new_edits.groupBy(key).agg(F.min("update_timestamp").alias("_since")))
-    superseded = F.col("end_time") >= since
+    # Unlike the bound of each key, this one drops old rows in the scans, before any join.
+    earliest = F.lit(touched.agg(F.min(since).cast("string")).first()[0]).cast("timestamp_ntz")
+    is_recent, superseded = F.col("end_time") >= earliest, F.col("end_time") >= since
+    log = log.where(F.col("update_timestamp") >= earliest)
     in_force = (
-        lookup(history, touched, [key], "inner")
+        lookup(history.where(is_recent), touched, [key], "inner")
         .where(superseded & (F.col("start_time") < since))
         .withColumns({"update_timestamp": F.col("start_time"), "dml_type": F.lit("U")})
     )
@@ -89,7 +119,7 @@ def replay_edits(
     def withdraw(stored: DataFrame) -> DataFrame:
         return set_where(lookup(stored, touched, [key]), superseded, {ACTION: F.lit(DELETED)})
 
-    return Revision(rebuilt, withdraw, reaches_closed=True)
+    return Revision(rebuilt, withdraw, reaches_closed=True, may_change=is_recent)
 
 
 def splice_edits(edits: DataFrame, history: DataFrame, dimension: Dimension) -> Revision:

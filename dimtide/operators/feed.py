@@ -4,10 +4,10 @@ A feed has its table's columns plus ``change_action`` and ``change_is_update``.
 ``DELETE`` of the old values and an ``INSERT`` of the new ones, both flagged as an update.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimtide.model import DELETE, INSERT, Dimension
+from dimtide.model import DELETE, INSERT, REVOKED, ROW_ID, Dimension
 from dimtide.plans.joins import with_key_in, without_key_in
 from dimtide.plans.ordered import groups_in_order, sum_before, total
 from dimtide.plans.ranges import explode_range, repeat_rows
@@ -21,13 +21,23 @@ def is_delete() -> Column:
     return F.col("change_action") == DELETE
 
 
+def is_revoked() -> Column:
+    return F.col("change_action").startswith(REVOKED)
+
+
+def _weight(action: str) -> Column:
+    """1 for a change of this kind, -1 for its revocation and 0 for any other."""
+    given = F.col("change_action")
+    return F.when(given == action, 1).when(given == REVOKED + action, -1).otherwise(0)
+
+
 def change_counts() -> list[Column]:
     """Aggregates over a feed: ``rows_updated``, ``rows_inserted`` and ``rows_deleted``."""
     flagged = F.col("change_is_update")
     return [
-        F.count_if(is_insert() & flagged).alias("rows_updated"),
-        F.count_if(is_insert() & ~flagged).alias("rows_inserted"),
-        F.count_if(is_delete() & ~flagged).alias("rows_deleted"),
+        F.zeroifnull(F.sum(F.when(flagged, _weight(INSERT)))).alias("rows_updated"),
+        F.zeroifnull(F.sum(F.when(~flagged, _weight(INSERT)))).alias("rows_inserted"),
+        F.zeroifnull(F.sum(F.when(~flagged, _weight(DELETE)))).alias("rows_deleted"),
     ]
 
 
@@ -74,8 +84,25 @@ def diff_snapshots(old: DataFrame, new: DataFrame, dimension: Dimension) -> Data
 
 
 def net_feed(feed: DataFrame, dimension: Dimension) -> DataFrame:
-    """Collapse the feeds of several writes into the one change from before all to after all."""
-    return diff_snapshots(feed.where(is_delete()), feed.where(is_insert()), dimension)
+    """Collapse the feeds of several writes into each row's change from before all to after all.
+
+    Rows are followed by their id, so a row that is deleted and inserted anew is no update. Every
+    state between a row's first and last was inserted once and deleted once, and cancels out.
+    """
+    columns, surplus = dimension.table_schema.names, F.sum(_weight(INSERT) - _weight(DELETE))
+    states = feed.repartition(ROW_ID).groupBy(ROW_ID, *columns).agg(surplus.alias("_surplus"))
+    return states.where("_surplus != 0").select(
+        *columns,
+        F.when(F.col("_surplus") > 0, INSERT).otherwise(DELETE).alias("change_action"),
+        (F.count("*").over(Window.partitionBy(ROW_ID)) > 1).alias("change_is_update"),
+        ROW_ID,
+    )
+
+
+def net_feed_by_key(feed: DataFrame, dimension: Dimension) -> DataFrame:
+    """Like :func:`net_feed` for rows that no id follows: a key's old and new rows are paired."""
+    effect = _weight(INSERT) - _weight(DELETE)
+    return diff_snapshots(feed.where(effect < 0), feed.where(effect > 0), dimension)
 
 
 def replay_feed(replica: DataFrame, feed: DataFrame) -> DataFrame:

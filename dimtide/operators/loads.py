@@ -9,31 +9,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimtide.functions.rows import fields, named
-from dimtide.operators.outcome import ACTION, BEFORE, INSERTED, KEPT, UPDATED, Outcome
+from dimtide.model import ROW_ID, Dimension
+from dimtide.operators.outcome import ACTION, BEFORE, INSERTED, KEPT, UPDATED, Outcome, with_row_ids
 from dimtide.operators.policies import Policy
 from dimtide.operators.upsert import arrival
-from dimtide.plans.joins import with_new_keys
+from dimtide.plans.joins import lookup, with_new_keys
 from dimtide.plans.ordered import in_order, position
 from dimtide.plans.scratch import materialize
 from dimtide.plans.skew import ARRAY_SCAN_COST, KeySet, spread_lookup
 from dimtide.session import loads_per_pass
 
+_LOADS_PER_BLOCK = 16
 
-def merge_loads(target: DataFrame, staged: DataFrame, policy: Policy, load_count: int) -> Outcome:
-    """Merge each non-null key's last row of every load, stamped and dated with the load's time.
 
-    The outcome holds every change along the way, not only the net one. ``load_count`` is the number
-    of distinct load times, or any bound above it.
+def last_per_load(staged: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows that count: each non-null key's last of every load."""
+    row = F.max_by(F.struct(*staged.columns), arrival(staged, dimension)).alias("row")
+    keyed = staged.dropna(subset=[dimension.key])
+    return keyed.groupBy(dimension.key, "load_time").agg(row).select("row.*")
+
+
+def merge_loads(target: DataFrame, winners: DataFrame, policy: Policy, load_count: int) -> Outcome:
+    """Merge the rows of :func:`last_per_load`, each stamped and dated with its load's time.
+
+    The outcome holds every change along the way, not only the net one. ``load_count`` is any bound
+    on the number of loads of one key.
     """
     dimension = policy.dimension
-    row = F.max_by(F.struct("load_time", *dimension.attributes), arrival(staged, dimension))
-    keyed = staged.dropna(subset=[dimension.key])
-    loads = keyed.groupBy(dimension.key, "load_time").agg(row.alias("row"))
-    if load_count > loads_per_pass(staged.sparkSession):
+    row = F.struct("load_time", *dimension.attributes).alias("row")
+    loads = winners.select(dimension.key, "load_time", row)
+    if load_count > loads_per_pass(winners.sparkSession):
         return _fold_in_passes(target, loads, policy)
     return _fold(target, loads.groupBy(dimension.key).agg(_in_time_order()), policy)
 
 
+def overtaken_keys(winners: DataFrame, merged: DataFrame, key: str) -> DataFrame:
+    """The keys whose first new load, at ``_since``, is not after all their ``merged`` loads."""
+    firsts = winners.groupBy(key).agg(F.min("load_time").alias("_since"))
+    lasts = merged.groupBy(key).agg(F.max("load_time").alias("_last"))
+    return firsts.join(lasts, key).where("_since <= _last").drop("_last")
+
+
+def replay_loads(start: DataFrame, loads: DataFrame, late: DataFrame, policy: Policy) -> Outcome:
+    """Merge all ``loads`` of the :func:`overtaken_keys` into the rows that they ``start`` from.
+
+    Only what happens from each key's ``_since`` on counts as a change.
+    """
+    key = policy.dimension.key
+    winners = materialize(last_per_load(lookup(loads, late, [key], "semi"), policy.dimension))
+    most = winners.groupBy(key).count().agg(F.max("count")).first()[0]
+    whole = merge_loads(lookup(start, late, [key], "semi"), winners, policy, most)
+    action = F.when(F.col("changed_at") >= F.col("_since"), F.col(ACTION))
+    rows = lookup(whole.rows, late, [key]).withColumn(ACTION, action).drop("_since")
+    return Outcome(rows, whole.columns)
+
+
 def _in_time_order() -> Column:
     return F.sort_array(F.collect_list("row")).alias("_loads")
 
@@ -69,25 +99,39 @@ def _fold(target: DataFrame, packed: DataFrame, policy: Policy) -> Outcome:
         writes = stored.isNull() | policy.fires(stored, load)
         return F.when(writes, F.concat(states, F.array(written))).otherwise(states)
 
-    stored_rows = target.select(key, F.struct(*schema.names).cast(schema).alias("_stored"))
+    def apply_block(blocks: Column, first: Column) -> Column:
+        """Appending copies an array, so states are gathered in short blocks to stay linear."""
+        latest = F.slice(F.element_at(blocks, -1), -1, 1)
+        block = F.aggregate(F.slice("_loads", first, _LOADS_PER_BLOCK), latest, apply_load)
+        return F.concat(blocks, F.array(block))
+
+    ids = {ROW_ID}.intersection(target.columns)
+    stored_rows = target.select(key, *ids, F.struct(*schema.names).cast(schema).alias("_stored"))
     all_rows = with_new_keys(stored_rows, packed, [key])
     paired = spread_lookup(all_rows, packed, [key], sample_from=target, row_cost=ARRAY_SCAN_COST)
     # The first state is the stored row, or null for a new key; each further one is a write.
-    folded = paired.select(
-        "_stored", F.aggregate("_loads", F.array("_stored"), apply_load).alias("_states")
-    ).withColumn("_writes", F.array_size("_states") - 1)
+    firsts = F.sequence(F.lit(1), F.array_size("_loads"), F.lit(_LOADS_PER_BLOCK))
+    blocks = F.aggregate(firsts, F.array(F.array("_stored")), apply_block)
+    later = F.flatten(F.transform(blocks, lambda block: F.slice(block, 2, _LOADS_PER_BLOCK)))
+    folded = (
+        with_row_ids(paired, F.col("_loads").isNotNull())
+        .select("_stored", ROW_ID, F.concat(F.array("_stored"), later).alias("_states"))
+        .withColumn("_writes", F.array_size("_states") - 1)
+    )
     writes = F.arrays_zip(
         F.slice("_states", 1, "_writes").alias("old"), F.slice("_states", 2, "_writes").alias("new")
     )
-    rows = folded.select("_stored", "_writes", F.posexplode_outer(writes).alias("_index", "_write"))
+    each_write = F.posexplode_outer(writes).alias("_index", "_write")
+    rows = folded.select("_stored", ROW_ID, "_writes", each_write)
     old, new = F.col("_write.old"), F.col("_write.new")
     return Outcome(
         rows.select(
             *fields(F.coalesce(new, "_stored"), schema.names),
+            ROW_ID,
             F.when(old.isNotNull(), UPDATED).when(new.isNotNull(), INSERTED).alias(ACTION),
             old.alias(BEFORE),
             new["update_timestamp"].alias("changed_at"),
             (F.col("_index").isNull() | (F.col("_index") == F.col("_writes") - 1)).alias(KEPT),
         ),
-        schema.names,
+        [*schema.names, ROW_ID],
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimtide.functions.rows import explode_where
-from dimtide.model import DELETE, INSERT
+from dimtide.model import DELETE, INSERT, ROW_ID
 
 ACTION = "_action"
 BEFORE = "_before"
@@ -21,13 +21,20 @@ DELETED = "deleted"
 TABLE_ROW = "ROW"
 
 
+def with_row_ids(rows: DataFrame, needed: Column) -> DataFrame:
+    """Give a ``ROW_ID`` to the rows that need one and have none yet."""
+    # Serial numbers are unique within this write; the random bits keep writes apart.
+    fresh = F.when(needed, F.monotonically_increasing_id().bitwiseXOR(randbits(63)))
+    return rows.withColumn(ROW_ID, F.coalesce(ROW_ID, fresh) if ROW_ID in rows.columns else fresh)
+
+
 @dataclass(frozen=True)
 class Outcome:
     """Every row that a table has or had during a write, with what happened to it.
 
     Besides the table's ``columns``, ``rows`` has ``ACTION``, which is null for an untouched row;
     ``BEFORE``, the old values as a struct; ``changed_at``; and ``KEPT``, which tells whether the
-    row is in the table afterwards.
+    row is in the table afterwards. A row that came with a ``ROW_ID`` keeps it in the feed.
     """
 
     rows: DataFrame
@@ -51,17 +58,16 @@ class Outcome:
     def _entries(self, others: dict[str, Column]) -> DataFrame:
         action, side = F.col(ACTION), F.col("change_action")
         sides = {DELETE: action.isin(UPDATED, DELETED), INSERT: action.isin(UPDATED, INSERTED)}
-        # Serial numbers are unique within this write; the random bits keep writes apart.
-        row_id = F.monotonically_increasing_id().bitwiseXOR(randbits(63))
         values = (
             F.when(side == DELETE, F.col(BEFORE)[name]).otherwise(F.col(name)).alias(name)
             for name in self.columns
+            if name != ROW_ID
         )
-        numbered = self.rows.withColumn("change_row_id", row_id)
+        numbered = with_row_ids(self.rows, action.isNotNull())
         return explode_where(numbered, "change_action", sides | others).select(
             *values,
             side,
             (action == UPDATED).alias("change_is_update"),
             "changed_at",
-            F.when(side != TABLE_ROW, F.col("change_row_id")).alias("change_row_id"),
+            ROW_ID,
         )

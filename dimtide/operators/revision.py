@@ -21,11 +21,16 @@ class Revision:
     ``revise`` takes any subset of the stored rows and returns each of them once, with ``ACTION``
     set on those it changed or withdrew. Unless ``reaches_closed``, it is shown only current
     versions, so the closed bulk of a history is neither joined nor rewritten.
+
+    A rule that reaches closed versions can still spare most of them: ``may_change`` is a filter
+    that those it changes pass, or they all equal a current version in the columns ``twins_on``.
     """
 
     added: DataFrame
     revise: Callable[[DataFrame], DataFrame] = lambda stored: stored
     reaches_closed: bool = False
+    may_change: Column | None = None
+    twins_on: Sequence[str] = ()
 
     def revised(self, stored: DataFrame) -> DataFrame:
         """The stored rows after the revision, with ``ACTION``."""

@@ -1,12 +1,18 @@
 """Surrogate keys for a star schema."""
 
 from dataclasses import replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimtide.functions.times import timestamp
 from dimtide.model import Dimension
 from dimtide.operators.as_of import join_as_of
+from dimtide.operators.dml import set_where
+from dimtide.operators.feed import is_delete, is_insert
+from dimtide.operators.revision import validity
+from dimtide.plans.joins import lookup, unknown_to
 from dimtide.plans.ordered import distinct_in_order, position
 
 UNKNOWN_MEMBER = 0
@@ -15,22 +21,26 @@ UNKNOWN_MEMBER = 0
 _KEY_BUCKETS = 2**20
 
 
-def star_dimension(history: DataFrame, dimension: Dimension, surrogate: str) -> DataFrame:
-    """Each distinct version with its ``version_no`` and a unique key, and the unknown member.
+def _unique_number(*identity: str) -> Column:
+    """A positive number of its own for each row, the same whenever the rows are.
 
     A 64-bit hash alone would collide among billions of versions. So the hash only spreads them
-    evenly over buckets, and the key is the bucket combined with the version's rank in it. The same
-    history always gives the same keys.
+    evenly over buckets, and the number is the bucket combined with the row's rank in it.
     """
+    bucket = F.pmod(F.xxhash64(*identity), F.lit(_KEY_BUCKETS))
+    rank = F.row_number().over(Window.partitionBy(bucket).orderBy(*identity)).cast("long")
+    return rank * _KEY_BUCKETS + bucket
+
+
+def star_dimension(history: DataFrame, dimension: Dimension, surrogate: str) -> DataFrame:
+    """Each distinct version with its ``version_no`` and a unique key, and the unknown member."""
     key, order = dimension.key, ["start_time", "end_time", *dimension.attributes]
     versions = history.where(F.col(key).isNotNull()).select(key, *order)
     numbered = distinct_in_order(versions, [key], order).add(version_no=position()).rows
-    bucket = F.pmod(F.xxhash64(key, "version_no"), F.lit(_KEY_BUCKETS))
-    rank = F.row_number().over(Window.partitionBy(bucket).orderBy(key, "version_no")).cast("long")
     unknown = history.sparkSession.range(1, numPartitions=1).select(
         *(F.lit(UNKNOWN_MEMBER).cast("long").alias(name) for name in ("version_no", surrogate))
     )
-    members = numbered.withColumn(surrogate, rank * _KEY_BUCKETS + bucket)
+    members = numbered.withColumn(surrogate, _unique_number(key, "version_no"))
     return members.unionByName(unknown, allowMissingColumns=True)
 
 
@@ -42,3 +52,38 @@ def star_facts(
     numbered = replace(dimension, attributes=columns)
     linked = join_as_of(facts, time, members, numbered, columns, distinct=True)
     return linked.drop("version_start").fillna(UNKNOWN_MEMBER, columns)
+
+
+def lasting_members(history: DataFrame, key: str, surrogate: str) -> DataFrame:
+    """One keyed member per key and start, which no later change renames, and the unknown one."""
+    spans = F.max("end_time").alias("end_time"), F.bool_or("is_current").alias("is_current")
+    members = history.dropna(subset=[key]).groupBy(key, "start_time").agg(*spans)
+    unknown = history.sparkSession.range(UNKNOWN_MEMBER, UNKNOWN_MEMBER + 1, 1, 1).toDF(surrogate)
+    keyed = members.withColumn(surrogate, _unique_number(key, "start_time"))
+    return keyed.unionByName(unknown, allowMissingColumns=True)
+
+
+def advance_members(
+    members: DataFrame, feed: DataFrame, key: str, surrogate: str, run_time: datetime
+) -> DataFrame:
+    """End the current members of keys with a ``DELETE``, and key a member for each new ``INSERT``.
+
+    New keys lie above all that were given, and no member is ever removed, so none is reused.
+    """
+    on = [key, "start_time"]
+    removed = feed.where(is_delete()).select(key, F.lit(True).alias("_removed")).distinct()
+    ended = {"end_time": timestamp(run_time), "is_current": F.lit(False)}
+    old = set_where(lookup(members, removed, [key]), F.col("is_current") & F.col("_removed"), ended)
+    opened = feed.where(is_insert()).select(key, *validity(F.col("update_timestamp")))
+    highest = members.agg(F.max(surrogate)).first()[0]
+    new = unknown_to(members, opened.dropna().distinct(), on)
+    new = new.withColumn(surrogate, highest + _unique_number(*on))
+    return old.drop("_removed").unionByName(new)
+
+
+def point_at_members(
+    facts: DataFrame, time: str, members: DataFrame, key: str, surrogate: str
+) -> DataFrame:
+    """Each fact with the key and ``version_start`` of the member in force at its time."""
+    linked = join_as_of(facts, time, members, Dimension(key, (surrogate,)), [surrogate])
+    return linked.fillna(UNKNOWN_MEMBER, surrogate)

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimtide.functions.rows import NullRule, fields
-from dimtide.functions.times import timestamp
-from dimtide.model import Dimension
+from dimtide.functions.times import open_end, timestamp
+from dimtide.model import DELETE, REVOKED, Dimension
 from dimtide.operators.dml import set_where
-from dimtide.operators.feed import is_delete, is_insert
-from dimtide.operators.outcome import ACTION, UPDATED
+from dimtide.operators.feed import is_delete, is_insert, is_revoked
+from dimtide.operators.outcome import ACTION, DELETED, UPDATED
 from dimtide.operators.revision import CLOSED_AT, Revision, close_listed, close_where, validity
 from dimtide.operators.upsert import arrival
 from dimtide.plans.joins import with_key_in, without_key_in
@@ -49,6 +49,31 @@ def record_changes(feed: DataFrame, dimension: Dimension) -> Revision:
     return Revision(added, close_listed(closings, [key]))
 
 
+def record_corrections(feed: DataFrame, dimension: Dimension) -> Revision:
+    """:func:`record_changes` for a feed that begins by revoking changes which are recorded.
+
+    A key's history is first wound back: the versions from its first revoked change on are
+    withdrawn, and those that ended with its first revoked update are current again.
+    """
+    key, time = dimension.key, F.col("changed_at")
+    ending = F.when(F.col("change_action") == REVOKED + DELETE, time)
+    bounds = F.min(time).alias("_since"), F.min(ending).alias("_ended")
+    rewinds = materialize(feed.where(is_revoked()).groupBy(key).agg(*bounds))
+    recorded = record_changes(feed.where(~is_revoked()), dimension)
+    reopened = {"end_time": open_end(), "is_current": F.lit(True), ACTION: F.lit(UPDATED)}
+
+    def revise(stored: DataFrame) -> DataFrame:
+        rows = spread_lookup(stored, rewinds, [key])
+        rows = set_where(rows, F.col("end_time") == F.col("_ended"), reopened)
+        withdrawn = {ACTION: F.lit(DELETED), "is_current": F.lit(False)}
+        rows = set_where(rows, F.col("start_time") >= F.col("_since"), withdrawn)
+        current = recorded.revise(rows.where("is_current")).select(rows.columns)
+        return current.union(rows.where("NOT is_current"))
+
+    is_recent = F.col("end_time") >= rewinds.select(F.min("_since")).scalar()
+    return Revision(recorded.added, revise, reaches_closed=True, may_change=is_recent)
+
+
 def restamp_changes(
     feed: DataFrame, history: DataFrame, dimension: Dimension, run_time: datetime
 ) -> Revision:

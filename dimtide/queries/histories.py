@@ -1,13 +1,21 @@
 """Building and maintaining type 2 and type 4 histories."""
 
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimtide import customer
 from dimtide.customer import DIMENSION, HISTORY, STAGING, TYPE4_HISTORY, TYPE4_TABLE
+from dimtide.functions.times import timestamp
 from dimtide.jobs.flows import Flow
 from dimtide.jobs.histories import StoredHistory
+from dimtide.jobs.tables import change_table
 from dimtide.jobs.tasks import FeedTask, MergeChangeSet
 from dimtide.model import CUSTOMER
+from dimtide.operators.edits import apply_edits
 from dimtide.operators.events import state_intervals
 from dimtide.queries.inputs import (
     EDITS,
@@ -34,7 +42,7 @@ def _consume_feed(spark: SparkSession, data_dir: str, task: FeedTask) -> DataFra
 def _preview(spark: SparkSession, data_dir: str, task: MergeChangeSet, view: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir, **{task.target: HISTORY, task.source: FEED})
     Flow([task]).install(warehouse)
-    task.create_view(warehouse.snapshot(), view, RUN_TIME)
+    task.offer_view(warehouse, view, lambda: RUN_TIME)
     return with_text_end(spark.table(view))
 
 
@@ -61,6 +69,29 @@ def scd2_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consume_feed(spark, data_dir, customer.SCD2_HISTORY)
 
 
+def scd2_history_several_writes(
+    spark: SparkSession,
+    data_dir: str,
+    cuts: Sequence[datetime] = (datetime(2024, 1, 21), datetime(2024, 2, 10)),
+) -> DataFrame:
+    """Write the edits to the dimension in several parts, then version each row's net change.
+
+    A customer who was deleted and inserted again is no update. The times at which the edits are
+    parted, ``cuts``, do not change the result.
+    """
+    warehouse = working_copy(spark, data_dir, DIMENSION, HISTORY)
+    flow, edits = customer.FLOWS["scd2-history"], read_table(spark, data_dir, EDITS)
+    flow.install(warehouse)
+    passed = ((F.col("update_timestamp") >= timestamp(cut)).cast("int") for cut in cuts)
+    write_no = sum(passed, F.lit(0))
+    for number in range(len(cuts) + 1):
+        part = edits.where(write_no == number)
+        change = partial(apply_edits, edits=part, dimension=CUSTOMER, run_time=RUN_TIME)
+        change_table(warehouse, DIMENSION, RUN_TIME, change)
+    flow.run(warehouse, RUN_TIME)
+    return with_text_end(warehouse.read(HISTORY))
+
+
 def scd4_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 4: consume the feed, ending each replaced version at the time of the run.
 

@@ -85,6 +85,29 @@ SCD4_CHANGE_SET = text_end(_TYPE4_CHANGES)
 SCD2_HISTORY_RUN = _with_change_set(_TYPE2_CHANGES)
 SCD4_HISTORY_RUN = _with_change_set(_TYPE4_CHANGES)
 
+_AFTERWARDS = """s.customer_id = t.customer_id
+    AND (s.update_timestamp, s.edit_id) > (t.update_timestamp, t.edit_id)"""
+_OVERWRITES = "(SELECT * FROM customer_edits WHERE dml_type NOT IN ('I', 'D'))"
+SCD2_HISTORY_SEVERAL_WRITES = f"""
+WITH deletes AS (SELECT * FROM customer_edits WHERE dml_type = 'D'),
+overwrites AS {first_per(_OVERWRITES, "customer_id", "update_timestamp DESC, edit_id DESC")},
+added AS (
+    SELECT DISTINCT * FROM customer_edits t ANTI JOIN deletes s ON {_AFTERWARDS}
+    WHERE dml_type = 'I'
+), customer_changes AS (
+    SELECT t.*, 'INSERT' AS change_action, false AS change_is_update
+    FROM added t ANTI JOIN overwrites s ON {_AFTERWARDS}
+    UNION ALL SELECT s.*, 'INSERT', false FROM added t JOIN overwrites s ON {_AFTERWARDS}
+    UNION ALL SELECT *, 'DELETE', false FROM deletes SEMI JOIN customer_dim USING (customer_id)
+    UNION ALL
+    SELECT s.*, unnest(['DELETE', 'INSERT']), true
+    FROM overwrites s JOIN customer_dim t ON s.customer_id = t.customer_id
+    ANTI JOIN deletes d ON d.customer_id = t.customer_id
+    WHERE {DIFFERS_STRICT} OR s.update_timestamp <> t.update_timestamp
+)
+{SCD2_HISTORY_RUN}
+"""
+
 _INSERTS = "(SELECT * FROM customer_changes WHERE change_action = 'INSERT')"
 _RESTAMPED = f"""(
     SELECT {RECORD}, if(

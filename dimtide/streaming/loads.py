@@ -19,7 +19,7 @@ def merge_load_stream(
 ) -> StreamingQuery:
     """Feed ``task`` from a stream instead of from staging. The tasks ``then`` follow each trigger.
 
-    As long as loads arrive whole and in order, it does not matter how triggers group them.
+    It does not matter how triggers group, split or order the loads.
     """
     warehouse.create_if_missing(task.target, task.policy.table_schema)
     return start_stream(
