@@ -40,6 +40,7 @@ _ARGUMENTS = {
     "source": {"help": "Parquet file or folder with the input"},
     "data_dir": {"help": "folder with one <table>.parquet per table"},
     "table": {"help": "name of a table in the warehouse"},
+    "statement": {"help": "a Spark SQL query"},
     "task": {"choices": sorted({task.name for flow in FLOWS.values() for task in flow.tasks})},
     "flow": {"choices": FLOWS},
     "loads_flow": {"choices": ["scd1-loads", "scd2-loads", "scd3-loads", "scd4-loads"]},
@@ -236,6 +237,15 @@ def load_star(spark: SparkSession, args: Namespace) -> None:
     _report(customer.STAR.load(warehouse, purchases, warehouse.read(HISTORY), args.at))
 
 
+@_command("warehouse", "source", "--at")
+def keep_star(spark: SparkSession, args: Namespace) -> None:
+    """Carry pending changes and new purchases into a star schema whose keys never change."""
+    warehouse, task = Warehouse(spark, args.warehouse), customer.KEEP_STAR
+    task.start_from(warehouse, warehouse.read(HISTORY))
+    _report(task.run(warehouse, args.at))
+    _report(task.add_facts(warehouse, spark.read.parquet(args.source), args.at))
+
+
 @_command("warehouse")
 def status(spark: SparkSession, args: Namespace) -> None:
     """Tell what has been loaded, which tasks are suspended and how far each is behind."""
@@ -263,6 +273,13 @@ def show(spark: SparkSession, args: Namespace) -> None:
     _emit(Warehouse(spark, args.warehouse).read(args.table), args)
 
 
+@_command("warehouse", "statement", "--at", "--out")
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Query the tables, the pending feed and its change sets by name."""
+    customer.offer_views(Warehouse(spark, args.warehouse), lambda: args.at)
+    _emit(spark.sql(args.statement), args)
+
+
 @_command("warehouse", "table")
 def truncate(spark: SparkSession, args: Namespace) -> None:
     """Empty a table and keep its schema."""

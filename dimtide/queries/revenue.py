@@ -1,11 +1,16 @@
 """Purchases joined with the customer's state at the time of purchase."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dimtide.customer import DIMENSION, HISTORY, STAR
+from dimtide.customer import DIMENSION, DIMENSION_FEED, HISTORY, KEEP_STAR, LIVE_STAR, STAR
+from dimtide.functions.times import timestamp
 from dimtide.model import CUSTOMER
 from dimtide.queries.inputs import (
     EDITS,
+    FEED,
     PURCHASES,
     RUN_TIME,
     as_customers,
@@ -58,6 +63,31 @@ def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(STAR.fact_table)
 
 
+def fact_rekey_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the feed and February's purchases into a loaded star schema, keeping all its keys.
+
+    Returns each purchase's member before and after, and whether it was added, rekeyed or kept. On a
+    warehouse of your own, this job is the command ``keep-star``.
+    """
+    purchases, history = read_tables(spark, data_dir, PURCHASES, HISTORY)
+    warehouse = working_copy(spark, data_dir, **{DIMENSION_FEED: FEED})
+
+    def pointers(age: str) -> DataFrame:
+        facts = warehouse.read(LIVE_STAR.fact_table)
+        pointed = facts.select("purchase_id", "version_start", LIVE_STAR.surrogate)
+        return pointed.toDF("purchase_id", f"{age}_start", f"{age}_key")
+
+    KEEP_STAR.start_from(warehouse, history)
+    earlier = purchases.where(F.col("purchased_at") < timestamp(datetime(2024, 2, 1)))
+    KEEP_STAR.add_facts(warehouse, earlier, RUN_TIME)
+    before = pointers("old")
+    KEEP_STAR.run(warehouse, RUN_TIME)
+    KEEP_STAR.add_facts(warehouse, purchases, RUN_TIME)
+    old, new = F.col("old_key"), F.col("new_key")
+    status = F.when(old.isNull(), "added").when(old != new, "rekeyed").otherwise("kept")
+    return before.join(pointers("new"), "purchase_id", "right").withColumn("status", status)
+
+
 def stream_pit_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue by the country at the time of purchase while purchases stream in."""
     purchases = stream_table(spark, data_dir, PURCHASES)

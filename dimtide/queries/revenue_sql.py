@@ -1,6 +1,14 @@
 """The results of ``queries.revenue`` in DuckDB SQL."""
 
-from dimtide.queries.sql_fragments import ATTRIBUTES, LEAST_FIRST, PRECEDENCE, each, first_per
+from dimtide.queries.sql_fragments import (
+    ATTRIBUTES,
+    LEAST_FIRST,
+    NOW,
+    OPEN,
+    PRECEDENCE,
+    each,
+    first_per,
+)
 
 _PURCHASES = "(SELECT DISTINCT * FROM purchases)"
 _COVERS = "h.customer_id = p.customer_id AND start_time <= purchased_at AND purchased_at < end_time"
@@ -84,3 +92,28 @@ FROM ({PIT_JOIN_PURCHASES})
 WHERE purchased_at IS NOT NULL
 GROUP BY ALL
 """
+
+_STARTS = f"SELECT max(start_time) FROM {{members}} h WHERE {_COVERS}"
+# The key values are free, so this leaves them out.
+REKEYED_STARTS = f"""
+WITH old AS (
+    SELECT customer_id, start_time, max(end_time) AS end_time, bool_or(is_current) AS is_current
+    FROM customer_history GROUP BY ALL
+), new AS (
+    SELECT customer_id, start_time, if(is_current AND customer_id IN (
+        SELECT customer_id FROM customer_changes WHERE change_action = 'DELETE'
+    ), {NOW}, end_time) AS end_time
+    FROM old
+    UNION ALL
+    SELECT f.customer_id, update_timestamp, {OPEN} FROM customer_changes f
+    ANTI JOIN old ON old.customer_id = f.customer_id AND start_time = update_timestamp
+    WHERE change_action = 'INSERT'
+), starts AS (
+    SELECT purchase_id, coalesce(purchased_at < TIMESTAMP '2024-02-01', false) AS was_loaded,
+        ({_STARTS.format(members="old")}) AS before, ({_STARTS.format(members="new")}) AS new_start
+    FROM {_PURCHASES} p
+)
+SELECT purchase_id, if(was_loaded, before, NULL) AS old_start, new_start,
+    if(was_loaded, if(before IS DISTINCT FROM new_start, 'rekeyed', 'kept'), 'added') AS status
+FROM starts
+"""

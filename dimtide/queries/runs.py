@@ -1,9 +1,15 @@
 """Watching the scheduled tasks through their run log."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dimtide.customer import INTERVAL, SCD1, SCD3, SCD4
-from dimtide.queries.inputs import RUN_TIME, RUNS, read_table
+from dimtide.customer import DIMENSION, FLOWS, HISTORY, INTERVAL, SCD1, SCD3, SCD4, STAGING
+from dimtide.functions.times import seconds_between, timestamp
+from dimtide.jobs.flows import Schedule
+from dimtide.jobs.runs import run_log
+from dimtide.queries.inputs import RUN_TIME, RUNS, read_table, working_copy
 from dimtide.reports import runs
 
 
@@ -12,6 +18,46 @@ def next_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.upcoming_runs(read_table(spark, data_dir, RUNS), RUN_TIME)
 
 
+def live_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A schedule's own log after three minutes with a late delivery, a pause and a suspension.
+
+    It holds what each run did, and the next run of each task that is not suspended.
+    """
+    warehouse = working_copy(spark, data_dir, DIMENSION, HISTORY)
+    schedule = Schedule(warehouse, FLOWS["scd2-cycle"], INTERVAL)
+    merge, history = (task.name for task in schedule.flow.tasks)
+    staged = read_table(spark, data_dir, STAGING)
+    is_early = F.col("load_time") < timestamp(datetime(2024, 2, 1))
+
+    def stage(rows: DataFrame) -> None:
+        if not rows.isEmpty():
+            with warehouse.transaction() as transaction:
+                transaction.append(STAGING, rows)
+
+    def second(number: int) -> datetime:
+        return RUN_TIME + timedelta(seconds=number)
+
+    warehouse.create_if_missing(STAGING, staged.schema)
+    stage(staged.where(is_early))
+    schedule.tick(second(0))
+    stage(staged.where(~is_early))
+    schedule.suspend(history)
+    schedule.tick(second(60))
+    schedule.resume(history, second(90))
+    schedule.tick(second(120))
+    schedule.suspend(merge)
+
+    time_left = seconds_between(timestamp(second(140)), F.col("scheduled_time"))
+    return run_log(warehouse).select(
+        "task_name",
+        "scheduled_time",
+        "run_state",
+        "rows_updated",
+        "rows_inserted",
+        F.when(F.col("run_state") == "SCHEDULED", time_left).alias("next_run_seconds"),
+    )
+
+
 def task_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's outcomes, including errors reported as success and runs of over a minute."""
     return runs.task_health(read_table(spark, data_dir, RUNS), INTERVAL)

@@ -1,6 +1,6 @@
 """The results of ``queries.runs`` in DuckDB SQL."""
 
-from dimtide.queries.sql_fragments import NOW
+from dimtide.queries.sql_fragments import DIFFERS_EMPTY, NOW, RECORD, each, first_per
 
 NEXT_SCHEDULED_RUNS = f"""
 SELECT run_id, deployment, task_name, run_state, scheduled_time, {NOW} AS checked_at,
@@ -55,3 +55,44 @@ SELECT a.run_id AS run_id_a, b.run_id AS run_id_b, deployment, a.task_name AS ta
 FROM spans a JOIN spans b USING (deployment)
 WHERE a.run_id < b.run_id AND a.task_name <> b.task_name AND overlap_start < overlap_end
 """
+
+
+def _merge(name: str, table: str, current: str, loaded: str) -> str:
+    """CTEs: what some loads do to a table and to the ids of the current versions, with counts."""
+    rows = f"(SELECT * FROM customer_raw WHERE load_time {loaded} TIMESTAMP '2024-02-01')"
+    staged = first_per(rows, "customer_id", "row_seq DESC")
+    return f"""{name}_changes AS (
+        SELECT s.customer_id, {each("s.@")}, t.customer_id IS NOT NULL AS updated
+        FROM {staged} s LEFT JOIN {table} t ON s.customer_id = t.customer_id
+        WHERE t.customer_id IS NULL OR {DIFFERS_EMPTY}
+    ), {name} AS (
+        SELECT {RECORD} FROM {name}_changes UNION ALL SELECT {RECORD}
+        FROM {table} t ANTI JOIN {staged} s ON s.customer_id = t.customer_id AND {DIFFERS_EMPTY}
+    ), {name}_merge AS (
+        SELECT if(EXISTS {rows}, 'SUCCEEDED', 'SKIPPED'),
+            count(*) FILTER (updated), count(*) FILTER (NOT updated)
+        FROM {name}_changes
+    ), {name}_closed AS (
+        FROM {current} SEMI JOIN (FROM {name}_changes WHERE updated) USING (customer_id)
+    ), {name}_current AS (
+        (FROM {current} EXCEPT ALL FROM {name}_closed)
+        UNION ALL SELECT DISTINCT customer_id FROM {name}_changes
+    ), {name}_history AS (
+        SELECT if(count(*) > 0, 'SUCCEEDED', 'SKIPPED'), (SELECT count(*) FROM {name}_closed),
+            count(DISTINCT customer_id)
+        FROM {name}_changes
+    )"""
+
+
+LIVE_RUN_LOG = f"""
+WITH stored AS (SELECT customer_id FROM customer_history WHERE is_current),
+{_merge("early", "customer_dim", "stored", "<")}, {_merge("late", "early", "early_current", ">=")}
+SELECT 'scd2_history' AS task_name, {NOW} + INTERVAL 3 MINUTE AS scheduled_time,
+    'SCHEDULED' AS run_state, NULL::BIGINT AS rows_updated, NULL::BIGINT AS rows_inserted,
+    40::BIGINT AS next_run_seconds
+UNION ALL SELECT 'scd1_merge', {NOW}, *, NULL FROM early_merge
+UNION ALL SELECT 'scd2_history', {NOW}, *, NULL FROM early_history
+UNION ALL SELECT 'scd1_merge', {NOW} + INTERVAL 1 MINUTE, *, NULL FROM late_merge
+UNION ALL SELECT 'scd1_merge', {NOW} + INTERVAL 2 MINUTE, 'SKIPPED', 0, 0, NULL
+UNION ALL SELECT 'scd2_history', {NOW} + INTERVAL 2 MINUTE, *, NULL FROM late_history
+"""

@@ -114,6 +114,36 @@ def dml_to_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_text_end(warehouse.read(HISTORY))
 
 
+def sql_views_follow_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL sees of the tables, the feed and both change sets: at first, merged, and versioned.
+
+    The views are offered once and follow every write. The command ``sql`` offers the same ones.
+    """
+    stored = STAGING, DIMENSION, TYPE3_TABLE, HISTORY
+    warehouse, flow = working_copy(spark, data_dir, *stored), customer.FLOWS["scd2-cycle"]
+    flow.install(warehouse)
+    customer.offer_views(warehouse, lambda: RUN_TIME)
+
+    def summary(name: str) -> DataFrame:
+        rows = spark.table(name)
+        current = F.count_if("is_current") if "is_current" in rows.columns else F.lit(None)
+        return rows.agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(CUSTOMER.key).alias("customers"),
+            current.cast("long").alias("current_rows"),
+        )
+
+    def look() -> DataFrame:
+        names = *stored, customer.FEED_VIEW, *customer.CHANGE_SET_VIEWS
+        return stack({name: summary(name) for name in names}, "object_name")
+
+    stages = [look()]
+    for task in flow.tasks:
+        task.run(warehouse, RUN_TIME)
+        stages.append(look())
+    return stack(dict(enumerate(stages, start=1)), "stage_no")
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and customers in staging, dimensions, feed and history, to compare around a run."""
     names = (STAGING, DIMENSION, TYPE3_TABLE, FEED, HISTORY)

@@ -2,7 +2,9 @@
 
 from dimtide.queries.sql_fragments import (
     ATTRIBUTES,
+    DIFFERS_EMPTY,
     GREATEST_FIRST,
+    LAST_STAGED,
     NOW,
     OPEN,
     RECORD,
@@ -109,3 +111,40 @@ SELECT * FROM (
 )
 WHERE customer_id IN (0, 72, 73, 223136)
 """)
+
+SQL_VIEWS_FOLLOW_WRITES = f"""
+WITH updated AS (
+    SELECT customer_id FROM customer_dim t JOIN {LAST_STAGED} s USING (customer_id)
+    WHERE {DIFFERS_EMPTY}
+), inserted AS (SELECT customer_id FROM {LAST_STAGED} ANTI JOIN customer_dim USING (customer_id)),
+changed AS (FROM updated UNION FROM inserted),
+versions AS (
+    SELECT *, is_current AND coalesce(customer_id IN (FROM updated), false) AS ends
+    FROM customer_history
+), change_set AS (
+    SELECT customer_id, true FROM changed
+    UNION ALL SELECT customer_id, false FROM versions WHERE ends GROUP BY customer_id, start_time
+), seen (object_name, stages, customer_id, is_current) AS (
+    SELECT 'customer_raw', [1], customer_id, NULL::BOOLEAN FROM customer_raw
+    UNION ALL SELECT 'customer_scd3', [1, 2, 3], customer_id, NULL FROM customer_scd3
+    UNION ALL SELECT 'customer_dim', [1, 2, 3], customer_id, NULL FROM customer_dim
+    UNION ALL SELECT 'customer_dim', [2, 3], customer_id, NULL FROM inserted
+    UNION ALL SELECT 'customer_history', [1, 2], customer_id, is_current FROM versions
+    UNION ALL SELECT 'customer_history', [3], customer_id, is_current AND NOT ends FROM versions
+    UNION ALL SELECT 'customer_history', [3], customer_id, true FROM changed
+    UNION ALL SELECT 'customer_table_changes', [2], customer_id, NULL
+        FROM (FROM updated UNION ALL FROM updated UNION ALL FROM inserted)
+    UNION ALL SELECT 'v_customer_change_data', [2], * FROM change_set
+    UNION ALL SELECT 'v_customer_change_data_scd4', [2], * FROM change_set
+), objects (object_name, has_flag) AS (
+    VALUES ('customer_raw', false), ('customer_scd3', false), ('customer_dim', false),
+        ('customer_table_changes', false), ('customer_history', true),
+        ('v_customer_change_data', true), ('v_customer_change_data_scd4', true)
+)
+SELECT stage_no, o.object_name, count(stages) AS row_count,
+    count(DISTINCT customer_id) AS customers,
+    if(has_flag, count(*) FILTER (is_current), NULL) AS current_rows
+FROM (SELECT *, unnest([1, 2, 3]) AS stage_no FROM objects) o
+LEFT JOIN seen ON seen.object_name = o.object_name AND list_contains(stages, stage_no)
+GROUP BY stage_no, o.object_name, has_flag
+"""

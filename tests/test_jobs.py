@@ -1,6 +1,8 @@
 """Scheduled tasks apply their input once, whatever stops, fails or is repeated."""
 
 from collections import Counter
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from dimtide import OPEN_END, customer
 from dimtide.customer import DIMENSION, DIMENSION_FEED, FLOWS, HISTORY, STAGING
 from dimtide.functions.times import timestamp
 from dimtide.jobs import star, tasks
+from dimtide.jobs.flows import Flow, Schedule
 from dimtide.jobs.histories import StoredHistory
 from dimtide.jobs.log_reader import LogReader
 from dimtide.jobs.runs import Counts, run_log
@@ -16,9 +19,21 @@ from dimtide.jobs.saving import rejects_of
 from dimtide.jobs.tables import run_statements, unused_folders
 from dimtide.model import CUSTOMER
 from dimtide.operators.dml import Delete, Insert, Update
-from dimtide.queries.inputs import PURCHASES, read_tables, working_copy
+from dimtide.plans.scratch import materialize
+from dimtide.queries import histories_sql
+from dimtide.queries.inputs import (
+    FEED,
+    PURCHASES,
+    RUN_TIME,
+    read_tables,
+    with_text_end,
+    working_copy,
+)
+from dimtide.queries.revenue import fact_rekey_run
+from dimtide.queries.revenue_sql import REKEYED_STARTS
+from dimtide.reports.runs import upcoming_runs
 from dimtide.sources.warehouse import Warehouse, of_part
-from tests.helpers import bag, day, frame, stage, versions
+from tests.helpers import bag, day, expected, frame, stage, versions
 
 
 def break_down(*_):
@@ -91,10 +106,10 @@ def test_type2_sees_net_changes_and_a_preview_consumes_nothing(spark, warehouse)
     update(warehouse, day(3), 72, "final")
     run_statements(warehouse, DIMENSION, [Delete(F.col("customer_id") == 73)], day(4))
 
-    task.create_view(warehouse.snapshot(), "preview", day(5))
+    task.offer_view(warehouse, "preview", lambda: day(5))
     assert bag(spark.table("preview"), "dml_type") == Counter([("I",), ("U",), ("D",)])
     assert [task.run(warehouse, day(n)).run_state for n in (5, 6)] == ["SUCCEEDED", "SKIPPED"]
-    assert warehouse.read(DIMENSION_FEED).isEmpty()
+    assert warehouse.read(DIMENSION_FEED).isEmpty() and spark.table("preview").isEmpty()
     assert versions(warehouse) == Counter(
         [
             (72, "a", day(1), day(3), False),
@@ -162,14 +177,106 @@ def test_closed_versions_are_neither_rewritten_nor_reported_as_unused(warehouse)
     assert unused and not any(file.replace(":///", ":/").startswith(unused) for file in in_use)
 
 
-def test_a_load_that_comes_late_does_not_turn_time_back(warehouse):
+def test_a_load_that_comes_late_takes_its_place_in_time(warehouse):
+    flow = Flow([*FLOWS["scd2-loads"].tasks, customer.REPLICATE, customer.COUNT_CHANGES])
     for time, email in [(day(5), "on time"), (day(2), "late")]:
         stage(warehouse, time, (1, email))
-        FLOWS["scd2-loads"].run(warehouse, day(9))
-    just_after = day(5).replace(microsecond=1)
+        flow.run(warehouse, day(9))
     assert versions(warehouse) == Counter(
-        [(1, "on time", day(5), just_after, False), (1, "late", just_after, OPEN_END, True)]
+        [(1, "late", day(2), day(5), False), (1, "on time", day(5), OPEN_END, True)]
     )
+    for table in (DIMENSION, customer.REPLICA):
+        assert bag(warehouse.read(table), "email", "update_timestamp") == {("on time", day(5)): 1}
+    counts = Counter([(day(2), 0, 1, 0), (day(5), 1, 0, 0)])
+    assert bag(warehouse.read(customer.CHANGE_COUNTS)) == counts
+
+
+def test_rows_are_followed_through_writes_and_a_reinserted_one_is_no_update(warehouse):
+    FLOWS["scd2-history"].install(warehouse)
+    insert(warehouse, day(1), (1, "old"))
+    customer.SCD2_HISTORY.skip_pending(warehouse)
+    update(warehouse, day(2), 1, "doomed")
+    run_statements(warehouse, DIMENSION, [Delete(F.lit(True))], day(3))
+    insert(warehouse, day(4), (1, "new"))
+    update(warehouse, day(5), 1, "newer")
+    pending = customer.SCD2_HISTORY.pending(warehouse.snapshot())
+    assert bag(pending, "email", "change_action", "change_is_update") == Counter(
+        [("old", "DELETE", False), ("newer", "INSERT", False)]
+    )
+
+
+@pytest.mark.parametrize(
+    ("task", "parts", "sql"),
+    [
+        (customer.SCD2_HISTORY, 5, histories_sql.SCD2_HISTORY_RUN),
+        (customer.SCD2_RESTAMPED, 2, histories_sql.SCD2_HISTORY_RESTAMP),
+    ],
+    ids=["as stamped", "restamped"],
+)
+def test_a_supplied_feed_means_the_same_in_several_appends(spark, odd_dir, task, parts, sql):
+    warehouse, (feed,) = working_copy(spark, odd_dir, HISTORY), read_tables(spark, odd_dir, FEED)
+    with warehouse.transaction() as transaction:
+        for part in range(parts):
+            transaction.append(DIMENSION_FEED, feed.where(f"pmod(hash(*), {parts}) = {part}"))
+    task.run(warehouse, RUN_TIME)
+    assert bag(with_text_end(warehouse.read(HISTORY))) == expected(odd_dir, sql)
+
+
+def test_a_later_run_reads_no_old_closed_version_but_still_reaches_a_twin(spark, warehouse):
+    old = [(n, "old", day(1), day(2), False) for n in range(500)]
+    rows = [*old, (1, "twin", day(2), day(3), False), (1, "a", day(2), OPEN_END, True)]
+    names = "customer_id", "email", "start_time", "end_time", "is_current"
+    history = frame(spark, CUSTOMER.history_schema, (dict(zip(names, row)) for row in rows))
+    with warehouse.transaction() as transaction:
+        transaction.append(HISTORY, history)
+        transaction.create(DIMENSION, CUSTOMER.table_schema)
+    insert(warehouse, day(2), (1, "a"))
+    FLOWS["scd2-history"].install(warehouse)
+    insert(warehouse, day(4), (2, "b"))
+    customer.SCD2_HISTORY.run(warehouse, day(4))
+
+    # Damaged on purpose, so that reading them would fail.
+    (closed,) = of_part(warehouse.snapshot().folders(HISTORY), "closed")
+    for file in Path(closed.removeprefix("file:")).glob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    update(warehouse, day(5), 1, "c")
+    assert customer.SCD2_HISTORY.run(warehouse, day(5)).counts == Counts(2, 1)
+
+
+def test_idle_ticks_are_logged_and_scheduled_without_a_commit(warehouse):
+    schedule = Schedule(warehouse, FLOWS["scd1"], timedelta(days=1))
+    schedule.tick(day(1))
+    commits = warehouse.snapshot().state.number
+    schedule.tick(day(2))
+    assert warehouse.snapshot().state.number == commits
+    assert bag(run_log(warehouse), "scheduled_time", "run_state") == Counter(
+        [(day(1), "SKIPPED"), (day(2), "SKIPPED"), (day(3), "SCHEDULED")]
+    )
+    assert bag(upcoming_runs(run_log(warehouse), day(2)), "next_run_seconds") == {(86_400,): 1}
+
+
+@pytest.mark.parametrize("flow", ["all-rows", "all-loads"])
+def test_one_flow_keeps_all_five_tables(warehouse, flow):
+    for number, email in enumerate(["a", "b"], start=1):
+        stage(warehouse, day(number), (1, email))
+        FLOWS[flow].run(warehouse, day(number))
+    history = Counter([(1, "a", day(1), day(2), False), (1, "b", day(2), OPEN_END, True)])
+    assert versions(warehouse) == versions(warehouse, customer.TYPE4_HISTORY) == history
+    assert bag(warehouse.read(customer.TYPE3_TABLE), "email", "previous_email") == {("b", "a"): 1}
+    assert bag(warehouse.read(DIMENSION)) == bag(warehouse.read(customer.TYPE4_TABLE))
+
+
+def test_rekeyed_facts_share_a_key_exactly_if_they_share_a_member(spark, odd_dir):
+    result = materialize(fact_rekey_run(spark, odd_dir))
+    assert bag(result.drop("old_key", "new_key")) == expected(odd_dir, REKEYED_STARTS)
+    buyers = dict(expected(odd_dir, "SELECT purchase_id, customer_id FROM purchases").keys())
+    keyed = {
+        (key, start and (buyers[purchase], start))
+        for age in ("old", "new")
+        for purchase, start, key in bag(result, "purchase_id", f"{age}_start", f"{age}_key")
+        if key is not None
+    }
+    assert len(keyed) == len({key for key, _ in keyed}) == len({member for _, member in keyed})
 
 
 def test_a_log_reader_delivers_each_row_once_across_restarts(spark, warehouse):

@@ -2,7 +2,7 @@
 
 import os
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import UTC
 
@@ -15,11 +15,11 @@ from dimtide.functions.csv import CsvFormat
 from dimtide.jobs.runs import run_log
 from dimtide.jobs.saving import rejects_of
 from dimtide.operators.lines import parse_lines
-from dimtide.queries.inputs import LINES, RUN_TIME, read_table
+from dimtide.queries.inputs import LINES, SCHEMAS, read_table, with_text_end
 from dimtide.queries.landing import scheduled_task_service
-from dimtide.queries.landing_sql import INGEST_LANDED_FILES
+from dimtide.queries.landing_sql import FILES_TO_SCD2_HISTORY, INGEST_LANDED_FILES
 from dimtide.session import SLICE_ROWS, setting
-from dimtide.sources.archive import restore_files
+from dimtide.sources.archive import restore_files, safe_line_end
 from dimtide.sources.landing import LandingFolder
 from dimtide.streaming.ingest import ingest_files
 from dimtide.streaming.service import TaskService
@@ -96,6 +96,39 @@ def test_a_backfill_holds_a_bad_file_back_until_it_is_mended(warehouse, landing,
     assert bag(warehouse.read(STAGING), "customer_id") == {(1,): 1, (2,): 1}
 
 
+@pytest.mark.parametrize("backfill_first", [True, False])
+def test_a_stream_and_a_backfill_share_one_memory(warehouse, landing, land, backfill_first):
+    land("customer_1.csv", day(1), line(1, "a"))
+    for is_backfill in (backfill_first, not backfill_first):
+        if is_backfill:
+            LOADER.copy_clean_files(warehouse, landing, day(2))
+        else:
+            ingest_files(warehouse, landing, LOADER).awaitTermination()
+    assert bag(warehouse.read(STAGING), "customer_id") == {(1,): 1}
+
+
+def test_overlapping_deliveries_add_each_line_once(spark, warehouse, landing):
+    rows = [("customer_1.csv", n, line(n, "two\r\nlines"), day(1)) for n in range(1, 10)]
+    archive = frame(spark, SCHEMAS[LINES], rows)
+    landing = replace(landing, line_end=safe_line_end(archive))
+    for deliveries in (["line_no IN (2, 3, 7)", "line_no IN (3, 4)"], ["true", "true"]):
+        for chosen in deliveries:
+            restore_files(archive.where(chosen), landing)
+        ingest_files(warehouse, landing, LOADER).awaitTermination()
+    staged = bag(warehouse.read(STAGING), "line_no", "customer_id", "email")
+    assert staged == Counter((n, n, "two\r\nlines") for n in range(2, 10))
+
+
+def test_files_that_land_out_of_order_give_the_same_history(spark, warehouse, landing, odd_dir):
+    archive = read_table(spark, odd_dir, LINES)
+    landing = replace(landing, line_end=safe_line_end(archive))
+    for delivery in (archive.where("line_no > 20"), archive):
+        restore_files(delivery, landing)
+        ingest_files(warehouse, landing, KEYED_LOADER, then=FLOWS["scd2-loads"]).awaitTermination()
+    history = with_text_end(warehouse.read(customer.HISTORY))
+    assert bag(history) == expected(odd_dir, FILES_TO_SCD2_HISTORY)
+
+
 def test_another_delimiter_with_quoting(spark):
     texts = ['1|"a|""b"""', "2|a,b", '3|"' + "x" * 50_000 + '"', '4|a"b']
     lines = frame(spark, "line_no long, line_text string", enumerate(texts, start=1))
@@ -165,13 +198,21 @@ def test_waiting_for_the_service_raises_the_error_that_ended_it(
         service.stop()
 
 
-def test_the_service_log_shows_each_task_doing_its_work_once(spark, odd_dir):
-    log = scheduled_task_service(spark, odd_dir).where("run_state = 'SUCCEEDED'")
-    runs = bag(log, "task_name", "scheduled_time", "rows_inserted")
-    assert len(runs) == len(FLOWS["all"].tasks)
-    assert {name for name, minute, _ in runs if minute > RUN_TIME} == {"scd3_merge"}
-
-    new_ids = f"""SELECT count(DISTINCT customer_id)
-        FROM ({INGEST_LANDED_FILES}) ANTI JOIN customer_dim USING (customer_id)"""
-    merges = {(inserted,) for name, _, inserted in runs if "history" not in name}
-    assert merges == set(expected(odd_dir, new_ids))
+def test_the_service_log_shows_files_landing_and_each_row_handled_once(spark, odd_dir):
+    columns = "task_name", "scheduled_time", "run_state", "rows_inserted"
+    minutes, inserted, planned = defaultdict(set), Counter(), set()
+    for name, due, state, rows in bag(scheduled_task_service(spark, odd_dir), *columns):
+        if state == "SUCCEEDED":
+            minutes[name].add(due.minute)
+            inserted[name] += rows
+        elif state == "SCHEDULED":
+            planned.add((name, due.minute))
+    assert planned == {(task.name, 2) for task in FLOWS["all"].tasks}
+    assert minutes.pop("scd3_merge") == {1} and list(minutes.values()) == [{0, 1}] * 5
+
+    totals = f"""SELECT count(customer_id), count(DISTINCT customer_id) FILTER (known IS NULL)
+        FROM ({INGEST_LANDED_FILES})
+        LEFT JOIN (SELECT DISTINCT customer_id, 1 AS known FROM customer_dim) USING (customer_id)"""
+    ((keyed_lines, new_ids),) = expected(odd_dir, totals)
+    assert inserted[f"ingest_{STAGING}"] == keyed_lines
+    assert {inserted[name] for name in ("scd1_merge", "scd3_merge", "scd4_current")} == {new_ids}

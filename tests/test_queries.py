@@ -66,6 +66,7 @@ def test_only_queries_without_one_right_answer_lack_sql():
         "approx_hot_customers",
         "approx_version_lifetimes",
         "change_propensity",
+        "fact_rekey_run",
         "scheduled_task_service",
         "star_schema_load",
     }

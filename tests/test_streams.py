@@ -57,7 +57,7 @@ def was_replayed(warehouse):
     return ("SKIPPED",) in bag(run_log(warehouse), "run_state")
 
 
-@pytest.mark.parametrize(
+each_load_flow = pytest.mark.parametrize(
     ("flow", "table", "sql"),
     [
         ("scd1-loads", DIMENSION, merges_sql.STREAM_SCD1_LOADS),
@@ -66,6 +66,9 @@ def was_replayed(warehouse):
     ],
     ids=["type 1", "type 3", "type 4"],
 )
+
+
+@each_load_flow
 def test_loads_in_several_triggers(spark, odd_dir, deliver, flow, table, sql):
     type4 = {customer.TYPE4_TABLE: DIMENSION, TYPE4_HISTORY: HISTORY}
     warehouse = working_copy(spark, odd_dir, DIMENSION, TYPE3_TABLE, **type4)
@@ -79,6 +82,18 @@ def test_loads_in_several_triggers(spark, odd_dir, deliver, flow, table, sql):
     assert was_replayed(warehouse)
 
 
+@each_load_flow
+def test_loads_that_are_split_and_out_of_order(spark, sample_dir, deliver, flow, table, sql):
+    type4 = {customer.TYPE4_TABLE: DIMENSION, TYPE4_HISTORY: HISTORY}
+    warehouse = working_copy(spark, sample_dir, DIMENSION, TYPE3_TABLE, **type4)
+    staged = pq.read_table(f"{sample_dir}/{STAGING}.parquet")
+    parts = [staged.take(list(range(start, len(staged), 2))) for start in range(2)]
+
+    deliver(STAGING, parts, lambda loads: merge_load_stream(loads, warehouse, *FLOWS[flow].tasks))
+    rows = warehouse.read(table)
+    assert bag(with_text_end(rows) if table == TYPE4_HISTORY else rows) == expected(sample_dir, sql)
+
+
 def test_late_and_repeated_edits_correct_the_written_history(warehouse, odd_dir, deliver):
     parts = overlapping_thirds(odd_dir, EDITS)
     deliver(EDITS, parts, lambda edits: keep_history(edits, warehouse, HISTORY, CUSTOMER))
