@@ -1,10 +1,13 @@
 """Storing what the operators compute, and counting it on the way."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
 from dimtide.functions.times import as_text
+from dimtide.jobs.key_ranges import Rewrite
 from dimtide.jobs.runs import Counts
 from dimtide.model import ROW_ID, with_fields
 from dimtide.operators.outcome import ACTION, DELETED, INSERTED, TABLE_ROW, UPDATED, Outcome
@@ -41,9 +44,12 @@ def capture_changes(transaction: Transaction, table: str) -> None:
     transaction.create_if_missing(feed_of(table), schema)
 
 
-def read_for_change(transaction: Transaction, table: str) -> DataFrame:
-    """A table that is about to be changed, with the ids of its rows if a feed follows them."""
-    rows, folders = transaction.read(table), transaction.folders(table)
+def read_for_change(
+    transaction: Transaction, table: str, folders: Sequence[str] | None = None
+) -> DataFrame:
+    """A table or some of its folders, with the ids of the rows if a feed follows them."""
+    folders = transaction.folders(table) if folders is None else folders
+    rows = transaction.read(table, folders)
     if not (folders and transaction.has(feed_of(table))):
         return rows
     schema = with_fields(rows.schema, **{ROW_ID: LongType()})
@@ -70,22 +76,32 @@ def _count_actions(rows: DataFrame, observation: Observation) -> DataFrame:
 
 
 def save_outcome(
-    transaction: Transaction, table: str, outcome: Outcome, *, append: bool = False
+    transaction: Transaction,
+    table: str,
+    outcome: Outcome,
+    rewrite: Rewrite | None = None,
+    *,
+    append: bool = False,
 ) -> Counts:
-    """Store a changed table and, if its changes are captured, its feed, in one Spark job."""
-    counts = Observation()
-    outcome = Outcome(_count_actions(outcome.rows, counts), outcome.columns)
+    """Store a changed table and, if its changes are captured, its feed, in one Spark job.
+
+    With ``rewrite``, the outcome is that of its folders alone, and all others stay.
+    """
+    counts, own_part = Observation(), rewrite.part if rewrite else F.lit("table")
+    rows = rewrite.gathered(outcome.rows) if rewrite else outcome.rows
+    outcome = Outcome(_count_actions(rows, counts), outcome.columns)
     if transaction.has(feed_of(table)):
-        part = F.when(F.col("change_action") == TABLE_ROW, "table").otherwise("feed")
+        part = F.when(F.col("change_action") == TABLE_ROW, own_part).otherwise("feed")
         written = transaction.write(outcome.table_and_feed, part)
         transaction.add_folders(feed_of(table), of_part(written, "feed"))
         folders = of_part(written, "table")
     else:
-        folders = transaction.write(outcome.table)
+        folders = transaction.write(outcome.table, own_part if rewrite else None)
     if append:
         transaction.add_folders(table, folders)
     else:
-        transaction.set_folders(table, folders)
+        kept = sorted(set(transaction.folders(table)) - set(rewrite.folders)) if rewrite else []
+        transaction.set_folders(table, kept + folders)
     return Counts(**counts.get)
 
 

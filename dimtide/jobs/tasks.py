@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimtide.functions.times import timestamp
+from dimtide.jobs.key_ranges import Rewrite, plan_rewrite
 from dimtide.jobs.runs import Counts, Run, logged_run, utc_now
 from dimtide.jobs.saving import (
     capture_changes,
@@ -96,7 +97,7 @@ class Task(ABC):
 
 @dataclass(frozen=True, kw_only=True)
 class StagingTask(Task):
-    """Merges the table ``staging`` into a dimension."""
+    """Merges the table ``staging`` into a dimension, rewriting only the key ranges it touches."""
 
     staging: str
     policy: Policy
@@ -109,24 +110,30 @@ class StagingTask(Task):
         transaction.create_if_missing(self.staging, self.policy.dimension.staging_schema)
         transaction.create_if_missing(self.target, self.policy.table_schema)
 
+    def touched_by(self, transaction: Transaction, rows: DataFrame) -> tuple[DataFrame, Rewrite]:
+        """The stored rows of the key ranges in which ``rows`` fall, and how to replace them."""
+        rewrite = plan_rewrite(transaction, self.target, rows, self.policy.dimension.key)
+        return read_for_change(transaction, self.target, rewrite.folders), rewrite
+
 
 class MergeAllRows(StagingTask):
     """One SQL-style merge of everything staged, repeated and null keys included."""
 
     def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
-        stored = read_for_change(transaction, self.target)
+        stored, rewrite = self.touched_by(transaction, rows)
         outcome = merge_all_rows(stored, rows, self.policy, run_time)
-        return save_outcome(transaction, self.target, outcome)
+        return save_outcome(transaction, self.target, outcome, rewrite)
 
 
 class MergeLatestRows(StagingTask):
     """One merge of each key's last staged row. Rows without a key are set aside."""
 
     def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
-        stored = read_for_change(transaction, self.target)
+        key = self.policy.dimension.key
+        stored, rewrite = self.touched_by(transaction, rows.dropna(subset=key))
         outcome = merge_latest_rows(stored, rows, self.policy, run_time)
-        rejected = self.set_null_keys_aside(transaction, rows, self.policy.dimension.key)
-        return save_outcome(transaction, self.target, outcome) + rejected
+        rejected = self.set_null_keys_aside(transaction, rows, key)
+        return save_outcome(transaction, self.target, outcome, rewrite) + rejected
 
 
 class MergeLoads(StagingTask):
@@ -160,7 +167,7 @@ class MergeLoads(StagingTask):
         if not load_count:
             return counts
 
-        stored = read_for_change(transaction, self.target)
+        stored, rewrite = self.touched_by(transaction, winners)
         recent = merged.where(F.col("load_time") >= timestamp(datetime.fromisoformat(first_load)))
         if is_first or (late := materialize(overtaken_keys(winners, recent, key))).isEmpty():
             outcome = merge_loads(stored, winners, self.policy, load_count)
@@ -169,7 +176,7 @@ class MergeLoads(StagingTask):
             in_turn = merge_loads(stored, winners, self.policy, load_count)
             rebuilt = self._rebuild(transaction, merged, late)
             outcome = Outcome(in_turn.rows.unionByName(rebuilt.rows), in_turn.columns)
-        return counts + save_outcome(transaction, self.target, outcome)
+        return counts + save_outcome(transaction, self.target, outcome, rewrite)
 
     def _rebuild(self, transaction: Transaction, merged: DataFrame, late: DataFrame) -> Outcome:
         start, feed = transaction.read(self._start), feed_of(self.target)

@@ -113,8 +113,9 @@ def _fold(target: DataFrame, packed: DataFrame, policy: Policy) -> Outcome:
     firsts = F.sequence(F.lit(1), F.array_size("_loads"), F.lit(_LOADS_PER_BLOCK))
     blocks = F.aggregate(firsts, F.array(F.array("_stored")), apply_block)
     later = F.flatten(F.transform(blocks, lambda block: F.slice(block, 2, _LOADS_PER_BLOCK)))
+    # Sorted, so that a task that is run again gives each key the same row ids as before.
     folded = (
-        with_row_ids(paired, F.col("_loads").isNotNull())
+        with_row_ids(paired.sortWithinPartitions(key), F.col("_loads").isNotNull())
         .select("_stored", ROW_ID, F.concat(F.array("_stored"), later).alias("_states"))
         .withColumn("_writes", F.array_size("_states") - 1)
     )

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 SLICE_ROWS = "spark.dimtide.sliceRows"
 ARRAY_ROWS = "spark.dimtide.arrayRows"
 LOADS_PER_PASS = "spark.dimtide.loadsPerPass"
+FOLDER_BYTES = "spark.dimtide.folderBytes"
 
 CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -76,3 +77,8 @@ def array_rows(spark: SparkSession) -> int:
 def loads_per_pass(spark: SparkSession) -> int:
     """The most loads of one key that are packed into an array and merged in one pass."""
     return int(spark.conf.get(LOADS_PER_PASS, "2048"))
+
+
+def folder_bytes(spark: SparkSession) -> int:
+    """The size from which a merge cuts a folder of a current-state table into key ranges."""
+    return int(spark.conf.get(FOLDER_BYTES, str(256 << 20)))

@@ -14,10 +14,10 @@ from pyspark.sql.types import StructType
 from dimtide import CUSTOMER
 from dimtide.customer import HISTORY, STAGING
 from dimtide.queries.inputs import SCHEMAS
-from dimtide.session import ARRAY_ROWS, LOADS_PER_PASS, SLICE_ROWS
+from dimtide.session import ARRAY_ROWS, FOLDER_BYTES, LOADS_PER_PASS, SLICE_ROWS
 from dimtide.sources.warehouse import Warehouse
 
-TINY_LIMITS = {SLICE_ROWS: 5, ARRAY_ROWS: 4, LOADS_PER_PASS: 6}
+TINY_LIMITS = {SLICE_ROWS: 5, ARRAY_ROWS: 4, LOADS_PER_PASS: 6, FOLDER_BYTES: 3000}
 """Limits under which a few dozen rows already need the plans for hot keys."""
 
 

@@ -146,9 +146,9 @@ def test_after_a_stop_only_the_missing_targets_are_finished(warehouse, monkeypat
     stage(warehouse, day(1), (1, "a"), (None, "anonymous"))
     save_outcome = tasks.save_outcome
 
-    def fail_for_type3(transaction, table, outcome):
+    def fail_for_type3(transaction, table, *changes):
         save = break_down if table == customer.TYPE3_TABLE else save_outcome
-        return save(transaction, table, outcome)
+        return save(transaction, table, *changes)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(tasks, "save_outcome", fail_for_type3)
