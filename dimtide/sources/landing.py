@@ -35,6 +35,11 @@ class NewLines(NamedTuple):
     ranges: DataFrame
 
 
+def with_serials(text: DataFrame) -> DataFrame:
+    """Add ``serial``, which counts up within each split of a file."""
+    return text.withColumn("serial", F.monotonically_increasing_id())
+
+
 def _was_loaded(first: Column, last: Column) -> Column:
     return F.exists("loaded", lambda known: (known.first_line <= first) & (last <= known.last_line))
 
@@ -81,26 +86,33 @@ class LandingFolder:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The text of all files, for :meth:`number_lines`."""
-        return self._select(spark.read.options(**self._options).text(self.path))
+        """The text of all files, for :meth:`number_lines`.
+
+        It is written out, because each scan in batch cuts the files anew to suit the cluster.
+        """
+        text = self._select(spark.read.options(**self._options).text(self.path))
+        return materialize(with_serials(text))
 
     def read_lines(self, spark: SparkSession) -> DataFrame:
         """The lines of the selected files, each once."""
         return self.number_lines(self.read(spark), spark.createDataFrame([], RANGE_SCHEMA)).lines
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The text of newly landed files. Pass each micro-batch to :meth:`number_lines`."""
+        """The text of newly landed files.
+
+        A micro-batch keeps its splits however often it is read, so it needs no copy: pass it
+        through :func:`with_serials` to :meth:`number_lines`.
+        """
         # By default the file source ignores a file that is a week older than the newest one.
         reader = spark.readStream.options(**self._options, maxFileAge="36500d")
         return self._select(reader.text(self.path))
 
-    def number_lines(self, text: DataFrame, loaded: DataFrame) -> NewLines:
+    def number_lines(self, lines: DataFrame, loaded: DataFrame) -> NewLines:
         """The lines that are not in the ranges ``loaded``. One delivered twice counts once.
 
         Large files are read in many splits. Lines are counted per split and the counts added up
-        per file, so no file has to pass through one task.
+        per file, so no file has to pass through one task. That takes two passes over ``lines``.
         """
-        lines = materialize(text.withColumn("serial", F.monotonically_increasing_id()))
         splits = lines.groupBy("uri", "split_start").agg(
             F.min("serial").alias("first_serial"),
             F.count("*").alias("lines"),

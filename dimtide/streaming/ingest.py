@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dimtide.jobs.flows import Flow
 from dimtide.jobs.loading import Loader
 from dimtide.jobs.runs import run_log, utc_now
-from dimtide.sources.landing import LandingFolder
+from dimtide.sources.landing import LandingFolder, with_serials
 from dimtide.sources.warehouse import Warehouse
 from dimtide.streaming.triggers import start_stream
 
@@ -34,7 +34,7 @@ def ingest_files(
         landing.stream(warehouse.spark),
         warehouse,
         _stream_name(loader),
-        lambda transaction, text: loader.load(transaction, landing, text),
+        lambda transaction, text: loader.load(transaction, landing, with_serials(text)),
         then=then,
         interval=interval,
         now=now,

@@ -15,6 +15,7 @@ from dimtide.functions.csv import CsvFormat
 from dimtide.jobs.runs import run_log
 from dimtide.jobs.saving import rejects_of
 from dimtide.operators.lines import parse_lines
+from dimtide.plans.scratch import materialize
 from dimtide.queries.inputs import LINES, SCHEMAS, read_table, with_text_end
 from dimtide.queries.landing import scheduled_task_service
 from dimtide.queries.landing_sql import FILES_TO_SCD2_HISTORY, INGEST_LANDED_FILES
@@ -74,6 +75,29 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, landing,
     assert bag(lines, "line_no", "line_text") == Counter((n, str(n)) for n in range(2, 2001))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_a_stream_numbers_split_files_without_copying_their_lines(
+    spark, warehouse, landing, land, monkeypatch, broadcast_bytes
+):
+    def change_split_size(rows):
+        assert "line_text" not in rows.columns
+        written = materialize(rows)
+        rows.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", 1700)
+        return written
+
+    names, numbers = ("customer_a.csv", "customer_b.csv"), range(2, 500)
+    for name in names:
+        land(name, day(1), *(line(number, "a") for number in numbers))
+    monkeypatch.setattr("dimtide.sources.landing.materialize", change_split_size)
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", 1000),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_bytes),
+    ):
+        ingest_files(warehouse, landing, LOADER).awaitTermination()
+    staged = bag(warehouse.read(STAGING), "file_path", "line_no", "customer_id")
+    assert staged == Counter((name, number, number) for name in names for number in numbers)
+
+
 def test_a_restored_archive_reads_back_as_it_was(spark, landing, sample_dir):
     archive, everything = read_table(spark, sample_dir, LINES), replace(landing, pattern=".*")
     with setting(spark, SLICE_ROWS, 200):
