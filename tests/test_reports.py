@@ -120,3 +120,34 @@ def test_feed_hazards(report):
     expected = [(1, "late"), (1, "second_current"), (2, "nothing_to_close"), (4, "null_id")]
     expected += [(3, "start_taken"), (3, "readded")]
     assert bag(hazards, "change_row_id", "hazard") == Counter(expected)
+
+
+def test_restated_purchases(report):
+    edits = table(
+        "edit_id customer_id city dml_type update_timestamp received_at",
+        (1, 1, "old town", "I", day(1), day(1)),
+        (2, 1, "new town", "U", day(3), day(6)),
+        (3, 1, "new town", "U", day(7), day(9)),
+        (4, 1, None, "D", day(10), day(12)),
+        (5, 2, "far away", "I", day(1), day(5)),
+    )
+    purchases = table(
+        "purchase_id customer_id purchased_at",
+        (1, 1, day(2)),
+        *[(2, 1, day(3))] * 2,
+        (3, 1, day(6)),
+        (4, 1, day(8)),
+        (5, 1, day(11)),
+        (6, 2, day(2)),
+        (7, None, day(4)),
+        (8, 1, None),
+    )
+    restated = report("pit_restated_purchases", purchases=purchases, customer_edits=edits)
+    columns = "purchase_id", "known_edit_id", "final_edit_id", "known_city", "final_city"
+    assert bag(restated, *columns) == Counter(
+        [
+            (2, 1, 2, "old town", "new town"),
+            (5, 3, 4, "new town", None),
+            (6, None, 5, None, "far away"),
+        ]
+    )
