@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 
 _GUESS = "struct<lang string, score double, bits_per_byte double>"
 _BITS_PER_LENGTH = 8
+_CHANCE_PHRASE_BYTES = 2
 _TO_SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 _NO_EVIDENCE = (string.digits + string.punctuation).encode()
 
@@ -56,8 +57,12 @@ class LanguageModel:
         best, least = bits.argmin(axis=1), bits.min(axis=1)
         # Each phrase that a language needs beyond the winner's makes it e times less likely.
         odds = np.exp((least[:, None] - bits) / self._bits_per_phrase.mean()).sum(axis=1)
+        # So does each phrase beyond what chance matches would need: that is an unknown language.
+        sizes = np.array([len(text) for text in plain])
+        excess = least / self._bits_per_phrase[best] - sizes / _CHANCE_PHRASE_BYTES
+        scores = np.exp(-excess.clip(min=0)) / odds
         for row, number in enumerate(legible):
-            guesses[number] = self.languages[best[row]], 1 / odds[row], least[row] / len(plain[row])
+            guesses[number] = self.languages[best[row]], scores[row], least[row] / sizes[row]
         return guesses
 
 
@@ -102,8 +107,10 @@ def identify_language(
     """Add ``language``: the best ``lang``, its ``score`` from 0 to 1 and its ``bits_per_byte``.
 
     A text that is null or has no letter is ``und`` with score 0, as is any text if the model knows
-    no language. Long texts are parsed whole, and ties go to the first language in the alphabet.
-    Each row is judged alone, so repeated rows stay and an empty table gives an empty one.
+    no language. One that fits no sample better than chance, such as a foreign script, gets the
+    nearest language with a score near 0. Long texts are parsed whole, and ties go to the first
+    language in the alphabet. Each row is judged alone, so repeated rows stay and an empty table
+    gives an empty one.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)

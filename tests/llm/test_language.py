@@ -1,4 +1,5 @@
 from random import Random
+from string import ascii_lowercase
 from zlib import crc32
 
 import pytest
@@ -40,6 +41,13 @@ def test_ties_go_to_the_first_language_with_even_odds():
     assert LanguageModel({"y": "same", "x": "same"}).guess(["same"])[0][:2] == ("x", 0.5)
 
 
+def test_long_texts_in_no_known_language_score_low():
+    model = LanguageModel({"aa": prose(0, 1000), "bb": prose(0, 50, "bb")})
+    noise = "".join(Random(0).choices(f"{ascii_lowercase}  ", k=3000))
+    guesses = model.guess([prose(1, 50, "cc"), "日本語" * 500, noise, prose(1, 50, "bb")])
+    assert [round(score, 3) for _, score, _ in guesses] == [0, 0, 0, 1]
+
+
 def test_odd_rows(spark):
     mostly_at_the_end = f"{prose(1, 500)} {prose(2, 5000, 'cc')}"
     rows = [(1, None), (2, ""), (3, "12 !? 😀"), (4, mostly_at_the_end), (5, "日本語")]
