@@ -24,8 +24,8 @@ from dimtide.session import build_session
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep those that clearly have one.
 
-    Texts that are null, empty or without a letter go. A null ``lang`` is no reason to go, and
-    repeated rows stay.
+    Texts that are null, empty, without a letter or in none of the learned languages go. A null
+    ``lang`` is no reason to go, and repeated rows stay.
     """
     return keep_identified(docs, learn_languages(docs))
 
