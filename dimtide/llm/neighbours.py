@@ -40,15 +40,23 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
+def _highest(scores: np.ndarray, count: int) -> np.ndarray:
+    """Marks the ``count`` highest scores of each row without sorting; of equal ones, the first."""
+    if scores.shape[1] <= count:
+        return np.ones(scores.shape, bool)
+    bar = -np.partition(-scores, count - 1, axis=1)[:, count - 1, None]
+    above, level = scores > bar, scores == bar
+    room = count - above.sum(axis=1, keepdims=True)
+    return above | (level & (level.cumsum(axis=1, dtype=np.int32) <= room))
+
+
 def _best_scores(queries: pa.Table, rows: pa.Table, width: int, count: int) -> pa.Table:
     """The ``count`` best other rows for each query, ties going to the smaller id."""
     rows = rows.sort_by("id")
     query_ids, row_ids = queries["id"].to_numpy(), rows["id"].to_numpy()
     # Unlike a BLAS product, this sums each pair in the same order, so equal vectors tie exactly.
     scores = np.einsum("qd,rd->qr", *(_matrix(side["vector"], width) for side in (queries, rows)))
-    best = np.argsort(-scores, axis=1, kind="stable")[:, : count + 1]
-    query, rank = np.nonzero(row_ids[best] != query_ids[:, None])
-    row = best[query, rank]
+    query, row = np.nonzero(_highest(scores, count + 1) & (row_ids != query_ids[:, None]))
     columns = query_ids[query], row_ids[row], scores[query, row]
     return pa.table(columns, names=["query_id", "vec_id", "score"])
 
@@ -60,6 +68,27 @@ def _ranked(scores: DataFrame, count: int) -> DataFrame:
     return ranked.where(F.col("rank") <= count).distinct()
 
 
+def _contenders(rows: DataFrame, count: int) -> DataFrame:
+    """The rows that can be among the ``count`` nearest of some query.
+
+    Equal vectors always tie, so only their ``count`` least ids can, and one more in case the query
+    is among those. A group of copies thus costs no more than its size. Spark applies the limit on
+    the rank within each task, before the shuffle.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64("vector"))
+    common = materialize(hashed.groupBy("hash").count().where(F.col("count") > count + 1))
+    if common.isEmpty():
+        return rows
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    copies = lookup(hashed, common, ["hash"], "semi").withColumn("place", place)
+    leading = materialize(copies.where(F.col("place") <= count + 1).select(rows.columns))
+    return lookup(hashed, common, ["hash"], "anti").select(rows.columns).union(leading)
+
+
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    return rows.select("id", "vector", F.explode("buckets").alias("bucket"))
+
+
 def _in_blocks(filed: DataFrame, crowded: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row in one block of its own side of a bucket, to meet every block of the other."""
     blocks = {side: F.coalesce(side, F.lit(1)) for side in (own, other)}
@@ -105,8 +134,7 @@ class NeighbourIndex:
             return pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets.shape[1])
 
         find = batch_function(rows.sparkSession, nearest, "array<long>", ceil((1 << 16) / probes))
-        listed = materialize(rows.withColumn("bucket", find("vector")))
-        return listed.withColumn("bucket", F.explode("bucket"))
+        return materialize(rows.withColumn("buckets", find("vector")))
 
     def _exact(self, queries: pa.Table, count: int) -> DataFrame:
         """Brute force, for the few queries that tuning takes."""
@@ -124,32 +152,31 @@ class NeighbourIndex:
         """The fewest probes with which a sample of the queries reaches ``recall``."""
         sample = queries.orderBy(F.xxhash64("id")).limit(sample_size).toArrow().sort_by("id")
         truth = self._exact(sample, count).select("query_id", F.col("vec_id").alias("id"))
-        homes = self._filed.join(F.broadcast(truth), "id").groupBy("query_id", "id")
-        homes = homes.agg(F.collect_list("bucket")).collect()
+        homes = self._filed.join(F.broadcast(truth), "id").select("query_id", "buckets").collect()
         vectors, probes = _matrix(sample["vector"], self._hashes.width), 1
         while homes and probes < self._hashes.buckets:
             buckets = self._hashes.nearest_buckets(vectors, probes).tolist()
             visited = dict(zip(sample["id"].to_pylist(), map(set, buckets)))
-            reached = sum(not visited[query].isdisjoint(own) for query, _, own in homes)
+            reached = sum(not visited[query].isdisjoint(own) for query, own in homes)
             if reached >= recall * len(homes):
                 break
             probes = ceil(probes * _MORE_PROBES)
         return probes
 
-    def _probe(self, queries: DataFrame, count: int, probes: int) -> DataFrame:
-        width, visits = self._hashes.width, self._with_buckets(queries, probes)
+    def _probe(self, queries: DataFrame, filed: DataFrame, count: int, probes: int) -> DataFrame:
+        width, visits = self._hashes.width, _by_bucket(self._with_buckets(queries, probes))
 
         def blocks(members: Column) -> Column:
             return F.ceil(F.count_if(members) / self._block_rows)
 
-        sides = self._filed.select("bucket", F.lit(False).alias("asks"))
+        sides = filed.select("bucket", F.lit(False).alias("asks"))
         sizes = sides.union(visits.select("bucket", F.lit(True))).groupBy("bucket").agg(
             blocks(F.col("asks")).alias("query_block"), blocks(~F.col("asks")).alias("row_block")
         )
         crowded = materialize(sizes.where(F.col("query_block") * F.col("row_block") > 1))
         cell = "bucket", "query_block", "row_block"
         asking = _in_blocks(visits, crowded, "query_block", "row_block").groupBy(*cell)
-        stored = _in_blocks(self._filed, crowded, "row_block", "query_block").groupBy(*cell)
+        stored = _in_blocks(filed, crowded, "row_block", "query_block").groupBy(*cell)
         scores = asking.cogroup(stored).applyInArrow(
             lambda queries, rows: _best_scores(queries, rows, width, count), _SCORES
         )
@@ -168,8 +195,9 @@ class NeighbourIndex:
         """
         waiting, answers = _usable(queries, *self._columns), []
         probes = self._tune(waiting, count, recall, sample_size)
+        filed = _by_bucket(_contenders(self._filed, count))
         while True:
-            found = materialize(self._probe(waiting, count, probes))
+            found = materialize(self._probe(waiting, filed, count, probes))
             served = found.where(F.col("rank") == count).select("query_id")
             waiting = materialize(lookup(waiting, served.toDF("id"), ["id"], "anti"))
             if probes >= self._hashes.buckets or waiting.isEmpty():

@@ -55,6 +55,16 @@ def test_unequal_lengths_and_a_third_of_copies_in_small_blocks(spark):
     assert checked_recall(found.collect(), dict(enumerate(matrix)), 10) >= 0.95
 
 
+def test_each_of_many_copies_finds_the_least_other_ids(spark):
+    rows = table(spark, [(n, [3.0, 1.0] if n < 300 else [0.1, n / 1000]) for n in range(400)])
+    found = NeighbourIndex(rows, tables=2, block_rows=50).search(rows.where("vec_id < 300"), 4)
+    assert sorted(found.collect()) == [
+        (query, rank, other, 10.0)
+        for query in range(300)
+        for rank, other in enumerate([n for n in range(5) if n != query][:4], 1)
+    ]
+
+
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
     usable = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (3, [2.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0])]
