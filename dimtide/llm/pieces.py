@@ -14,6 +14,8 @@ from dimtide.llm.vocabulary import Vocabulary
 _ENCODINGS = """array<struct<
     ids array<int>, log_prob double, log_inclusion double, round_trip boolean
 >>"""
+# Equal words share their part of a lattice, so larger slices build less of it per byte.
+_LATTICE_BYTES = 1 << 20
 
 
 def sample_batch(
@@ -72,8 +74,8 @@ def sample_encodings(
         unsigned = seeds.to_numpy().view(np.uint64)
         return sample_batch(shared.value, texts.to_pylist(), unsigned, samples, alpha)
 
-    row_seed = F.xxhash64(F.lit(seed), key)
-    return docs.withColumn("encodings", batch_function(spark, encode, _ENCODINGS)(text, row_seed))
+    encodings = batch_function(spark, encode, _ENCODINGS, _LATTICE_BYTES)
+    return docs.withColumn("encodings", encodings(text, F.xxhash64(F.lit(seed), key)))
 
 
 def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame:
