@@ -7,7 +7,7 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,11 @@ _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the command 'queries'"},
     "--then": {"choices": FLOWS, "help": "flow to run after each load; lines then need an id"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--retain": {
+        "type": lambda hours: timedelta(hours=float(hours)),
+        "metavar": "HOURS",
+        "help": "remove what this process wrote once no table has held it for so long",
+    },
     "--at": {"type": datetime.fromisoformat, "help": "run time in UTC (default: now)"},
     "--quoted": {"action": "store_true", "help": "fields may be enclosed in double quotes"},
     "--out": {"help": "write all rows to this new Parquet folder instead of showing the first"},
@@ -108,10 +113,10 @@ def run(spark: SparkSession, args: Namespace) -> None:
     _report(*FLOWS[args.flow].run(Warehouse(spark, args.warehouse), args.at))
 
 
-@_command("warehouse", "landing", "--then", "--every", "--quoted")
+@_command("warehouse", "landing", "--then", "--every", "--retain", "--quoted")
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load each newly landed file into staging once, and quarantine bad lines."""
-    warehouse, flow = Warehouse(spark, args.warehouse), FLOWS.get(args.then)
+    warehouse, flow = Warehouse(spark, args.warehouse, args.retain), FLOWS.get(args.then)
     loader = _loader(args, require_key=flow is not None)
     stream = ingest_files(warehouse, _landing(args), loader, then=flow, interval=args.every)
     stream.awaitTermination()
@@ -125,10 +130,11 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     _report(loader.copy_clean_files(warehouse, _landing(args), args.at))
 
 
-@_command("warehouse", "landing", "flow", "--every", "--quoted")
+@_command("warehouse", "landing", "flow", "--every", "--retain", "--quoted")
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Load files as they land and run a flow every minute, until stopped."""
-    warehouse, loader = Warehouse(spark, args.warehouse), _loader(args, require_key=True)
+    warehouse = Warehouse(spark, args.warehouse, args.retain)
+    loader = _loader(args, require_key=True)
     service = TaskService(warehouse, _landing(args), loader, FLOWS[args.flow])
     service.start(args.every or "1 minute")
     try:
@@ -158,35 +164,35 @@ def skip(spark: SparkSession, args: Namespace) -> None:
         task.skip_pending(Warehouse(spark, args.warehouse))
 
 
-@_command("warehouse", "source", "loads_flow", "--every")
+@_command("warehouse", "source", "loads_flow", "--every", "--retain")
 def stream_loads(spark: SparkSession, args: Namespace) -> None:
     """Merge staging loads as they arrive in a Parquet folder."""
     loads = spark.readStream.schema(SCHEMAS[STAGING]).parquet(args.source)
-    warehouse, flow = Warehouse(spark, args.warehouse), FLOWS[args.loads_flow]
+    warehouse, flow = Warehouse(spark, args.warehouse, args.retain), FLOWS[args.loads_flow]
     merge_load_stream(loads, warehouse, *flow.tasks, interval=args.every).awaitTermination()
 
 
-@_command("warehouse", "source", "table", "--every")
+@_command("warehouse", "source", "table", "--every", "--retain")
 def stream_edits(spark: SparkSession, args: Namespace) -> None:
     """Keep a new type 2 history from edits that may come late, twice or out of order."""
     edits = spark.readStream.schema(SCHEMAS[EDITS]).parquet(args.source)
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, args.retain)
     keep_history(edits, warehouse, args.table, CUSTOMER, interval=args.every).awaitTermination()
 
 
-@_command("warehouse", "source", "table", "--every")
+@_command("warehouse", "source", "table", "--every", "--retain")
 def stream_edit_rates(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly counts of edits, and of those that took over a minute to arrive."""
     edits = spark.readStream.schema(SCHEMAS[EDITS]).parquet(args.source)
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, args.retain)
     keep_edit_rates(edits, warehouse, args.table, interval=args.every).awaitTermination()
 
 
-@_command("warehouse", "source", "table", "--every")
+@_command("warehouse", "source", "table", "--every", "--retain")
 def stream_revenue(spark: SparkSession, args: Namespace) -> None:
     """Keep daily revenue by the customer's country at the time of purchase."""
     purchases = spark.readStream.schema(SCHEMAS[PURCHASES]).parquet(args.source)
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, args.retain)
     history = warehouse.read(HISTORY)
     keep_daily_revenue(
         purchases, history, warehouse, args.table, CUSTOMER, ["country"], interval=args.every

@@ -75,11 +75,11 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
     """Data folders that no table holds: old states, failed writes and writes still under way.
 
     A write of which nothing is in use is listed as a whole, any other by its unused parts. Nothing
-    here ever deletes stored data. Give this list to a retention job that spares young folders.
+    is deleted here. A warehouse with a retention frees only its own process's writes, so give this
+    list to a job that removes the rest and spares young folders.
     """
     data = SharedPath(warehouse.spark, f"{warehouse.root}/data")
-    tables = warehouse.snapshot().state.tables.values()
-    used = {folder for table in tables for folder in table.folders}
+    used = warehouse.snapshot().folders_in_use()
     partly_used = {folder.rpartition("/")[0] for folder in used}
     stored = []
     for write in data.children() if data.exists() else []:
