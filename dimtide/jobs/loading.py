@@ -90,9 +90,9 @@ class Loader:
 
         def work(transaction: Transaction) -> Counts | None:
             self.create_tables(transaction)
-            loaded = transaction.read(self.loaded_lines)
-            new = landing.number_lines(landing.read(warehouse.spark), loaded)
-            return None if new.ranges.isEmpty() else self._copy(transaction, new)
+            with landing.reading(warehouse.spark) as text:
+                new = landing.number_lines(text, transaction.read(self.loaded_lines))
+                return None if new.ranges.isEmpty() else self._copy(transaction, new)
 
         return logged_run(warehouse, f"copy into {self.staging}", run_time, work)
 

@@ -8,9 +8,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimtide.functions.csv import matches_whole
 from dimtide.session import CONCURRENT_WRITERS, setting, slice_rows
 from dimtide.sources.files import SharedPath
-from dimtide.sources.landing import MANIFEST, LandingFolder
+from dimtide.sources.landing import MANIFEST, REFUSED_BY, LandingFolder
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -25,7 +26,8 @@ def restore_files(lines: DataFrame, landing: LandingFolder) -> None:
     """Deliver the archived lines as text files, all at once. A repeated line is written once.
 
     Files go out in pieces of bounded length, so that many tasks share the writing of a large one.
-    Their names and arrival times travel in the manifest and never become paths.
+    Their names and arrival times travel in the manifest and never become paths. The pieces of files
+    that ``landing`` does not select are put apart, so that it need not open them.
     """
     spark, delivery = lines.sparkSession, uuid4().hex
     chunk = F.floor((F.col("line_no") - 1) / slice_rows(spark))
@@ -44,13 +46,15 @@ def restore_files(lines: DataFrame, landing: LandingFolder) -> None:
     # A reader drops the byte order mark that a file starts with, so such a line needs a second.
     text = F.col("line_text")
     spare_mark = F.when(is_first & text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    is_selected = matches_whole(F.col("file_path"), landing.pattern)
     in_pieces = (
         pieces.withColumn("line_text", F.concat_ws("", spare_mark, text))
-        .sortWithinPartitions("piece", "line_no")
-        .select("piece", "line_text")
+        .withColumn(REFUSED_BY, F.when(is_selected, "none").otherwise(landing.pattern_id))
+        .sortWithinPartitions(REFUSED_BY, "piece", "line_no")
+        .select(REFUSED_BY, "piece", "line_text")
     )
     unfinished = f"{landing.path}/_{delivery}"
     # Concurrent writers fall back on a sort of their own, which would not keep the lines' order.
     with setting(spark, CONCURRENT_WRITERS, 0):
-        in_pieces.write.partitionBy("piece").text(unfinished, lineSep=landing.line_end)
+        in_pieces.write.partitionBy(REFUSED_BY, "piece").text(unfinished, lineSep=landing.line_end)
     SharedPath(spark, unfinished).rename_to(SharedPath(spark, f"{landing.path}/{delivery}"))

@@ -5,7 +5,10 @@ Files are read as numbered lines and only then fitted to the declared schema, in
 in its file a record stood, which decides between two records of one key.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,9 +20,12 @@ from dimtide.functions.times import in_utc
 from dimtide.model import with_fields
 from dimtide.plans.joins import lookup, with_key_in
 from dimtide.plans.scratch import materialize
+from dimtide.session import setting
 from dimtide.sources.files import SharedPath
 
 MANIFEST = "_manifest"
+REFUSED_BY = "refused_by"
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _MANIFEST_SCHEMA = "piece string, file_path string, landed_at timestamp_ntz, first_line bigint"
 _PIECE_FOLDER = "(?:^|/)piece=([0-9a-f]{64})/"
 
@@ -73,6 +79,11 @@ class LandingFolder:
     pattern: str
     line_end: str | None = None
 
+    @property
+    def pattern_id(self) -> str:
+        """Pieces below a folder ``refused_by=<pattern_id>`` do not match, and are not opened."""
+        return sha256(self.pattern.encode()).hexdigest()[:16]
+
     def list_files(self, spark: SparkSession) -> DataFrame:
         """Every stored file or piece with its size and whether it would be loaded. Opens none."""
         stored = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
@@ -85,17 +96,22 @@ class LandingFolder:
             "stored_path", "file_path", "size_bytes", "landed_at", "is_selected"
         )
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The text of all files, for :meth:`number_lines`.
+    @contextmanager
+    def reading(self, spark: SparkSession) -> Iterator[DataFrame]:
+        """The text of all files, for :meth:`number_lines`. Finish all work on it within the block.
 
-        It is written out, because each scan in batch cuts the files anew to suit the cluster.
+        Spark cuts files to suit the cores that it has at each scan, and executors come and go. The
+        block holds that number still, so every scan finds the same splits and no copy is needed.
         """
-        text = self._select(spark.read.options(**self._options).text(self.path))
-        return materialize(with_serials(text))
+        splits = spark.conf.get(_LEAST_SPLITS, None) or spark.sparkContext.defaultParallelism
+        with setting(spark, _LEAST_SPLITS, splits):
+            yield with_serials(self._select(spark.read.options(**self._options).text(self.path)))
 
     def read_lines(self, spark: SparkSession) -> DataFrame:
         """The lines of the selected files, each once."""
-        return self.number_lines(self.read(spark), spark.createDataFrame([], RANGE_SCHEMA)).lines
+        nothing_loaded = spark.createDataFrame([], RANGE_SCHEMA)
+        with self.reading(spark) as text:
+            return materialize(self.number_lines(text, nothing_loaded).lines)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The text of newly landed files.
@@ -148,8 +164,10 @@ class LandingFolder:
     def _select(self, text: DataFrame) -> DataFrame:
         """Filter on file metadata alone, which Spark does before it opens a file."""
         uri = F.col("_metadata.file_path")
-        named_right = matches_whole(self._stored_path(text.sparkSession, uri), self.pattern)
-        return text.where(uri.contains("/piece=") | named_right).select(
+        stored_path = self._stored_path(text.sparkSession, uri)
+        is_refused = stored_path.contains(f"/{REFUSED_BY}={self.pattern_id}/")
+        may_match = F.when(uri.contains("/piece="), ~is_refused)
+        return text.where(may_match.otherwise(matches_whole(stored_path, self.pattern))).select(
             uri.alias("uri"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("_metadata.file_modification_time").alias("modified"),

@@ -98,6 +98,39 @@ def test_a_stream_numbers_split_files_without_copying_their_lines(
     assert staged == Counter((name, number, number) for name in names for number in numbers)
 
 
+def test_a_backfill_numbers_split_files_without_a_copy_while_the_cluster_shrinks(
+    spark, warehouse, landing, land, monkeypatch
+):
+    cores = "spark.sql.leafNodeDefaultParallelism"
+
+    def lose_cores(rows):
+        assert "line_text" not in rows.columns
+        written = materialize(rows)
+        spark.conf.set(cores, 3)
+        return written
+
+    names, numbers = ("customer_a.csv", "customer_b.csv"), range(2, 500)
+    for name in names:
+        land(name, day(1), *(line(number, "a") for number in numbers))
+    land("customer_bad.csv", day(1), *(line(number, "a") for number in numbers), "cut,short")
+    monkeypatch.setattr("dimtide.sources.landing.materialize", lose_cores)
+    with setting(spark, "spark.sql.files.openCostInBytes", 100), setting(spark, cores, 11):
+        LOADER.copy_clean_files(warehouse, landing, day(2))
+    staged = bag(warehouse.read(STAGING), "file_path", "line_no", "customer_id")
+    assert staged == Counter((name, number, number) for name in names for number in numbers)
+    assert bag(warehouse.read(LOADER.held_files), "first_bad_line") == {(500,): 1}
+
+
+def test_pieces_of_other_files_are_read_only_under_a_pattern_that_may_want_them(spark, landing):
+    rows = [(name, 1, name, day(1)) for name in ("customer_1.csv", "supplier_1.csv")]
+    restore_files(frame(spark, SCHEMAS[LINES], rows), landing)
+    with landing.reading(spark) as text:
+        assert bag(text, "line_text") == {("customer_1.csv",): 1}
+        assert text.rdd.getNumPartitions() == 1
+    suppliers = replace(landing, pattern="supplier.*").read_lines(spark)
+    assert bag(suppliers, "line_text") == {("supplier_1.csv",): 1}
+
+
 def test_a_restored_archive_reads_back_as_it_was(spark, landing, sample_dir):
     archive, everything = read_table(spark, sample_dir, LINES), replace(landing, pattern=".*")
     with setting(spark, SLICE_ROWS, 200):
