@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dimtide.llm.columns import spare_name
 from dimtide.llm.tasks import batch_function
-from dimtide.llm.window_search import ItemIndex, Likeness
+from dimtide.llm.window_search import BYTES_PER_CHARACTER, BYTES_PER_ITEM, ItemIndex, Likeness
 from dimtide.plans.scratch import materialize
 
 _LEAKS = "array<struct<item_id long, start int, end int, similarity double>>"
@@ -44,7 +44,8 @@ def find_leaks(
     count once and may lack an id; repeated documents stay. Either table may be empty.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
-    needed = items.agg(F.sum(likeness.index_bytes(F.length("text").cast("long")))).first()[0]
+    item_bytes = BYTES_PER_ITEM + BYTES_PER_CHARACTER * F.length("text").cast("long")
+    needed = items.agg(F.sum(item_bytes)).first()[0]
     parts = ceil((needed or 1) / index_bytes)
     docs = docs.withColumn(into, F.array().cast(_LEAKS))
     for part in range(parts):

@@ -1,27 +1,33 @@
-"""Searching texts for short items by the SimHash of every item-sized window.
+"""Searching texts for short items by the SimHash of item-sized windows.
 
 A window slides over a text's shingles one at a time. Multi-index hashing (Norouzi et al., CVPR
 2012) finds every item whose fingerprint is within the radius of the window's, and the weighted
 Jaccard similarity of the shingles decides. Window sizes rise in steps of about a quarter, so that
 items of similar length share one; an item is looked up by its middle and compared in full.
+
+A lookup costs more with every item, so it is spared where the similarity is sure to fall short:
+where too few of the shingles occur anywhere in the benchmark. That changes no result.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from math import comb
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column
 
-from dimtide.llm.arrays import expand_ranges, offsets, range_hashes
+from dimtide.llm.arrays import expand_ranges, mix, offsets, range_hashes
 from dimtide.llm.words import Words
 
+BYTES_PER_ITEM = 512
+BYTES_PER_CHARACTER = 16
+"""With the above, at most how much memory an item takes in an :class:`ItemIndex`."""
+
 _BLOCKS = 4
 _BLOCK_BITS = 16
-_WINDOWS_AT_ONCE = 1 << 12
+_PROBES_AT_ONCE = 1 << 7
+_SLOTS_PER_SHINGLE = 8
 
 
 @dataclass(frozen=True)
@@ -29,57 +35,53 @@ class Likeness:
     """When a passage counts as an item; case, spacing and punctuation never matter.
 
     Verbatim copies are found at any ``radius``. At a similarity of 0.8, fingerprints differ in
-    about ten bits, and seldom in more than 15. The work per word grows with the number of items and
-    steeply with the radius, so lower it for very large benchmarks.
+    about ten bits, and in more than 15 about once in twenty. So each window has several independent
+    ``fingerprints``, of which one within the radius is enough.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 15
-
-    def index_bytes(self, characters: Column) -> Column:
-        """At most how much memory an item of this length takes in an index."""
-        keys = sum(comb(_BLOCK_BITS, flips) for flips in range(self.radius // _BLOCKS + 1))
-        return 4 * _BLOCKS * keys + 64 * characters
+    fingerprints: int = 3
 
 
 class HammingIndex:
     """Finds all stored fingerprints within a radius of others.
 
     Two fingerprints within the radius differ by at most a quarter of it in one of their four
-    blocks. So each is filed, per block, under every value that near to its own.
+    blocks. So each is filed once per block, and a probe visits every value that near to its own.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
+        self._flips = np.flatnonzero(
+            np.bitwise_count(np.arange(1 << _BLOCK_BITS)) <= radius // _BLOCKS
+        )
 
     @cached_property
     def _tables(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        values = np.arange(1 << _BLOCK_BITS, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= self._radius // _BLOCKS]
+        """Per block: which values occur, all of them in order, and whose they are."""
         tables = []
         for block in _blocks(self._fingerprints):
-            keys = (block[:, None] ^ flips).ravel()
-            sizes = np.bincount(keys, minlength=len(values))
-            entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            tables.append((sizes > 0, offsets(sizes).astype(np.int32), entries))
+            is_used, owners = np.bincount(block, minlength=1 << _BLOCK_BITS) > 0, np.argsort(block)
+            tables.append((is_used, block[owners], owners))
         return tables
 
     def near(self, probes: np.ndarray) -> set[tuple[int, int, int]]:
         """``(differing bits, place in probes, place in the index)`` of all pairs in the radius."""
         found = set()
-        for block, (is_used, borders, entries) in zip(_blocks(probes), self._tables):
-            keys = block.astype(np.intp)
-            asking = np.flatnonzero(is_used.take(keys))
-            keys = keys.take(asking)
-            place, end = borders.take(keys), borders.take(keys + 1)
-            while len(asking):
-                stored = entries.take(place)
-                bits = np.bitwise_count(probes.take(asking) ^ self._fingerprints.take(stored))
+        for block, (is_used, values, owners) in zip(_blocks(probes), self._tables):
+            for start in range(0, len(probes), _PROBES_AT_ONCE):
+                keys = (block[start : start + _PROBES_AT_ONCE, None] ^ self._flips).ravel()
+                used = np.flatnonzero(is_used.take(keys))
+                keys = keys[used].astype(values.dtype)
+                firsts = values.searchsorted(keys)
+                sizes = values.searchsorted(keys, "right") - firsts
+                asking = np.repeat(start + used // len(self._flips), sizes)
+                stored = owners[expand_ranges(firsts, sizes)]
+                bits = np.bitwise_count(probes[asking] ^ self._fingerprints[stored])
                 hits = np.flatnonzero(bits <= self._radius)
                 found.update(zip(bits[hits].tolist(), asking[hits].tolist(), stored[hits].tolist()))
-                more = np.flatnonzero(place + 1 < end)
-                asking, place, end = asking.take(more), place.take(more) + 1, end.take(more)
         return found
 
 
@@ -88,7 +90,11 @@ def _blocks(fingerprints: np.ndarray) -> np.ndarray:
 
 
 class _Shingles:
-    """The shingles of some texts. Text ``i`` has those from ``firsts[i]`` to ``firsts[i + 1]``."""
+    """The shingles of some texts. Text ``i`` has those from ``firsts[i]`` to ``firsts[i + 1]``.
+
+    A shingle weighs as much as it has letters: long words are the rare ones, so they say more about
+    where a passage came from.
+    """
 
     def __init__(self, texts: Sequence[str | None], width: int):
         self._words = words = Words(texts)
@@ -98,53 +104,41 @@ class _Shingles:
         self._from = expand_ranges(words.firsts[:-1], self.sizes)
         self._to = self._from + np.repeat(np.minimum(lengths, width), self.sizes)
         self.hashes = range_hashes(words.hashes, self._from, self._to)
+        letters = offsets(words.ends - words.starts)
+        self.weights = letters[self._to] - letters[self._from]
 
-    def weights(self, start: int, end: int) -> Counter[int]:
-        """How many characters each shingle spans, summed over its occurrences.
-
-        Long words are the rare ones, so they say more about where a passage came from.
-        """
-        words, weights = self._words, Counter()
-        own = slice(self._from[start], self._to[end - 1])
-        letters = offsets(words.ends[own] - words.starts[own])
-        first, last = self._from[start:end] - own.start, self._to[start:end] - own.start
-        sizes = letters[last] - letters[first]
-        for shingle, size in zip(self.hashes[start:end].tolist(), sizes.tolist()):
-            weights[shingle] += size
-        return weights
-
-    def place(self, text: int, start: int, end: int) -> tuple[int, int]:
+    def place(self, text: int, passage: slice) -> tuple[int, int]:
         """The code points of a text that some of its shingles cover."""
         words, origin = self._words, self._words.origins[text]
-        first, last = self._from[start], self._to[end - 1] - 1
+        first, last = self._from[passage.start], self._to[passage.stop - 1] - 1
         return int(words.starts[first] - origin), int(words.ends[last] - origin)
 
 
-class _BitCounts:
-    """Running counts of each bit of some hashes, from which any window's SimHash follows.
+def _bag(hashes: np.ndarray, weights: np.ndarray) -> Counter[int]:
+    """The weight of each shingle, summed over its occurrences."""
+    bag = Counter()
+    for shingle, weight in zip(hashes.tolist(), weights.tolist()):
+        bag[shingle] += weight
+    return bag
 
-    Several counters share a machine word. Their carries cancel in a difference, as long as the
-    counts of a window fit.
-    """
 
-    def __init__(self, hashes: np.ndarray, largest_window: int):
-        self._counter = np.min_scalar_type(largest_window)
-        bits = np.unpackbits(np.append(np.uint64(0), hashes).view(np.uint8)).reshape(-1, 64)
-        self._sums = bits.astype(self._counter, copy=False).view(np.uint64).cumsum(axis=0)
+def _simhashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """The SimHash of each ``hashes[start:end]``, again and again under independent hash functions.
 
-    def _majority(self, counts: np.ndarray, size: np.ndarray | int) -> np.ndarray:
-        return np.packbits(counts.view(self._counter) > size // 2).view(np.uint64)
-
-    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return self._majority(self._sums[ends] - self._sums[starts], (ends - starts)[:, None])
-
-    def sliding(self, size: int) -> np.ndarray:
-        before, after = self._sums[:-size], self._sums[size:]
-        fingerprints = np.empty(len(after), np.uint64)
-        for start in range(0, len(after), _WINDOWS_AT_ONCE):
-            part = slice(start, start + _WINDOWS_AT_ONCE)
-            fingerprints[part] = self._majority(after[part] - before[part], size)
-        return fingerprints
+    They follow from running counts of each bit over the hashes that some window covers. Several
+    counters share a machine word; their carries cancel in a difference, as a window's counts fit.
+    """
+    opened, closed = (np.bincount(side, minlength=len(hashes) + 1) for side in (starts, ends))
+    covered = np.flatnonzero(np.cumsum(opened - closed))
+    hashes, sizes = np.append(np.uint64(0), hashes[covered]), ends - starts
+    starts, counter = covered.searchsorted(starts), np.min_scalar_type(sizes.max())
+    halves = (sizes // 2).astype(counter)[:, None]
+    while True:
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+        sums = bits.astype(counter, copy=False).view(np.uint64).cumsum(axis=0)
+        counts = (sums[starts + sizes] - sums[starts]).view(counter)
+        yield np.packbits(counts > halves).view(np.uint64)
+        hashes = mix(hashes)
 
 
 def _window_size(shingles: int) -> int:
@@ -156,62 +150,103 @@ def _window_size(shingles: int) -> int:
 
 
 class _Item(NamedTuple):
-    """An item's weighted shingles, their number, and how many of them precede its window."""
+    """Where an item's shingles begin, their number, and how many of them precede its window."""
 
     item_id: int | None
-    weights: Counter[int]
+    first: int
     size: int
     lead: int
 
+    @property
+    def shingles(self) -> slice:
+        return slice(self.first, self.first + self.size)
+
+
+class _SizeClass:
+    """The fingerprints of the items that share a window size."""
+
+    def __init__(self, window: int, items: list[_Item], shingles: _Shingles, likeness: Likeness):
+        self._window, self._items, self._least = window, items, likeness.min_similarity
+        self._overhang = max(item.size - window - item.lead for item in items)
+        self._lightest = min(shingles.weights[item.shingles].sum() for item in items)
+        starts = np.array([item.first + item.lead for item in items])
+        series = _simhashes(shingles.hashes, starts, starts + window)
+        self._indexes = [
+            HammingIndex(next(series), likeness.radius) for _ in range(likeness.fingerprints)
+        ]
+
+    def _may_match(self, familiar: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """A passage shares at most its familiar weight, and a union weighs at least either side."""
+        return familiar / np.maximum(weight, self._lightest) >= self._least
+
+    def _windows(self, shingles: _Shingles, total: np.ndarray, familiar: np.ndarray) -> np.ndarray:
+        """The texts, starts and ends of the windows around which some item could match."""
+        window, firsts = self._window, shingles.firsts
+        padded, span = np.pad(familiar, self._overhang, "edge"), window + 2 * self._overhang
+        around, within = padded[span:] - padded[:-span], total[window:] - total[:-window]
+        starts = np.flatnonzero(self._may_match(around, within))
+        texts, ends = firsts.searchsorted(starts, "right") - 1, starts + window
+        sliding = np.stack((texts, starts, ends))[:, ends <= firsts[texts + 1]]
+        # A text that is shorter than the window is a window itself.
+        is_hopeful = self._may_match(np.diff(familiar[firsts]), np.diff(total[firsts]))
+        short = np.flatnonzero(is_hopeful & (shingles.sizes > 0) & (shingles.sizes < window))
+        return np.hstack((sliding, np.stack((short, firsts[short], firsts[short + 1]))))
+
+    def candidates(
+        self, shingles: _Shingles, total: np.ndarray, familiar: np.ndarray
+    ) -> Iterator[tuple[int, _Item, slice]]:
+        """``(text, item, passage)`` of each window that is near an item, the nearest first.
+
+        ``total`` has the running weight of all shingles, ``familiar`` of those the items may have.
+        """
+        texts, starts, ends = self._windows(shingles, total, familiar)
+        if not len(texts):
+            return
+        series = zip(self._indexes, _simhashes(shingles.hashes, starts, ends))
+        for _, place, number in sorted(set().union(*(index.near(own) for index, own in series))):
+            text, item = texts[place], self._items[number]
+            start = starts[place] - item.lead
+            first, end = shingles.firsts[text : text + 2]
+            yield text, item, slice(max(start, first), min(start + item.size, end))
+
 
 class ItemIndex:
-    """The fingerprints of ``(item_id, text)`` pairs, with one index per window size."""
+    """The fingerprints and shingles of ``(item_id, text)`` pairs."""
 
     def __init__(self, items: Sequence[tuple[int | None, str]], likeness: Likeness):
-        self._likeness = likeness
         shingles = _Shingles([text for _, text in items], likeness.shingle_words)
-        self._items: dict[int, list[_Item]] = defaultdict(list)
-        starts = defaultdict(list)
-        for (item_id, _), first, size in zip(items, shingles.firsts, shingles.sizes.tolist()):
+        self._likeness, self._hashes, self._weights = likeness, shingles.hashes, shingles.weights
+        self._is_taken = np.zeros(1 << (_SLOTS_PER_SHINGLE * len(self._hashes)).bit_length(), bool)
+        self._is_taken[self._slots(self._hashes)] = True
+        by_window = defaultdict(list)
+        places = zip(shingles.firsts.tolist(), shingles.sizes.tolist())
+        for (item_id, _), (first, size) in zip(items, places):
             if size:
                 window = _window_size(size)
-                lead, weights = (size - window) // 2, shingles.weights(first, first + size)
-                self._items[window].append(_Item(item_id, weights, size, lead))
-                starts[window].append(first + lead)
-        self._largest = max(starts, default=1)
-        counts = _BitCounts(shingles.hashes, self._largest)
-        self._indexes = {
-            window: HammingIndex(counts.between(own, own + window), likeness.radius)
-            for window, own in zip(starts, map(np.array, starts.values()))
-        }
-
-    def _candidates(self, shingles: _Shingles) -> Iterator[tuple[int, _Item, int, int]]:
-        """``(text, item, first shingle, end)`` of each window that is near an item."""
-        counts, firsts = _BitCounts(shingles.hashes, self._largest), shingles.firsts.tolist()
-        for window, index in self._indexes.items():
-            items = self._items[window]
-            for _, start, number in sorted(index.near(counts.sliding(window))):
-                text, item = shingles.firsts.searchsorted(start, "right") - 1, items[number]
-                if start + window <= firsts[text + 1]:
-                    start -= item.lead
-                    end = min(start + item.size, firsts[text + 1])
-                    yield text, item, max(start, firsts[text]), end
-            # A text that is shorter than the window is a window itself.
-            short = np.flatnonzero((shingles.sizes > 0) & (shingles.sizes < window))
-            whole = counts.between(shingles.firsts[short], shingles.firsts[short + 1])
-            for _, place, number in index.near(whole):
-                yield short[place], items[number], firsts[short[place]], firsts[short[place] + 1]
+                by_window[window].append(_Item(item_id, first, size, (size - window) // 2))
+        self._classes = [_SizeClass(*members, shingles, likeness) for members in by_window.items()]
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & (len(self._is_taken) - 1)
+
+    def _similarity(self, item: _Item, shingles: _Shingles, passage: slice) -> float:
+        own, other = self._hashes[item.shingles], shingles.hashes[passage]
+        if set(own.tolist()).isdisjoint(other.tolist()):
+            return 0.0
+        own, other = _bag(own, self._weights[item.shingles]), _bag(other, shingles.weights[passage])
+        return (own & other).total() / (own | other).total()
 
     def search(self, texts: Sequence[str | None]) -> list[list[tuple]]:
         """Per text, the ``(item_id, start, end, similarity)`` of each item that it holds."""
         shingles = _Shingles(texts, self._likeness.shingle_words)
-        found: list[dict[int, tuple]] = [{} for _ in texts]
-        for text, item, start, end in self._candidates(shingles):
-            best = found[text].get(id(item), (0.0,))[-1]
-            if best == 1 or item.weights.keys().isdisjoint(shingles.hashes[start:end].tolist()):
-                continue
-            passage = shingles.weights(start, end)
-            similarity = (passage & item.weights).total() / (passage | item.weights).total()
-            if similarity > best and similarity >= self._likeness.min_similarity:
-                found[text][id(item)] = item.item_id, *shingles.place(text, start, end), similarity
+        is_familiar = self._is_taken.take(self._slots(shingles.hashes))
+        total, familiar = offsets(shingles.weights), offsets(shingles.weights * is_familiar)
+        found: list[dict[_Item, tuple]] = [{} for _ in texts]
+        for size_class in self._classes:
+            for text, item, passage in size_class.candidates(shingles, total, familiar):
+                if (best := found[text].get(item, (0.0,))[-1]) == 1:
+                    continue
+                similarity = self._similarity(item, shingles, passage)
+                if similarity > best and similarity >= self._likeness.min_similarity:
+                    found[text][item] = item.item_id, *shingles.place(text, passage), similarity
         return [list(leaks.values()) for leaks in found]

@@ -1,3 +1,4 @@
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -46,10 +47,46 @@ def test_edited_copies_count_from_the_least_similarity():
         return index.search([f"{prose(200, 2)} {' '.join(text)} {prose(201, 2)}" for text in texts])
 
     once = [leak for leaks in edited(30) for leak in leaks]
-    assert len(once) >= 97 and {leak[-1] for leak in once} == {51 / 61}
+    assert len(once) == 100 and {leak[-1] for leak in once} == {51 / 61}
     assert not any(edited(20, 40))
 
 
+def best_similarity(item: list[str], text: list[str]) -> float:
+    """Brute force: the weighted Jaccard similarity of the best passage of the item's length."""
+
+    def weighted(passage: list[str]) -> Counter:
+        counts = Counter(zip(*(passage[skip:] for skip in range(5))))
+        return Counter({run: count * len("".join(run)) for run, count in counts.items()})
+
+    own, starts = weighted(item), range(len(text) - len(item) + 1)
+    passages = (weighted(text[start : start + len(item)]) for start in starts)
+    return max((own & other).total() / (own | other).total() for other in passages)
+
+
+def test_copies_around_the_least_similarity_are_judged_as_by_brute_force():
+    random, items, texts = Random(0), [], []
+    for seed in range(300):
+        item = [word * random.randint(1, 3) for word in words(seed, random.randint(35, 65))]
+        place, edit = random.randrange(len(item)), random.choice([(0, 1), (1, 0), (1, 1)])
+        copy = [*item[:place], *["xxxxxx"] * edit[0], *item[place + edit[1] :]]
+        items.append(item)
+        texts.append([*words(seed, 12, "cc"), *copy, *words(seed + 1, 12, "cc")])
+    index = ItemIndex([(n, " ".join(item)) for n, item in enumerate(items)], Likeness())
+    found = [leak for leaks in index.search(list(map(" ".join, texts))) for leak in leaks]
+    scores = dict(enumerate(map(best_similarity, items, texts)))
+    expected = {number: score for number, score in scores.items() if score >= 0.8}
+    assert {leak[0]: leak[-1] for leak in found} == expected and 100 < len(expected) < 250
+
+
+def test_clean_text_costs_no_lookup_however_large_the_benchmark(monkeypatch):
+    items = [(seed, prose(seed, 3 + seed % 5)) for seed in range(5000)]
+    index = ItemIndex(items, Likeness())
+    assert [leak[0] for leak in index.search([items[4321][1]])[0]] == [4321]
+    monkeypatch.setattr(HammingIndex, "near", lambda *_: pytest.fail("a window was looked up"))
+    phrase = " ".join(items[7][1].split()[:8])
+    assert index.search([f"{prose(9000, 500)} {phrase} {prose(9001, 500)}", phrase]) == [[], []]
+
+
 def test_windows_stay_within_a_text_and_short_texts_are_windows():
     item = words(1, 41)
     index = ItemIndex([(0, " ".join(item)), (1, "Two words")], Likeness())
