@@ -193,9 +193,8 @@ def stream_revenue(spark: SparkSession, args: Namespace) -> None:
     """Keep daily revenue by the customer's country at the time of purchase."""
     purchases = spark.readStream.schema(SCHEMAS[PURCHASES]).parquet(args.source)
     warehouse = Warehouse(spark, args.warehouse, args.retain)
-    history = warehouse.read(HISTORY)
     keep_daily_revenue(
-        purchases, history, warehouse, args.table, CUSTOMER, ["country"], interval=args.every
+        purchases, HISTORY, warehouse, args.table, CUSTOMER, ["country"], interval=args.every
     ).awaitTermination()
 
 

@@ -65,7 +65,7 @@ def keep_edit_rates(
 
 def keep_daily_revenue(
     purchases: DataFrame,
-    history: DataFrame,
+    history: DataFrame | str,
     warehouse: Warehouse,
     table: str,
     dimension: Dimension,
@@ -75,6 +75,7 @@ def keep_daily_revenue(
 ) -> StreamingQuery:
     """Total purchases per day and per the attributes ``by`` as they were at the time of purchase.
 
+    ``history`` is fixed rows, or the name of a table that each trigger reads as it then stands.
     Purchases without a time are set aside.
     """
     has_time = F.col("purchased_at").isNotNull()
@@ -82,11 +83,11 @@ def keep_daily_revenue(
     def apply(transaction: Transaction, batch: DataFrame) -> Counts:
         new = append_unseen(transaction, f"{table}_events", batch, "purchase_id")
         timed = new.where(has_time)
-        count, versions = timed.count(), history
-        if count <= slice_rows(transaction.spark):
+        versions = transaction.read(history) if isinstance(history, str) else history
+        if (count := timed.count()) <= slice_rows(transaction.spark):
             # A small trigger picks its own customers' versions out of the history in the scan.
             buyers = F.broadcast(timed.select(dimension.key))
-            versions = history.join(buyers, dimension.key, "semi")
+            versions = versions.join(buyers, dimension.key, "semi")
         increments = join_as_of(timed, "purchased_at", versions, dimension, by).select(
             F.to_date("purchased_at").alias("purchase_date"),
             *by,

@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
+import time
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from pathlib import Path
 
@@ -62,3 +63,10 @@ def stage(warehouse: Warehouse, load_time: datetime, *emails: tuple[int | None,
 def versions(warehouse: Warehouse, table: str = HISTORY) -> Counter:
     history = warehouse.read(table)
     return bag(history, "customer_id", "email", "start_time", "end_time", "is_current")
+
+
+def wait_until(condition: Callable[[], object], seconds: int = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.3)

@@ -1,7 +1,6 @@
 """Loading real files. The broken lines in them are made up for the tests."""
 
 import os
-import time
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import UTC
@@ -24,7 +23,7 @@ from dimtide.sources.archive import restore_files, safe_line_end
 from dimtide.sources.landing import LandingFolder
 from dimtide.streaming.ingest import ingest_files
 from dimtide.streaming.service import TaskService
-from tests.helpers import bag, day, expected, frame, versions
+from tests.helpers import bag, day, expected, frame, versions, wait_until
 from tests.odd_tables import HEADER
 
 
@@ -215,13 +214,6 @@ def test_files_become_history_run_after_run(warehouse, landing, land):
     assert bag(merges, "rows_updated", "rows_inserted") == Counter([(0, 2), (1, 0)])
 
 
-def wait_until(condition, seconds=120):
-    deadline = time.monotonic() + seconds
-    while not condition():
-        assert time.monotonic() < deadline
-        time.sleep(0.3)
-
-
 def test_the_live_service_keeps_input_for_a_suspended_task(warehouse, landing, land):
     service = TaskService(warehouse, landing, KEYED_LOADER, FLOWS["all"])
     service.suspend("scd3_merge")

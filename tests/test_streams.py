@@ -21,7 +21,7 @@ from dimtide.streaming import triggers
 from dimtide.streaming.edits import keep_history
 from dimtide.streaming.loads import merge_load_stream
 from dimtide.streaming.totals import keep_daily_revenue, keep_edit_rates
-from tests.helpers import bag, expected
+from tests.helpers import bag, day, expected, frame, stage, wait_until
 
 
 @pytest.fixture
@@ -118,3 +118,22 @@ def test_no_purchase_is_counted_twice(spark, warehouse, odd_dir, deliver):
     )
     assert bag(warehouse.read("daily")) == expected(odd_dir, revenue_sql.STREAM_PIT_REVENUE)
     assert was_replayed(warehouse)
+
+
+def test_a_running_revenue_stream_sees_new_versions(spark, warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    FLOWS["scd2-cycle"].install(warehouse)
+    purchases = spark.readStream.schema(SCHEMAS[PURCHASES]).parquet(str(inbox))
+    stream = keep_daily_revenue(
+        purchases, HISTORY, warehouse, "daily", CUSTOMER, ["email"], interval="1 second"
+    )
+    try:
+        stage(warehouse, day(1), (1, "a"))
+        FLOWS["scd2-cycle"].run(warehouse, day(1))
+        bought = {"purchase_id": 1, "customer_id": 1, "purchased_at": day(2)}
+        pq.write_table(frame(spark, SCHEMAS[PURCHASES], [bought]).toArrow(), tmp_path / "draft")
+        (tmp_path / "draft").replace(inbox / "1.parquet")
+        wait_until(lambda: warehouse.snapshot().folders("daily"))
+    finally:
+        stream.stop()
+    assert bag(warehouse.read("daily"), "email", "purchase_count") == {("a", 1): 1}
