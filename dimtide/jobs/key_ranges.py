@@ -2,7 +2,7 @@
 
 A folder is named after the least key that it may hold, and its range ends where the next begins.
 Null keys belong to the first range. Folders that other jobs wrote have no range, and the next merge
-sorts their rows in.
+sorts their rows in. The current versions of a history are kept in the same way.
 """
 
 from collections.abc import Sequence
@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from dimtide.session import folder_bytes
 from dimtide.sources.files import SharedPath
-from dimtide.sources.warehouse import Snapshot, of_part
+from dimtide.sources.warehouse import Snapshot, Transaction, of_part
 
-_PREFIX = "table-from-"
 _LEAST_KEY = -(1 << 63)
 _CUTS_PER_RUN = 256
 
@@ -41,11 +40,12 @@ class Rewrite:
     key: str
     folders: Sequence[str]
     starts: Sequence[int]
+    prefix: str
 
     @property
     def part(self) -> Column:
         """The name of the folder to which a row goes."""
-        return F.concat(F.lit(_PREFIX), _range_start(self.key, self.starts).cast("string"))
+        return F.concat(F.lit(self.prefix), _range_start(self.key, self.starts).cast("string"))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """The rows by range, lest every task write to every folder. Spark splits large ranges."""
@@ -55,15 +55,24 @@ class Rewrite:
         return ranged.hint("rebalance", "_range").drop("_range")
 
 
-def plan_rewrite(tables: Snapshot, table: str, batch: DataFrame, key: str) -> Rewrite:
+def plan_rewrite(
+    tables: Snapshot,
+    table: str,
+    batch: DataFrame,
+    key: str,
+    *,
+    prefix: str = "table-from-",
+    apart: Sequence[str] = (),
+) -> Rewrite:
     """What has to be rewritten if only rows with a key of ``batch`` change or are added.
 
     Folders that have outgrown their size are cut to about half of it. That size rises with the
-    number of folders, so their number grows only with the square root of a very large table.
+    number of folders, so their number grows only with the square root of a very large table. The
+    folders ``apart`` hold rows that are not kept in ranges, and take no part.
     """
     folders = tables.folders(table)
-    ranged = {int(item.rpartition(_PREFIX)[2]): item for item in of_part(folders, _PREFIX)}
-    unsorted = sorted(set(folders) - set(ranged.values()))
+    ranged = {int(item.rpartition(prefix)[2]): item for item in of_part(folders, prefix)}
+    unsorted = sorted(set(folders).difference(ranged.values(), apart))
     starts = sorted({_LEAST_KEY, *ranged})
     if len(starts) > 1:
         keys = batch.select(key).union(tables.read(table, unsorted).select(key))
@@ -77,4 +86,14 @@ def plan_rewrite(tables: Snapshot, table: str, batch: DataFrame, key: str) -> Re
         pieces = min(ceil(2 * size / limit), _CUTS_PER_RUN)
         cuts = F.percentile_approx(key, [number / pieces for number in range(1, pieces)])
         starts += tables.read(table, to_cut).agg(cuts).first()[0] or []
-    return Rewrite(key, unsorted + touched, sorted(set(starts)) or [_LEAST_KEY])
+    return Rewrite(key, unsorted + touched, sorted(set(starts)) or [_LEAST_KEY], prefix)
+
+
+def save_ranges(
+    transaction: Transaction, table: str, rows: DataFrame, rewrite: Rewrite
+) -> DataFrame:
+    """Put ``rows`` in the place of the folders of ``rewrite``, and return them as written."""
+    kept = sorted(set(transaction.folders(table)) - set(rewrite.folders))
+    written = transaction.write(rewrite.gathered(rows), rewrite.part)
+    transaction.set_folders(table, kept + written)
+    return transaction.read(table, written)

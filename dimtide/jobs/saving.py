@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
 from dimtide.functions.times import as_text
-from dimtide.jobs.key_ranges import Rewrite
+from dimtide.jobs.key_ranges import Rewrite, plan_rewrite
 from dimtide.jobs.runs import Counts
 from dimtide.model import ROW_ID, with_fields
 from dimtide.operators.outcome import ACTION, DELETED, INSERTED, TABLE_ROW, UPDATED, Outcome
@@ -105,13 +105,17 @@ def save_outcome(
     return Counts(**counts.get)
 
 
-def history_part(closed: str = "closed") -> Column:
+def history_part(closed: str = "closed", rewrite: Rewrite | None = None) -> Column:
     """A history keeps its current versions apart from the closed ones, which rarely change.
 
     Those go to folders of bounded size, since correcting one version rewrites its whole folder.
     """
-    folder = F.floor(F.spark_partition_id() / _FILES_PER_FOLDER)
-    return F.when(F.col("is_current"), "current").otherwise(F.concat(F.lit(f"{closed}-"), folder))
+    folder = F.concat(F.lit(f"{closed}-"), F.floor(F.spark_partition_id() / _FILES_PER_FOLDER))
+    return F.when(F.col("is_current"), _current_part(rewrite)).otherwise(folder)
+
+
+def _current_part(rewrite: Rewrite | None) -> Column:
+    return rewrite.part if rewrite else F.lit("current")
 
 
 def save_history(transaction: Transaction, table: str, history: DataFrame) -> None:
@@ -122,38 +126,58 @@ def save_history(transaction: Transaction, table: str, history: DataFrame) -> No
     transaction.create(table, history.schema, transaction.write(history, history_part()))
 
 
-def save_revision(transaction: Transaction, table: str, revision: Revision) -> Counts:
-    """Revise a stored history. Folders of closed versions stay unless a row in them changes."""
+def plan_revision(
+    tables: Snapshot, table: str, batch: DataFrame, key: str, *, with_twins: bool = False
+) -> Rewrite:
+    """The ranges of current versions that a revision of the keys of ``batch`` has to rewrite.
+
+    A revision ``with_twins`` also takes the closed folders that are not final yet.
+    """
+    closed = of_part(tables.folders(table), _FINAL if with_twins else "closed")
+    return plan_rewrite(tables, table, batch, key, prefix="current-from-", apart=closed)
+
+
+def save_revision(
+    transaction: Transaction, table: str, revision: Revision, rewrite: Rewrite | None = None
+) -> Counts:
+    """Revise a stored history. Folders of closed versions stay unless a row in them changes.
+
+    With a ``rewrite`` from :func:`plan_revision`, so do the current versions outside its ranges.
+    """
     if revision.twins_on:
-        return _save_with_twins(transaction, table, revision)
+        return _save_with_twins(transaction, table, revision, rewrite)
     folders = transaction.folders(table)
-    kept = of_part(folders, "closed")
-    if kept and revision.reaches_closed:
-        kept = _untouched(transaction, table, kept, revision)
-    rewritten = transaction.read(table, sorted(set(folders) - set(kept)))
-    counts = Observation()
-    rows = remaining(_count_actions(revision.marked(rewritten), counts))
-    transaction.set_folders(table, kept + transaction.write(rows, history_part()))
+    closed = of_part(folders, "closed")
+    replaced = set(rewrite.folders if rewrite else folders) - set(closed)
+    if closed and revision.reaches_closed:
+        replaced |= _touched(transaction, table, closed, revision)
+    marked, counts = revision.marked(transaction.read(table, sorted(replaced))), Observation()
+    rows = remaining(_count_actions(rewrite.gathered(marked) if rewrite else marked, counts))
+    written = transaction.write(rows, history_part(rewrite=rewrite))
+    transaction.set_folders(table, sorted(set(folders) - replaced) + written)
     return Counts(**counts.get)
 
 
-def _save_with_twins(transaction: Transaction, table: str, revision: Revision) -> Counts:
+def _save_with_twins(
+    transaction: Transaction, table: str, revision: Revision, rewrite: Rewrite | None
+) -> Counts:
     """Keep the few closed twins of current versions beside them. All other closed ones are final.
 
     Final folders are not read again. Closed folders that another job wrote are sorted out once.
     """
     folders, on = transaction.folders(table), revision.twins_on
-    kept = of_part(folders, _FINAL)
-    rewritten = transaction.read(table, sorted(set(folders) - set(kept)))
+    replaced = set(rewrite.folders if rewrite else folders) - set(of_part(folders, _FINAL))
+    rewritten = transaction.read(table, sorted(replaced))
     both = rewritten.unionByName(revision.added, allowMissingColumns=True)
     is_mixed = F.bool_or("is_current") & ~F.bool_and("is_current")
     twins = materialize(both.groupBy(*on).agg(is_mixed.alias("_twin")).where("_twin"))
     counts, starts = Observation(), Observation()
-    rows = remaining(_count_actions(lookup(revision.marked(rewritten), twins, on), counts))
+    marked = lookup(revision.marked(rewritten), twins, on)
+    rows = remaining(_count_actions(rewrite.gathered(marked) if rewrite else marked, counts))
     closed_start = F.max(F.when(~F.col("is_current"), F.col("start_time")))
     rows = rows.observe(starts, as_text(closed_start).alias("last"))
-    part = F.when(F.col("_twin"), "current").otherwise(history_part(_FINAL))
-    transaction.set_folders(table, kept + transaction.write(rows, part))
+    part = F.when(F.col("_twin"), _current_part(rewrite)).otherwise(history_part(_FINAL, rewrite))
+    transaction.set_folders(table, sorted(set(folders) - replaced) + transaction.write(rows, part))
     mark = _last_final_start(table)
     transaction.set_mark(mark, max(transaction.mark(mark, ""), starts.get["last"] or ""))
     return Counts(**counts.get)
@@ -163,24 +187,23 @@ def _last_final_start(table: str) -> str:
     return f"last final start of {table}"
 
 
-def read_for_starts(tables: Snapshot, table: str, starts: DataFrame) -> DataFrame:
-    """A history, without its final folders if all of ``starts`` are later than any start there."""
-    folders = tables.folders(table)
-    if final := of_part(folders, _FINAL):
+def read_for_starts(tables: Snapshot, table: str, rewrite: Rewrite, starts: DataFrame) -> DataFrame:
+    """The folders of ``rewrite``, and the final ones unless all ``starts`` are after any there."""
+    if final := of_part(tables.folders(table), _FINAL):
         (first,) = starts.agg(as_text(F.min(*starts.columns))).first()
         if first is None or first > tables.mark(_last_final_start(table)):
-            return tables.read(table, sorted(set(folders) - set(final)))
-    return tables.read(table)
+            final = []
+    return tables.read(table, [*rewrite.folders, *final])
 
 
-def _untouched(
+def _touched(
     transaction: Transaction, table: str, folders: list[str], revision: Revision
-) -> list[str]:
-    """The folders in which the revision changes no row. At most one name per folder is fetched."""
+) -> set[str]:
+    """The folders in which the revision changes a row. At most one name per folder is fetched."""
     last_two_levels = F.regexp_extract("_file", "(/[^/]+/[^/]+)/[^/]+$", 1)
     stored = transaction.read(table, folders).withColumn("_file", F.col("_metadata.file_path"))
     if revision.may_change is not None:
         stored = stored.where(revision.may_change)
     changed = revision.revised(stored).where(F.col(ACTION).isNotNull())
     touched = tuple(name for (name,) in changed.select(last_two_levels).distinct().collect())
-    return [item for item in folders if not item.endswith(touched)]
+    return {item for item in folders if item.endswith(touched)}

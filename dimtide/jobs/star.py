@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from dimtide.jobs.key_ranges import plan_rewrite, save_ranges
 from dimtide.jobs.runs import Counts, Run, logged_run
 from dimtide.jobs.tasks import NetFeedTask
 from dimtide.model import Dimension
@@ -55,7 +56,8 @@ class StarSchema:
 class KeepStar(NetFeedTask):
     """Keeps a star schema, whose member table is the target, without ever renumbering a member.
 
-    A run keys the feed's new versions and points the stored facts of their keys anew.
+    A run keys the feed's new versions and points the stored facts of their keys anew. Facts are
+    kept in ranges of the dimension's key, and only the ranges of those keys are rewritten.
     """
 
     star: StarSchema
@@ -94,11 +96,12 @@ class KeepStar(NetFeedTask):
         members = advance_members(before, rows, key, surrogate, run_time)
         members = transaction.overwrite(self.target, members)
         if transaction.has(table):
-            facts = transaction.read(table)
+            rewrite = plan_rewrite(transaction, table, rows, key)
+            facts = transaction.read(table, rewrite.folders)
             affected = with_key_in(facts, rows, [key]).drop(surrogate, "version_start")
             pointed = self._point(affected, with_key_in(members, rows, [key]))
             facts = without_key_in(facts, rows, [key]).unionByName(pointed)
-            self.star.check_keys(transaction.overwrite(table, facts), members)
+            self.star.check_keys(save_ranges(transaction, table, facts, rewrite), members)
         return Counts(rows_inserted=members.count() - before.count())
 
     def _point(self, facts: DataFrame, members: DataFrame) -> DataFrame:

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimtide.functions.times import timestamp
-from dimtide.jobs.key_ranges import Rewrite, plan_rewrite
+from dimtide.jobs.key_ranges import Rewrite, plan_rewrite, save_ranges
 from dimtide.jobs.runs import Counts, Run, logged_run, utc_now
 from dimtide.jobs.saving import (
     capture_changes,
     feed_of,
+    plan_revision,
     read_for_change,
     read_for_starts,
     save_outcome,
@@ -256,10 +257,11 @@ class MergeChangeSet(NetFeedTask):
 
     def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
         starts = rows.where(is_insert()).select("update_timestamp")
-        history = read_for_starts(transaction, self.target, starts)
+        rewrite = plan_revision(transaction, self.target, rows, self.dimension.key, with_twins=True)
+        history = read_for_starts(transaction, self.target, rewrite, starts)
         change_set = self.derive(rows, history, self.dimension, run_time)
         revision = merge_change_set(history, change_set, self.dimension)
-        return save_revision(transaction, self.target, revision)
+        return save_revision(transaction, self.target, revision, rewrite)
 
 
 class RecordChanges(FeedTask):
@@ -272,8 +274,9 @@ class RecordChanges(FeedTask):
         for start, end in pairwise(sorted(borders)):
             folders = unread[start:end]
             record = record_corrections if of_part(folders, _REVOCATIONS) else record_changes
-            revision = record(transaction.read(self.source, folders), self.dimension)
-            counts += save_revision(transaction, self.target, revision)
+            feed = transaction.read(self.source, folders)
+            rewrite = plan_revision(transaction, self.target, feed, self.dimension.key)
+            counts += save_revision(transaction, self.target, record(feed, self.dimension), rewrite)
         return counts
 
 
@@ -283,7 +286,8 @@ class RestampChanges(NetFeedTask):
     def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
         revision = restamp_changes(rows, transaction.read(self.target), self.dimension, run_time)
         rejected = self.set_null_keys_aside(transaction, rows, self.dimension.key)
-        return save_revision(transaction, self.target, revision) + rejected
+        rewrite = plan_revision(transaction, self.target, rows, self.dimension.key)
+        return save_revision(transaction, self.target, revision, rewrite) + rejected
 
 
 class Replicate(NetFeedTask):
@@ -294,7 +298,9 @@ class Replicate(NetFeedTask):
         return self.dimension.table_schema
 
     def apply(self, transaction: Transaction, rows: DataFrame, run_time: datetime) -> Counts:
-        transaction.overwrite(self.target, replay_feed(transaction.read(self.target), rows))
+        rewrite = plan_rewrite(transaction, self.target, rows, self.dimension.key)
+        stored = transaction.read(self.target, rewrite.folders)
+        save_ranges(transaction, self.target, replay_feed(stored, rows), rewrite)
         return Counts(**rows.agg(*change_counts()).first().asDict())
 
 

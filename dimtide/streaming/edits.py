@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimtide.jobs.runs import Counts
-from dimtide.jobs.saving import save_revision, set_aside
+from dimtide.jobs.saving import plan_revision, save_revision, set_aside
 from dimtide.model import Dimension
 from dimtide.operators.edits import replay_edits, version_per_change
 from dimtide.operators.revision import Revision
@@ -36,7 +36,8 @@ def keep_history(
         else:
             revision = replay_edits(new, transaction.read(log), transaction.read(table), dimension)
         rejected = set_aside(transaction, table, new.where(~has_key), "null_id")
-        return save_revision(transaction, table, revision) + rejected
+        rewrite = plan_revision(transaction, table, new.where(has_key), dimension.key)
+        return save_revision(transaction, table, revision, rewrite) + rejected
 
     warehouse.create_if_missing(table, dimension.history_schema)
     return start_stream(edits, warehouse, f"keep_{table}", apply, interval=interval)
