@@ -1,4 +1,8 @@
-"""Telling a message's own words from what it quotes with leading ``>`` marks."""
+"""Telling a message's own words from what it quotes.
+
+Three styles each add a level and may be mixed: leading ``>`` marks, a forum's ``[quote]`` tags, and
+the line ``-----Original Message-----``, below which a mail program appends the earlier message.
+"""
 
 import re
 from collections.abc import Iterator
@@ -11,6 +15,12 @@ _MARKS = re.compile(r"(?:[ \t]*+>)*+")
 _SENTENCE_END = re.compile(r"[.!?] ")
 # How mail programs introduce a quotation in English, German, French and Spanish.
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb\b.{0,200}|a écrit|escribió)\s?:\s*$")
+_APPENDED = re.compile(
+    r"-{3,} ?(?:Original Message|Ursprüngliche Nachricht|Message d'origine|Mensaje original) ?-+",
+    re.IGNORECASE,
+)
+_HEADER_FIELD = re.compile(r"[\w -]{1,20}:(?:\s|$)")
+_TAG = re.compile(r"\[(?i:(/)quote|quote(?:[= ][^\]\n]{0,200})?)\]")
 
 
 class Passage(NamedTuple):
@@ -21,12 +31,42 @@ class Passage(NamedTuple):
     weight: int
 
 
+def _sections(text: str) -> Iterator[tuple[int, str]]:
+    """The stretches between quote tags, with their depth. A tag without a partner is plain text."""
+    unclosed, paired = [], []
+    for tag in _TAG.finditer(text):
+        if not tag[1]:
+            unclosed.append(tag.span())
+        elif unclosed:
+            paired += [(*unclosed.pop(), 1), (*tag.span(), -1)]
+    depth = done = 0
+    for start, end, step in sorted(paired):
+        yield depth, text[done:start]
+        depth, done = depth + step, end
+    yield depth, text[done:]
+
+
+def _levelled(text: str) -> Iterator[tuple[int, str]]:
+    """Each line's quote level and content, without the header fields of appended messages."""
+    for depth, section in _sections(text):
+        appended_at, in_header = [], False
+        for line in section.split("\n"):
+            marks = _MARKS.match(line)[0]
+            level, content = marks.count(">"), line[len(marks) :]
+            while appended_at and appended_at[-1] > level:
+                appended_at.pop()
+            if _APPENDED.fullmatch(content.strip()):
+                appended_at.append(level)
+                in_header = True
+            elif not (in_header and _HEADER_FIELD.match(content)):
+                in_header = False
+                yield depth + len(appended_at) + level, content
+
+
 def _lines(text: str) -> list[tuple[int, str]]:
-    """Each line's quote level and content, without the lines that introduce a quotation."""
+    """The lines with their levels, without those that introduce a quotation."""
     kept, level_below = [], 0
-    for line in reversed(text.split("\n")):
-        marks = _MARKS.match(line)[0]
-        level, content = marks.count(">"), line[len(marks) :]
+    for level, content in reversed(list(_levelled(text))):
         if not (level < level_below and _ATTRIBUTION.search(content)):
             kept.append((level, content))
         if content.strip():

@@ -111,13 +111,16 @@ def format_chats(linked: DataFrame, *, max_turns: int = 256, turn: str = CHAT_TU
 
     ``turns`` lists each message's ``message_id``, ``parent_id`` and ``sent``, and ``chat`` is the
     transcript, in which a null role reads ``user``. A conversation goes on in a new part, counted
-    from 0, after every ``max_turns`` messages.
+    from 0, after every ``max_turns`` messages. A control token such as ``<|im_end|>`` in a role or
+    text is spaced out to ``<| im_end |>``, so that no message can forge a turn.
     """
 
     def links(message: Column) -> Column:
         return message.dropFields("position", "said")
 
-    said = F.format_string(turn, F.coalesce("role", F.lit("user")), "text").alias("said")
+    fields = F.coalesce("role", F.lit("user")), F.col("text")
+    harmless = (F.regexp_replace(field, r"<\|(\w+)\|>", "<| $1 |>") for field in fields)
+    said = F.format_string(turn, *harmless).alias("said")
     message = F.struct("position", "message_id", "parent_id", "sent", said)
     part = F.floor((F.col("position") - 1) / max_turns).alias("part")
     in_turn = F.sort_array(F.collect_list(message))
