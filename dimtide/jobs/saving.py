@@ -1,6 +1,6 @@
 """Storing what the operators compute, and counting it on the way."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -82,10 +82,12 @@ def save_outcome(
     rewrite: Rewrite | None = None,
     *,
     append: bool = False,
+    spared: Sequence[str] = (),
 ) -> Counts:
     """Store a changed table and, if its changes are captured, its feed, in one Spark job.
 
-    With ``rewrite``, the outcome is that of its folders alone, and all others stay.
+    With ``rewrite``, the outcome is that of its folders alone, and all others stay. Otherwise only
+    the folders ``spared`` do, or with ``append`` all of them.
     """
     counts, own_part = Observation(), rewrite.part if rewrite else F.lit("table")
     rows = rewrite.gathered(outcome.rows) if rewrite else outcome.rows
@@ -100,8 +102,8 @@ def save_outcome(
     if append:
         transaction.add_folders(table, folders)
     else:
-        kept = sorted(set(transaction.folders(table)) - set(rewrite.folders)) if rewrite else []
-        transaction.set_folders(table, kept + folders)
+        kept = set(transaction.folders(table)) - set(rewrite.folders) if rewrite else spared
+        transaction.set_folders(table, sorted(kept) + folders)
     return Counts(**counts.get)
 
 
@@ -150,7 +152,7 @@ def save_revision(
     closed = of_part(folders, "closed")
     replaced = set(rewrite.folders if rewrite else folders) - set(closed)
     if closed and revision.reaches_closed:
-        replaced |= _touched(transaction, table, closed, revision)
+        replaced |= folders_with(transaction, table, closed, revision.changed)
     marked, counts = revision.marked(transaction.read(table, sorted(replaced))), Observation()
     rows = remaining(_count_actions(rewrite.gathered(marked) if rewrite else marked, counts))
     written = transaction.write(rows, history_part(rewrite=rewrite))
@@ -196,14 +198,11 @@ def read_for_starts(tables: Snapshot, table: str, rewrite: Rewrite, starts: Data
     return tables.read(table, [*rewrite.folders, *final])
 
 
-def _touched(
-    transaction: Transaction, table: str, folders: list[str], revision: Revision
+def folders_with(
+    tables: Snapshot, table: str, parts: list[str], choose: Callable[[DataFrame], DataFrame]
 ) -> set[str]:
-    """The folders in which the revision changes a row. At most one name per folder is fetched."""
+    """The ``parts`` of writes that hold a chosen row. At most one name per folder is fetched."""
     last_two_levels = F.regexp_extract("_file", "(/[^/]+/[^/]+)/[^/]+$", 1)
-    stored = transaction.read(table, folders).withColumn("_file", F.col("_metadata.file_path"))
-    if revision.may_change is not None:
-        stored = stored.where(revision.may_change)
-    changed = revision.revised(stored).where(F.col(ACTION).isNotNull())
-    touched = tuple(name for (name,) in changed.select(last_two_levels).distinct().collect())
-    return {item for item in folders if item.endswith(touched)}
+    stored = tables.read(table, parts).withColumn("_file", F.col("_metadata.file_path"))
+    names = tuple(name for (name,) in choose(stored).select(last_two_levels).distinct().collect())
+    return {item for item in parts if item.endswith(names)}

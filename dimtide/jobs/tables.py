@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from dimtide.jobs.runs import Counts, Run, logged_run
-from dimtide.jobs.saving import history_part, read_for_change, save_outcome
+from dimtide.jobs.saving import folders_with, history_part, read_for_change, save_outcome
 from dimtide.operators.dml import Insert, Statement, apply_statements
 from dimtide.operators.outcome import Outcome
 from dimtide.sources.files import SharedPath
@@ -38,14 +40,24 @@ def change_table(
 def run_statements(
     warehouse: Warehouse, table: str, statements: Sequence[Statement], run_time: datetime
 ) -> Run:
-    """Apply inserts, updates and deletes as one write. Inserts alone rewrite no stored row."""
-    only_inserts = all(isinstance(statement, Insert) for statement in statements)
+    """Apply inserts, updates and deletes as one write.
+
+    Inserts alone rewrite no stored row. Nor is a key range rewritten if none of its rows meets a
+    condition, since the first statement to change a row sees it as it is stored.
+    """
+    conditions = [each.where for each in statements if not isinstance(each, Insert)]
+
+    def affected(stored: DataFrame) -> DataFrame:
+        return stored.where(reduce(or_, conditions))
 
     def work(transaction: Transaction) -> Counts:
-        empty = transaction.read(table, [])
-        stored = empty if only_inserts else read_for_change(transaction, table)
+        folders = transaction.folders(table)
+        spared = [] if conditions else folders
+        if conditions and len(ranges := of_part(folders, "table")) > 1:
+            spared = sorted(set(ranges) - folders_with(transaction, table, ranges, affected))
+        stored = read_for_change(transaction, table, sorted(set(folders) - set(spared)))
         outcome = apply_statements(stored, statements, run_time)
-        return save_outcome(transaction, table, outcome, append=only_inserts)
+        return save_outcome(transaction, table, outcome, append=not conditions, spared=spared)
 
     return logged_run(warehouse, f"change {table}", run_time, work)
 

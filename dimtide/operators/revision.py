@@ -40,6 +40,12 @@ class Revision:
         current = self.revise(rows.where("is_current")).select(*rows.columns)
         return current.unionByName(rows.where(~F.col("is_current")))
 
+    def changed(self, stored: DataFrame) -> DataFrame:
+        """Only the stored rows that are changed or withdrawn."""
+        if self.may_change is not None:
+            stored = stored.where(self.may_change)
+        return self.revised(stored).where(F.col(ACTION).isNotNull())
+
     def marked(self, stored: DataFrame) -> DataFrame:
         """The stored and the added rows, with ``ACTION``."""
         added = self.added.withColumn(ACTION, F.lit(INSERTED))
