@@ -12,7 +12,7 @@ where too few of the shingles occur anywhere in the benchmark. That changes no r
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +26,7 @@ BYTES_PER_CHARACTER = 16
 
 _BLOCKS = 4
 _BLOCK_BITS = 16
-_PROBES_AT_ONCE = 1 << 7
+_PROBES_AT_ONCE = 1 << 9
 _SLOTS_PER_SHINGLE = 8
 
 
@@ -45,43 +45,59 @@ class Likeness:
     fingerprints: int = 3
 
 
+@cache
+def _flips(reach: int) -> np.ndarray:
+    """The values of a block that have at most ``reach`` bits set."""
+    return np.flatnonzero(np.bitwise_count(np.arange(1 << _BLOCK_BITS)) <= reach)
+
+
+class _BlockTable:
+    """Fingerprints in buckets by the value of one of their blocks."""
+
+    def __init__(self, block: np.ndarray, reach: int):
+        self._reach, self._owners = reach, np.argsort(block)
+        self._values, self._sizes = np.unique(block, return_counts=True)
+        self._firsts = offsets(self._sizes)
+        self._is_used = np.bincount(block, minlength=1 << _BLOCK_BITS) > 0
+
+    def _near_buckets(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Go through the values within reach or through the buckets in use, whichever are fewer."""
+        flips = _flips(self._reach)
+        if len(self._values) <= len(flips):
+            return np.nonzero(np.bitwise_count(keys[:, None] ^ self._values) <= self._reach)
+        around = (keys[:, None] ^ flips).ravel()
+        used = np.flatnonzero(self._is_used.take(around))
+        return used // len(flips), self._values.searchsorted(around[used].astype(keys.dtype))
+
+    def near(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``keys`` and in the table of all pairs whose blocks are within reach."""
+        asking, buckets = self._near_buckets(keys)
+        sizes = self._sizes[buckets]
+        return np.repeat(asking, sizes), self._owners[expand_ranges(self._firsts[buckets], sizes)]
+
+
 class HammingIndex:
     """Finds all stored fingerprints within a radius of others.
 
     Two fingerprints within the radius differ by at most a quarter of it in one of their four
-    blocks. So each is filed once per block, and a probe visits every value that near to its own.
+    blocks. So each is filed once per block, and a probe visits every bucket that near to its own.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        self._flips = np.flatnonzero(
-            np.bitwise_count(np.arange(1 << _BLOCK_BITS)) <= radius // _BLOCKS
-        )
-
-    @cached_property
-    def _tables(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per block: which values occur, all of them in order, and whose they are."""
-        tables = []
-        for block in _blocks(self._fingerprints):
-            is_used, owners = np.bincount(block, minlength=1 << _BLOCK_BITS) > 0, np.argsort(block)
-            tables.append((is_used, block[owners], owners))
-        return tables
+        self._tables = [_BlockTable(block, radius // _BLOCKS) for block in _blocks(fingerprints)]
 
     def near(self, probes: np.ndarray) -> set[tuple[int, int, int]]:
         """``(differing bits, place in probes, place in the index)`` of all pairs in the radius."""
         found = set()
-        for block, (is_used, values, owners) in zip(_blocks(probes), self._tables):
-            for start in range(0, len(probes), _PROBES_AT_ONCE):
-                keys = (block[start : start + _PROBES_AT_ONCE, None] ^ self._flips).ravel()
-                used = np.flatnonzero(is_used.take(keys))
-                keys = keys[used].astype(values.dtype)
-                firsts = values.searchsorted(keys)
-                sizes = values.searchsorted(keys, "right") - firsts
-                asking = np.repeat(start + used // len(self._flips), sizes)
-                stored = owners[expand_ranges(firsts, sizes)]
-                bits = np.bitwise_count(probes[asking] ^ self._fingerprints[stored])
+        for start in range(0, len(probes), _PROBES_AT_ONCE):
+            part = probes[start : start + _PROBES_AT_ONCE]
+            for block, table in zip(_blocks(part), self._tables):
+                asking, stored = table.near(block)
+                bits = np.bitwise_count(part[asking] ^ self._fingerprints[stored])
                 hits = np.flatnonzero(bits <= self._radius)
-                found.update(zip(bits[hits].tolist(), asking[hits].tolist(), stored[hits].tolist()))
+                columns = bits[hits], start + asking[hits], stored[hits]
+                found.update(zip(*(column.tolist() for column in columns)))
         return found
 
 

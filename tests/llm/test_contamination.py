@@ -14,10 +14,11 @@ def benchmark(spark, items):
     return with_clashes(spark.createDataFrame(list(items), "item_id long, text string"))
 
 
+@pytest.mark.parametrize("size", [1, 60, 800])
 @pytest.mark.parametrize("radius", [0, 3, 6, 15])
-def test_the_index_finds_every_fingerprint_within_the_radius(radius):
+def test_the_index_finds_every_fingerprint_within_the_radius(radius, size):
     random = Random(radius)
-    stored = [random.getrandbits(64) for _ in range(60)] * 2
+    stored = [random.getrandbits(64) for _ in range(size)] * 2
     flips = [sum(1 << bit for bit in random.sample(range(64), n % 20)) for n in range(2000)]
     probes = [random.choice(stored) ^ flip for flip in flips]
     expected = {
