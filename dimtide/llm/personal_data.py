@@ -31,8 +31,10 @@ class Bootstrap:
 
     A pattern's confidence is the summed score of its identifiers of one kind, divided by the number
     of all its identifiers plus ``doubt``. Seeds score 1. Another identifier scores what its best
-    pattern does, provided that ``min_share`` of its patterns reach ``min_confidence``; that keeps
-    out dates and the like, which turn up in any context.
+    pattern does, provided that patterns of ``min_confidence`` fit ``min_share`` of its mentions or
+    make up that share of its patterns; that keeps out dates and the like, which turn up in any
+    context. The first share does not fall as a corpus grows, nor the second when a signature
+    repeats. Copies of a text count once, and a mention with no word beside it does not count.
     """
 
     rounds: int = 3
@@ -60,15 +62,19 @@ def list_mentions(docs: DataFrame, text: str = "text") -> DataFrame:
     return materialize(per_text.select("text_hash", F.inline("mentions")))
 
 
-def _graph(listed: DataFrame, rules: Bootstrap) -> DataFrame:
-    """The edges with the degrees of both ends, without patterns too rare ever to be believed."""
-    edges = listed.select("identifier", F.explode("patterns").alias("pattern"))
-    edges = materialize(edges.distinct())
+def _graph(uses: DataFrame, rules: Bootstrap) -> DataFrame:
+    """The edges with their pattern's support, without patterns too rare ever to be believed."""
+    edges = materialize(uses.select("identifier", "pattern").distinct())
     supports = edges.groupBy("pattern").agg(F.count("*").alias("support"))
-    degrees = edges.groupBy("identifier").agg(F.count("*").alias("degree"))
     at_best = (F.col("support") / (F.col("support") + rules.doubt)).cast(_SCORE)
-    hopeful = lookup(edges, supports.where(at_best >= rules.min_confidence), ["pattern"], "inner")
-    return materialize(lookup(hopeful, degrees, ["identifier"], "inner"))
+    hopeful = supports.where(at_best >= rules.min_confidence)
+    return materialize(lookup(edges, hopeful, ["pattern"], "inner"))
+
+
+def _tally() -> Column:
+    """How many distinct ``mentions`` and ``patterns`` a group of uses has."""
+    places, patterns = F.count_distinct("text_hash", "start"), F.count_distinct("pattern")
+    return F.struct(places.alias("mentions"), patterns.alias("patterns"))
 
 
 def _score_patterns(graph: DataFrame, known: DataFrame, rules: Bootstrap) -> DataFrame:
@@ -78,27 +84,32 @@ def _score_patterns(graph: DataFrame, known: DataFrame, rules: Bootstrap) -> Dat
     return scored.where(F.col("confidence") >= rules.min_confidence)
 
 
-def _score_identifiers(graph: DataFrame, patterns: DataFrame, rules: Bootstrap) -> DataFrame:
-    best, share = F.max(F.struct("confidence", "kind")), F.count("*") / F.max("degree")
+def _score_identifiers(
+    uses: DataFrame, totals: DataFrame, patterns: DataFrame, rules: Bootstrap
+) -> DataFrame:
+    best = F.max(F.struct("confidence", "kind"))
+    fitting = lookup(uses, patterns, ["pattern"], "inner").groupBy("identifier")
+    vouched = fitting.agg(best.alias("best"), _tally().alias("trusted"))
+    shares = (F.col("trusted")[unit] / F.col("total")[unit] for unit in ("mentions", "patterns"))
     return (
-        lookup(graph, patterns, ["pattern"], "inner")
-        .groupBy("identifier")
-        .agg(best.alias("best"), share.alias("share"))
-        .where(F.col("share") >= rules.min_share)
+        vouched.join(totals, "identifier")
+        .where(F.greatest(*shares) >= rules.min_share)
         .select("identifier", "best.kind", F.col("best.confidence").alias("score"))
     )
 
 
 def learn(listed: DataFrame, rules: Bootstrap = Bootstrap()) -> Learned:
     """Score the graph of :func:`list_mentions` until the scores settle or the rounds are over."""
-    graph = _graph(listed, rules)
+    uses = listed.select("identifier", "text_hash", "start", F.explode("patterns").alias("pattern"))
+    graph = _graph(uses, rules)
+    totals = materialize(uses.groupBy("identifier").agg(_tally().alias("total")))
     seeds = listed.where(F.col("kind").isNotNull()).groupBy("identifier")
     certain = F.lit(1).cast(_SCORE).alias("score")
     seeds = materialize(seeds.agg(F.min("kind").alias("kind"), certain))
     known, belief = seeds, None
     for _ in range(rules.rounds):
         patterns = materialize(_score_patterns(graph, known, rules))
-        vouched = _score_identifiers(graph, patterns, rules)
+        vouched = _score_identifiers(uses, totals, patterns, rules)
         found = materialize(lookup(vouched, seeds, ["identifier"], "anti"))
         before, belief = belief, found.agg(F.sum("score")).first()[0]
         if belief == before:

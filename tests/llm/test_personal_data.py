@@ -78,6 +78,19 @@ def test_copies_and_tokens_that_fit_anywhere_prove_nothing(spark):
     assert {span.kind for spans in found for span in spans} == {"email", "ip"}
 
 
+def test_a_number_is_masked_however_many_different_words_follow_it(spark):
+    endings = [" ".join(words(seed, 2, "bb")) for seed in range(100)]
+    texts = [f"ring me on 089/555123 {ending}" for ending in endings]
+    masked = by_id(redact_personal_data(numbered(spark, texts + two_step_corpus())), "text")
+    assert masked[:100] == [f"ring me on <PHONE> {ending}" for ending in endings]
+
+
+def test_a_repeated_signature_does_not_hide_a_number(spark):
+    texts = [f"{word}\ndesk 089/555123" for word in words(3, 50)] + ["ring me on 089/555123"]
+    found = by_id(find_personal_data(numbered(spark, texts + two_step_corpus())), "personal")
+    assert [[span.kind for span in spans] for spans in found[:51]] == [["like_phone"]] * 51
+
+
 def test_redaction_takes_odd_rows(spark):
     long_runs = f"{'a' * 300_000} {'7' * 300_000} "
     rows = [
