@@ -23,12 +23,12 @@ FORMS = {"assign": _ASSIGNMENT, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{
 ALLOWED = (
     "^[0-9]*$",  # numbers
     "^[^0-9]*$",  # long words, identifiers and paths
-    "[a-z]{3}[/_-][a-z]{3,}[/_-][a-z]{3}",  # slugs
+    "(?<![a-z])[a-z]{3,}+(?:[/_-][a-z]{3,}+(?![A-Z0-9])){2,}+",  # slugs
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
-    "^sha(256|384|512)-",  # integrity checksums
+    "^sha(256-.{0,43}|384-.{0,64}|512-.{0,86})",  # integrity checksums
     "(?i)example|placeholder|changeme|abcdefgh|12345678",  # stand-ins and alphabets
 )
-"""Patterns of strings that may look random but are harmless."""
+"""Patterns of strings that may look random but are harmless. Each excuses just what it matches."""
 
 _UNIT = 1 << 32
 
@@ -82,6 +82,21 @@ def _matches(text: Column, pattern: str) -> Column:
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
+def _unmatched(run: Column, pattern: str) -> Column:
+    """``(value, end)`` of the parts of such a ``run`` that no match covers, empty ones included."""
+    skipped = F.array_prepend(F.regexp_extract_all(run.value, F.lit(pattern), 0), "")
+
+    def placed(parts: Column, origin: Column) -> Column:
+        def part(value: Column, end: Column) -> Column:
+            return F.struct(value.alias("value"), (origin + end).alias("end"))
+
+        strides = F.zip_with(skipped, parts, lambda gap, value: F.length(gap) + F.length(value))
+        return F.zip_with(parts, _let(strides, _running_sums), part)
+
+    split, start = F.split(run.value, pattern), run.end - F.length(run.value)
+    return _let(split, lambda parts: _let(start, lambda origin: placed(parts, origin)))
+
+
 def peak_entropy(run: Column, of: CharacterClass) -> Column:
     """The most bits per character in any window of a run; null if the run is too short.
 
@@ -138,13 +153,13 @@ def _by_form(text: Column, rank: int, kind: str) -> Column:
 
 
 def _by_entropy(text: Column, rank: int, of: CharacterClass, allowed: Sequence[str]) -> Column:
-    def is_suspect(match: Column) -> Column:
-        return ~F.array_contains(F.array(F.lit(False), *map(match.value.rlike, allowed)), True)
-
     def scored(match: Column) -> Column:
         return _span(match, rank, f"entropy_{of.name}", peak_entropy(match.value, of))
 
-    spans = F.transform(F.filter(_matches(text, of.runs), is_suspect), scored)
+    runs = _matches(text, of.runs)
+    if harmless := "|".join(f"(?:{pattern})" for pattern in allowed):
+        runs = F.flatten(F.transform(runs, lambda run: _unmatched(run, harmless)))
+    spans = F.transform(F.filter(runs, lambda run: F.length(run.value) >= of.window), scored)
     return F.filter(spans, lambda span: span.entropy >= of.min_bits)
 
 
@@ -158,8 +173,10 @@ def find_secrets(
     """Add ``secrets``: the ``(kind, start, end, entropy)`` of each, by start and then by kind.
 
     Every match of :data:`FORMS` is reported, with a null entropy. So is each run of a character
-    class that has a window of high entropy, as ``entropy_<class>``, unless a pattern in ``allowed``
-    is found in it. Spans count code points, exclude their end and may overlap across kinds.
+    class that has a window of high entropy, as ``entropy_<class>``. What the patterns in
+    ``allowed`` match in a run, tried as the alternatives of one expression, is left out, and each
+    remaining part is judged as a run. Spans count code points, exclude their end and may overlap
+    across kinds.
 
     Null and empty texts have no secrets, long ones are scanned whole, and each row is judged alone,
     so repeated rows stay and an empty table gives an empty one.

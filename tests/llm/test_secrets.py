@@ -66,6 +66,20 @@ def test_the_allow_list_suppresses_only_what_entropy_found(spark):
     assert kinds(allowed=(*ALLOWED, RANDOM_KEY)) == [[], [], ["assign"]]
 
 
+def test_the_allow_list_excuses_only_the_part_of_a_run_that_it_covers(spark):
+    short_key = f"xje{RANDOM_KEY[:21]}"
+    expected = {
+        f"é host.com/api/webhooks/123/{RANDOM_KEY} x": [f"/123/{RANDOM_KEY}"],
+        f"host.com/api/webhooks/{short_key}": [f"/{short_key}"],
+        f"{RANDOM_KEY}Example{RANDOM_KEY[::-1]}changeme": [RANDOM_KEY, RANDOM_KEY[::-1]],
+        "host.com/2024/the-quick-brown-fox-jumps-over-lazy-dogs-with-vigour": [],
+        "3f2b8c1e-9d47-4a06-b5e3-7c10d9a4f862": [],
+        f"{'abc-' * 20_000}{RANDOM_KEY}": [f"-{RANDOM_KEY}"],
+    }
+    for text, spans in zip(expected, by_id(find_secrets(numbered(spark, expected)), "secrets")):
+        assert [text[span.start : span.end] for span in spans] == expected[text]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "secret: abcdef " * 20_000), *[(None, "passwd=123456")] * 2]
     found = by_id(find_secrets(keyed(spark, rows)), "secrets")
