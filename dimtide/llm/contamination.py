@@ -39,9 +39,9 @@ def find_leaks(
     each part takes a pass over the documents.
 
     Places count code points, and of equally good matches the nearest in bits and then the earliest
-    is given. Texts and items that are null or have no word match nothing, and a text or item
-    shorter than a shingle matches only as a whole. Long ones are searched whole. Repeated items
-    count once and may lack an id; repeated documents stay. Either table may be empty.
+    is given. Texts and items that are null or have no word match nothing, and an item shorter than
+    a shingle matches wherever all its words stand in a row. Long ones are searched whole. Repeated
+    items count once and may lack an id; repeated documents stay. Either table may be empty.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     item_bytes = BYTES_PER_ITEM + BYTES_PER_CHARACTER * F.length("text").cast("long")

@@ -112,8 +112,8 @@ class _Shingles:
     where a passage came from.
     """
 
-    def __init__(self, texts: Sequence[str | None], width: int):
-        self._words = words = Words(texts)
+    def __init__(self, words: Words, width: int):
+        self._words = words
         lengths = np.diff(words.firsts)
         self.sizes = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
         self.firsts = offsets(self.sizes)
@@ -226,20 +226,19 @@ class _SizeClass:
             yield text, item, slice(max(start, first), min(start + item.size, end))
 
 
-class ItemIndex:
-    """The fingerprints and shingles of ``(item_id, text)`` pairs."""
+class _WidthIndex:
+    """The fingerprints and shingles of the items whose shingles have ``width`` words."""
 
-    def __init__(self, items: Sequence[tuple[int | None, str]], likeness: Likeness):
-        shingles = _Shingles([text for _, text in items], likeness.shingle_words)
+    def __init__(self, width: int, items: Sequence[tuple[int | None, str]], likeness: Likeness):
+        self._width, shingles = width, _Shingles(Words([text for _, text in items]), width)
         self._likeness, self._hashes, self._weights = likeness, shingles.hashes, shingles.weights
         self._is_taken = np.zeros(1 << (_SLOTS_PER_SHINGLE * len(self._hashes)).bit_length(), bool)
         self._is_taken[self._slots(self._hashes)] = True
         by_window = defaultdict(list)
         places = zip(shingles.firsts.tolist(), shingles.sizes.tolist())
         for (item_id, _), (first, size) in zip(items, places):
-            if size:
-                window = _window_size(size)
-                by_window[window].append(_Item(item_id, first, size, (size - window) // 2))
+            window = _window_size(size)
+            by_window[window].append(_Item(item_id, first, size, (size - window) // 2))
         self._classes = [_SizeClass(*members, shingles, likeness) for members in by_window.items()]
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
@@ -252,12 +251,11 @@ class ItemIndex:
         own, other = _bag(own, self._weights[item.shingles]), _bag(other, shingles.weights[passage])
         return (own & other).total() / (own | other).total()
 
-    def search(self, texts: Sequence[str | None]) -> list[list[tuple]]:
-        """Per text, the ``(item_id, start, end, similarity)`` of each item that it holds."""
-        shingles = _Shingles(texts, self._likeness.shingle_words)
+    def search(self, words: Words) -> list[list[tuple]]:
+        shingles = _Shingles(words, self._width)
         is_familiar = self._is_taken.take(self._slots(shingles.hashes))
         total, familiar = offsets(shingles.weights), offsets(shingles.weights * is_familiar)
-        found: list[dict[_Item, tuple]] = [{} for _ in texts]
+        found: list[dict[_Item, tuple]] = [{} for _ in shingles.sizes]
         for size_class in self._classes:
             for text, item, passage in size_class.candidates(shingles, total, familiar):
                 if (best := found[text].get(item, (0.0,))[-1]) == 1:
@@ -266,3 +264,23 @@ class ItemIndex:
                 if similarity > best and similarity >= self._likeness.min_similarity:
                     found[text][item] = item.item_id, *shingles.place(text, passage), similarity
         return [list(leaks.values()) for leaks in found]
+
+
+class ItemIndex:
+    """Finds ``(item_id, text)`` pairs, those shorter than a shingle by shingles of their length."""
+
+    def __init__(self, items: Sequence[tuple[int | None, str]], likeness: Likeness):
+        by_width = defaultdict(list)
+        lengths = np.diff(Words([text for _, text in items]).firsts)
+        for item, length in zip(items, lengths.tolist()):
+            if length:
+                by_width[min(length, likeness.shingle_words)].append(item)
+        self._indexes = [_WidthIndex(*members, likeness) for members in by_width.items()]
+
+    def search(self, texts: Sequence[str | None]) -> list[list[tuple]]:
+        """Per text, the ``(item_id, start, end, similarity)`` of each item that it holds."""
+        words, found = Words(texts), [[] for _ in texts]
+        for index in self._indexes:
+            for leaks, more in zip(found, index.search(words)):
+                leaks.extend(more)
+        return found

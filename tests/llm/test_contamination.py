@@ -93,7 +93,17 @@ def test_windows_stay_within_a_text_and_short_texts_are_windows():
     index = ItemIndex([(0, " ".join(item)), (1, "Two words")], Likeness())
     texts = [item[:20], item[20:], item[:38], ["two", "words!"], ["just", "two", "words"]]
     found = index.search([" ".join(text) for text in texts])
-    assert [[leak[0] for leak in leaks] for leaks in found] == [[], [], [0], [1], []]
+    assert [[leak[0] for leak in leaks] for leaks in found] == [[], [], [0], [1], [1]]
+
+
+def test_items_shorter_than_a_shingle_are_found_inside_texts():
+    items = [" ".join(words(size, size)) for size in range(1, 7)]
+    index = ItemIndex(list(enumerate(items)), Likeness())
+    before, after = f"😀 {prose(1000, 3, 'bb')} ", f"? {prose(1001, 2, 'cc')}"
+    found = index.search([before + item.upper() + after for item in items])
+    assert found == [[(n, len(before), len(before + x), 1.0)] for n, x in enumerate(items)]
+    assert not any(index.search([before + item[:-1] + after for item in items]))
+    assert not any(index.search(items[3].split(maxsplit=1)))
 
 
 def test_odd_rows(spark):
