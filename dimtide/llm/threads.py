@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dimtide.llm.quoting import parse_message
 from dimtide.llm.tasks import row_function
-from dimtide.plans.joins import lookup
+from dimtide.plans.joins import lookup, with_key_in
 from dimtide.plans.ordered import in_order, max_before, position
 from dimtide.plans.scratch import materialize
 
@@ -16,6 +16,7 @@ CHAT_TURN = "<|im_start|>%s\n%s<|im_end|>\n"
 """The ChatML form of a role and its text."""
 
 _PARSED = "struct<text string, passages array<struct<level int, passage long, weight int>>>"
+_QUOTATION = ("message_id", "level")
 
 
 def _parse(messages: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -28,27 +29,74 @@ def _parse(messages: DataFrame, within: Sequence[str]) -> DataFrame:
     return materialize(once.select("message_id", "all.*").select("*", "parsed.*").drop("parsed"))
 
 
-def _sources(parsed: DataFrame) -> DataFrame:
+def _passages(parsed: DataFrame) -> DataFrame:
+    passages = parsed.select("scope", "sent", "message_id", F.inline("passages"))
+    marks = {"passage": F.xxhash64("scope", "passage"), "own": F.col("level") == 0}
+    return passages.withColumns(marks).drop("scope")
+
+
+def _sources(passages: DataFrame) -> DataFrame:
     """Each quoted passage with the latest earlier message that says it in its own words.
 
-    This is an as-of join, so a passage that many write and many quote makes no pairs.
+    This is an as-of join, so a passage that many write and many quote makes no pairs. ``quoted``
+    weighs the whole quotation, which is ``disputed`` if its passages name different messages.
     """
-    passages = parsed.select("scope", "sent", "message_id", F.inline("passages"))
-    marks = {"passage": F.xxhash64("scope", "passage"), "own": F.col("level") == 0}
-    passages = passages.withColumns(marks)
-    ordered = in_order(passages.drop("scope"), ["passage"], ["sent", "message_id", "own", "level"])
+    ordered = in_order(passages, ["passage"], ["sent", "message_id", "own", "level"])
     writer = F.when(F.col("own"), F.struct("sent", "message_id"))
     joined = ordered.add(source=max_before(writer)).rows
-    source = F.col("source.message_id").alias("parent_id")
-    return joined.where(~F.col("own")).select("message_id", "level", "weight", source)
+    source, quotation = F.col("source.message_id"), Window.partitionBy(*_QUOTATION)
+    sources = joined.where(~F.col("own")).select(
+        *_QUOTATION,
+        "sent",
+        "passage",
+        "weight",
+        source.alias("parent_id"),
+        F.sum("weight").over(quotation).alias("quoted"),
+        (F.min(source).over(quotation) != F.max(source).over(quotation)).alias("disputed"),
+    )
+    return materialize(sources.dropna(subset="parent_id"))
+
 
+def _votes(sources: DataFrame, *kept: str) -> DataFrame:
+    claims = sources.groupBy(*_QUOTATION, "quoted", "parent_id", *kept)
+    return claims.agg(F.sum("weight").alias("weight"))
 
-def _parents(sources: DataFrame, min_share: float) -> DataFrame:
+
+def _settle(disputed: DataFrame, passages: DataFrame, min_share: float) -> DataFrame:
+    """Votes for the sources of disputed quotations, each weighing all that it wrote of one.
+
+    The latest writers are weighed first. Whoever wrote more than the best of them must have one of
+    the rarer passages, as the rest is too light, so only those are joined to all their writers.
+    """
+    place = F.struct("sent", "message_id")
+    own = with_key_in(passages.where("own"), disputed, ["passage"])
+    own = materialize(own.select("passage", "message_id", place).toDF("passage", "parent_id", "at"))
+    quotes = disputed.drop("parent_id")
+
+    def weighed(claims: DataFrame) -> DataFrame:
+        pairs = claims.select(*_QUOTATION, "parent_id").distinct().join(quotes, [*_QUOTATION])
+        return _votes(lookup(pairs, own, ["parent_id", "passage"], "inner"), "at")
+
+    nominees = materialize(weighed(disputed).drop("at"))
+    leads = nominees.groupBy(*_QUOTATION).agg(F.max("weight").alias("lead"))
+    counted = lookup(quotes, own.groupBy("passage").count(), ["passage"], "inner")
+    commonest_first = Window.partitionBy(*_QUOTATION).orderBy(F.desc("count"), "passage")
+    ranked = counted.withColumn("reach", F.sum("weight").over(commonest_first))
+    may_win = (F.col("reach") > F.col("lead")) & (F.col("reach") / F.col("quoted") >= min_share)
+    rarer = ranked.join(leads, [*_QUOTATION]).where(may_win)
+    rivals = weighed(rarer.join(own, "passage").where(F.col("at") < place))
+    ahead = rivals.join(leads, [*_QUOTATION]).where("weight > lead").groupBy(*_QUOTATION, "quoted")
+    best = ahead.agg(F.max(F.struct("weight", "at", "parent_id")).alias("best"))
+    return nominees.unionByName(best.select(*_QUOTATION, "quoted", "best.parent_id", "best.weight"))
+
+
+def _parents(passages: DataFrame, min_share: float) -> DataFrame:
     """For each reply, the source of most of its shallowest quotation that has enough of one."""
-    votes = sources.groupBy("message_id", "level", "parent_id").agg(F.sum("weight").alias("weight"))
-    quoted = F.sum("weight").over(Window.partitionBy("message_id", "level"))
-    shares = votes.repartition("message_id").withColumn("share", F.col("weight") / quoted)
-    likely = shares.where(F.col("parent_id").isNotNull() & (F.col("share") >= min_share))
+    sources = _sources(passages)
+    votes, disputed = _votes(sources.where("NOT disputed")), sources.where("disputed")
+    if not disputed.isEmpty():
+        votes = votes.unionByName(_settle(disputed, passages, min_share))
+    likely = votes.where(F.col("weight") / F.col("quoted") >= min_share)
     best = F.min(F.struct("level", -F.col("weight"), "parent_id"))
     return materialize(likely.groupBy("message_id").agg(best.parent_id.alias("parent_id")))
 
@@ -81,7 +129,7 @@ def link_replies(
 ) -> DataFrame:
     """Arrange ``(message_id, sent, role, text)`` rows into conversations, without their quotations.
 
-    A message answers the one that its first level of quotation comes from. If that one is missing,
+    A message answers the one that wrote most of its first level of quotation. If that is missing,
     the next level leads to an older one. A source must account for ``min_share`` of a level, be
     earlier by ``sent`` and then by id, and agree in the columns ``within``, such as a mailing list.
 
@@ -89,11 +137,12 @@ def link_replies(
     ``position``, which counts from 1 by depth, ``sent`` and id. Other columns are not returned.
 
     A null text is empty and a null ``sent`` earliest. Rows without an id are passed over, and those
-    that share one count once, as the earliest. Long texts are read whole, and of sources that tie
-    the least id wins. An empty table gives an empty one.
+    that share one count once, as the earliest. Long texts are read whole. Of sources that tie, the
+    least id among the latest writers of a quoted sentence wins, or else the latest. An empty table
+    gives an empty one.
     """
     parsed = _parse(messages, within)
-    ancestry = _ancestry(_parents(_sources(parsed), min_share))
+    ancestry = _ancestry(_parents(_passages(parsed), min_share))
     placed = lookup(parsed.select("message_id", "sent"), ancestry, ["message_id"]).select(
         F.coalesce("root", "message_id").alias("conversation_id"),
         "message_id",

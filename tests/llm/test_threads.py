@@ -88,6 +88,19 @@ def test_a_passage_that_many_write_links_to_the_latest_writer_in_scope(spark, ei
     assert parents(spark, texts, within=["list"]) == expected
 
 
+def test_a_footer_that_many_share_does_not_draw_replies_away(spark, either_plan):
+    footer = "You get this message because you joined the list."
+    posts = [f"Question {n}. {footer}" for n in range(20)]
+    replies = [f"> {post}\nAnswer." for post in posts]
+    assert parents(spark, posts + replies) == [*[None] * 20, *range(20)]
+
+
+def test_the_source_is_found_though_others_repeated_each_of_its_sentences(spark):
+    whole = "Is it open? I must cross the bridge."
+    texts = [whole, whole, "Is it open?", "I must cross the bridge.", f"> {whole}\nYes.", whole]
+    assert parents(spark, texts) == [None, None, None, None, 1, None]
+
+
 def test_a_long_chain_keeps_its_order(spark):
     rows = [(-n, n, "user", f"> {prose(n - 1, 1)}\n{prose(n, 1)}") for n in range(1, 41)]
     linked = link_replies(messages(spark, rows)).select("conversation_id", "position", "sent")
