@@ -1,19 +1,29 @@
-"""Removing passages that repeat anywhere in a corpus, by hashing sliding runs of sentences."""
+"""Removing passages that repeat anywhere in a corpus, by hashing sliding runs of sentences.
 
+Long passages that begin or end inside sentences are found by sliding windows of words. To spare a
+row for every word, neighbouring windows share an anchor, their phrase of least hash (winnowing,
+Schleimer et al., SIGMOD 2003). Equal windows have equal anchors, so windows are compared only where
+an anchor repeats in text that the sentences leave uncut. That changes no result.
+"""
+
+from bisect import bisect_right
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimtide.llm.arrays import range_hashes
+from dimtide.llm.arrays import expand_ranges, range_hashes
 from dimtide.llm.columns import join_on, spare_name
 from dimtide.llm.tasks import batch_function, row_function
 from dimtide.llm.words import Words, code_points
-from dimtide.plans.joins import lookup
-from dimtide.plans.scratch import materialize
+from dimtide.plans.joins import lookup, with_key_in
+from dimtide.plans.scratch import materialize, scratch_path, scratch_scope
 
 # A stop ends a sentence if a space or a closing mark follows; a break always does.
 _STOPS = code_points(".!?…")
@@ -22,8 +32,10 @@ _BREAKS = code_points("\n。！？")
 _OPENING = code_points("\"'([“‘«¿¡")
 
 _SECOND_BASE = 0xD6E8FEB86659FD93
+_PLACE_BITS = (1 << 32) - 1
+_IDENTITY = ("id", "text_hash")
 _SPANS = "array<struct<hash long, check int, start int, end int>>"
-_CUT = "struct<text string, removed array<struct<start int, end int>>>"
+_PLACES = "array<struct<start int, end int>>"
 
 
 @dataclass(frozen=True)
@@ -32,12 +44,13 @@ class SpanRule:
 
     Every run of ``sentences`` is a span. One with under ``min_words`` would repeat by chance, so it
     is lengthened until it has them, once forwards and once backwards. Fewer sentences are a span as
-    well if they hold ``long_words``.
+    well if they hold ``long_words``, and so are any ``passage_words`` words in a row.
     """
 
     sentences: int = 3
     min_words: int = 10
     long_words: int = 40
+    passage_words: int = 50
 
 
 def _sentence_borders(words: Words) -> np.ndarray:
@@ -64,26 +77,65 @@ def _runs(borders: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(borders))
 
 
-def _hash_spans(rule: SpanRule, texts: pa.Array) -> pa.Array:
-    """Each span's hash, and its place in its text up to where the next sentence begins."""
-    words = Words(texts.to_pylist())
-    borders = _sentence_borders(words)
-    first, end = (borders[sentences] for sentences in _runs(borders, rule))
-    owner = np.searchsorted(words.firsts, first, "right") - 1
-    within = end <= words.firsts[owner + 1]
-    first, end, owner = first[within], end[within], owner[within]
+def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each window within a text, and the first and end word of its anchor."""
+    counts, width = np.maximum(np.diff(words.firsts) - size + 1, 0), size // 3 + 1
+    firsts, ends = expand_ranges(words.firsts[:-1], counts), np.arange(width, len(words.starts) + 1)
+    ranks = range_hashes(words.hashes, ends - width, ends).view(np.int64)
+    least, reach, choices = (ranks & ~_PLACE_BITS) | ends, 1, size - width + 1
+    while step := min(reach, choices - reach):
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    ends = least[firsts] & _PLACE_BITS
+    return firsts, np.stack((ends - width, ends))
 
+
+def _listed(words: Words, first: np.ndarray, end: np.ndarray, hashed: ArrayLike) -> pa.Array:
+    """Per text, a hash of the words ``hashed`` for each span, and its place up to the next word."""
+    owner = np.searchsorted(words.firsts, first, "right") - 1
     is_opened = np.isin(words.codes[words.starts - 1], _OPENING, kind="sort")
     begins = np.append(words.starts - is_opened, len(words.codes))
     origin, limit = words.origins[owner], words.origins[owner + 1] - 1
     fields = {
-        "hash": range_hashes(words.hashes, first, end).view(np.int64),
-        "check": range_hashes(words.hashes, first, end, _SECOND_BASE).astype(np.int32),
+        "hash": range_hashes(words.hashes, *hashed).view(np.int64),
+        "check": range_hashes(words.hashes, *hashed, _SECOND_BASE).astype(np.int32),
         "start": begins[first] - origin,
         "end": np.minimum(begins[end], limit) - origin,
     }
     spans = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(texts) + 1)), spans)
+    return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(words.firsts))), spans)
+
+
+def _hash_spans(rule: SpanRule, texts: pa.Array) -> pa.Array:
+    """The runs of sentences of each text."""
+    words = Words(texts.to_pylist())
+    borders = _sentence_borders(words)
+    first, end = (borders[sentences] for sentences in _runs(borders, rule))
+    within = end <= words.firsts[np.searchsorted(words.firsts, first, "right")]
+    spans = first[within], end[within]
+    return _listed(words, *spans, spans)
+
+
+def _hash_anchors(rule: SpanRule, texts: pa.Array) -> pa.Array:
+    """Each anchor's hash, with the place of the stretch that its windows cover."""
+    words = Words(texts.to_pylist())
+    firsts, anchors = _windows(words, rule.passage_words)
+    opens, closes = np.diff(anchors[0], prepend=-1) != 0, np.diff(anchors[0], append=-1) != 0
+    return _listed(words, firsts[opens], firsts[closes] + rule.passage_words, anchors[:, opens])
+
+
+def _hash_windows(rule: SpanRule, texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """The windows whose anchor has one of the hashes ``wanted``."""
+    words = Words(texts.to_pylist())
+    firsts, anchors = _windows(words, rule.passage_words)
+    firsts = firsts[np.isin(range_hashes(words.hashes, *anchors).view(np.int64), wanted.flatten())]
+    spans = firsts, firsts + rule.passage_words
+    return _listed(words, *spans, spans)
+
+
+def _span_table(texts: DataFrame, work: Callable[..., pa.Array], *more: str) -> DataFrame:
+    hashed = batch_function(texts.sparkSession, work, _SPANS)("text", *more)
+    per_text = texts.select(*_IDENTITY, hashed.alias("spans"))
+    return materialize(per_text.select(*_IDENTITY, F.inline("spans")))
 
 
 def _later_copies(spans: DataFrame) -> DataFrame:
@@ -95,22 +147,78 @@ def _later_copies(spans: DataFrame) -> DataFrame:
     return lookup(copies, firsts, ["hash", "check"], "inner").where(place != F.col("first"))
 
 
-def _cut(text: str | None, spans: list[dict] | None) -> tuple[str, list] | None:
-    if text is None:
-        return None
-    kept, removed, done = [], [], 0
+def _per_text(spans: DataFrame, name: str, *more: str) -> DataFrame:
+    places = F.sort_array(F.collect_set(F.struct("start", "end", *more)))
+    return spans.groupBy(*_IDENTITY).agg(places.alias(name))
+
+
+def _merged(spans: list[dict]) -> list[tuple[int, int]]:
+    merged, done = [], 0
     for span in spans:
-        start = removed.pop()[0] if removed and span["start"] <= done else span["start"]
-        kept.append(text[done : span["start"]])
+        start = merged.pop()[0] if merged and span["start"] <= done else span["start"]
         done = max(done, span["end"])
-        removed.append((start, done))
-    return "".join([*kept, text[done:]]), removed
+        merged.append((start, done))
+    return merged
+
+
+def _cuts(spans: DataFrame) -> DataFrame:
+    """Per text, the ``cuts`` that its spans make: in order, and apart from each other."""
+    merged = row_function(spans.sparkSession, _merged, _PLACES)("cuts")
+    return _per_text(spans, "cuts").withColumn("cuts", merged)
+
+
+def _sentence_cuts(texts: DataFrame, rule: SpanRule) -> DataFrame:
+    return _cuts(_later_copies(_span_table(texts, partial(_hash_spans, rule))))
+
+
+def _uncut(stretches: list[dict], cuts: list[dict] | None) -> list[int]:
+    """The hashes of the stretches that no cut covers whole."""
+    starts, ends = ([-1, *(cut[side] for cut in cuts or ())] for side in ("start", "end"))
+    reaches = (ends[bisect_right(starts, each["start"]) - 1] for each in stretches)
+    return [each["hash"] for each, reach in zip(stretches, reaches) if reach < each["end"]]
+
+
+def _open_anchors(texts: DataFrame, cuts: DataFrame, rule: SpanRule) -> DataFrame:
+    """Per text, the ``wanted`` anchors: those with a later copy that ``cuts`` leave a part of."""
+    anchors = _span_table(texts, partial(_hash_anchors, rule))
+    later = _per_text(_later_copies(anchors), "stretches", "hash")
+    uncut = row_function(texts.sparkSession, _uncut, "array<long>")("stretches", "cuts")
+    left = lookup(later, cuts, _IDENTITY, nulls_match=True).select(uncut.alias("hashes"))
+    suspects = with_key_in(anchors, left.select(F.explode("hashes").alias("hash")), ["hash"])
+    return suspects.groupBy(*_IDENTITY).agg(F.collect_set("hash").alias("wanted"))
+
+
+def _all_cuts(texts: DataFrame, cuts: DataFrame, wanted: DataFrame, rule: SpanRule) -> DataFrame:
+    """``cuts`` widened by the later copies of the windows whose anchors are ``wanted``."""
+    # The bare hashes can be broadcast long after ``wanted`` cannot, so other texts stay in place.
+    hashes = materialize(wanted.select("text_hash").distinct())
+    concerned = lookup(texts, hashes, ["text_hash"], "semi")
+    holders = lookup(concerned, wanted, _IDENTITY, "inner", nulls_match=True)
+    windows = _later_copies(_span_table(holders, partial(_hash_windows, rule), "wanted"))
+    earlier = cuts.select(*_IDENTITY, F.inline("cuts"))
+    return _cuts(earlier.union(windows.select(earlier.columns)))
+
+
+def _stored(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """The written result of a step, whose far larger intermediate tables are freed at once."""
+    location = scratch_path(spark)
+    with scratch_scope(spark):
+        result = step()
+        result.write.option("parquet.enable.dictionary", "false").parquet(location)
+    return spark.read.schema(result.schema).parquet(location)
+
+
+def _cut(text: str | None, cuts: list[dict] | None) -> str | None:
+    if text is None:
+        return None
+    borders = [0, *(cut[side] for cut in cuts for side in ("start", "end")), len(text)]
+    return "".join(text[start:end] for start, end in batched(borders, 2))
 
 
 def remove_repeated_spans(
     docs: DataFrame, key: str = "doc_id", text: str = "text", *, rule: SpanRule = SpanRule()
 ) -> DataFrame:
-    """``docs`` without the sentences that any but the first occurrence of a span covers.
+    """``docs`` without the words that any but the first occurrence of a span covers.
 
     Spans are equal if their words are, whatever the case, spacing and punctuation; they are told
     apart by 96 bits of hash. The first occurrence has the least key, null keys coming last, and
@@ -121,20 +229,17 @@ def remove_repeated_spans(
     stay; long ones are read whole. Texts that share a key are ranked by their hash, and rows equal
     in key and text are one document and get one result. An empty table gives an empty one.
     """
-    spark, cuts, result = docs.sparkSession, spare_name(), spare_name()
-    identity = {"id": F.col(key), "text_hash": F.xxhash64(text)}
-    hashed = batch_function(spark, partial(_hash_spans, rule), _SPANS)(text)
-    per_text = docs.select(*identity.values(), hashed).toDF(*identity, "spans")
-    spans = materialize(per_text.select(*identity, F.inline("spans")))
-    places = F.sort_array(F.collect_set(F.struct("start", "end")))
-    doomed = materialize(_later_copies(spans).groupBy(*identity).agg(places.alias(cuts)))
+    spark, cuts = docs.sparkSession, spare_name()
+    identity = dict(zip(_IDENTITY, (F.col(key), F.xxhash64(text))))
+    texts = docs.select(*identity.values(), text).toDF(*identity, "text")
+    by_sentences = _stored(spark, partial(_sentence_cuts, texts, rule))
+    wanted = _stored(spark, partial(_open_anchors, texts, by_sentences, rule))
+    doomed = _stored(spark, partial(_all_cuts, texts, by_sentences, wanted, rule))
 
     affected = F.when(F.col(cuts).isNotNull(), F.col(text))
-    cut = join_on(docs, doomed, identity).withColumn(
-        result, row_function(spark, _cut, _CUT)(affected, cuts)
-    )
     outcome = {
-        text: F.coalesce(F.col(result).text, text),
-        "removed": F.coalesce(F.col(result).removed, F.array()),
+        text: F.coalesce(row_function(spark, _cut, "string")(affected, cuts), text),
+        "removed": F.coalesce(cuts, F.array()),
     }
-    return cut.withColumns(outcome).drop(cuts, result)
+    joined = join_on(docs, doomed.withColumnRenamed("cuts", cuts), identity)
+    return joined.withColumns(outcome).drop(cuts)

@@ -38,6 +38,30 @@ def test_short_runs_are_lengthened_and_long_sentences_count_alone(spark):
     assert kept == [whole, "", texts[2], long_one, f"{prose(7, 1)} "]
 
 
+def test_a_long_passage_goes_though_it_begins_and_ends_inside_sentences(spark):
+    passage = ". ".join(" ".join(words(size, size)) for size in (8, 21, 15, 7))
+    texts = [f"One {passage} two.", f"Three {passage} four."]
+    kept = by_id(remove_repeated_spans(numbered(spark, texts)), "text")
+    assert kept == [texts[0], "Three four."]
+
+
+def test_equals_a_sequential_scan_of_all_fifty_word_windows(spark):
+    random, stock, docs = Random(1), words(20, 1500), [["echo", "back"] * 27]
+    for number in range(60):
+        start = random.randrange(1400)
+        docs.append([f"a{number}", *stock[start : start + random.randint(45, 100)], f"z{number}"])
+    seen, expected = set(), []
+    for doc in docs:
+        covered = set()
+        for start in range(len(doc) - 49):
+            if (window := tuple(doc[start : start + 50])) in seen:
+                covered.update(range(start, start + 50))
+            seen.add(window)
+        expected.append([word for n, word in enumerate(doc) if n not in covered])
+    result = remove_repeated_spans(numbered(spark, map(" ".join, docs)))
+    assert [text.split() for text in by_id(result, "text")] == expected
+
+
 def test_odd_rows(spark):
     text, huge = prose(8, 5), prose(9, 12_000)
     rows = [(1, None), (2, ""), (3, text), (3, text), (4, f"{huge} {text}"), (None, text)]
