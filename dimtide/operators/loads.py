@@ -16,7 +16,7 @@ from dimtide.operators.upsert import arrival
 from dimtide.plans.joins import lookup, with_new_keys
 from dimtide.plans.ordered import in_order, position
 from dimtide.plans.scratch import materialize
-from dimtide.plans.skew import ARRAY_SCAN_COST, KeySet, spread_lookup
+from dimtide.plans.skew import ARRAY_SCAN_COST, KeySet, partition_by_key, spread_lookup
 from dimtide.session import loads_per_pass
 
 _LOADS_PER_BLOCK = 16
@@ -38,9 +38,11 @@ def merge_loads(target: DataFrame, winners: DataFrame, policy: Policy, load_coun
     dimension = policy.dimension
     row = F.struct("load_time", *dimension.attributes).alias("row")
     loads = winners.select(dimension.key, "load_time", row)
+    row_count = winners.count()
     if load_count > loads_per_pass(winners.sparkSession):
-        return _fold_in_passes(target, loads, policy)
-    return _fold(target, loads.groupBy(dimension.key).agg(_in_time_order()), policy)
+        return _fold_in_passes(target, loads, policy, row_count)
+    by_key = partition_by_key(loads, [dimension.key], row_count)
+    return _fold(target, by_key.groupBy(dimension.key).agg(_in_time_order()), policy)
 
 
 def overtaken_keys(winners: DataFrame, merged: DataFrame, key: str) -> DataFrame:
@@ -68,7 +70,7 @@ def _in_time_order() -> Column:
     return F.sort_array(F.collect_list("row")).alias("_loads")
 
 
-def _fold_in_passes(target: DataFrame, loads: DataFrame, policy: Policy) -> Outcome:
+def _fold_in_passes(target: DataFrame, loads: DataFrame, policy: Policy, row_count: int) -> Outcome:
     """Keys with more loads than an array may hold take several passes, over just their own rows."""
     key, limit = policy.dimension.key, loads_per_pass(loads.sparkSession)
     numbered = in_order(loads, [key], ["load_time"]).add(number=position()).rows
@@ -76,11 +78,12 @@ def _fold_in_passes(target: DataFrame, loads: DataFrame, policy: Policy) -> Outc
     packed = materialize(numbered.groupBy(key, in_pass).agg(_in_time_order()))
     last_pass = packed.agg(F.max("pass")).first()[0]
     if not last_pass:
-        return _fold(target, packed, policy)
+        return _fold(target, partition_by_key(packed, [key], row_count), policy)
 
     busy = KeySet(packed.where(F.col("pass") == 1).select(key))
     busy_rows, busy_loads = busy.only(target), materialize(busy.only(packed))
-    others = _fold(busy.others(target), busy.others(packed), policy)
+    other_loads = partition_by_key(busy.others(packed), [key], row_count)
+    others = _fold(busy.others(target), other_loads, policy)
     rows = others.rows
     for number in range(last_pass + 1):
         step = materialize(_fold(busy_rows, busy_loads.where(F.col("pass") == number), policy).rows)

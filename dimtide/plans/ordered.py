@@ -11,6 +11,7 @@ The order is always ascending with nulls first.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from dimtide.functions.rows import named
 from dimtide.plans.joins import lookup
 from dimtide.plans.scratch import materialize
-from dimtide.plans.skew import hot_keys
+from dimtide.plans.skew import partition_by_key, sample_keys
+from dimtide.session import task_rows
 
 _SLICES_PER_SHARE = 2
 _SLICE = "_slice"
@@ -158,7 +160,7 @@ class OrderedRows:
             .select(*per_slice, F.struct(*named(beyond)).alias("_beyond"))
         )
         added = {name: step.result(within, F.col("_beyond")[name]) for name, step in steps.items()}
-        # One row per slice and hot key: a few times the number of shuffle partitions at most.
+        # Slices are ranges, so there are no more edges than slices and hot keys together.
         with_edges = lookup(sliced, F.broadcast(edges), per_slice, nulls_match=True)
         return with_edges.withColumns(added).drop("_beyond")
 
@@ -193,12 +195,12 @@ def _arrange(
     fold_ties: Callable[[DataFrame], DataFrame],
     row_cost: int = 1,
 ) -> OrderedRows:
-    hot = hot_keys(rows, keys, row_cost)
+    hot, hot_rows, ordinary_rows = sample_keys(rows, keys, row_cost)
     if hot is None:
-        return OrderedRows(keys, order, fold_ties(rows.repartition(*keys)))
+        return OrderedRows(keys, order, fold_ties(partition_by_key(rows, keys, ordinary_rows)))
     # Ties are folded first, since no range can part them. Writing the slices fixes their borders.
-    slices = hot.shares * _SLICES_PER_SHARE
+    slices = max(hot.shares * _SLICES_PER_SHARE, ceil(hot_rows / task_rows(rows.sparkSession)))
     ranges = fold_ties(rows.where(hot.is_hot)).repartitionByRange(slices, *keys, *order)
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    ordinary = fold_ties(rows.where(~hot.is_hot).repartition(*keys))
+    ordinary = fold_ties(partition_by_key(rows.where(~hot.is_hot), keys, ordinary_rows))
     return OrderedRows(keys, order, ordinary, sliced.repartitionById(slices, _SLICE))

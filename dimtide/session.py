@@ -7,6 +7,7 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.dimtide.sliceRows"
+TASK_ROWS = "spark.dimtide.taskRows"
 ARRAY_ROWS = "spark.dimtide.arrayRows"
 LOADS_PER_PASS = "spark.dimtide.loadsPerPass"
 FOLDER_BYTES = "spark.dimtide.folderBytes"
@@ -69,6 +70,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, "200000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About the most rows, of all its keys together, that one task orders or merges."""
+    return int(spark.conf.get(TASK_ROWS, "250000"))
+
+
 def array_rows(spark: SparkSession) -> int:
     """The most rows of one key that are packed into an array for other rows to search."""
     return int(spark.conf.get(ARRAY_ROWS, "128"))
